@@ -114,7 +114,11 @@ def _best_of(points: DataFrame, row_count: int, k: int, seeds: range, max_iter:
 
 
 def _fit(points: DataFrame, k: int, seed: int, max_iter: int, tolerance: float) -> _Fit:
-    fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tolerance, weightCol="count").fit(points)
+    means = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tolerance, weightCol="count")
+    fitted = means.fit(points)
+    if len(fitted.clusterCenters()) < k:
+        # A far outlier takes up a whole seeding step, which can leave too few candidates.
+        fitted = means.setInitSteps(k + 2).fit(points)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     # The last digits of the cost depend on the order in which tasks end, and must decide nothing.
     return _Fit(float(f"{fitted.summary.trainingCost:.9e}"), seed, fitted.summary.numIter, centres)

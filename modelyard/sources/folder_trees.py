@@ -71,7 +71,9 @@ def write_folder_tree(files: DataFrame, root: str) -> None:
 
     Files appear whole and under fixed names, so a repeated task does no harm.
     """
-    write = partial(_write_files, Folder(root))
+    tree = Folder(root)
+    tree.filesystem.create_dir(tree.root)
+    write = partial(_write_files, tree)
     map_batches(files.select(*FILE_KEY, "file_bytes"), write, "file_name string").count()
 
 
