@@ -41,18 +41,23 @@ class Folder:
 
     def write(self, name: str, content: bytes) -> None:
         """Create or replace a file such that nobody ever finds it half-written under ``name``."""
-        path = self._path(name)
         if self.filesystem.type_name in OBJECT_STORES:
-            self._put(path, content)
+            self.write_in_place(name, content)
             return
-        parent = posixpath.dirname(path)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}.part"
+        unfinished = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.part")
+        self.write_in_place(unfinished, content)
+        self.filesystem.move(self._path(unfinished), self._path(name))
+
+    def write_in_place(self, name: str, content: bytes) -> None:
+        """Write a file that nobody reads yet, creating its folder if need be."""
+        path = self._path(name)
         try:
-            self._put(unfinished, content)
+            stream = self.filesystem.open_output_stream(path, compression=None)
         except FileNotFoundError:
-            self.filesystem.create_dir(parent)
-            self._put(unfinished, content)
-        self.filesystem.move(unfinished, path)
+            self.filesystem.create_dir(posixpath.dirname(path))
+            stream = self.filesystem.open_output_stream(path, compression=None)
+        with stream:
+            stream.write(content)
 
     def read_json(self, name: str) -> Any:
         return json.loads(self.read(name))
@@ -60,10 +65,6 @@ class Folder:
     def write_json(self, name: str, value: Any) -> None:
         self.write(name, json.dumps(value).encode())
 
-    def _put(self, path: str, content: bytes) -> None:
-        with self.filesystem.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
-
     def _path(self, name: str) -> str:
         if ".." in name.split("/"):
             raise ValueError(f"{name!r} leads out of {self.root}")

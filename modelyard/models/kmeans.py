@@ -1,30 +1,33 @@
-"""K-means clustering by MLlib, from several starts and with a stable numbering."""
+"""K-means clustering from many starts, with a stable numbering.
+
+One start often ends in a poor optimum. MLlib's KMeans makes one start per fit, at dozens of passes
+each, and accepts no starting centres. Here the starts run side by side in tasks, on a small
+weighted sample. The best is then taken to convergence on all rows, in a few passes without shuffle.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import array_literal, squared_distance
-from modelyard.functions.draws import DEFAULT_SEED
+from modelyard.functions.draws import DEFAULT_SEED, uniform
+from modelyard.models import lloyd
+from modelyard.models.aggregation import feature_matrix, sum_over_partitions
 from modelyard.models.base import Model
-from modelyard.session import concurrently
-from modelyard.tasks import stable_layout
+from modelyard.tasks import Batches, ship_package
 from modelyard.workspace import cached
 
-# Every start runs this many iterations; only the most promising one runs on to the end.
-TRIAL_ITERATIONS = 10
-# A fit has converged when no centre moves by more than this share of the typical distance.
-RELATIVE_TOLERANCE = 1e-3
+SAMPLE_ROWS_PER_CENTRE = 2_000
+MAX_SAMPLE_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -50,75 +53,105 @@ class ClusterModel(Model):
         return located.select(*df.columns, "_nearest.cluster_no", distance)
 
 
-class _Fit(NamedTuple):
-    cost: float
-    seed: int
-    iterations: int
-    centres: list[list[float]]
+def fit_kmeans(df: DataFrame, key: str, features: str, k: int, **options: int) -> ClusterModel:
+    """Find ``k`` centres, or every distinct point if there are fewer; see ``fit_kmeans_sweep``."""
+    return fit_kmeans_sweep(df, key, features, [k], **options)[k]
 
 
-def fit_kmeans(df: DataFrame, features: str, k: int, **options: int) -> ClusterModel:
-    """Find ``k`` centres, or every distinct point if there are fewer; see ``fit_kmeans_sweep``."""
-    return fit_kmeans_sweep(df, features, [k], **options)[k]
+def assign_clusters(df: DataFrame, key: str, features: str, k: int, **options: int) -> DataFrame:
+    """Cluster the rows of ``df`` and add their ``cluster_no`` and ``distance``."""
+    return fit_kmeans(df, key, features, k, **options).predict(df)
 
 
 def fit_kmeans_sweep(
     df: DataFrame,
+    key: str,
     features: str,
     cluster_counts: Sequence[int],
-    starts: int = 4,
+    starts: int = 16,
     max_iter: int = 300,
     seed: int = DEFAULT_SEED,
 ) -> dict[int, ClusterModel]:
-    """Cluster finite, equally long feature arrays once for each number of centres.
+    """Cluster finite, equally long feature arrays for each number of centres, in shared passes.
 
-    Equal points are merged into one weighted point first, and all fits share those points.
+    The sample is drawn by the unique ``key``, so the result does not depend on the row order.
     """
-    spark = df.sparkSession
-    weighted = df.groupBy(F.col(features).cast("array<double>").alias("point")).count()
-    with cached(weighted):
-        point_count, row_count = weighted.agg(F.count("*"), F.sum("count")).first()
-        points = stable_layout(weighted, ["point"], point_count).select(
-            array_to_vector("point").alias("features"), "count"
-        )
-
-        def centres(k: int) -> list[list[float]]:
-            if point_count <= k:
-                return [row.point for row in weighted.collect()]
-            if k == 1:
-                mean = Summarizer.mean(F.col("features"), F.col("count"))
-                return [points.agg(mean).first()[0].toArray().tolist()]
-            return _best_of(points, row_count, k, range(seed, seed + starts), max_iter).centres
-
-        with cached(points):
-            found = concurrently(spark, *(partial(centres, k) for k in cluster_counts))
-    return {
-        k: ClusterModel(features, sorted(centres))
-        for k, centres in zip(cluster_counts, found, strict=True)
-    }
-
-
-def assign_clusters(df: DataFrame, features: str, k: int, **options: int) -> DataFrame:
-    """Cluster the rows of ``df`` and add their ``cluster_no`` and ``distance``."""
-    return fit_kmeans(df, features, k, **options).predict(df)
-
-
-def _best_of(points: DataFrame, row_count: int, k: int, seeds: range, max_iter: int) -> _Fit:
-    trial_length = min(TRIAL_ITERATIONS, max_iter)
-    trials = [partial(_fit, points, k, seed, trial_length, 0.0) for seed in seeds]
-    best = min(concurrently(points.sparkSession, *trials))
-    if best.iterations < trial_length:
-        return best
-    typical_distance = math.sqrt(best.cost / row_count)
-    return _fit(points, k, best.seed, max_iter, RELATIVE_TOLERANCE * typical_distance)
-
-
-def _fit(points: DataFrame, k: int, seed: int, max_iter: int, tolerance: float) -> _Fit:
-    means = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tolerance, weightCol="count")
-    fitted = means.fit(points)
-    if len(fitted.clusterCenters()) < k:
-        # A far outlier takes up a whole seeding step, which can leave too few candidates.
-        fitted = means.setInitSteps(k + 2).fit(points)
-    centres = [centre.tolist() for centre in fitted.clusterCenters()]
-    # The last digits of the cost depend on the order in which tasks end, and must decide nothing.
-    return _Fit(float(f"{fitted.summary.trainingCost:.9e}"), seed, fitted.summary.numIter, centres)
+    point = F.col(features).cast("array<double>").alias("point")
+    with cached(df.select(F.col(key).alias("key"), point)) as rows:
+        if rows.isEmpty():
+            return {k: ClusterModel(features, []) for k in cluster_counts}
+        sample = _weighted_sample(rows, max(cluster_counts), seed)
+        begun = _best_starts(sample, cluster_counts, starts, max_iter, seed)
+        topped_up = {k: _top_up(rows, centres, k) for k, centres in begun.items()}
+        refined = _refine(rows.drop("key"), topped_up, max_iter)
+    return {k: ClusterModel(features, sorted(refined[k].tolist())) for k in cluster_counts}
+
+
+def _weighted_sample(rows: DataFrame, k: int, seed: int) -> DataFrame:
+    """``(point, weight)`` rows that stand in for all rows when ``k`` centres are sought.
+
+    Far rows are likelier to be drawn and weigh less for it, so outliers are not missed (Bachem,
+    Lucic and Krause, 2018).
+    """
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("point"))
+    row_count, mean, variances = rows.agg(summary).first()[0]
+    share = min(k * SAMPLE_ROWS_PER_CENTRE, MAX_SAMPLE_ROWS) / row_count
+    from_mean = squared_distance("point", array_literal(list(mean), "double"))
+    chance = F.least(share * (1 + from_mean / (float(sum(variances)) or 1)) / 2, F.lit(1))
+    drawn = rows.where(uniform(0, 1, seed, "key") < chance)
+    return drawn.groupBy("point").agg((F.count("*") / chance).alias("weight"))
+
+
+def _best_starts(
+    sample: DataFrame, cluster_counts: Sequence[int], starts: int, max_iter: int, seed: int
+) -> dict[int, list[list[float]]]:
+    def run_start(key: tuple, rows: pa.Table) -> pa.Table:
+        points, weights = feature_matrix(rows["point"].combine_chunks()), rows["weight"].to_numpy()
+        random = np.random.default_rng([seed, key[0].as_py()])
+        fits = [(k, *lloyd.cluster(points, weights, k, max_iter, random)) for k in cluster_counts]
+        return pa.table(list(zip(*fits, strict=True)), ["k", "cost", "centres"])
+
+    ship_package(sample.sparkSession)
+    best = (
+        sample.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+        .repartitionById(starts, "start")
+        .groupBy("start")
+        .applyInArrow(run_start, "k bigint, cost double, centres array<array<double>>")
+        .groupBy("k")
+        .agg(F.min(F.struct("cost", "centres")).centres)
+    )
+    return dict(best.collect())
+
+
+def _top_up(rows: DataFrame, centres: list[list[float]], k: int) -> np.ndarray:
+    """Where the sample had under ``k`` distinct points, add the farthest ones that it missed."""
+    while len(centres) < k:
+        located = ClusterModel("point", centres).predict(rows)
+        distance, point = located.agg(F.max(F.struct("distance", "point"))).first()[0]
+        if distance == 0:
+            break
+        centres = [*centres, point]
+    return np.array(centres)
+
+
+def _refine(rows: DataFrame, begun: dict[int, np.ndarray], max_iter: int) -> dict[int, np.ndarray]:
+    """Move each centre to the mean of its rows until it rests. A pass serves all moving fits."""
+    partitions, centres, moving = rows.rdd.getNumPartitions(), dict(begun), list(begun)
+    for _ in range(max_iter):
+        fits = [centres[k] for k in moving]
+        like = np.zeros((sum(map(len, fits)), 2 + fits[0].shape[1]))
+        sums = sum_over_partitions(rows, partitions, partial(_add_members, fits, like), like)
+        per_fit = np.split(sums, np.cumsum([len(fit) for fit in fits])[:-1])
+        moves = {k: lloyd.move(centres[k], part) for k, part in zip(moving, per_fit, strict=True)}
+        centres |= {k: means for k, (means, _) in moves.items()}
+        moving = [k for k, (_, rested) in moves.items() if not rested]
+        if not moving:
+            break
+    return centres
+
+
+def _add_members(fits: list[np.ndarray], sums: np.ndarray, batches: Batches) -> np.ndarray:
+    for batch in batches:
+        points, weights = feature_matrix(batch["point"]), np.ones(batch.num_rows)
+        sums = sums + np.vstack([lloyd.member_sums(points, weights, centres) for centres in fits])
+    return sums

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.models.aggregation import sum_over_partitions
+from modelyard.models.aggregation import feature_matrix, sum_over_partitions
 from modelyard.models.linear import LinearModel
 from modelyard.tasks import Batches
 from modelyard.workspace import cached
@@ -80,8 +80,7 @@ def _loss_and_derivatives(terms: np.ndarray, batches: Batches) -> np.ndarray:
     """Row 0 starts with the log loss, row 1 is its gradient and the rest its Hessian."""
     sums = np.zeros((terms.size + 2, terms.size))
     for batch in batches:
-        x = np.ones((batch.num_rows, terms.size))
-        x[:, :-1] = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        x = np.column_stack([feature_matrix(batch["x"]), np.ones(batch.num_rows)])
         y, log_odds = batch["y"].to_numpy(), x @ terms
         loss_if_0, loss_if_1 = np.logaddexp(0, log_odds), np.logaddexp(0, -log_odds)
         sums[0, 0] += np.where(y, loss_if_1, loss_if_0).sum()

@@ -66,36 +66,41 @@ class TreeModel(Model):
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``prediction``: the majority of the row's leaf, null if a feature is missing."""
-        by_depth = self.predict_by_depth(df, max((node.depth for node in self.nodes), default=0))
-        return by_depth.select(*df.columns, F.element_at("predictions", -1).alias("prediction"))
+        majorities = array_literal([node.majority for node in self.nodes], "bigint")
+        return self.locate(df).withColumn("prediction", F.get(majorities, "leaf")).drop("leaf")
 
-    def predict_by_depth(self, df: DataFrame, max_depth: int) -> DataFrame:
-        """Add ``predictions``: what the tree would predict if cut at depth 0 to ``max_depth``.
+    def locate(self, df: DataFrame) -> DataFrame:
+        """Add the ``leaf`` that each row reaches, as a position in ``nodes``.
 
-        Each level is a lookup in constant arrays, which keeps the generated code small.
+        The walk looks its way up in constant arrays. As nested conditions, a tree of this size
+        would generate a method too long for the JVM to compile.
         """
         place = {node.node_no: at for at, node in enumerate(self.nodes)}
         feature = array_literal([node.feature for node in self.nodes], "int")
         threshold = array_literal([node.threshold for node in self.nodes], "double")
-        majority = array_literal([node.majority for node in self.nodes], "bigint")
         left, right = (
             array_literal([place.get(2 * no + side, at) for no, at in place.items()], "int")
             for side in (0, 1)
         )
 
-        def child(at: Column) -> Column:
+        def descend(at: Column, _: Column) -> Column:
             goes_left = F.get("_values", F.get(feature, at)) <= F.get(threshold, at)
             return F.when(goes_left, F.get(left, at)).otherwise(F.get(right, at))
 
-        walked = df.withColumn("_values", F.array(*self.features).cast("array<double>"))
-        walked = walked.withColumn("_at_0", F.when(all_finite("_values"), 0))
-        for depth in range(max_depth):
-            walked = walked.withColumn(f"_at_{depth + 1}", child(F.col(f"_at_{depth}")))
-        predictions = [F.get(majority, f"_at_{depth}") for depth in range(max_depth + 1)]
-        # A later filter cannot move below a generator, where it would nest all levels in one.
-        return walked.select(
-            *df.columns, F.explode(F.array(F.array(*predictions))).alias("predictions")
-        )
+        levels = F.array_repeat(F.lit(0), max((node.depth for node in self.nodes), default=0))
+        leaf = F.when(all_finite("_values"), F.aggregate(levels, F.lit(0), descend))
+        valued = df.withColumn("_values", F.array(*self.features).cast("array<double>"))
+        return valued.withColumn("leaf", leaf).drop("_values")
+
+    def prediction_at(self, depth: Column, leaf: Column) -> Column:
+        """What the tree, if cut at ``depth``, would predict for the rows that reach ``leaf``."""
+        majority = {node.node_no: node.majority for node in self.nodes}
+        from_root = [
+            [majority[node.node_no >> above] for above in range(node.depth, -1, -1)]
+            for node in self.nodes
+        ]
+        path = F.get(array_literal(from_root, "array<bigint>"), leaf)
+        return F.get(path, F.least(depth, F.size(path) - 1))
 
 
 def fit_tree(

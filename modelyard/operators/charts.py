@@ -34,7 +34,7 @@ def scatter_by_group(
 
     All groups share one grid, so that they can be drawn over each other.
     """
-    points = df.select(group, feature_at(features, x).alias("x"), feature_at(features, y).alias("y"))
+    points = df.withColumns({"x": feature_at(features, x), "y": feature_at(features, y)})
     return (
         _with_bins(points.where(F.isnotnull(group)), ("x", "y"), (), bins)
         .groupBy(group, "x_bin", "y_bin")

@@ -77,5 +77,5 @@ def decode_labels(
     ``within`` lists further columns that must match. There is no hint: Spark broadcasts ``names``
     after checking its size, and shuffles otherwise.
     """
-    table = names.select(*within, F.col("code").alias(code_col), F.col("entry_name").alias(name_col))
+    table = names.select(*within, "code", "entry_name").toDF(*within, code_col, name_col)
     return df.join(table, [*within, code_col], "left").select(*df.columns, name_col)

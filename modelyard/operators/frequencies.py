@@ -42,11 +42,9 @@ def column_mode(df: DataFrame, cols: Sequence[str]) -> dict[str, Mode]:
     Counting first keeps this distributed, whereas Spark's ``mode`` holds all values in one buffer.
     """
     commonest = F.min(F.struct((-F.col("frequency")).alias("rarity"), "column_value"))
-    found = dict(count_values(df, cols).groupBy("column_name").agg(commonest).collect())
-    return {
-        name: Mode(found[name].column_value, -found[name].rarity) if name in found else Mode(None, 0)
-        for name in cols
-    }
+    found = count_values(df, cols).groupBy("column_name").agg(commonest).collect()
+    modes = {name: Mode(value, -rarity) for name, (rarity, value) in found}
+    return {name: modes.get(name, Mode(None, 0)) for name in cols}
 
 
 def approx_frequent_values(df: DataFrame, col: str, share: float) -> DataFrame:

@@ -43,9 +43,8 @@ def fill_arrays(df: DataFrame, features: str, fills: Sequence[float | None]) ->
         lambda fill, at: F.coalesce(finite_or_null(feature_at(features, at)), fill),
     )
     complete = is_complete(features, len(fills))
-    return df.withColumn("filled_positions", F.when(complete, F.array()).otherwise(gaps)).withColumn(
-        features, F.when(complete, F.col(features)).otherwise(filled)
-    )
+    marked = df.withColumn("filled_positions", F.when(complete, F.array()).otherwise(gaps))
+    return marked.withColumn(features, F.when(complete, F.col(features)).otherwise(filled))
 
 
 def impute_median(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:

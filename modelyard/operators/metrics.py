@@ -58,10 +58,10 @@ def judge_probabilities(df: DataFrame, label: str, probabilities: str) -> DataFr
     """
     usable = all_finite(probabilities) & F.col(label).between(0, F.size(probabilities) - 1)
     of_label = F.get(probabilities, F.col(label).cast("int"))
-    clipped = F.least(F.greatest(of_label, F.lit(PROBABILITY_MARGIN)), F.lit(1 - PROBABILITY_MARGIN))
+    margin = F.lit(PROBABILITY_MARGIN)
     verdict = {
         "predicted_class": top_class(probabilities).cast("bigint"),
-        "item_loss": -F.log(clipped),
+        "item_loss": -F.log(F.least(F.greatest(of_label, margin), 1 - margin)),
     }
     return df.where(usable).withColumns(verdict).drop(probabilities)
 
@@ -106,7 +106,7 @@ def confusion_matrix(
 
 
 def class_counts(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per ``class_code`` its true rows (``support``), its ``predicted`` rows and the ``correct``."""
+    """Per ``class_code`` its true rows (``support``), ``predicted`` rows and ``correct`` ones."""
     count, zero = F.col("count"), F.lit(0).cast("bigint")
     hits = F.when(F.col(label) == F.col(prediction), count).otherwise(zero)
     tallies = ("support", "predicted", "correct")

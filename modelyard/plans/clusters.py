@@ -29,7 +29,7 @@ def tumour_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     samples = read_table(spark, data_dir, "tumours").drop("diagnosis")
     out = Outputs(spark, out_dir, "tumour-clusters")
-    return _cluster_and_report(samples, tumours.WIDTH, TUMOUR_CLUSTERS, out)
+    return _cluster_and_report(samples, "sample_id", tumours.WIDTH, TUMOUR_CLUSTERS, out)
 
 
 def flower_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def flower_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     flowers = read_table(spark, data_dir, "flowers").drop("species")
     out = Outputs(spark, out_dir, "flower-clusters")
-    return _cluster_and_report(flowers, len(FLOWER_FEATURES), FLOWER_CLUSTERS, out)
+    return _cluster_and_report(flowers, "flower_id", len(FLOWER_FEATURES), FLOWER_CLUSTERS, out)
 
 
 def flower_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def flower_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every centre with its ``members`` and their ``squared_error``, measured in one pass.
     """
     flowers = _complete_flowers(spark, data_dir)
-    models = fit_kmeans_sweep(flowers, "features", SWEPT_CLUSTER_COUNTS)
+    models = fit_kmeans_sweep(flowers, "flower_id", "features", SWEPT_CLUSTER_COUNTS)
     nearest = [model.nearest().withField("k", F.lit(k)) for k, model in models.items()]
     spreads = (
         flowers.groupBy("features")
@@ -72,7 +72,8 @@ def flower_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flower_cluster_species_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the flowers per cluster and named species, empty cells included."""
-    clustered = assign_clusters(_complete_flowers(spark, data_dir), "features", FLOWER_CLUSTERS)
+    flowers = _complete_flowers(spark, data_dir)
+    clustered = assign_clusters(flowers, "flower_id", "features", FLOWER_CLUSTERS)
     cells = [F.count_if(F.col("cluster_no") == number) for number in range(FLOWER_CLUSTERS)]
     per_species = (
         clustered.where(F.isnotnull("species"))
@@ -90,7 +91,7 @@ def image_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = materialize(image_pooled_features(spark, data_dir), "pooled-features")
     class_count = pooled.agg(F.count_distinct("class_name")).first()[0]
     points = pooled.withColumn("features", F.transform("features", lambda byte: byte / FULL_SCALE))
-    return assign_clusters(points, "features", max(class_count, 1)).drop("features")
+    return assign_clusters(points, "image_id", "features", max(class_count, 1)).drop("features")
 
 
 def _complete_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +99,9 @@ def _complete_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flowers.where(is_complete("features", len(FLOWER_FEATURES)))
 
 
-def _cluster_and_report(rows: DataFrame, width: int, k: int, out: Outputs) -> DataFrame:
+def _cluster_and_report(rows: DataFrame, key: str, width: int, k: int, out: Outputs) -> DataFrame:
     complete, incomplete = filter_rows(rows, is_complete("features", width))
-    model = fit_kmeans(complete, "features", k)
+    model = fit_kmeans(complete, key, "features", k)
     model.save(out.path("model"))
     located = model.predict(complete).withColumn("chart_point", F.slice("features", 1, 2))
     clusters = out.save_all(clusters=located.drop("features"), set_aside=incomplete)["clusters"]

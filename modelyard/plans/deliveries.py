@@ -21,9 +21,13 @@ from modelyard.workspace import Outputs, new_folder, store
 RATE_HEADERS = ["Survived", "Sex"]
 
 
-def take_in(files: DataFrame, quarantine: str) -> DataFrame:
-    """Check every line once, store the rejected ones at ``quarantine`` and return the accepted."""
-    checked = store(check_lines(files), new_folder(files.sparkSession, "lines"), ["status"])
+def take_in(files: DataFrame, quarantine: str, lines_path: str | None = None) -> DataFrame:
+    """Check every line once, store the rejected ones at ``quarantine`` and return the accepted.
+
+    The checked lines are stored by status, at ``lines_path`` if they are to be kept.
+    """
+    lines_path = lines_path or new_folder(files.sparkSession, "lines")
+    checked = store(check_lines(files), lines_path, partition_by=["status"])
     store(rejected_lines(checked), quarantine)
     return accepted_lines(checked)
 
@@ -55,12 +59,12 @@ def passenger_csv_ingest(
 ) -> DataFrame:
     """Read delivered CSV files into a typed table and quarantine the lines that do not fit.
 
-    Each file is read by its own header. Writes ``accepted`` and ``quarantine``, and returns the
-    accepted lines with their file and line number, repeats included.
+    Each file is read by its own header. Writes the typed table ``lines/status=accepted`` and
+    ``quarantine``, and returns the accepted lines with file and line number, repeats included.
     """
     out = Outputs(spark, out_dir, "passenger-csv-ingest")
-    accepted = take_in(read_table(spark, data_dir, "passenger_files"), out.path("quarantine"))
-    return out.save("accepted", accepted.drop("exported_at"))
+    files = read_table(spark, data_dir, "passenger_files")
+    return take_in(files, out.path("quarantine"), out.path("lines")).drop("exported_at")
 
 
 def passenger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,8 @@ def passenger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``source_file``.
     """
     out = Outputs(spark, out_dir, "passenger-upsert")
-    table = passenger_table(spark, out.path("passengers"), read_table(spark, data_dir, "passengers"))
+    stored = read_table(spark, data_dir, "passengers")
+    table = passenger_table(spark, out.path("passengers"), stored)
     merge_deliveries(table, read_table(spark, data_dir, "passenger_files"), out.path("quarantine"))
     table.compact()
     return current_passengers(table)

@@ -82,7 +82,8 @@ def passenger_holdout_split(
     Writes all columns to ``passengers/split=train`` and ``passengers/split=test``.
     """
     out = Outputs(spark, out_dir, "passenger-holdout-split")
-    split = train_test_split(read_table(spark, data_dir, "passengers"), ["passenger_id"], TEST_SHARE)
+    passengers = read_table(spark, data_dir, "passengers")
+    split = train_test_split(passengers, ["passenger_id"], TEST_SHARE)
     return out.save("passengers", split, ["split"]).select("passenger_id", "split")
 
 

@@ -55,8 +55,8 @@ def decode_image_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes the pixels as ``pictures``, and returns each picture's format, size and mean values.
     """
-    decoded = decode_files(read_table(spark, data_dir, "image_files"))
-    stored = Outputs(spark, out_dir, "decode-image-files").save("pictures", decoded)
+    out = Outputs(spark, out_dir, "decode-image-files")
+    stored = decode_files(read_table(spark, data_dir, "image_files"), out.path("pictures"))
     means = "red_mean double, green_mean double, blue_mean double, top_mean double"
     return map_pictures(stored, partial(map, _mean_values), means)
 

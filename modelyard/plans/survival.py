@@ -95,15 +95,23 @@ def survival_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     A shallower greedy tree is the top of the deepest one, so one fit and one pass serve all depths.
     """
     split = train_test_split(_stored_examples(spark, data_dir), PASSENGER_KEY, TEST_SHARE)
-    predicted = _fit(rows_of(split, TRAIN), PASSENGER_KEY).predict_by_depth(split, MAX_DEPTH)
-    sides = {side: F.col("split") == side for side in (TRAIN, TEST)}
-    sizes = [F.count_if(rows).alias(f"{side}_rows") for side, rows in sides.items()]
-    results = []
-    for depth in range(1, MAX_DEPTH + 1):
-        hit = (F.get("predictions", depth) == F.col("survived")).cast("double")
-        shares = [F.avg(F.when(rows, hit)).alias(f"{side}_accuracy") for side, rows in sides.items()]
-        results.append(F.struct(F.lit(depth).alias("max_depth"), *sizes, *shares))
-    return predicted.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    tree = _fit(rows_of(split, TRAIN), PASSENGER_KEY)
+    is_right = tree.prediction_at(F.col("max_depth"), F.col("leaf")) == F.col("survived")
+    sizes, accuracies = [], []
+    for side in (TRAIN, TEST):
+        rows = F.when(F.col("split") == side, F.col("count")).otherwise(0)
+        right = F.when(is_right, rows).otherwise(0)
+        sizes.append(F.sum(rows).alias(f"{side}_rows"))
+        accuracies.append(F.try_divide(F.sum(right), F.sum(rows)).alias(f"{side}_accuracy"))
+    # At most four counts per leaf remain, however many rows there were.
+    counts = tree.locate(split).groupBy("leaf", "split", "survived").count()
+    return (
+        counts.agg(F.collect_list(F.struct("*")).alias("counts"))
+        .withColumn("max_depth", F.explode(F.sequence(F.lit(1), F.lit(MAX_DEPTH))))
+        .select("max_depth", F.inline_outer("counts"))
+        .groupBy("max_depth")
+        .agg(*sizes, *accuracies)
+    )
 
 
 def score_unlabelled_passengers(

@@ -9,15 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.scalars import finite_or_null
+from modelyard.functions.arrays import array_literal
+from modelyard.functions.scalars import is_finite
 from modelyard.sources.csv_files import MISSING_MARKERS
 from modelyard.sources.folder_trees import read_folder_tree
-from modelyard.sources.schemas import (
-    PASSENGER_COLUMNS,
-    PASSENGER_FIELDS,
-    PASSENGER_HEADERS,
-    PassengerField,
-)
+from modelyard.sources.schemas import PASSENGER_COLUMNS, PASSENGER_FIELDS, PASSENGER_HEADERS
 
 LINE_KEY = ("file_name", "line_no")
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
@@ -42,29 +38,34 @@ def check_lines(files: DataFrame) -> DataFrame:
     """One row for the first line of every file and for each further line that is not empty.
 
     ``status`` is ``header``, ``accepted`` or ``rejected``. A header row lists the
-    ``missing_columns`` of its file, a rejected row has a ``reason``, and an accepted row has the
-    typed passenger columns. All have ``file_name``, ``exported_at``, ``line_no`` and ``line_text``.
+    ``missing_columns`` of its file, a rejected row has its ``line_text`` and a ``reason``, and an
+    accepted row has the typed passenger columns. All have ``file_name``, ``line_no`` and
+    ``exported_at``.
     """
-    lines = _numbered_lines(files).withColumn("fields", _split_fields(F.col("line_text")))
-    texts = lines.withColumns(
-        {
-            f"{field.name}_text": _field_text(F.get("fields", F.get("positions", number)))
-            for number, field in enumerate(PASSENGER_FIELDS)
-        }
-    )
     is_header = F.col("line_no") == 1
-    typed = texts.withColumns({field.name: _typed(field) for field in PASSENGER_FIELDS})
-    judged = typed.withColumn("reason", F.when(~is_header, _rejection_reason()))
+    texts = F.transform("positions", lambda position: _field_text(F.get("fields", position)))
+    verdict = F.struct("texts", F.when(~is_header, _rejection_reason()).alias("reason"))
+    judged = (
+        _numbered_lines(files)
+        .withColumn("fields", _split_fields(F.col("line_text")))
+        .withColumn("texts", texts)
+        # A later filter cannot move below a generator, where it would split a line once per use.
+        .select(*LINE_KEY, "exported_at", "line_text", "absent", F.inline(F.array(verdict)))
+    )
     status = F.when(is_header, HEADER).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
-    row = F.struct(
-        "line_text",
+    typed = [
+        F.expr(f"try_cast(texts[{number}] AS {field.data_type}) AS {field.name}")
+        for number, field in enumerate(PASSENGER_FIELDS)
+    ]
+    return judged.select(
+        *LINE_KEY,
+        "exported_at",
         status.alias("status"),
+        F.when(is_header, F.col("absent")).alias("missing_columns"),
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         "reason",
-        F.when(is_header, F.col("missing_columns")).alias("missing_columns"),
-        *PASSENGER_COLUMNS,
+        *typed,
     )
-    # A later filter cannot move below a generator, where it would split each line once per use.
-    return judged.select("file_name", "exported_at", "line_no", F.inline(F.array(row)))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
     """Lines with the layout of their header, dealt out in blocks so that bulk files are shared."""
-    split = files.select("file_name", "exported_at", F.split("csv_text", r"\r?\n").alias("lines"))
+    lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    split = files.select("file_name", "exported_at", lines.alias("lines"))
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
     dealt = (
@@ -89,17 +91,16 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         .drop("lines")
         .repartition("file_name", "block_no")
     )
-    positions = [(F.array_position("names", name) - 1).cast("int") for name in PASSENGER_HEADERS]
+    wanted = array_literal(PASSENGER_HEADERS, "string")
+    layout = {
+        "positions": F.transform(wanted, lambda h: (F.array_position("names", h) - 1).cast("int")),
+        "absent": F.array_except(wanted, "names"),
+        "field_limit": F.size("names"),
+    }
     line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("offset") + 1
     return (
         dealt.withColumn("names", F.transform(_split_fields(F.col("header")), _unquote))
-        .withColumns(
-            {
-                "positions": F.array(*positions),
-                "field_limit": F.size("names"),
-                "missing_columns": F.array_except(F.lit(list(PASSENGER_HEADERS)), "names"),
-            }
-        )
+        .withColumns(layout)
         .select("*", F.posexplode("block").alias("offset", "line_text"))
         .withColumn("line_no", line_no)
         .where((F.col("line_no") == 1) | (F.col("line_text") != ""))
@@ -120,21 +121,24 @@ def _field_text(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_MARKERS, *quoted_markers), _unquote(field))
 
 
-def _typed(field: PassengerField) -> Column:
-    """The field's value; null if its text is missing or does not fit its type."""
-    text = F.col(f"{field.name}_text")
-    if field.data_type == "bigint":
-        return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
-    if field.data_type == "double":
-        return F.when(text.rlike(_DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
-    return text
+def _fits(text: Column, data_type: Column) -> Column:
+    is_whole = text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
+    is_decimal = text.rlike(_DECIMAL_NUMBER) & is_finite(text.try_cast("double"))
+    return (
+        F.when(text.isNull(), True)
+        .when(data_type == "bigint", is_whole)
+        .when(data_type == "double", is_decimal)
+        .otherwise(True)
+    )
 
 
 def _rejection_reason() -> Column:
-    reason = F.when(F.array_join("fields", ",") != F.col("line_text"), "bad quoting")
-    reason = reason.when(F.size("fields") > F.col("field_limit"), "more fields than the header")
-    for field in PASSENGER_FIELDS:
-        if field.data_type != "string":
-            unfit = F.isnotnull(f"{field.name}_text") & F.isnull(field.name)
-            reason = reason.when(unfit, f"{field.header} is not a {field.data_type}")
-    return reason.when(F.isnull("passenger_id"), "no PassengerId")
+    types = array_literal([field.data_type for field in PASSENGER_FIELDS], "string")
+    complaints = [f"{field.header} is not a {field.data_type}" for field in PASSENGER_FIELDS]
+    first_unfit = F.array_position(F.zip_with("texts", types, _fits), False).cast("int") - 1
+    return F.coalesce(
+        F.when(F.concat_ws(",", "fields") != F.col("line_text"), "bad quoting"),
+        F.when(F.size("fields") > F.col("field_limit"), "more fields than the header"),
+        F.get(array_literal(complaints, "string"), first_unfit),
+        F.when(F.get("texts", 0).isNull(), "no PassengerId"),
+    )

@@ -54,14 +54,16 @@ def list_folder_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` as ``(folder, file_name, modified_at, file_bytes)``.
+    """The files below ``root`` as ``(folder, file_name, modified_at, file_bytes)``."""
+    return read_listed_files(list_folder_tree(spark, root), root)
 
-    Files are dealt to tasks by name, so one large folder is read by many tasks.
-    """
-    listing = list_folder_tree(spark, root)
+
+def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
+    """Read the files of a listing. They are dealt by name, so a large folder gets many tasks."""
+    cores = listing.sparkSession.sparkContext.defaultParallelism
     file_count, byte_count = listing.agg(F.count("*"), F.sum("byte_count")).first()
     needed = math.ceil(max(file_count / FILES_PER_TASK, (byte_count or 0) / BYTES_PER_TASK))
-    dealt = listing.repartition(max(needed, spark.sparkContext.defaultParallelism), *FILE_KEY)
+    dealt = listing.repartition(max(needed, cores), *FILE_KEY)
     schema = "folder string, file_name string, modified_at timestamp, file_bytes binary"
     return map_batches(dealt, partial(_read_files, Folder(root)), schema)
 

@@ -8,32 +8,27 @@ A safe name spells out the file's folder and name, which spares the pixels a joi
 from __future__ import annotations
 
 import base64
-import math
+import uuid
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
 from modelyard.functions.pixels import PNG_SIGNATURE
-from modelyard.sources.folder_trees import (
-    BYTES_PER_TASK,
-    FILE_KEY,
-    FILES_PER_TASK,
-    read_folder_tree,
-)
+from modelyard.session import small_table
+from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
 from modelyard.tasks import Batches, map_batches, spread
-from modelyard.workspace import new_folder
+from modelyard.workspace import new_folder, store
 
 DECODED_SCHEMA = (
     "folder string, file_name string, image_format string, height int, width int, pixels binary"
 )
 
 # Spark holds the listing of a scan in memory, so a large collection is decoded in several scans.
-FILES_PER_SCAN = 1_000_000
+FILES_PER_SCAN = 2_000_000
 
 _LONGEST_SEGMENT = 200
 _JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8\xff", b"\xff\xda", b"\xff\xd9"
@@ -45,27 +40,26 @@ def decode_images(spark: SparkSession, root: str) -> DataFrame:
     return decode_files(read_folder_tree(spark, root))
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Decode ``(folder, file_name, file_bytes)`` rows into a stored table of RGB pixels.
+def decode_files(files: DataFrame, table: str | None = None) -> DataFrame:
+    """Decode ``(folder, file_name, file_bytes)`` rows into a stored ``table`` of RGB pixels.
 
     The format is told by content, whatever the name. Grey is repeated, palettes are looked up and
     alpha is dropped. Files that are not a whole picture give no row.
     """
     spark = files.sparkSession
-    staging, table = new_folder(spark, "picture-files"), new_folder(spark, "decoded-pictures")
-    scan_count = max(1, math.ceil(files.count() / FILES_PER_SCAN))
-    dealt = spread(files.select(*FILE_KEY, "file_bytes"), FILE_KEY).withColumn(
-        "scan_no", F.pmod(F.xxhash64(*FILE_KEY), F.lit(scan_count))
-    )
-    staged = map_batches(dealt, partial(_stage, Folder(staging)), "scan_no bigint, size bigint")
-    scans = staged.groupBy("scan_no").agg(F.count("*"), F.sum("size")).collect()
-    for scan_no, file_count, byte_count in scans:
-        scan = f"{staging}/{scan_no}"
-        tasks = math.ceil(max(file_count / FILES_PER_TASK, byte_count / BYTES_PER_TASK))
-        _decode_scan(spark, scan, tasks).write.parquet(f"{table}/{scan_no}")
-        copies = Folder(scan)
-        copies.filesystem.delete_dir(copies.root)
-    return spark.read.schema(DECODED_SCHEMA).parquet(*(f"{table}/{scan[0]}" for scan in scans))
+    table = table or new_folder(spark, "decoded-pictures")
+    staging = new_folder(spark, "picture-files")
+    copies = Folder(staging)
+    dealt = spread(files.select(*FILE_KEY, "file_bytes"), FILE_KEY)
+    trays = map_batches(dealt, partial(_stage, copies), "name string, files bigint").collect()
+    if not trays:
+        return store(small_table(spark, [], DECODED_SCHEMA), table)
+    trays_per_scan = max(1, FILES_PER_SCAN // max(tray.files for tray in trays))
+    for scan_no, scan in enumerate(batched(trays, trays_per_scan)):
+        decoded = _decode_trays(spark, [f"{staging}/{tray.name}" for tray in scan])
+        decoded.write.mode("append" if scan_no else "overwrite").parquet(table)
+    copies.filesystem.delete_dir(copies.root)
+    return spark.read.schema(DECODED_SCHEMA).parquet(table)
 
 
 def whole_picture_format(content: bytes) -> str | None:
@@ -79,26 +73,27 @@ def whole_picture_format(content: bytes) -> str | None:
     return None
 
 
-def _decode_scan(spark: SparkSession, path: str, tasks: int) -> DataFrame:
+def _decode_trays(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True)
-    images = reader.load(path).select("image.*")
     # Left alone, Spark would start a task for every 32 files, however small they are.
-    images = images.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    images = reader.load(paths).select("image.*").coalesce(len(paths))
     return map_batches(images, _as_rgb_rows, DECODED_SCHEMA)
 
 
 def _stage(staging: Folder, batches: Batches) -> Batches:
-    task = TaskContext.get().partitionId()
+    """Lay out a task's whole pictures in a folder of its own, a tray; yield its name and size.
+
+    The name is random, so the half-filled tray of a lost task is never read.
+    """
+    tray, file_count = uuid.uuid4().hex, 0
     for batch in batches:
-        staged = []
         for file in batch.to_pylist():
-            image_format = whole_picture_format(file["file_bytes"])
-            if image_format:
+            if image_format := whole_picture_format(file["file_bytes"]):
                 name = _safe_name(file["folder"], file["file_name"], image_format)
-                staging.write(f"{file['scan_no']}/{task}/{name}", file["file_bytes"])
-                staged.append({"scan_no": file["scan_no"], "size": len(file["file_bytes"])})
-        if staged:
-            yield pa.RecordBatch.from_pylist(staged)
+                staging.write_in_place(f"{tray}/{name}", file["file_bytes"])
+                file_count += 1
+    if file_count:
+        yield pa.record_batch({"name": [tray], "files": [file_count]})
 
 
 def _safe_name(*parts: str) -> str:

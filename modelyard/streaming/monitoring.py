@@ -47,7 +47,9 @@ def track_early_stopping(logs: DataFrame, out: Outputs) -> DataFrame:
     The logged losses are kept in a table and not as state per run, so a run with very many lines
     is reduced to its latest ones by many tasks.
     """
-    verdicts = KeyedTable(out.spark, out.path("verdicts"), VERDICTS_SCHEMA, ["run_id"], ["batch_no"])
+    verdicts = KeyedTable(
+        out.spark, out.path("verdicts"), VERDICTS_SCHEMA, key=["run_id"], version=["batch_no"]
+    )
 
     def judge(lines: DataFrame, batch_no: int) -> None:
         arrived = latest_epochs(lines, ["val_loss", "logged_at"])

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.filesystem import Folder
@@ -65,4 +66,4 @@ def stable_layout(df: DataFrame, key: Sequence[str], row_count: int) -> DataFram
     2 for 20,000 rows, about 14,000 for a trillion.
     """
     partitions = max(1, math.ceil(math.sqrt(row_count / 5_000)))
-    return df.repartition(partitions, *key).sortWithinPartitions(*key)
+    return df.repartition(partitions, *key).sortWithinPartitions(F.xxhash64(*key), *key)

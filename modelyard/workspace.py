@@ -6,12 +6,11 @@ Everything that must outlive an executor is written below ``spark.checkpoint.dir
 from __future__ import annotations
 
 import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from contextlib import contextmanager, suppress
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,15 +28,26 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    temporary = tempfile.mkdtemp(prefix="modelyard-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="modelyard-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh path for intermediate data. It is removed when this process ends."""
+    return f"{_scratch_below(shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _scratch_below(root: str) -> str:
+    scratch = f"{root}/scratch-{uuid.uuid4().hex}"
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(OSError, ValueError):
+            folder = Folder(scratch)
+            folder.filesystem.delete_dir(folder.root)
+
+    return scratch
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +77,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, root: str | None, job: str):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_folder(spark, job)
+        self.root = root.rstrip("/") if root else f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

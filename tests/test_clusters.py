@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from modelyard.models import kmeans
 from modelyard.models.kmeans import fit_kmeans
 from modelyard.plans import clusters, pictures
 from tests.support.brute_force import complete_rows, least_kmeans_cost, matrix, squared_distances
@@ -78,10 +79,26 @@ def test_there_are_no_more_clusters_than_distinct_points(spark, tmp_path):
 
 
 def test_outliers_on_many_scales_each_get_a_centre(spark):
-    points = [([value],) for value in (0.0, 0.0, 1.0, 3.0, 1e3, 1e6, 1e9, 1e12, 1e15)]
-    df = spark.createDataFrame(points, "x array<double>")
-    assert fit_kmeans(df, "x", 6).centres == [[1.0], [1e3], [1e6], [1e9], [1e12], [1e15]]
-    assert fit_kmeans(df.where("x[0] < 5"), "x", 1).centres == [[1.0]]
+    points = [[value] for value in (0.0, 0.0, 1.0, 3.0, 1e3, 1e6, 1e9, 1e12, 1e15)]
+    df = spark.createDataFrame(enumerate(points), "id int, x array<double>")
+    assert fit_kmeans(df, "id", "x", 6).centres == [[1.0], [1e3], [1e6], [1e9], [1e12], [1e15]]
+    assert fit_kmeans(df.where("x[0] < 5"), "id", "x", 1).centres == [[1.0]]
+
+
+@pytest.mark.parametrize(("extra", "copies"), [([5.0, 3.0, 3.0, 1.0], 1_000), ([900.0] * 4, 1)])
+def test_centres_from_a_small_sample_converge_on_all_rows(
+    spark, sample_dir, monkeypatch, extra, copies
+):
+    monkeypatch.setattr(kmeans, "SAMPLE_ROWS_PER_CENTRE", 50)
+    x = np.vstack([matrix(complete_rows(records(sample_dir, "flowers"), 4)), [extra] * copies])
+    df = spark.createDataFrame(enumerate(x.tolist()), "id int, x array<double>")
+    assert_converged(x, rows(kmeans.assign_clusters(df, "id", "x", 3)), 3, 0.02)
+
+
+def test_a_rare_point_that_the_sample_misses_still_counts_as_distinct(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SAMPLE_ROWS_PER_CENTRE", 5)
+    df = spark.createDataFrame(enumerate([[0.1], [9.0]] * 500 + [[0.2]]), "id int, x array<double>")
+    assert fit_kmeans(df, "id", "x", 3).centres == [[0.1], [0.2], [9.0]]
 
 
 def test_pictures_fall_into_as_many_clusters_as_classes(spark, filled_dir, tmp_path):

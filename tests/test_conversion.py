@@ -27,7 +27,7 @@ def write_times(root):
     return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*") if path.is_file()}
 
 
-@pytest.mark.parametrize("files_per_scan", [5, 1_000_000])
+@pytest.mark.parametrize("files_per_scan", [5, 1_000])
 def test_only_whole_pictures_are_decoded(spark, awkward_dir, out_dir, monkeypatch, files_per_scan):
     monkeypatch.setattr(pictures, "FILES_PER_SCAN", files_per_scan)
     summaries = picture_folders.decode_image_files(spark, awkward_dir, out_dir)

@@ -78,7 +78,8 @@ def test_unusable_weights_fail_with_a_message(spark, network_dir, tmp_path, dama
 @pytest.mark.parametrize("architecture", ["compact", "full"])
 def test_a_network_reads_back_from_its_table(spark, architecture):
     network = Network.untrained(build_layers(architecture, 3), seed=1)
-    assert np.array_equal(load_network(network.to_table(spark), architecture).vector, network.vector)
+    loaded = load_network(network.to_table(spark), architecture)
+    assert np.array_equal(loaded.vector, network.vector)
 
 
 def test_gradients_match_finite_differences():

@@ -87,7 +87,8 @@ def test_an_export_replaces_the_last_and_is_standard_csv(spark, sample_dir, awkw
         assert tuple(header) == PASSENGER_HEADERS
         lines += body
     assert len(lines) == len(PASSENGERS)
-    assert {(line[3], line[10]) for line in lines} == {(p[3] or "", p[10] or "") for p in PASSENGERS}
+    names_and_cabins = {(row[3] or "", row[10] or "") for row in PASSENGERS}
+    assert {(line[3], line[10]) for line in lines} == names_and_cabins
     assert "0.30000000000000004" in {line[9] for line in lines}
 
 

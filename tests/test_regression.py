@@ -51,7 +51,8 @@ def test_coefficients_and_error_map_match_least_squares(spark, filled_dir):
     terms = rows(housing.house_value_coefficients(spark, filled_dir))
     assert [term[2] for term in terms] == pytest.approx(np.roll(expected, 1), rel=1e-8)
     assert (terms[0][:2], terms[0][3]) == ((-1, "intercept"), len(y))
-    cells = keyed(housing.house_value_error_map(spark, filled_dir), "latitude_cell", "longitude_cell")
+    error_map = housing.house_value_error_map(spark, filled_dir)
+    cells = keyed(error_map, "latitude_cell", "longitude_cell")
     assert sum(cell.district_count for cell in cells.values()) == len(y)
     for place, cell in cells.items():
         here = (np.floor(x[:, 6:]) == place).all(axis=1)

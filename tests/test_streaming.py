@@ -90,7 +90,10 @@ def test_the_greatest_readable_name_wins_whenever_it_arrives(feed, out_dir):
     unreadable = ("Test/c", "b.txt", at(9), b"")
     loads = [[file("a.png", 1), file("b.bmp", 2)], [file("a.bmp", 3), file("b.png", 4), unreadable]]
     ledger = feed(pictures.convert_arrivals, "image_files", loads)
-    assert rows(ledger) == [("Test_png/c/a.png", "a.png", 1, 1), ("Test_png/c/b.png", "b.png", 4, 4)]
+    assert rows(ledger) == [
+        ("Test_png/c/a.png", "a.png", 1, 1),
+        ("Test_png/c/b.png", "b.png", 4, 4),
+    ]
     sides = {path: len(read_png(png)) for path, png in files_below(f"{out_dir}/png").items()}
     assert sides == {"Test_png/c/a.png": 1, "Test_png/c/b.png": 4}
 
