@@ -16,14 +16,22 @@ GRID_BINS = 50
 
 
 def predicted_vs_actual(
-    df: DataFrame, label: str, prediction: str, by: Sequence[str] = (), bins: int = GRID_BINS
+    df: DataFrame,
+    key: str,
+    label: str,
+    prediction: str,
+    by: Sequence[str] = (),
+    bins: int = GRID_BINS,
 ) -> DataFrame:
-    """``(actual_bin, predicted_bin, item_count)``, on a grid of its own for each ``by`` group."""
-    points = df.select(*by, F.col(label).alias("actual"), F.col(prediction).alias("predicted"))
+    """``(actual_bin, predicted_bin, item_count)``, on a grid of its own for each ``by`` group.
+
+    Copies of a row, which share its ``key``, count once.
+    """
+    points = df.select(*by, key, F.col(label).alias("actual"), F.col(prediction).alias("predicted"))
     return (
         _with_bins(points, ("actual", "predicted"), by, bins)
         .groupBy(*by, "actual_bin", "predicted_bin")
-        .agg(F.count("*").alias("item_count"))
+        .agg(F.count_distinct(key).alias("item_count"))
     )
 
 

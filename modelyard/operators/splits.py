@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import DEFAULT_SEED, random_bits
+from modelyard.operators.joins import lookup
 from modelyard.operators.ranking import number_rows_within
 
 TRAIN, TEST = "train", "test"
@@ -49,14 +50,18 @@ def rows_of(df: DataFrame, split: str) -> DataFrame:
 
 
 def split_per_class(df: DataFrame, label: str, key: str, fraction: float = 0.2) -> DataFrame:
-    """Add ``subset``: per class, the first ``floor(fraction * n)`` rows by key are validation."""
+    """Add ``subset``: per class, the first ``floor(fraction * n)`` rows by key are validation.
+
+    Only the keys are sorted, to find each class's last validation key. The rows stay in place.
+    """
     share = Fraction(str(fraction))
-    numbered = number_rows_within(df, [label], [key], "_place")
-    held_out = F.col("_place").cast("decimal(19)") * share.denominator <= (
-        F.col("group_size").cast("decimal(19)") * share.numerator
+    numbered = number_rows_within(df.select(label, key), [label], [key], "place")
+    last_place = F.expr(f"group_size * {share.numerator}BD div {share.denominator}")
+    last_keys = numbered.where(F.col("place") == last_place).select(
+        label, "group_size", F.col(key).alias("_last")
     )
-    subset = F.when(held_out, VALIDATION).otherwise(TRAINING)
-    return numbered.select(*df.columns, subset.alias("subset"))
+    subset = F.when(F.col(key) <= F.col("_last"), VALIDATION).otherwise(TRAINING)
+    return lookup(df, last_keys, label, "group_size").withColumn("subset", subset).drop("_last")
 
 
 def assign_batches(

@@ -63,7 +63,7 @@ def house_value_regression(
     tested = rows_of(predictions, TEST)
     reports = out.save_all(
         test_errors=evaluate_regressor(tested, "house_value", "predicted"),
-        predicted_vs_actual=predicted_vs_actual(tested, "house_value", "predicted"),
+        predicted_vs_actual=predicted_vs_actual(tested, "district_id", "house_value", "predicted"),
     )
     errors = reports["test_errors"].first()
     return predictions.withColumns(

@@ -96,5 +96,5 @@ def passenger_csv_export(
     """
     path = Outputs(spark, out_dir, "passenger-csv-export").path("passengers_csv")
     passengers = read_table(spark, data_dir, "passengers")
-    write_result(passengers.toDF(*PASSENGER_HEADERS), path, "csv")
+    write_result(passengers.toDF(*PASSENGER_HEADERS), path, "csv", mode="overwrite")
     return read_csv(spark, path, passengers.schema, missing=[""], multiline=True)

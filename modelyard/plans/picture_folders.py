@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.paths import TEST_SET, TRAIN_SET
 from modelyard.operators.conversion import (
+    Conversion,
     conversion_ledger,
     convert_images,
     labelled_files,
@@ -19,11 +20,10 @@ from modelyard.operators.conversion import (
 from modelyard.operators.encoding import class_index
 from modelyard.operators.images import map_pictures
 from modelyard.operators.rates import align_divide
-from modelyard.sources.folder_trees import FILE_KEY, write_folder_tree
+from modelyard.sources.folder_trees import FILE_KEY
 from modelyard.sources.pictures import decode_files
-from modelyard.sources.tables import is_plain_folder, read_table
-from modelyard.tasks import spread
-from modelyard.workspace import Outputs, new_folder
+from modelyard.sources.tables import is_plain_folder, read_picture_files, read_table
+from modelyard.workspace import Outputs
 
 
 def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def decode_image_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes the pixels as ``pictures``, and returns each picture's format, size and mean values.
     """
     out = Outputs(spark, out_dir, "decode-image-files")
-    stored = decode_files(read_table(spark, data_dir, "image_files"), out.path("pictures"))
+    stored = decode_files(read_picture_files(spark, data_dir), out.path("pictures"))
     means = "red_mean double, green_mean double, blue_mean double, top_mean double"
     return map_pictures(stored, partial(map, _mean_values), means)
 
@@ -66,15 +66,17 @@ def convert_images_to_png(
 ) -> DataFrame:
     """Convert the Train and Test folders to PNG, and list what became of every file.
 
-    Writes ``png/Train_png``, ``png/Test_png`` and the ``manifest``. The job goes from folder to
-    folder, so pictures that come packed in a table are unpacked first.
+    Goes from the folder tree ``image_files``, plain or packed in a table, to ``png/Train_png`` and
+    ``png/Test_png``. Also writes the list as ``manifest``.
     """
     out = Outputs(spark, out_dir, "convert-images-to-png")
-    source = f"{data_dir}/image_files"
-    if not is_plain_folder(data_dir, "image_files"):
-        source = new_folder(spark, "unpacked-pictures")
-        write_folder_tree(spread(read_table(spark, data_dir, "image_files"), FILE_KEY), source)
-    return out.save("manifest", convert_images(spark, source, out.path("png")))
+    if is_plain_folder(data_dir, "image_files"):
+        manifest = convert_images(spark, f"{data_dir}/image_files", out.path("png"))
+    else:
+        conversion = Conversion(read_picture_files(spark, data_dir))
+        conversion.write(out.path("png"))
+        manifest = conversion.manifest(read_table(spark, data_dir, "image_files"))
+    return out.save("manifest", manifest)
 
 
 def update_png_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +87,7 @@ def update_png_folders(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = Outputs(spark, out_dir, "update-png-folders")
     ledger = conversion_ledger(spark, out.path("ledger"))
-    return resume_conversion(read_table(spark, data_dir, "image_files"), out.path("png"), ledger)
+    return resume_conversion(read_picture_files(spark, data_dir), out.path("png"), ledger)
 
 
 def _mean_values(picture: np.ndarray) -> tuple[float, ...]:

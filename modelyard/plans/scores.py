@@ -85,12 +85,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every deployed regression model by mean squared error and R squared."""
-    return metrics.evaluate_regressor(_estimates(spark, data_dir), "actual", "predicted", MODEL)
+    estimates = _estimates(spark, data_dir).distinct()
+    return metrics.evaluate_regressor(estimates, "actual", "predicted", MODEL)
 
 
 def predicted_vs_actual_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each regression model's predicted-against-actual chart to a 50 by 50 grid."""
-    return predicted_vs_actual(_estimates(spark, data_dir), "actual", "predicted", MODEL)
+    estimates = _estimates(spark, data_dir)
+    return predicted_vs_actual(estimates, "score_id", "actual", "predicted", MODEL)
 
 
 def _answers(spark: SparkSession, data_dir: str, *further_columns: str) -> DataFrame:
@@ -102,4 +104,4 @@ def _answers(spark: SparkSession, data_dir: str, *further_columns: str) -> DataF
 
 def _estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = read_table(spark, data_dir, "value_scores").drop("scored_at")
-    return scores.where(is_finite("actual") & is_finite("predicted")).distinct()
+    return scores.where(is_finite("actual") & is_finite("predicted"))

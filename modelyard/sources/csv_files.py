@@ -49,9 +49,9 @@ def read_csv(
     return text.select(*typed).toDF(*names)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with UTF-8 CSV files. Null, NaN and empty text become empty fields."""
-    writer = df.replace(float("nan"), None).write.mode("overwrite")
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of UTF-8 CSV files. Null, NaN and empty text become empty fields."""
+    writer = df.replace(float("nan"), None).write.mode(mode)
     writer.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path)
 

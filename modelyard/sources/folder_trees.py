@@ -1,7 +1,7 @@
 """Folder trees as tables with one row per file.
 
 Spark's own file sources skip empty files and names that start with ``.`` or ``_``, and keep the
-whole listing in one process. Here the tasks list, read and write, and every file counts.
+whole listing in one process. Here the tasks list and read, and every file counts.
 """
 
 from __future__ import annotations
@@ -68,17 +68,6 @@ def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
     return map_batches(dealt, partial(_read_files, Folder(root)), schema)
 
 
-def write_folder_tree(files: DataFrame, root: str) -> None:
-    """Write each ``(folder, file_name, file_bytes)`` row as a file below ``root``.
-
-    Files appear whole and under fixed names, so a repeated task does no harm.
-    """
-    tree = Folder(root)
-    tree.filesystem.create_dir(tree.root)
-    write = partial(_write_files, tree)
-    map_batches(files.select(*FILE_KEY, "file_bytes"), write, "file_name string").count()
-
-
 def _open_folders(tree: Folder, recursive: bool, batches: Batches) -> Batches:
     """Replace each folder entry by the entries it holds; file entries pass through."""
     for batch in batches:
@@ -106,10 +95,3 @@ def _read_files(tree: Folder, batches: Batches) -> Batches:
             part = batch.slice(start, step).drop_columns("byte_count")
             names = map(posixpath.join, part["folder"].to_pylist(), part["file_name"].to_pylist())
             yield part.append_column("file_bytes", pa.array(map(tree.read, names), pa.binary()))
-
-
-def _write_files(tree: Folder, batches: Batches) -> Batches:
-    for batch in batches:
-        for file in batch.to_pylist():
-            tree.write(posixpath.join(file["folder"], file["file_name"]), file["file_bytes"])
-        yield batch.select(["file_name"])

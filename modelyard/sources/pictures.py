@@ -20,7 +20,7 @@ from modelyard.filesystem import Folder
 from modelyard.functions.pixels import PNG_SIGNATURE
 from modelyard.session import small_table
 from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
-from modelyard.tasks import Batches, map_batches, spread
+from modelyard.tasks import Batches, map_batches
 from modelyard.workspace import new_folder, store
 
 DECODED_SCHEMA = (
@@ -50,8 +50,8 @@ def decode_files(files: DataFrame, table: str | None = None) -> DataFrame:
     table = table or new_folder(spark, "decoded-pictures")
     staging = new_folder(spark, "picture-files")
     copies = Folder(staging)
-    dealt = spread(files.select(*FILE_KEY, "file_bytes"), FILE_KEY)
-    trays = map_batches(dealt, partial(_stage, copies), "name string, files bigint").collect()
+    contents = files.select(*FILE_KEY, "file_bytes")
+    trays = map_batches(contents, partial(_stage, copies), "name string, files bigint").collect()
     if not trays:
         return store(small_table(spark, [], DECODED_SCHEMA), table)
     trays_per_scan = max(1, FILES_PER_SCAN // max(tray.files for tray in trays))

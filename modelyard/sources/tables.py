@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from modelyard.filesystem import Folder
 from modelyard.sources.csv_files import write_csv
 from modelyard.sources.deliveries import read_delivery_folder
-from modelyard.sources.folder_trees import read_folder_tree
+from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
 from modelyard.sources.schemas import TABLE_SCHEMAS
+from modelyard.tasks import spread
 
 _FOLDER_READERS = {"passenger_files": read_delivery_folder, "image_files": read_folder_tree}
 
@@ -30,14 +31,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_picture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``image_files`` table, with a share for every core to decode."""
+    return spread(read_table(spark, data_dir, "image_files"), FILE_KEY)
+
+
 def read_book(spark: SparkSession, data_dir: str, book: str) -> DataFrame:
     """One book of the codebook, as ``(code, entry_name, note)``."""
     return read_table(spark, data_dir, "codebook").where(F.col("book") == book).drop("book")
 
 
-def write_result(df: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Store a result as ``csv`` or any other Spark format, replacing an earlier one."""
+def write_result(
+    df: DataFrame, path: str, file_format: str = "parquet", mode: str = "errorifexists"
+) -> None:
+    """Store a result as ``csv`` or in any other Spark format, under one of Spark's save modes."""
     if file_format == "csv":
-        write_csv(df, path)
+        write_csv(df, path, mode)
     else:
-        df.write.mode("overwrite").format(file_format).save(path)
+        df.write.mode(mode).format(file_format).save(path)

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.history import early_stopping, latest_epochs
+from modelyard.operators.history import early_stopping
 from modelyard.operators.metrics import evaluate_classifier, judge_probabilities
 from modelyard.sources.keyed_table import KeyedTable
 from modelyard.streaming.arrivals import backfill, for_each_batch, state_on_disk
@@ -47,15 +47,13 @@ def track_early_stopping(logs: DataFrame, out: Outputs) -> DataFrame:
     The logged losses are kept in a table and not as state per run, so a run with very many lines
     is reduced to its latest ones by many tasks.
     """
-    verdicts = KeyedTable(
-        out.spark, out.path("verdicts"), VERDICTS_SCHEMA, key=["run_id"], version=["batch_no"]
-    )
+    spark, run = out.spark, ["run_id"]
+    losses = KeyedTable(spark, out.path("losses"), LOSSES_SCHEMA, [*run, "epoch"], ["logged_at"])
+    verdicts = KeyedTable(spark, out.path("verdicts"), VERDICTS_SCHEMA, run, ["batch_no"])
 
     def judge(lines: DataFrame, batch_no: int) -> None:
-        arrived = latest_epochs(lines, ["val_loss", "logged_at"])
-        runs = out.save(f"losses/batch_no={batch_no}", arrived).select("run_id")
-        known = out.read("losses", LOSSES_SCHEMA).join(runs, "run_id", "left_semi")
-        history = latest_epochs(known, ["val_loss"])
+        losses.merge(lines)
+        history = losses.read().join(lines.select(*run).distinct(), run, "left_semi")
         verdicts.merge(early_stopping(history).withColumn("batch_no", F.lit(batch_no)))
 
     for_each_batch(logs, judge, out)

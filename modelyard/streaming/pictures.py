@@ -10,6 +10,7 @@ from modelyard.models.network import Network, load_network, predict_images
 from modelyard.operators.conversion import conversion_ledger, convert_new_files
 from modelyard.operators.images import valid_images
 from modelyard.plans.pictures import PREDICTION_COLUMNS
+from modelyard.sources.folder_trees import FILE_KEY
 from modelyard.sources.tables import read_book, read_table
 from modelyard.streaming.arrivals import backfill, for_each_batch
 from modelyard.tasks import spread
@@ -23,7 +24,11 @@ PREDICTIONS_SCHEMA = (
 def convert_arrivals(files: DataFrame, out: Outputs) -> DataFrame:
     """Convert a stream of picture files into ``png``, and return the ``ledger`` of those PNGs."""
     ledger = conversion_ledger(out.spark, out.path("ledger"))
-    for_each_batch(files, lambda batch, _: convert_new_files(batch, out.path("png"), ledger), out)
+
+    def convert(batch: DataFrame, batch_no: int) -> None:
+        convert_new_files(spread(batch, FILE_KEY), out.path("png"), ledger)
+
+    for_each_batch(files, convert, out)
     return ledger.read().drop("modified_at")
 
 
@@ -49,7 +54,7 @@ def stream_image_conversion(
     """
     out = Outputs(spark, out_dir, "stream-image-conversion")
     job = partial(convert_arrivals, out=out)
-    return backfill(job, data_dir, "image_files", ["folder", "file_name"], out)
+    return backfill(job, data_dir, "image_files", FILE_KEY, out)
 
 
 def stream_image_predictions(

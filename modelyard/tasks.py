@@ -27,6 +27,9 @@ _shipping = threading.Lock()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per Spark context."""
     package = Path(__file__).parent
+    # Tasks take and free arrays of megabytes all the time. On virtual machines, faulting in huge
+    # pages for them can cost several times the arithmetic.
+    spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
     with _shipping:
         # A package that was imported from a zip file came by --py-files and is there already.
         if spark.sparkContext in _shipped_to or not package.is_dir():

@@ -18,6 +18,7 @@ from modelyard.filesystem import Folder
 from modelyard.session import concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUTS_MARK = "_JOB"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -73,11 +74,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 class Outputs:
-    """The output folder of one job. Saving a table again replaces it, so reruns add no row."""
+    """The output folder of one job. Saving a table again replaces it, so reruns add no row.
+
+    So that nothing else is ever replaced, the folder must be new, empty or a job's own.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None, job: str):
         self.spark = spark
         self.root = root.rstrip("/") if root else f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
+        folder = Folder(self.root)
+        if not folder.exists(OUTPUTS_MARK):
+            if folder.exists("") and folder.entries():
+                raise FileExistsError(f"{self.root} holds files that no job wrote")
+            folder.write_in_place(OUTPUTS_MARK, job.encode())
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -84,14 +84,13 @@ def test_a_network_reads_back_from_its_table(spark, architecture):
 
 def test_gradients_match_finite_differences():
     every_kind = [
-        layers.Convolution("a", 3, 2, is_first=True),
-        layers.Relu(),
-        layers.BatchNorm("b", 2),
-        layers.MaxPool(),
+        layers.Block(1, inputs=3, units=4),
         layers.Dropout(0.25),
-        layers.Convolution("c", 2, 3),
+        layers.Block(2, inputs=4, units=3),
         layers.MeanPool(2),
-        layers.Dense("d", 12, 4),
+        layers.Dense("hidden", 3, 6),
+        layers.Relu(),
+        layers.Dense("output", 6, 4),
     ]
     random = np.random.default_rng(0)
     x, labels = random.random((5, 15, 15, 3)), np.array([0, 1, 2, 3, 0])
@@ -113,6 +112,7 @@ def test_gradients_match_finite_differences():
 @pytest.mark.parametrize("collected_bytes", [0, 2**30])
 def test_vectors_add_up_with_and_without_a_shuffle(spark, monkeypatch, collected_bytes):
     monkeypatch.setattr(aggregation, "COLLECTED_BYTES", collected_bytes)
+    monkeypatch.setattr(aggregation, "VECTORS_PER_SUM", 2)
     ramp = np.arange(100_000.0).reshape(4, -1)
 
     def scaled_ramp(batches):

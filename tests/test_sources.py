@@ -1,9 +1,10 @@
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
 from modelyard.sources.csv_files import read_csv
-from modelyard.sources.folder_trees import read_folder_tree, write_folder_tree
+from modelyard.sources.folder_trees import read_folder_tree
 from modelyard.sources.keyed_table import KeyedTable
 from modelyard.sources.tables import write_result
 from tests.support.comparison import rows
@@ -19,9 +20,11 @@ def test_csv_types_are_inferred_past_missing_markers(spark, tmp_path):
     assert rows(df) == [(1, 1.5, 'x "q", y', "7D", "12"), (2, None, "back\\ ", "8F", "A 3")]
 
 
-def test_a_result_is_stored_in_the_format_asked_for(spark, out_dir):
+def test_a_result_replaces_nothing_unless_asked(spark, out_dir):
     write_result(spark.range(9), out_dir)
-    write_result(spark.range(2), out_dir, "json")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_result(spark.range(2), out_dir, "csv")
+    write_result(spark.range(2), out_dir, "json", mode="overwrite")
     assert rows(spark.read.json(out_dir)) == [(0,), (1,)]
 
 
@@ -32,8 +35,8 @@ def test_a_folder_tree_keeps_hidden_empty_and_deep_files(spark, out_dir):
         ("a/50%20+ [é]", "_empty", b""),
         ("a/b/c/d/e", "deep", b"2"),
     ]
-    table = spark.createDataFrame(files, "folder string, file_name string, file_bytes binary")
-    write_folder_tree(table, f"file://{out_dir}")
+    for folder, name, content in files:
+        Folder(f"file://{out_dir}/{folder}").write(name, content)
     assert len(files_below(out_dir)) == len(files)
     assert rows(read_folder_tree(spark, out_dir).drop("modified_at")) == files
 
