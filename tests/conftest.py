@@ -11,7 +11,7 @@ from tests.support.tables import write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "2g",
         # Far from UTC, so that a job that leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
