@@ -1,30 +1,31 @@
-"""Classification trees that split on thresholds by entropy.
+"""Classification trees that split on thresholds by entropy, grown a level at a time from counts.
 
-MLlib grows the tree. It has no least size for a node that is split, so the nodes below that size
-are made leaves afterwards; growth is greedy, so this gives the same tree.
+MLlib's tree has no least size for a node that is split, and merges sibling leaves that predict one
+class. Both change the nodes and importances that explain a tree, so it is not used here.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import all_finite, array_literal
-from modelyard.functions.draws import DEFAULT_SEED
+from modelyard.functions.draws import DEFAULT_SEED, uniform
 from modelyard.models.base import Model
 from modelyard.session import small_table
-from modelyard.tasks import stable_layout
-from modelyard.workspace import cached, new_folder
+from modelyard.workspace import cached
 
-# A feature with up to this many values is tried at every threshold, any other at its quantiles.
-MAX_BINS = 1_024
+# Thresholds lie between the values that a feature takes in about SAMPLE_ROWS rows, thinned to
+# MAX_VALUES. So a table within both bounds is tried at every threshold.
+SAMPLE_ROWS = 200_000
+MAX_VALUES = 8_192
 
 
 class Node(NamedTuple):
@@ -114,27 +115,33 @@ def fit_tree(
 ) -> TreeModel:
     """Fit classes numbered from 0 on numeric features without gaps.
 
-    The unique ``key`` lays the rows out, so the tree does not depend on how they were stored.
+    All rows are counted, but only once: rows that no threshold tells apart are merged, and the
+    levels grow from the merged rows. The unique ``key`` draws the sample for the thresholds, so
+    the tree does not depend on the row order.
     """
-    spark = df.sparkSession
     row_count, last_class = df.agg(F.count("*"), F.max(target)).first()
     if not row_count:
         return TreeModel(list(features), [])
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, int(last_class) + 1)}}
-    examples = stable_layout(df.select(*key, *features, target), key, row_count).select(
-        array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
-        F.col(target).cast("double").alias("label", metadata=classes),
-    )
-    grower = DecisionTreeClassifier(
-        impurity="entropy", maxDepth=max_depth, maxBins=MAX_BINS, seed=seed
-    )
-    with cached(examples):
-        grown = grower.fit(examples)
-    # Saving is the only way in which the Python API gives out the nodes.
-    folder = new_folder(spark, "tree")
-    grown.save(folder)
-    saved = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
-    return TreeModel(list(features), sorted(_nodes_below(saved, 0, 1, min_samples_split)))
+    sample = df.where(uniform(0, row_count, seed, F.lit("thresholds"), *key) < SAMPLE_ROWS)
+    classes = [f"_class_{code}" for code in range(max(int(last_class), 1) + 1)]
+    counts = [F.count_if(F.col(target) == code).alias(name) for code, name in enumerate(classes)]
+    best_splits = _split_finder(features, classes)
+
+    with cached(_snap_to_sample(df, sample, features).groupBy(*features).agg(*counts)) as merged:
+        nodes = [Node(1, list(merged.agg(*map(F.sum, classes)).first()))]
+        for depth in range(max_depth):
+            is_open = [
+                node.depth == depth and node.samples >= min_samples_split and node.entropy > 0
+                for node in nodes
+            ]
+            if not any(is_open):
+                break
+            located = TreeModel(list(features), nodes).locate(merged)
+            splits = best_splits(located.where(F.get(array_literal(is_open, "boolean"), "leaf")))
+            for at, (_, feature, threshold, left, right) in sorted(splits.collect()):
+                nodes[at] = nodes[at]._replace(feature=feature, threshold=threshold)
+                nodes += [Node(2 * nodes[at].node_no, left), Node(2 * nodes[at].node_no + 1, right)]
+    return TreeModel(list(features), nodes)
 
 
 def tree_nodes(
@@ -168,20 +175,75 @@ def feature_importances(spark: SparkSession, model: TreeModel) -> DataFrame:
     gains = dict.fromkeys(model.features, 0.0)
     for no, _, feature, _ in model.nodes:
         if feature is not None:
-            gains[model.features[feature]] += disorder[no] - disorder[2 * no] - disorder[2 * no + 1]
+            remaining = disorder[2 * no] + disorder[2 * no + 1]
+            if not math.isclose(remaining, disorder[no], rel_tol=1e-12):
+                gains[model.features[feature]] += disorder[no] - remaining
     total = sum(gains.values()) or 1.0
     ranked = sorted(gains, key=lambda name: (-gains[name], name))
     rows = [(name, gains[name] / total, place) for place, name in enumerate(ranked, 1)]
     return small_table(spark, rows, "feature_name string, importance double, sort_no int")
 
 
-def _nodes_below(saved: dict[int, Row], saved_id: int, node_no: int, min_split: int) -> list[Node]:
-    row = saved[saved_id]
-    counts = [int(count) for count in row.impurityStats]
-    if row.leftChild < 0 or sum(counts) < min_split:
-        return [Node(node_no, counts)]
-    return [
-        Node(node_no, counts, row.split.featureIndex, row.split.leftCategoriesOrThreshold[0]),
-        *_nodes_below(saved, row.leftChild, 2 * node_no, min_split),
-        *_nodes_below(saved, row.rightChild, 2 * node_no + 1, min_split),
-    ]
+def _snap_to_sample(df: DataFrame, sample: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace each feature by the nearest of at most ``MAX_VALUES`` of its sampled values."""
+    seen = sample.select(*features).toArrow()
+    snapped = {}
+    for name in features:
+        values = np.unique(seen[name].to_numpy().astype(float))
+        values = values[:: math.ceil(len(values) / MAX_VALUES)]
+        edges = np.nextafter(_between(values[:-1], values[1:]), math.inf).tolist()
+        place = F.lit(0)
+        if edges:
+            splits, bucket = [-math.inf, *edges, math.inf], f"_{name}_bucket"
+            df = Bucketizer(splits=splits, inputCol=name, outputCol=bucket).transform(df)
+            place = F.col(bucket).cast("int")
+        snapped[name] = F.get(array_literal(values.tolist(), "double"), place)
+    return df.withColumns(snapped)
+
+
+def _split_finder(
+    features: Sequence[str], classes: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A query from located class counts to the best split of each ``leaf``.
+
+    Ties go to the first feature and the lowest threshold. A window holds at most ``MAX_VALUES``.
+    """
+    cells = F.posexplode(F.array(*features)).alias("feature", "value")
+    of_feature = Window.partitionBy("leaf", "feature")
+    by_value = of_feature.orderBy("value")
+    left = [F.sum(name).over(by_value) for name in classes]
+    right = [F.sum(name).over(of_feature) - F.sum(name).over(by_value) for name in classes]
+    value, next_value = F.col("value"), F.lead("value").over(by_value)
+    midpoint = value / 2 + next_value / 2
+    split = F.struct(
+        (_disorder(left) + _disorder(right)).alias("disorder"),
+        "feature",
+        F.when(midpoint == next_value, value).otherwise(midpoint).alias("threshold"),
+        F.array(*left).alias("left"),
+        F.array(*right).alias("right"),
+    )
+
+    def best_splits(located: DataFrame) -> DataFrame:
+        return (
+            located.select("leaf", *classes, cells)
+            .groupBy("leaf", "feature", "value")
+            .agg(*(F.sum(name).alias(name) for name in classes))
+            .select("leaf", split.alias("split"))
+            .where(F.isnotnull("split.threshold"))
+            .groupBy("leaf")
+            .agg(F.min("split"))
+        )
+
+    return best_splits
+
+
+def _between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """Midpoints that stay below ``upper``, even between adjacent doubles."""
+    midpoints = lower / 2 + upper / 2
+    return np.where(midpoints == upper, lower, midpoints)
+
+
+def _disorder(counts: Sequence[Column]) -> Column:
+    """The entropy of these class counts times their sum."""
+    total = sum(counts)
+    return sum(F.when(count > 0, count * F.log2(total / count)).otherwise(0) for count in counts)

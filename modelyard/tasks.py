@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import math
 import threading
 import weakref
 import zipfile
@@ -12,7 +11,6 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.filesystem import Folder
@@ -59,14 +57,3 @@ def spread(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, *key) if df.rdd.getNumPartitions() < cores else df
-
-
-def stable_layout(df: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Partition and order rows by their unique ``key`` alone.
-
-    MLlib seeds its random choices per partition, so only this makes a fit independent of how its
-    input was stored. Partitions grow in number and in size with the square root of the row count:
-    2 for 20,000 rows, about 14,000 for a trillion.
-    """
-    partitions = max(1, math.ceil(math.sqrt(row_count / 5_000)))
-    return df.repartition(partitions, *key).sortWithinPartitions(F.xxhash64(*key), *key)
