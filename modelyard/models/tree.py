@@ -20,7 +20,7 @@ from modelyard.functions.arrays import all_finite, array_literal
 from modelyard.functions.draws import DEFAULT_SEED, uniform
 from modelyard.models.base import Model
 from modelyard.session import small_table
-from modelyard.workspace import cached
+from modelyard.workspace import materialize
 
 # Thresholds lie between the values that a feature takes in about SAMPLE_ROWS rows, thinned to
 # MAX_VALUES. So a table within both bounds is tried at every threshold.
@@ -125,22 +125,23 @@ def fit_tree(
     sample = df.where(uniform(0, row_count, seed, F.lit("thresholds"), *key) < SAMPLE_ROWS)
     classes = [f"_class_{code}" for code in range(max(int(last_class), 1) + 1)]
     counts = [F.count_if(F.col(target) == code).alias(name) for code, name in enumerate(classes)]
-    best_splits = _split_finder(features, classes)
+    snapped = _snap_to_sample(df, sample, features)
+    merged = materialize(snapped.groupBy(*features).agg(*counts), "tree-counts")
 
-    with cached(_snap_to_sample(df, sample, features).groupBy(*features).agg(*counts)) as merged:
-        nodes = [Node(1, list(merged.agg(*map(F.sum, classes)).first()))]
-        for depth in range(max_depth):
-            is_open = [
-                node.depth == depth and node.samples >= min_samples_split and node.entropy > 0
-                for node in nodes
-            ]
-            if not any(is_open):
-                break
-            located = TreeModel(list(features), nodes).locate(merged)
-            splits = best_splits(located.where(F.get(array_literal(is_open, "boolean"), "leaf")))
-            for at, (_, feature, threshold, left, right) in sorted(splits.collect()):
-                nodes[at] = nodes[at]._replace(feature=feature, threshold=threshold)
-                nodes += [Node(2 * nodes[at].node_no, left), Node(2 * nodes[at].node_no + 1, right)]
+    best_splits = _split_finder(features, classes)
+    nodes = [Node(1, list(merged.agg(*map(F.sum, classes)).first()))]
+    for depth in range(max_depth):
+        is_open = [
+            node.depth == depth and node.samples >= min_samples_split and node.entropy > 0
+            for node in nodes
+        ]
+        if not any(is_open):
+            break
+        located = TreeModel(list(features), nodes).locate(merged)
+        in_open_node = located.where(F.get(array_literal(is_open, "boolean"), "leaf"))
+        for at, (feature, threshold, left, right) in best_splits(in_open_node).items():
+            nodes[at] = nodes[at]._replace(feature=feature, threshold=threshold)
+            nodes += [Node(2 * nodes[at].node_no, left), Node(2 * nodes[at].node_no + 1, right)]
     return TreeModel(list(features), nodes)
 
 
@@ -201,11 +202,10 @@ def _snap_to_sample(df: DataFrame, sample: DataFrame, features: Sequence[str]) -
     return df.withColumns(snapped)
 
 
-def _split_finder(
-    features: Sequence[str], classes: Sequence[str]
-) -> Callable[[DataFrame], DataFrame]:
-    """A query from located class counts to the best split of each ``leaf``.
+def _split_finder(features: Sequence[str], classes: Sequence[str]) -> Callable[[DataFrame], dict]:
+    """A function from located class counts to the best split of each ``leaf``.
 
+    A split is its feature, its threshold and the class counts to its left and right.
     Ties go to the first feature and the lowest threshold. A window holds at most ``MAX_VALUES``.
     """
     cells = F.posexplode(F.array(*features)).alias("feature", "value")
@@ -223,16 +223,22 @@ def _split_finder(
         F.array(*right).alias("right"),
     )
 
-    def best_splits(located: DataFrame) -> DataFrame:
-        return (
+    class_sums = [F.sum(name).alias(name) for name in classes]
+
+    def best_splits(located: DataFrame) -> dict[int, tuple]:
+        per_feature = (
             located.select("leaf", *classes, cells)
             .groupBy("leaf", "feature", "value")
-            .agg(*(F.sum(name).alias(name) for name in classes))
-            .select("leaf", split.alias("split"))
+            .agg(*class_sums)
+            .select("leaf", "feature", split.alias("split"))
             .where(F.isnotnull("split.threshold"))
-            .groupBy("leaf")
+            .groupBy("leaf", "feature")
             .agg(F.min("split"))
         )
+        best = {}
+        for leaf, candidate in sorted(per_feature.drop("feature").collect()):
+            best.setdefault(leaf, candidate[1:])
+        return best
 
     return best_splits
 
