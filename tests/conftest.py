@@ -15,7 +15,8 @@ def spark():
         # Far from UTC, so that a job that leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
