@@ -115,9 +115,9 @@ def fit_tree(
 ) -> TreeModel:
     """Fit classes numbered from 0 on numeric features without gaps.
 
-    All rows are counted, but only once: rows that no threshold tells apart are merged, and the
-    levels grow from the merged rows. The unique ``key`` draws the sample for the thresholds, so
-    the tree does not depend on the row order.
+    Rows that no threshold tells apart are merged into class counts, and the levels grow from
+    those, so every row counts. The unique ``key`` draws the sample for the thresholds, which makes
+    the tree independent of the row order.
     """
     row_count, last_class = df.agg(F.count("*"), F.max(target)).first()
     if not row_count:
@@ -187,11 +187,11 @@ def feature_importances(spark: SparkSession, model: TreeModel) -> DataFrame:
 
 def _snap_to_sample(df: DataFrame, sample: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace each feature by the nearest of at most ``MAX_VALUES`` of its sampled values."""
-    seen = sample.select(*features).toArrow()
+    distinct = sample.agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in features))
+    candidates = distinct.select(*map(_thinned, features)).first()
     snapped = {}
-    for name in features:
-        values = np.unique(seen[name].to_numpy().astype(float))
-        values = values[:: math.ceil(len(values) / MAX_VALUES)]
+    for name, seen in zip(features, candidates, strict=True):
+        values = np.unique(np.array(seen, float))
         edges = np.nextafter(_between(values[:-1], values[1:]), math.inf).tolist()
         place = F.lit(0)
         if edges:
@@ -202,6 +202,11 @@ def _snap_to_sample(df: DataFrame, sample: DataFrame, features: Sequence[str]) -
     return df.withColumns(snapped)
 
 
+def _thinned(values: str) -> Column:
+    step = F.ceil(F.size(values) / MAX_VALUES)
+    return F.filter(values, lambda _, place: place % step == 0)
+
+
 def _split_finder(features: Sequence[str], classes: Sequence[str]) -> Callable[[DataFrame], dict]:
     """A function from located class counts to the best split of each ``leaf``.
 
@@ -222,7 +227,6 @@ def _split_finder(features: Sequence[str], classes: Sequence[str]) -> Callable[[
         F.array(*left).alias("left"),
         F.array(*right).alias("right"),
     )
-
     class_sums = [F.sum(name).alias(name) for name in classes]
 
     def best_splits(located: DataFrame) -> dict[int, tuple]:

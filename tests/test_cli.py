@@ -4,8 +4,11 @@ from pathlib import Path
 import pytest
 
 from modelyard import cli
+from modelyard.plans.passengers import passenger_csv_export
 from tests.support.tables import stored
 
+README = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+
 
 def test_a_job_runs_from_the_command_line(spark, awkward_dir, out_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
@@ -15,9 +18,15 @@ def test_a_job_runs_from_the_command_line(spark, awkward_dir, out_dir, tmp_path,
         assert texts == {"Nam": "60.00%", "Nữ": None}
 
 
+def test_the_readme_example_for_operators_runs(spark, tiny_dir, out_dir, capsys):
+    passenger_csv_export(spark, tiny_dir, out_dir)
+    (example,) = (code for code in re.findall(r"(?s)```python(.*?)```", README) if "csv" in code)
+    exec(example, {"spark": spark, "path": f"{out_dir}/passengers_csv"})
+    assert "weighted avg" in capsys.readouterr().out
+
+
 def test_help_and_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
-    for text in (capsys.readouterr().out, readme):
+    for text in (capsys.readouterr().out, README):
         assert set(cli.find_jobs()) <= set(re.findall(r"\w+", text))
