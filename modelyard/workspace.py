@@ -8,6 +8,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from functools import cache, partial
@@ -20,6 +21,8 @@ from modelyard.session import concurrently
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OUTPUTS_MARK = "_JOB"
 
+_folder_of: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a local session may fall back to a temporary one."""
@@ -41,26 +44,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @cache
 def _scratch_below(root: str) -> str:
     scratch = f"{root}/scratch-{uuid.uuid4().hex}"
+    atexit.register(_remove, scratch)
+    return scratch
 
-    @atexit.register
-    def remove() -> None:
-        with suppress(OSError, ValueError):
-            folder = Folder(scratch)
-            folder.filesystem.delete_dir(folder.root)
 
-    return scratch
+def _remove(scratch: str) -> None:
+    with suppress(OSError, ValueError):
+        folder = Folder(scratch)
+        folder.filesystem.delete_dir(folder.root)
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the Parquet table ``path`` and return it as read back."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors."""
-    return store(df, new_folder(df.sparkSession, label))
+    folder = new_folder(df.sparkSession, label)
+    stored = store(df, folder)
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if table in _folder_of:
+            _remove(_folder_of.pop(table))
 
 
 @contextmanager
