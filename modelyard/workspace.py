@@ -54,18 +54,20 @@ def _remove(scratch: str) -> None:
         folder.filesystem.delete_dir(folder.root)
 
 
-def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write ``df`` as the Parquet table ``path`` and return it as read back."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression=compression)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors."""
     folder = new_folder(df.sparkSession, label)
-    stored = store(df, folder)
+    stored = store(df, folder, compression=compression)
     _folder_of[stored] = folder
     return stored
 
