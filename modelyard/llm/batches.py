@@ -36,6 +36,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def ranges_from(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    bounds = bounds_of(sizes)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
 def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct one of some small whole numbers, with the ascending places that hold it."""
     narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
@@ -58,25 +64,30 @@ def binary_array(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def text_chunks(batches: Batches) -> Batches:
-    """Cut batches so that each holds about ``CHUNK_BYTES`` of ``text``. No text is ever cut."""
+def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
+    """Cut batches so that each holds about ``chunk_bytes`` of ``text``. No text is ever cut."""
     for batch in batches:
-        for start, end in _chunk_ranges(batch["text"]):
+        for start, end in _chunk_ranges(batch["text"], chunk_bytes):
             yield batch.slice(start, end - start)
 
 
 def per_text(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, text_col: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    text_col: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """The column that ``function`` computes from chunks of whole texts, one value for each."""
     ship_package(spark)
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[start:end]) for start, end in _chunk_ranges(texts)])
+        ranges = _chunk_ranges(texts, chunk_bytes)
+        return pa.concat_arrays([function(texts[start:end]) for start, end in ranges])
 
     return F.arrow_udf(in_chunks, returns)(F.col(text_col).cast("string"))
 
 
-def _chunk_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def _chunk_ranges(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return pairwise(run_bounds(starts // CHUNK_BYTES).tolist())
+    return pairwise(run_bounds(starts // chunk_bytes).tolist())

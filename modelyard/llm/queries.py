@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import decontamination, language, licenses, quality, sharding
+from modelyard.llm import (
+    decontamination,
+    embeddings,
+    extraction,
+    jaccard,
+    kneser_ney,
+    language,
+    licenses,
+    packing,
+    quality,
+    sharding,
+)
+from modelyard.llm.tokens import TextEncoder
 from modelyard.tasks import spread
 from modelyard.workspace import materialize
 
 N_SHARDS = 8
 MIN_QUALITY = 0.3
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +53,28 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say where each piece of each document lies in training sequences of 2,048 tokens."""
+    return packing_manifest(_documents(spark, data_dir))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, giving a checksum in place of each piece's ids.
+
+    The tokenizer is read from ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    encoder = TextEncoder(folder, TOKENIZER_FILE, END_OF_DOCUMENT_ID, word_by_word=True)
+    pieces = packing.pack_documents(docs, encoder)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"), ["page_id"])
+    return extraction.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen a quarter of them."""
     docs = _documents(spark, data_dir)
@@ -46,6 +84,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that cosines of 0.9 or more connect, and keep one of each group."""
+    return embeddings.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of eight shards of nearly equal bytes."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -73,6 +116,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a five-word shingle similarity of 0.75 or more connects."""
+    return jaccard.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that has not seen a seventh of them."""
+    docs = _documents(spark, data_dir)
+    held_out = _in_fold(2, of=7)
+    model = kneser_ney.fit_kneser_ney(docs.where(~held_out))
+    return kneser_ney.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), ["doc_id"])
 
