@@ -67,7 +67,8 @@ def build_tree(points: np.ndarray, min_cosine: float) -> CoverTree:
         own = order[start[node] : start[node] + size[node]]
         arrangement, sizes, radii = _split(points[own], radius[node], base)
         own[:] = own[arrangement]
-        children = np.arange(count, count + len(sizes))
+        # Siblings are numbered by radius, so that one wide node loosens the bounds of few others.
+        children = count + np.argsort(np.argsort(radii, kind="stable"))
         start[children] = start[node] + bounds_of(sizes)[:-1]
         size[children], radius[children] = sizes, radii
         first_child[node], n_children[node] = count, len(sizes)
@@ -119,7 +120,7 @@ def _descend(
 
 
 def _split(points: np.ndarray, radius: float, base: float) -> tuple[np.ndarray, ...]:
-    """A node's points arranged by child, and the children's sizes and radii, smallest radius first."""
+    """A node's points arranged by child, each centre first, and the children's sizes and radii."""
     if radius <= _SLACK:
         return np.arange(len(points)), np.ones(len(points), np.int64), np.zeros(len(points))
     level = math.floor(math.log2(0.999 * radius / base))
@@ -129,9 +130,7 @@ def _split(points: np.ndarray, radius: float, base: float) -> tuple[np.ndarray,
     child[~is_centre] = cosines.argmax(axis=1)
     radii = np.zeros(np.count_nonzero(is_centre))
     np.maximum.at(radii, child[~is_centre], angles(cosines.max(axis=1)))
-    by_radius = np.argsort(radii, kind="stable")
-    arrangement = np.lexsort((~is_centre, child, radii[child]))
-    return arrangement, np.bincount(child)[by_radius], radii[by_radius]
+    return np.lexsort((~is_centre, child)), np.bincount(child), radii
 
 
 def _net(points: np.ndarray, min_cosine: float) -> np.ndarray:
