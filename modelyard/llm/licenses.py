@@ -205,7 +205,7 @@ def _retrieve(
     )
     # All collisions within one unedited notice agree on where it begins, and so become one row.
     begins = _least_shingle(settings) - F.col("offset")
-    room = F.floor(F.col("n_words") * (1 - settings.containment)).cast("int")
+    room = F.ceil(F.col("n_words") * (1 - settings.containment)).cast("int")
     placed = collisions.withColumn("first", F.greatest(begins - room, F.lit(0)))
     passage = F.slice("words", F.col("first") + 1, F.col("n_words") + 2 * room)
     return placed.select(
