@@ -11,21 +11,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import all_finite, array_literal
-from modelyard.functions.draws import DEFAULT_SEED, uniform
 from modelyard.models.base import Model
 from modelyard.session import small_table
-from modelyard.workspace import materialize
+from modelyard.workspace import materialize, release
 
-# Thresholds lie between the values that a feature takes in about SAMPLE_ROWS rows, thinned to
-# MAX_VALUES. So a table within both bounds is tried at every threshold.
-SAMPLE_ROWS = 200_000
-MAX_VALUES = 8_192
+# Each feature's values are cut into ranges of about this many distinct rows, and a task takes the
+# running sums of one range. The ranges share out the work and have no effect on the tree.
+ROWS_PER_RANGE = 500_000
 
 
 class Node(NamedTuple):
@@ -106,30 +103,29 @@ class TreeModel(Model):
 
 def fit_tree(
     df: DataFrame,
-    key: Sequence[str],
     features: Sequence[str],
     target: str,
     max_depth: int = 8,
     min_samples_split: int = 5,
-    seed: int = DEFAULT_SEED,
 ) -> TreeModel:
     """Fit classes numbered from 0 on numeric features without gaps.
 
-    Rows that no threshold tells apart are merged into class counts, and the levels grow from
-    those, so every row counts. The unique ``key`` draws the sample for the thresholds, which makes
-    the tree independent of the row order.
+    Every node tries every midpoint between the values of its rows, whatever their number. Rows with
+    equal features are merged into class counts first, and the levels grow from those.
     """
-    row_count, last_class = df.agg(F.count("*"), F.max(target)).first()
-    if not row_count:
+    last_class = df.agg(F.max(target)).first()[0]
+    if last_class is None:
         return TreeModel(list(features), [])
-    sample = df.where(uniform(0, row_count, seed, F.lit("thresholds"), *key) < SAMPLE_ROWS)
     classes = [f"_class_{code}" for code in range(max(int(last_class), 1) + 1)]
     counts = [F.count_if(F.col(target) == code).alias(name) for code, name in enumerate(classes)]
-    snapped = _snap_to_sample(df, sample, features)
-    merged = materialize(snapped.groupBy(*features).agg(*counts), "tree-counts")
-
-    best_splits = _split_finder(features, classes)
-    nodes = [Node(1, list(merged.agg(*map(F.sum, classes)).first()))]
+    values = [F.col(name).cast("double").alias(name) for name in features]
+    merged = materialize(df.groupBy(*values).agg(*counts), "tree-counts")
+    distinct_rows, *class_counts = merged.agg(F.count("*"), *map(F.sum, classes)).first()
+    range_count = math.ceil(distinct_rows / ROWS_PER_RANGE)
+    ranged = _with_ranges(merged, features, range_count)
+
+    best_splits = _split_finder(features, classes, range_count)
+    nodes = [Node(1, class_counts)]
     for depth in range(max_depth):
         is_open = [
             node.depth == depth and node.samples >= min_samples_split and node.entropy > 0
@@ -137,11 +133,12 @@ def fit_tree(
         ]
         if not any(is_open):
             break
-        located = TreeModel(list(features), nodes).locate(merged)
+        located = TreeModel(list(features), nodes).locate(ranged)
         in_open_node = located.where(F.get(array_literal(is_open, "boolean"), "leaf"))
         for at, (feature, threshold, left, right) in best_splits(in_open_node).items():
             nodes[at] = nodes[at]._replace(feature=feature, threshold=threshold)
             nodes += [Node(2 * nodes[at].node_no, left), Node(2 * nodes[at].node_no + 1, right)]
+    release(merged)
     return TreeModel(list(features), nodes)
 
 
@@ -185,40 +182,36 @@ def feature_importances(spark: SparkSession, model: TreeModel) -> DataFrame:
     return small_table(spark, rows, "feature_name string, importance double, sort_no int")
 
 
-def _snap_to_sample(df: DataFrame, sample: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace each feature by the nearest of at most ``MAX_VALUES`` of its sampled values."""
-    distinct = sample.agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in features))
-    candidates = distinct.select(*map(_thinned, features)).first()
-    snapped = {}
-    for name, seen in zip(features, candidates, strict=True):
-        values = np.unique(np.array(seen, float))
-        edges = np.nextafter(_between(values[:-1], values[1:]), math.inf).tolist()
-        place = F.lit(0)
-        if edges:
-            splits, bucket = [-math.inf, *edges, math.inf], f"_{name}_bucket"
-            df = Bucketizer(splits=splits, inputCol=name, outputCol=bucket).transform(df)
-            place = F.col(bucket).cast("int")
-        snapped[name] = F.get(array_literal(values.tolist(), "double"), place)
-    return df.withColumns(snapped)
-
-
-def _thinned(values: str) -> Column:
-    step = F.ceil(F.size(values) / MAX_VALUES)
-    return F.filter(values, lambda _, place: place % step == 0)
+def _with_ranges(df: DataFrame, features: Sequence[str], range_count: int) -> DataFrame:
+    """Add ``_ranges``: for each feature, which of about equally full ranges the row's value is in."""
+    if range_count == 1:
+        return df.withColumn("_ranges", array_literal([0] * len(features), "double"))
+    shares = [no / range_count for no in range(1, range_count)]
+    quantiles = df.approxQuantile(list(features), shares, 0.1 / range_count)
+    splits = [[-math.inf, *sorted(set(edges)), math.inf] for edges in quantiles]
+    ranges = [f"_range_{no}" for no in range(len(features))]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=ranges)
+    return bucketizer.transform(df).withColumn("_ranges", F.array(*ranges))
 
 
-def _split_finder(features: Sequence[str], classes: Sequence[str]) -> Callable[[DataFrame], dict]:
+def _split_finder(
+    features: Sequence[str], classes: Sequence[str], range_count: int
+) -> Callable[[DataFrame], dict]:
     """A function from located class counts to the best split of each ``leaf``.
 
     A split is its feature, its threshold and the class counts to its left and right.
-    Ties go to the first feature and the lowest threshold. A window holds at most ``MAX_VALUES``.
+    Ties go to the first feature and the lowest threshold.
     """
     cells = F.posexplode(F.array(*features)).alias("feature", "value")
-    of_feature = Window.partitionBy("leaf", "feature")
-    by_value = of_feature.orderBy("value")
-    left = [F.sum(name).over(by_value) for name in classes]
-    right = [F.sum(name).over(of_feature) - F.sum(name).over(by_value) for name in classes]
-    value, next_value = F.col("value"), F.lead("value").over(by_value)
+    in_range = ["leaf", "feature", "range"]
+    whole_range = Window.partitionBy(*in_range)
+    by_value = whole_range.orderBy("value")
+    left, right = [], []
+    for name in classes:
+        running = F.sum(name).over(by_value)
+        left.append(F.col(f"{name}_before") + running)
+        right.append(F.col(f"{name}_after") + F.sum(name).over(whole_range) - running)
+    value, next_value = F.col("value"), F.coalesce(F.lead("value").over(by_value), "value_after")
     midpoint = value / 2 + next_value / 2
     split = F.struct(
         (_disorder(left) + _disorder(right)).alias("disorder"),
@@ -228,29 +221,41 @@ def _split_finder(features: Sequence[str], classes: Sequence[str]) -> Callable[[
         F.array(*right).alias("right"),
     )
     class_sums = [F.sum(name).alias(name) for name in classes]
+    surroundings = _surroundings(classes)
+    nothing_around = dict.fromkeys(surroundings, F.lit(0)) | {"value_after": F.lit(None)}
 
     def best_splits(located: DataFrame) -> dict[int, tuple]:
-        per_feature = (
-            located.select("leaf", *classes, cells)
-            .groupBy("leaf", "feature", "value")
+        counts = (
+            located.select("leaf", "_ranges", *classes, cells)
+            .groupBy("leaf", "feature", F.get("_ranges", "feature").alias("range"), "value")
             .agg(*class_sums)
-            .select("leaf", "feature", split.alias("split"))
-            .where(F.isnotnull("split.threshold"))
-            .groupBy("leaf", "feature")
-            .agg(F.min("split"))
         )
+        if range_count > 1:
+            totals = counts.groupBy(*in_range).agg(*class_sums, F.min("value").alias("value"))
+            around = totals.withColumns(surroundings).select(*in_range, *surroundings)
+            counts = counts.join(around, in_range)
+        else:
+            counts = counts.withColumns(nothing_around)
+        candidates = counts.select(*in_range, split.alias("split")).where(F.isnotnull("split.threshold"))
+        # With one range, a candidate per leaf and feature is few enough to save the last shuffle.
+        finalists = candidates.groupBy(*(["leaf"] if range_count > 1 else in_range)).agg(F.min("split"))
         best = {}
-        for leaf, candidate in sorted(per_feature.drop("feature").collect()):
+        for leaf, candidate in sorted(finalists.drop("feature", "range").collect()):
             best.setdefault(leaf, candidate[1:])
         return best
 
     return best_splits
 
 
-def _between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    """Midpoints that stay below ``upper``, even between adjacent doubles."""
-    midpoints = lower / 2 + upper / 2
-    return np.where(midpoints == upper, lower, midpoints)
+def _surroundings(classes: Sequence[str]) -> dict[str, Column]:
+    """For the totals of a leaf's ranges: the counts before and after each, and the next value."""
+    all_ranges = Window.partitionBy("leaf", "feature")
+    by_range = all_ranges.orderBy("range")
+    columns = {"value_after": F.lead("value").over(by_range)}
+    for name in classes:
+        columns[f"{name}_before"] = F.sum(name).over(by_range) - F.col(name)
+        columns[f"{name}_after"] = F.sum(name).over(all_ranges) - F.sum(name).over(by_range)
+    return columns
 
 
 def _disorder(counts: Sequence[Column]) -> Column:

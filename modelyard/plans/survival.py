@@ -17,7 +17,7 @@ from modelyard.plans.passengers import TEST_SHARE
 from modelyard.plans.preparation import FEATURES, Preparation, feature_table, labelled, unlabelled
 from modelyard.sources.deliveries import LINE_KEY
 from modelyard.sources.tables import read_table
-from modelyard.workspace import Outputs
+from modelyard.workspace import Outputs, materialize, release
 
 # The names of the outcomes 0 and 1.
 CLASS_NAMES = ["Not Survived", "Survived"]
@@ -37,7 +37,8 @@ class SurvivalModel:
         """Learn everything from the passengers whose outcome is known."""
         preparation = Preparation.learn(labelled(passengers))
         examples, _ = _fit_and_unfit(preparation.apply(labelled(passengers)))
-        return cls(preparation, _fit(examples, PASSENGER_KEY))
+        stored = materialize(examples.select(*FEATURES, "survived"), "examples")
+        return cls(preparation, _fit(stored))
 
     def score(self, passengers: DataFrame) -> DataFrame:
         """Add ``predicted_class`` and ``scored``, which is false where a feature stays missing."""
@@ -64,9 +65,10 @@ def survival_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = Outputs(spark, out_dir, "survival-tree-job")
     lines = take_in(read_table(spark, data_dir, "passenger_files"), out.path("quarantine"))
-    examples, unfit = _fit_and_unfit(feature_table(lines, [*LINE_KEY, "passenger_id"]))
+    features = materialize(feature_table(lines, [*LINE_KEY, "passenger_id"]), "features")
+    examples, unfit = _fit_and_unfit(features)
     split = train_test_split(examples, LINE_KEY, TEST_SHARE)
-    tree = _fit(rows_of(split, TRAIN), list(LINE_KEY))
+    tree = _fit(rows_of(split, TRAIN))
     predictions = out.save("predictions", tree.predict(split).drop(*FEATURES))
     tested = rows_of(predictions, TEST)
     out.save_all(
@@ -75,18 +77,19 @@ def survival_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         tree_nodes=_node_table(spark, tree),
         feature_importances=feature_importances(spark, tree),
     )
+    release(features)
     test_accuracy = tested.agg(accuracy("survived", "prediction")).first()[0]
     return predictions.withColumn("test_accuracy", F.lit(test_accuracy).cast("double"))
 
 
 def survival_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the tree of the stored passengers as a table of its nodes, down to depth 4."""
-    return _node_table(spark, _fit(_stored_examples(spark, data_dir), PASSENGER_KEY))
+    return _node_table(spark, _fit(_stored_examples(spark, data_dir)))
 
 
 def survival_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the seven features by their share of the entropy that the survival tree removes."""
-    return feature_importances(spark, _fit(_stored_examples(spark, data_dir), PASSENGER_KEY))
+    return feature_importances(spark, _fit(_stored_examples(spark, data_dir)))
 
 
 def survival_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def survival_tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     A shallower greedy tree is the top of the deepest one, so one fit and one pass serve all depths.
     """
     split = train_test_split(_stored_examples(spark, data_dir), PASSENGER_KEY, TEST_SHARE)
-    tree = _fit(rows_of(split, TRAIN), PASSENGER_KEY)
+    tree = _fit(rows_of(split, TRAIN))
     is_right = tree.prediction_at(F.col("max_depth"), F.col("leaf")) == F.col("survived")
     sizes, accuracies = [], []
     for side in (TRAIN, TEST):
@@ -134,11 +137,11 @@ def _fit_and_unfit(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     features = feature_table(read_table(spark, data_dir, "passengers"), PASSENGER_KEY)
-    return _fit_and_unfit(features)[0]
+    return materialize(_fit_and_unfit(features)[0], "examples")
 
 
-def _fit(examples: DataFrame, key: list[str]) -> TreeModel:
-    return fit_tree(examples, key, FEATURES, "survived", MAX_DEPTH)
+def _fit(examples: DataFrame) -> TreeModel:
+    return fit_tree(examples, FEATURES, "survived", MAX_DEPTH)
 
 
 def _node_table(spark: SparkSession, tree: TreeModel) -> DataFrame:
