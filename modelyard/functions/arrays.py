@@ -46,11 +46,6 @@ def dot(features: ColumnOrName, weights: Sequence[float]) -> Column:
     return sum(terms, F.lit(0.0))
 
 
-def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
-    gaps = F.zip_with(left, right, lambda a, b: a - b)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
 def top_class(probabilities: ColumnOrName) -> Column:
     """The first position, from 0, of the largest probability."""
     return (F.array_position(probabilities, F.array_max(probabilities)) - 1).cast("int")

@@ -15,7 +15,7 @@ MODEL_FILE = "model.json"
 
 @dataclass(frozen=True)
 class Model(ABC):
-    """A few numbers that score rows as plain column expressions, in a batch or on a stream."""
+    """A few numbers that score rows as column expressions, in a batch or on a stream."""
 
     @abstractmethod
     def predict(self, df: DataFrame) -> DataFrame:

@@ -1,33 +1,36 @@
 """K-means clustering from many starts, with a stable numbering.
 
 One start often ends in a poor optimum. MLlib's KMeans makes one start per fit, at dozens of passes
-each, and accepts no starting centres. Here the starts run side by side in tasks, on a small
-weighted sample. The best is then taken to convergence on all rows, in a few passes without shuffle.
+each, and accepts no starting centres. Here all starts share their passes, none of which shuffles:
+
+1. Rounds of distance-weighted oversampling pick candidates from all rows (Bahmani et al., 2012).
+2. Every row is counted towards its nearest candidate, and each start clusters these weighted means.
+3. The starts are compared by their cost on all rows, and the best is taken to convergence there.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import array_literal, squared_distance
 from modelyard.functions.draws import DEFAULT_SEED, uniform
 from modelyard.models import lloyd
 from modelyard.models.aggregation import feature_matrix, sum_over_partitions
 from modelyard.models.base import Model
-from modelyard.tasks import Batches, ship_package
+from modelyard.tasks import Batches, map_batches, ship_package
 from modelyard.workspace import cached
 
-SAMPLE_ROWS_PER_CENTRE = 2_000
-MAX_SAMPLE_ROWS = 20_000
+# A round of oversampling draws two rows per centre, and this many more.
+EXTRA_DRAWS = 200
+MAX_BROADCAST_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -37,19 +40,25 @@ class ClusterModel(Model):
     features: str
     centres: list[list[float]]
 
-    def nearest(self) -> Column:
+    def nearest(self, spark: SparkSession) -> Column:
         """``(squared_distance, cluster_no)`` of a row's nearest centre, the lower one on ties."""
+        shared = _broadcast(spark, [np.array(self.centres)])
 
-        def candidate(centre: Column, number: Column) -> Column:
-            distance = squared_distance(self.features, centre)
-            return F.struct(distance.alias("squared_distance"), number.alias("cluster_no"))
+        def locate(features: pa.Array) -> pa.Array:
+            points = feature_matrix(features)
+            least, numbers = np.full(len(points), math.inf), np.zeros(len(points), np.int32)
+            for number, centre in enumerate(shared.value[0]):
+                distances = lloyd.squared_lengths(points - centre)
+                numbers[distances < least] = number
+                least = np.minimum(least, distances)
+            return pa.StructArray.from_arrays([least, numbers], ["squared_distance", "cluster_no"])
 
-        return F.array_min(F.transform(array_literal(self.centres, "array<double>"), candidate))
+        return F.arrow_udf(locate, "squared_distance double, cluster_no int")(self.features)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add each row's ``cluster_no`` and its Euclidean ``distance`` to that centre."""
         distance = F.sqrt("_nearest.squared_distance").alias("distance")
-        located = df.withColumn("_nearest", self.nearest())
+        located = df.withColumn("_nearest", self.nearest(df.sparkSession))
         return located.select(*df.columns, "_nearest.cluster_no", distance)
 
 
@@ -74,84 +83,115 @@ def fit_kmeans_sweep(
 ) -> dict[int, ClusterModel]:
     """Cluster finite, equally long feature arrays for each number of centres, in shared passes.
 
-    The sample is drawn by the unique ``key``, so the result does not depend on the row order.
+    Rows are drawn by the unique ``key``, so the result does not depend on their order.
     """
     point = F.col(features).cast("array<double>").alias("point")
     with cached(df.select(F.col(key).alias("key"), point)) as rows:
-        if rows.isEmpty():
+        candidates = _oversample(rows, max(cluster_counts), seed)
+        if candidates is None:
             return {k: ClusterModel(features, []) for k in cluster_counts}
-        sample = _weighted_sample(rows, max(cluster_counts), seed)
-        begun = _best_starts(sample, cluster_counts, starts, max_iter, seed)
-        topped_up = {k: _top_up(rows, centres, k) for k, centres in begun.items()}
-        refined = _refine(rows.drop("key"), topped_up, max_iter)
+        passes = _Passes(rows.drop("key"))
+        (sums,) = passes.member_sums([candidates])
+        occupied = sums[:, 0] > 0
+        means, weights = lloyd.move(candidates, sums)[0][occupied], sums[occupied, 0]
+        begun = {
+            k: lloyd.distinct_optima(means, weights, k, starts, max_iter, seed) for k in cluster_counts
+        }
+        refined = _refine(passes, begun, max_iter)
     return {k: ClusterModel(features, sorted(refined[k].tolist())) for k in cluster_counts}
 
 
-def _weighted_sample(rows: DataFrame, k: int, seed: int) -> DataFrame:
-    """``(point, weight)`` rows that stand in for all rows when ``k`` centres are sought.
+class _Passes:
+    """Passes over cached points, each of which serves any number of sets of centres."""
+
+    def __init__(self, points: DataFrame):
+        self.points = points
+        self.partitions = points.rdd.getNumPartitions()
+
+    def member_sums(self, fits: list[np.ndarray]) -> list[np.ndarray]:
+        shared = _broadcast(self.points.sparkSession, fits)
+        shape = (sum(map(len, fits)), lloyd.LEADING_SUMS + fits[0].shape[1])
+
+        def add_members(batches: Batches) -> np.ndarray:
+            sums = np.zeros(shape)
+            for batch in batches:
+                points, weights = feature_matrix(batch["point"]), np.ones(batch.num_rows)
+                sums += np.vstack([lloyd.member_sums(points, weights, fit) for fit in shared.value])
+            return sums
+
+        sums = sum_over_partitions(self.points, self.partitions, add_members, np.empty(shape))
+        shared.destroy()
+        return np.split(sums, np.cumsum([len(fit) for fit in fits])[:-1])
+
+
+def _broadcast(spark: SparkSession, matrices: list[np.ndarray]) -> Broadcast:
+    if sum(matrix.nbytes for matrix in matrices) > MAX_BROADCAST_BYTES:
+        raise ValueError("The centres are too large to broadcast; use fewer clusters or starts")
+    ship_package(spark)
+    return spark.sparkContext.broadcast(matrices)
+
+
+def _oversample(rows: DataFrame, k: int, seed: int) -> np.ndarray | None:
+    """Distinct points such that every row is near one of them; None without rows.
 
-    Far rows are likelier to be drawn and weigh less for it, so outliers are not missed (Bachem,
-    Lucic and Krause, 2018).
+    A far group can take all the draws of a round, but then the next round meets a much lower cost.
+    So the rounds go on until the cost no longer halves, which gives each scale its turn.
     """
-    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector("point"))
-    row_count, mean, variances = rows.agg(summary).first()[0]
-    share = min(k * SAMPLE_ROWS_PER_CENTRE, MAX_SAMPLE_ROWS) / row_count
-    from_mean = squared_distance("point", array_literal(list(mean), "double"))
-    chance = F.least(share * (1 + from_mean / (float(sum(variances)) or 1)) / 2, F.lit(1))
-    drawn = rows.where(uniform(0, 1, seed, "key") < chance)
-    return drawn.groupBy("point").agg((F.count("*") / chance).alias("weight"))
-
-
-def _best_starts(
-    sample: DataFrame, cluster_counts: Sequence[int], starts: int, max_iter: int, seed: int
-) -> dict[int, list[list[float]]]:
-    def run_start(key: tuple, rows: pa.Table) -> pa.Table:
-        points, weights = feature_matrix(rows["point"].combine_chunks()), rows["weight"].to_numpy()
-        random = np.random.default_rng([seed, key[0].as_py()])
-        fits = [(k, *lloyd.cluster(points, weights, k, max_iter, random)) for k in cluster_counts]
-        return pa.table(list(zip(*fits, strict=True)), ["k", "cost", "centres"])
-
-    ship_package(sample.sparkSession)
-    best = (
-        sample.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-        .repartitionById(starts, "start")
-        .groupBy("start")
-        .applyInArrow(run_start, "k bigint, cost double, centres array<array<double>>")
-        .groupBy("k")
-        .agg(F.min(F.struct("cost", "centres")).centres)
-    )
-    return dict(best.collect())
-
-
-def _top_up(rows: DataFrame, centres: list[list[float]], k: int) -> np.ndarray:
-    """Where the sample had under ``k`` distinct points, add the farthest ones that it missed."""
-    while len(centres) < k:
-        located = ClusterModel("point", centres).predict(rows)
-        distance, point = located.agg(F.max(F.struct("distance", "point"))).first()[0]
-        if distance == 0:
-            break
-        centres = [*centres, point]
-    return np.array(centres)
+    candidates, last_wait = None, 0.0
+    for round_no in itertools.count():
+        draws = rows.select("point", uniform(0, 1, seed, "key", F.lit(round_no)).alias("draw"))
+        drawn = _first_to_arrive(draws, candidates, 2 * k + EXTRA_DRAWS)
+        if not drawn.num_rows:
+            return candidates
+        points = feature_matrix(drawn["point"].combine_chunks())
+        if candidates is None:
+            candidates = np.unique(points, axis=0)
+            continue
+        # The wait for a fixed number of arrivals is inversely proportional to the cost.
+        wait, known = max(drawn["wait"].to_pylist()), len(candidates)
+        candidates = np.unique(np.vstack([candidates, points]), axis=0)
+        if len(candidates) == known or (wait < 2 * last_wait and len(candidates) >= k):
+            return candidates
+        last_wait = wait
+
+
+def _first_to_arrive(draws: DataFrame, candidates: np.ndarray | None, count: int) -> pa.Table:
+    """Draw rows without replacement, by their squared distance to the nearest candidate.
+
+    Each row waits for an exponential time with that rate (Efraimidis and Spirakis, 2006).
+    """
+    timed = draws.select("point", (-F.log1p(-F.col("draw"))).alias("wait"))
+    if candidates is not None:
+        shared = _broadcast(draws.sparkSession, [candidates])
 
+        def weigh(batches: Batches) -> Batches:
+            for batch in batches:
+                offsets = lloyd.nearest(feature_matrix(batch["point"]), shared.value[0])[1]
+                rates = lloyd.squared_lengths(offsets)
+                remote = np.flatnonzero(rates)
+                waits = batch["wait"].to_numpy()[remote] / rates[remote]
+                first = np.argsort(waits)[:count]
+                yield pa.record_batch({"point": batch["point"].take(remote[first]), "wait": waits[first]})
 
-def _refine(rows: DataFrame, begun: dict[int, np.ndarray], max_iter: int) -> dict[int, np.ndarray]:
-    """Move each centre to the mean of its rows until it rests. A pass serves all moving fits."""
-    partitions, centres, moving = rows.rdd.getNumPartitions(), dict(begun), list(begun)
-    for _ in range(max_iter):
-        fits = [centres[k] for k in moving]
-        like = np.zeros((sum(map(len, fits)), 2 + fits[0].shape[1]))
-        sums = sum_over_partitions(rows, partitions, partial(_add_members, fits, like), like)
-        per_fit = np.split(sums, np.cumsum([len(fit) for fit in fits])[:-1])
-        moves = {k: lloyd.move(centres[k], part) for k, part in zip(moving, per_fit, strict=True)}
-        centres |= {k: means for k, (means, _) in moves.items()}
-        moving = [k for k, (_, rested) in moves.items() if not rested]
-        if not moving:
-            break
-    return centres
+        timed = map_batches(timed, weigh, "point array<double>, wait double")
+    return timed.orderBy("wait").limit(count).toArrow()
 
 
-def _add_members(fits: list[np.ndarray], sums: np.ndarray, batches: Batches) -> np.ndarray:
-    for batch in batches:
-        points, weights = feature_matrix(batch["point"]), np.ones(batch.num_rows)
-        sums = sums + np.vstack([lloyd.member_sums(points, weights, centres) for centres in fits])
-    return sums
+def _refine(passes: _Passes, begun: dict[int, list[np.ndarray]], max_iter: int) -> dict[int, np.ndarray]:
+    """Move centres to the means of their rows until the cheapest fit of each ``k`` rests.
+
+    After every pass, the costlier half of the rival fits is given up.
+    """
+    rivals, best = dict(begun), {}
+    for _ in range(max_iter):
+        sums = iter(passes.member_sums([fit for fits in rivals.values() for fit in fits]))
+        for k, fits in list(rivals.items()):
+            judged = sorted(zip(fits, sums, strict=False), key=lambda pair: lloyd.cost(pair[1]))
+            moves = [lloyd.move(*pair) for pair in judged[: math.ceil(len(fits) / 2)]]
+            rivals[k] = [centres for centres, _ in moves]
+            best[k], rested = moves[0]
+            if rested:
+                del rivals[k]
+        if not rivals:
+            break
+    return best

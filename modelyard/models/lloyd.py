@@ -1,4 +1,4 @@
-"""The k-means steps on the weighted points that one task holds."""
+"""The k-means steps on weighted points that are held in memory."""
 
 from __future__ import annotations
 
@@ -6,50 +6,73 @@ import numpy as np
 
 # Centres rest when none moves by more than this share of the mean distance to a centre.
 TOLERANCE = 0.002
+LEADING_SUMS = 3
+
+_DISTANCES_AT_ONCE = 2**18
 
 
 def member_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their weight, distance and offset from it."""
-    nearest, offsets = _nearest(points, centres)
-    shares = (nearest == np.arange(len(centres))[:, None]) * weights
-    distances = np.sqrt(_squared_lengths(offsets))
-    return np.column_stack([shares.sum(axis=1), shares @ distances, shares @ offsets])
+    """Per centre, over the points nearest to it: weight, distance, its square, and offset."""
+    numbers, offsets = nearest(points, centres)
+    squares = squared_lengths(offsets)
+    terms = np.column_stack([np.ones(len(points)), np.sqrt(squares), squares, offsets])
+    width = terms.shape[1]
+    cells = numbers[:, None] * width + np.arange(width)
+    sums = np.bincount(cells.ravel(), (terms * weights[:, None]).ravel(), len(centres) * width)
+    return sums.reshape(-1, width)
+
+
+def cost(sums: np.ndarray) -> float:
+    """The summed squared distances, rounded so that the order of adding breaks no tie."""
+    return float(f"{sums[:, 2].sum():.9e}")
 
 
 def move(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, bool]:
     """The mean of each centre's members, given their ``member_sums``, and whether all rest."""
-    weights, distances, offsets = np.hsplit(sums, [1, 2])
+    weights, distances, _, offsets = np.hsplit(sums, [1, 2, LEADING_SUMS])
     steps = offsets / np.where(weights, weights, 1)
-    longest_step = np.sqrt(_squared_lengths(steps).max())
+    longest_step = np.sqrt(squared_lengths(steps).max())
     return centres + steps, longest_step <= TOLERANCE * distances.sum() / weights.sum()
 
 
-def cluster(
-    points: np.ndarray, weights: np.ndarray, k: int, max_iter: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
-    """The cost and centres of one run from a k-means++ start (Arthur and Vassilvitskii, 2007)."""
-    order = np.lexsort(points.T)
-    points, weights = points[order], weights[order]
-    chosen, odds, remoteness = [], weights, np.inf
-    while len(chosen) < k and odds.any():
-        chosen.append(random.choice(points, p=odds / odds.sum()))
-        remoteness = np.minimum(remoteness, _squared_lengths(points - chosen[-1]))
-        odds = weights * remoteness
-    centres = np.array(chosen)
-    for _ in range(max_iter):
-        centres, rested = move(centres, member_sums(points, weights, centres))
-        if rested:
-            break
-    return float(weights @ _squared_lengths(_nearest(points, centres)[1])), centres.tolist()
+def distinct_optima(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int, max_iter: int, seed: int
+) -> list[np.ndarray]:
+    """The different sets of centres at which runs from k-means++ starts come to rest."""
+    by_cost = {}
+    for start in range(starts):
+        centres = _spread_start(points, weights, k, np.random.default_rng([seed, start]))
+        for _ in range(max_iter):
+            sums = member_sums(points, weights, centres)
+            centres, rested = move(centres, sums)
+            if rested:
+                break
+        by_cost.setdefault(cost(sums), centres)
+    return list(by_cost.values())
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and its offset from that."""
     # Measured from amid the centres, so that the products below lose no digits to a far origin.
-    origin = np.quantile(centres, 0.5, axis=0, method="lower")
+    origin = np.sort(centres, axis=0)[(len(centres) - 1) // 2]
     shifted = centres - origin
-    nearest = (_squared_lengths(shifted) - (points - origin) @ (2 * shifted.T)).argmin(axis=1)
-    return nearest, points - centres[nearest]
+    lengths, doubled = squared_lengths(shifted), 2 * shifted.T
+    parts = np.array_split(points - origin, 1 + len(points) * len(centres) // _DISTANCES_AT_ONCE)
+    numbers = np.concatenate([(lengths - part @ doubled).argmin(axis=1) for part in parts])
+    return numbers, points - centres[numbers]
 
 
-def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _spread_start(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Points drawn by their squared distance to those before (Arthur and Vassilvitskii, 2007)."""
+    chosen, odds, remoteness = [], weights, np.inf
+    while len(chosen) < k and odds.any():
+        chosen.append(random.choice(points, p=odds / odds.sum()))
+        remoteness = np.minimum(remoteness, squared_lengths(points - chosen[-1]))
+        odds = weights * remoteness
+    return np.array(chosen)

@@ -49,7 +49,7 @@ def flower_cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flowers = _complete_flowers(spark, data_dir)
     models = fit_kmeans_sweep(flowers, "flower_id", "features", SWEPT_CLUSTER_COUNTS)
-    nearest = [model.nearest().withField("k", F.lit(k)) for k, model in models.items()]
+    nearest = [model.nearest(spark).withField("k", F.lit(k)) for k, model in models.items()]
     spreads = (
         flowers.groupBy("features")
         .count()

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from modelyard.models import kmeans
@@ -86,17 +87,41 @@ def test_outliers_on_many_scales_each_get_a_centre(spark):
 
 
 @pytest.mark.parametrize(("extra", "copies"), [([5.0, 3.0, 3.0, 1.0], 1_000), ([900.0] * 4, 1)])
-def test_centres_from_a_small_sample_converge_on_all_rows(
+def test_centres_from_few_candidates_converge_on_all_rows(
     spark, sample_dir, monkeypatch, extra, copies
 ):
-    monkeypatch.setattr(kmeans, "SAMPLE_ROWS_PER_CENTRE", 50)
+    monkeypatch.setattr(kmeans, "EXTRA_DRAWS", 10)
     x = np.vstack([matrix(complete_rows(records(sample_dir, "flowers"), 4)), [extra] * copies])
     df = spark.createDataFrame(enumerate(x.tolist()), "id int, x array<double>")
     assert_converged(x, rows(kmeans.assign_clusters(df, "id", "x", 3)), 3, 0.02)
 
 
-def test_a_rare_point_that_the_sample_misses_still_counts_as_distinct(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_ROWS_PER_CENTRE", 5)
+def test_a_far_outlier_hides_no_small_far_group(spark):
+    crowd = np.random.default_rng(0).normal(5, 1, (100_000, 4))
+    x = np.vstack([crowd, [[1e6] * 4], [[1e3] * 4] * 3])
+    table = pa.table({"id": range(len(x)), "x": list(x)})
+    for ordered in (table, table[::-1]):
+        centres = fit_kmeans(spark.createDataFrame(ordered), "id", "x", 3).centres
+        assert np.array(centres) == pytest.approx(np.array([crowd.mean(axis=0), x[-1], x[-4]]))
+
+
+def test_far_groups_that_fill_whole_rounds_each_get_their_turn(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "EXTRA_DRAWS", 0)
+    places = [0.0] * 100 + [1e2, 1e4, 1e6, 1e8]
+    points = [[place + no / 100] for place in places for no in range(30)]
+    df = spark.createDataFrame(enumerate(points), "id int, x array<double>")
+    centres = np.ravel(fit_kmeans(df, "id", "x", 5).centres)
+    assert centres == pytest.approx(np.unique(places) + 0.145)
+
+
+def test_centres_too_large_to_broadcast_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_BROADCAST_BYTES", 8)
+    with pytest.raises(ValueError, match="too large"):
+        fit_kmeans(spark.range(9).selectExpr("id", "array(id) AS x"), "id", "x", 2)
+
+
+def test_a_rare_point_among_many_copies_still_counts_as_distinct(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "EXTRA_DRAWS", 0)
     df = spark.createDataFrame(enumerate([[0.1], [9.0]] * 500 + [[0.2]]), "id int, x array<double>")
     assert fit_kmeans(df, "id", "x", 3).centres == [[0.1], [0.2], [9.0]]
 
