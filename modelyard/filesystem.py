@@ -7,9 +7,10 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 # An object appears in these stores whole or not at all, and renaming it would copy it.
 OBJECT_STORES = ("s3", "gcs")
@@ -30,27 +31,50 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self.filesystem.get_file_info(self._path(name)).type != fs.FileType.NotFound
 
-    def entries(self, name: str = "", recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
+    def entries(self, name: str = "", recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
         """What the subfolder ``name`` holds, each entry with its name relative to this folder."""
-        found = self.filesystem.get_file_info(fs.FileSelector(self._path(name), False, recursive))
-        return [(info.path[len(self.root) + 1 :], info) for info in found]
+        if self.filesystem.type_name == "local":
+            found = _scan(self._path(name), recursive)
+        else:
+            found = self.filesystem.get_file_info(fs.FileSelector(self._path(name), False, recursive))
+        return ((info.path[len(self.root) + 1 :], info) for info in found)
+
+    def open(self, name: str) -> NativeFile:
+        return self.filesystem.open_input_file(self._path(name))
 
     def read(self, name: str) -> bytes:
-        with self.filesystem.open_input_file(self._path(name)) as file:
+        with self.open(name) as file:
             return file.read()
 
-    def write(self, name: str, content: bytes) -> None:
-        """Create or replace a file such that nobody ever finds it half-written under ``name``."""
+    def write(self, name: str, content: bytes, via: Folder | None = None) -> None:
+        """Create or replace a file such that nobody ever finds it half-written under ``name``.
+
+        It is first written to the folder ``via``, by default beside its place. If the writer is
+        killed, an unfinished file may stay there.
+        """
         if self.filesystem.type_name in OBJECT_STORES:
             self.write_in_place(name, content)
             return
-        unfinished = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.part")
-        self.write_in_place(unfinished, content)
-        self.filesystem.move(self._path(unfinished), self._path(name))
+        parent = posixpath.dirname(self._path(name))
+        unfinished = f"{via.root if via else parent}/.{uuid.uuid4().hex}.part"
+        self._write(unfinished, content)
+        try:
+            self.filesystem.move(unfinished, self._path(name))
+        except OSError:
+            self.filesystem.create_dir(parent)
+            self.filesystem.move(unfinished, self._path(name))
 
     def write_in_place(self, name: str, content: bytes) -> None:
         """Write a file that nobody reads yet, creating its folder if need be."""
-        path = self._path(name)
+        self._write(self._path(name), content)
+
+    def read_json(self, name: str) -> Any:
+        return json.loads(self.read(name))
+
+    def write_json(self, name: str, value: Any) -> None:
+        self.write(name, json.dumps(value).encode())
+
+    def _write(self, path: str, content: bytes) -> None:
         try:
             stream = self.filesystem.open_output_stream(path, compression=None)
         except FileNotFoundError:
@@ -59,13 +83,20 @@ class Folder:
         with stream:
             stream.write(content)
 
-    def read_json(self, name: str) -> Any:
-        return json.loads(self.read(name))
-
-    def write_json(self, name: str, value: Any) -> None:
-        self.write(name, json.dumps(value).encode())
-
     def _path(self, name: str) -> str:
         if ".." in name.split("/"):
             raise ValueError(f"{name!r} leads out of {self.root}")
         return f"{self.root}/{name}" if name else self.root
+
+
+def _scan(path: str, recursive: bool) -> Iterator[fs.FileInfo]:
+    """A mounted folder's entries one by one, where Arrow would first gather them all."""
+    with os.scandir(path) as entries:
+        for entry in entries:
+            if entry.is_file():
+                facts = entry.stat()
+                yield fs.FileInfo(entry.path, fs.FileType.File, mtime_ns=facts.st_mtime_ns, size=facts.st_size)
+            elif entry.is_dir():
+                yield fs.FileInfo(entry.path, fs.FileType.Directory)
+                if recursive:
+                    yield from _scan(entry.path, recursive)

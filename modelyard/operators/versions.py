@@ -23,10 +23,16 @@ def merge_newest(
 ) -> DataFrame:
     """``newest`` over both inputs, where ``base`` already has unique keys.
 
-    Only the base rows that have a change enter the aggregate. If Spark finds the changed keys few
-    enough to broadcast, the other base rows are not shuffled at all.
+    Who wins is settled on keys and versions alone, so the base's other columns are read once. If
+    Spark finds the changed keys few enough to broadcast, the base is not shuffled at all.
     """
-    changed_keys = changes.select(*key)
-    untouched = base.join(changed_keys, list(key), "left_anti")
-    rivals = base.join(changed_keys, list(key), "left_semi").unionByName(changes)
-    return untouched.unionByName(newest(rivals, key, version)).select(*base.columns)
+
+    def versions_of(rows: DataFrame) -> DataFrame:
+        return rows.select(F.struct(*key).alias("_key"), F.struct(*version).alias("_version"))
+
+    changes = newest(changes, key, version)
+    same_key = [F.col(name) == F.col("_key")[name] for name in key]
+    own, rival = F.struct(*version), F.col("_version")
+    rivals = versions_of(base.join(changes.select(*key), list(key), "left_semi"))
+    unbeaten = base.join(versions_of(changes), [*same_key, own < rival], "left_anti")
+    return unbeaten.unionByName(changes.join(rivals, [*same_key, own <= rival], "left_anti"))

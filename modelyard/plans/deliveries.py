@@ -95,5 +95,4 @@ def passenger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     stored = read_table(spark, data_dir, "passengers")
     table = passenger_table(spark, out.path("passengers"), stored)
     merge_deliveries(table, read_table(spark, data_dir, "passenger_files"), out.path("quarantine"))
-    table.compact()
     return current_passengers(table)

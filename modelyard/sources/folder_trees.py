@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import math
 import posixpath
+from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
 from modelyard.tasks import Batches, map_batches
-from modelyard.workspace import materialize
+from modelyard.workspace import materialize, qualified
 
 FILE_KEY = ("folder", "file_name")
 BYTES_PER_TASK = 128 * 2**20
@@ -48,7 +50,7 @@ def list_folder_tree(spark: SparkSession, root: str) -> DataFrame:
     top = pa.Table.from_pylist([{"folder": "", "file_name": "", "is_file": False}], _ENTRY_ARROW)
     entries = spark.createDataFrame(top, _ENTRY_SCHEMA)
     for recursive in (False, False, True):
-        open_folders = partial(_open_folders, Folder(root), recursive)
+        open_folders = partial(_open_folders, Folder(qualified(spark, root)), recursive)
         entries = map_batches(entries.repartition(cores, *FILE_KEY), open_folders, _ENTRY_SCHEMA)
     return materialize(entries.where("is_file").drop("is_file"), "listing")
 
@@ -58,14 +60,20 @@ def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
     return read_listed_files(list_folder_tree(spark, root), root)
 
 
-def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
-    """Read the files of a listing. They are dealt by name, so a large folder gets many tasks."""
+def deal_by_size(listing: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal rows that each stand for ``byte_count`` bytes to as many tasks as reading them needs."""
     cores = listing.sparkSession.sparkContext.defaultParallelism
     file_count, byte_count = listing.agg(F.count("*"), F.sum("byte_count")).first()
     needed = math.ceil(max(file_count / FILES_PER_TASK, (byte_count or 0) / BYTES_PER_TASK))
-    dealt = listing.repartition(max(needed, cores), *FILE_KEY)
+    return listing.repartition(max(needed, cores), *key)
+
+
+def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
+    """Read the files of a listing. They are dealt by name, so a large folder gets many tasks."""
+    dealt = deal_by_size(listing, FILE_KEY)
     schema = "folder string, file_name string, modified_at timestamp, file_bytes binary"
-    return map_batches(dealt, partial(_read_files, Folder(root)), schema)
+    tree = Folder(qualified(listing.sparkSession, root))
+    return map_batches(dealt, partial(_read_files, tree), schema)
 
 
 def _open_folders(tree: Folder, recursive: bool, batches: Batches) -> Batches:
@@ -74,7 +82,7 @@ def _open_folders(tree: Folder, recursive: bool, batches: Batches) -> Batches:
         yield batch.filter(batch["is_file"]).cast(_ENTRY_ARROW)
         for parent in batch.filter(pc.invert(batch["is_file"])).to_pylist():
             found = tree.entries(posixpath.join(parent["folder"], parent["file_name"]), recursive)
-            rows = [
+            rows = (
                 {
                     "folder": posixpath.dirname(name),
                     "file_name": posixpath.basename(name),
@@ -83,8 +91,9 @@ def _open_folders(tree: Folder, recursive: bool, batches: Batches) -> Batches:
                     "is_file": info.is_file,
                 }
                 for name, info in found
-            ]
-            yield from pa.Table.from_pylist(rows, _ENTRY_ARROW).to_batches(FILES_PER_TASK)
+            )
+            for chunk in batched(rows, FILES_PER_TASK):
+                yield pa.RecordBatch.from_pylist(list(chunk), _ENTRY_ARROW)
 
 
 def _read_files(tree: Folder, batches: Batches) -> Batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.filesystem import Folder
 from modelyard.operators.versions import merge_newest, newest
+from modelyard.workspace import qualified
 
 MANIFEST = "manifest.json"
 
+_PART_PREFIX = "rows-"
+# By table, the parts that this process has written, each with the time when it was superseded.
+_own_parts: dict[str, dict[str, float | None]] = {}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -23,7 +29,9 @@ class KeyedTable:
     Because the greatest version wins, rows may be merged again and in any order.
 
     A merge costs as much as its rows; only after ``max_change_sets`` of them is the base
-    rewritten. Folders that the manifest no longer names are left for readers still using them.
+    rewritten. Folders that the manifest no longer names stay for ``retention_seconds``, for readers
+    still using them, and then go with the next write. A process removes only folders that it wrote
+    itself; ``superseded`` lists those that earlier ones left.
     """
 
     spark: SparkSession
@@ -32,6 +40,10 @@ class KeyedTable:
     key: Sequence[str]
     version: Sequence[str]
     max_change_sets: int = 16
+    retention_seconds: float = 3_600
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "path", qualified(self.spark, self.path))
 
     def exists(self) -> bool:
         return Folder(self.path).exists(MANIFEST)
@@ -46,19 +58,35 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> None:
         """Insert rows with a new key, and replace stored rows with a smaller version."""
         parts = [*self._parts(), self._write(newest(rows, self.key, self.version))]
-        Folder(self.path).write_json(MANIFEST, parts)
+        self._commit(parts)
         if len(parts) > 1 + self.max_change_sets:
             self.compact()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must be unique, the whole table."""
-        Folder(self.path).write_json(MANIFEST, [self._write(rows)])
+        self._commit([self._write(rows)])
 
     def compact(self) -> None:
         """Fold all changes into a new base."""
         if len(self._parts()) > 1:
             self.replace(self.read())
 
+    def superseded(self) -> list[str]:
+        """The paths of the folders that are no part of the table any more."""
+        names = {name for name, _ in Folder(self.path).entries()} if self.exists() else set()
+        unused = sorted(name for name in names - set(self._parts()) if name.startswith(_PART_PREFIX))
+        return [f"{self.path}/{name}" for name in unused]
+
+    def _commit(self, parts: Sequence[str]) -> None:
+        folder, own, now = Folder(self.path), _own_parts[self.path], time.monotonic()
+        folder.write_json(MANIFEST, parts)
+        for part in own.keys() - parts:
+            own[part] = own[part] or now
+            if now - own[part] >= self.retention_seconds:
+                del own[part]
+                if folder.exists(part):
+                    folder.filesystem.delete_dir(f"{folder.root}/{part}")
+
     def _parts(self) -> list[str]:
         return Folder(self.path).read_json(MANIFEST) if self.exists() else []
 
@@ -67,6 +95,7 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> str:
-        part = f"rows-{uuid.uuid4().hex}"
+        part = f"{_PART_PREFIX}{uuid.uuid4().hex}"
         rows.to(self._scan([]).schema).write.parquet(f"{self.path}/{part}")
+        _own_parts.setdefault(self.path, {})[part] = None
         return part

@@ -6,6 +6,7 @@ Everything that must outlive an executor is written below ``spark.checkpoint.dir
 from __future__ import annotations
 
 import atexit
+import re
 import tempfile
 import uuid
 import weakref
@@ -22,6 +23,26 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OUTPUTS_MARK = "_JOB"
 
 _folder_of: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_default_filesystems: weakref.WeakKeyDictionary[SparkSession, str] = weakref.WeakKeyDictionary()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark would resolve it, so that single files land where its tables do.
+
+    Without this, a path that has no scheme would mean each machine's own disk to ``Folder``.
+    """
+    path = path.rstrip("/")
+    if re.match(r"\w+:/", path) or (default := _default_filesystem(spark)).startswith("file:"):
+        return path
+    if not path.startswith("/"):
+        raise ValueError(f"{path} must be absolute, or have a scheme, to lie on {default}")
+    return re.match(r"\w+://[^/]*", default)[0] + path
+
+
+def _default_filesystem(spark: SparkSession) -> str:
+    if spark not in _default_filesystems:
+        _default_filesystems[spark] = spark.sql("SET fs.defaultFS").collect()[0].value
+    return _default_filesystems[spark]
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,7 +50,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
-        return configured.rstrip("/")
+        return qualified(spark, configured)
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="modelyard-"))
@@ -64,12 +85,30 @@ def store(
     return stored.select(*df.columns) if partition_by else stored
 
 
-def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, label: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute ``df`` once and cut its lineage, in a way that survives the loss of executors."""
-    folder = new_folder(df.sparkSession, label)
-    stored = store(df, folder, compression=compression)
-    _folder_of[stored] = folder
-    return stored
+    write = partial(store, df, partition_by=partition_by, compression=compression)
+    return scratch_table(df.sparkSession, label, write)
+
+
+def scratch_table(spark: SparkSession, label: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """The table that ``write`` makes at a fresh path, which :func:`release` can free again."""
+    folder = new_folder(spark, label)
+    table = write(folder)
+    _folder_of[table] = folder
+    return table
+
+
+@contextmanager
+def folder_beside(path: str) -> Iterator[str]:
+    """A fresh path on the same file system as ``path``, which is removed afterwards."""
+    beside = f"{path}.unfinished-{uuid.uuid4().hex}"
+    try:
+        yield beside
+    finally:
+        _remove(beside)
 
 
 def release(*tables: DataFrame) -> None:
@@ -100,10 +139,10 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, root: str | None, job: str):
         self.spark = spark
-        self.root = root.rstrip("/") if root else f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
+        self.root = qualified(spark, root or f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}")
         folder = Folder(self.root)
         if not folder.exists(OUTPUTS_MARK):
-            if folder.exists("") and folder.entries():
+            if folder.exists("") and any(folder.entries()):
                 raise FileExistsError(f"{self.root} holds files that no job wrote")
             folder.write_in_place(OUTPUTS_MARK, job.encode())
 

@@ -1,8 +1,13 @@
+from dataclasses import replace
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
+from modelyard.sources import folder_trees
 from modelyard.sources.csv_files import read_csv
 from modelyard.sources.folder_trees import read_folder_tree
 from modelyard.sources.keyed_table import KeyedTable
@@ -71,3 +76,25 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="stopped on purpose"):
         table.merge(stored.withColumn("note", F.raise_error("stopped on purpose").cast("string")))
     assert rows(table.read()) == [(1, 1, "kept")]
+
+
+def test_superseded_parts_go_after_their_retention_unless_others_wrote_them(spark, table):
+    foreign = Path(table.path, "rows-of-an-earlier-process")
+    foreign.mkdir(parents=True)
+    for version in range(4):
+        table.merge(spark.createDataFrame([(1, version, "x")], table.schema))
+    assert len(table.superseded()) == 5
+    replace(table, retention_seconds=0).merge(spark.createDataFrame([(2, 0, "y")], table.schema))
+    assert table.superseded() == [str(foreign)]
+    assert rows(table.read()) == [(1, 3, "x"), (2, 0, "y")]
+
+
+def test_a_crowded_folder_is_listed_in_chunks(tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_trees, "FILES_PER_TASK", 100)
+    for no in range(250):
+        (tmp_path / str(no)).touch()
+    top = pa.RecordBatch.from_pylist(
+        [{"folder": "", "file_name": "", "is_file": False}], folder_trees._ENTRY_ARROW
+    )
+    chunks = folder_trees._open_folders(Folder(str(tmp_path)), True, iter([top]))
+    assert [len(chunk) for chunk in chunks if len(chunk)] == [100, 100, 50]

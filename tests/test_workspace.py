@@ -1,13 +1,27 @@
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
-from modelyard.workspace import SHARED_FOLDER_SETTING, Outputs, materialize, shared_root
+from modelyard.filesystem import Folder
+from modelyard.sources.keyed_table import KeyedTable
+from modelyard.workspace import (
+    SHARED_FOLDER_SETTING,
+    Outputs,
+    materialize,
+    qualified,
+    release,
+    shared_root,
+    store,
+)
 
 
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+    session = Mock(conf=settings, sparkContext=context)
+    session.sql().collect.return_value = [SimpleNamespace(value="hdfs://names:8020/")]
+    return session
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -25,3 +39,19 @@ def test_a_folder_with_other_files_is_not_taken_for_outputs(spark, tmp_path):
     (tmp_path / "report").write_text("someone's own")
     with pytest.raises(FileExistsError):
         Outputs(spark, str(tmp_path), "job")
+
+
+def test_on_a_cluster_a_path_without_scheme_is_not_on_local_disk():
+    session = cluster_session({SHARED_FOLDER_SETTING: "/shared"})
+    assert shared_root(session) == "hdfs://names:8020/shared"
+    assert KeyedTable(session, "/t", "id int", ["id"], ["id"]).path == "hdfs://names:8020/t"
+    assert qualified(session, "s3a://bucket/out") == "s3a://bucket/out"
+    with pytest.raises(ValueError, match="must be absolute"):
+        Outputs(session, "out", "job")
+
+
+def test_only_intermediate_tables_can_be_released(spark, out_dir):
+    tables = materialize(spark.range(3), "numbers"), store(spark.range(3), out_dir)
+    files = [Path(Folder(table.inputFiles()[0]).root) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
