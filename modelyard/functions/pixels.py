@@ -67,11 +67,12 @@ def encode_png(picture: np.ndarray) -> bytes:
     lines = np.full((height, 1 + width * 3), 2, np.uint8)
     lines[:, 1:] = rows
     lines[1:, 1:] -= rows[:-1]
-    chunks = (
-        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0),
-        b"IDAT" + zlib.compress(lines.tobytes(), 3),
-        b"IEND",
-    )
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    return png_of_chunks(header, zlib.compress(lines.tobytes(), 3))
+
+
+def png_of_chunks(header: bytes, compressed_lines: bytes) -> bytes:
+    chunks = (b"IHDR" + header, b"IDAT" + compressed_lines, b"IEND")
     return PNG_SIGNATURE + b"".join(
         struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
         for chunk in chunks

@@ -1,14 +1,18 @@
-"""Decoding JPEG, PNG and BMP files with Spark's image source.
+"""Decoding JPEG, PNG, BMP and TIFF files with Spark's image source.
 
 That source reads only from a file system, skips names that start with ``.`` or ``_``, and fills a
 cut-off JPEG with grey. So whole pictures are first laid out in the shared folder under safe names.
 A safe name spells out the file's folder and name, which spares the pixels a join.
+
+A large collection goes through in waves. Each is laid out, decoded and removed again by tasks before
+the next begins, so the copies never outgrow one wave.
 """
 
 from __future__ import annotations
 
 import base64
 import uuid
+from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import batched
 
@@ -17,70 +21,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.filesystem import Folder
-from modelyard.functions.pixels import PNG_SIGNATURE
 from modelyard.session import small_table
 from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
+from modelyard.sources.picture_formats import whole_picture
 from modelyard.tasks import Batches, map_batches
-from modelyard.workspace import new_folder, store
+from modelyard.workspace import new_folder, scratch_table, store
 
 DECODED_SCHEMA = (
     "folder string, file_name string, image_format string, height int, width int, pixels binary"
 )
 
-# Spark holds the listing of a scan in memory, so a large collection is decoded in several scans.
-FILES_PER_SCAN = 2_000_000
+COMMON_FORMATS = ("jpeg", "png", "bmp")
+ALL_FORMATS = (*COMMON_FORMATS, "tiff")
+
+PARTITIONS_PER_CORE_AND_WAVE = 2
+# Spark holds the listing of a scan in memory, so a large wave is decoded in several scans.
+FILES_PER_SCAN = 500_000
 
 _LONGEST_SEGMENT = 200
-_JPEG_START, _JPEG_SCAN, _JPEG_END = b"\xff\xd8\xff", b"\xff\xda", b"\xff\xd9"
-_PNG_END = b"IEND\xaeB`\x82"
 
 
-def decode_images(spark: SparkSession, root: str) -> DataFrame:
+def decode_images(
+    spark: SparkSession, root: str, formats: Collection[str] = COMMON_FORMATS
+) -> DataFrame:
     """Decode every readable picture in the folder tree ``root``; see ``decode_files``."""
-    return decode_files(read_folder_tree(spark, root))
+    return decode_files(read_folder_tree(spark, root), formats=formats)
 
 
-def decode_files(files: DataFrame, table: str | None = None) -> DataFrame:
+def decode_files(
+    files: DataFrame, table: str | None = None, formats: Collection[str] = COMMON_FORMATS
+) -> DataFrame:
     """Decode ``(folder, file_name, file_bytes)`` rows into a stored ``table`` of RGB pixels.
 
-    The format is told by content, whatever the name. Grey is repeated, palettes are looked up and
-    alpha is dropped. Files that are not a whole picture give no row.
+    The format is told by content, whatever the name. Grey is repeated, palettes are looked up,
+    alpha is dropped and 16-bit values keep their high byte. Data after the end of a JPEG and further
+    pages of a TIFF are ignored. Files that are not a whole picture in one of ``formats`` give no row.
     """
     spark = files.sparkSession
-    table = table or new_folder(spark, "decoded-pictures")
-    staging = new_folder(spark, "picture-files")
-    copies = Folder(staging)
-    contents = files.select(*FILE_KEY, "file_bytes")
-    trays = map_batches(contents, partial(_stage, copies), "name string, files bigint").collect()
-    if not trays:
+    if table is None:
+        return scratch_table(spark, "decoded-pictures", partial(decode_files, files, formats=formats))
+    staging, mode = new_folder(spark, "picture-files"), "overwrite"
+    for trays in _staged_scans(files, Folder(staging), formats):
+        _decode_trays(spark, [f"{staging}/{tray}" for tray in trays]).write.parquet(table, mode)
+        mode = "append"
+        numbers = spark.range(len(trays), numPartitions=len(trays))
+        map_batches(numbers, partial(_clear, Folder(staging), trays), numbers.schema).collect()
+    if mode == "overwrite":
         return store(small_table(spark, [], DECODED_SCHEMA), table)
-    trays_per_scan = max(1, FILES_PER_SCAN // max(tray.files for tray in trays))
-    for scan_no, scan in enumerate(batched(trays, trays_per_scan)):
-        decoded = _decode_trays(spark, [f"{staging}/{tray.name}" for tray in scan])
-        decoded.write.mode("append" if scan_no else "overwrite").parquet(table)
-    copies.filesystem.delete_dir(copies.root)
     return spark.read.schema(DECODED_SCHEMA).parquet(table)
 
 
-def whole_picture_format(content: bytes) -> str | None:
-    """``jpeg``, ``png`` or ``bmp`` if the file starts and ends like one, else None."""
-    if content.startswith(_JPEG_START):
-        return "jpeg" if content.rfind(_JPEG_END) > content.rfind(_JPEG_SCAN) > 0 else None
-    if content.startswith(PNG_SIGNATURE):
-        return "png" if content.rfind(_PNG_END) > 0 else None
-    if content.startswith(b"BM"):
-        return "bmp" if int.from_bytes(content[2:6], "little") <= len(content) else None
-    return None
+def _staged_scans(files: DataFrame, staging: Folder, formats: Collection[str]) -> Iterator[list[str]]:
+    """Lay out one wave of partitions after another, and yield its trays a scan's worth at a time."""
+    context, contents = files.sparkSession.sparkContext, files.select(*FILE_KEY, "file_bytes")
+    # Only an RDD can be asked for some of its partitions. It carries one small row per task.
+    staged = map_batches(contents, partial(_stage, staging, formats), "name string, files bigint").rdd
+    wave_size = PARTITIONS_PER_CORE_AND_WAVE * context.defaultParallelism
+    for wave in batched(range(staged.getNumPartitions()), wave_size):
+        if trays := context.runJob(staged, list, list(wave)):
+            trays_per_scan = max(1, FILES_PER_SCAN // max(tray.files for tray in trays))
+            yield from map(list, batched((tray.name for tray in trays), trays_per_scan))
+
+
+def _clear(staging: Folder, trays: list[str], batches: Batches) -> Batches:
+    for batch in batches:
+        for number in batch["id"].to_pylist():
+            staging.filesystem.delete_dir(f"{staging.root}/{trays[number]}")
+        yield batch
 
 
 def _decode_trays(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True)
     # Left alone, Spark would start a task for every 32 files, however small they are.
-    images = reader.load(paths).select("image.*").coalesce(len(paths))
+    tasks = max(len(paths), spark.sparkContext.defaultParallelism)
+    images = reader.load(paths).select("image.*").coalesce(tasks)
     return map_batches(images, _as_rgb_rows, DECODED_SCHEMA)
 
 
-def _stage(staging: Folder, batches: Batches) -> Batches:
+def _stage(staging: Folder, formats: Collection[str], batches: Batches) -> Batches:
     """Lay out a task's whole pictures in a folder of its own, a tray; yield its name and size.
 
     The name is random, so the half-filled tray of a lost task is never read.
@@ -88,9 +106,10 @@ def _stage(staging: Folder, batches: Batches) -> Batches:
     tray, file_count = uuid.uuid4().hex, 0
     for batch in batches:
         for file in batch.to_pylist():
-            if image_format := whole_picture_format(file["file_bytes"]):
+            image_format, content = whole_picture(file["file_bytes"] or b"") or (None, None)
+            if image_format in formats:
                 name = _safe_name(file["folder"], file["file_name"], image_format)
-                staging.write_in_place(f"{tray}/{name}", file["file_bytes"])
+                staging.write_in_place(f"{tray}/{name}", content)
                 file_count += 1
     if file_count:
         yield pa.record_batch({"name": [tray], "files": [file_count]})

@@ -12,12 +12,24 @@ def noise(height, width, channels=3, seed=0):
     return np.random.default_rng(seed).integers(0, 256, (height, width, channels), np.uint8)
 
 
-def png_file(values, colour_type=RGB, palette=None):
-    header = struct.pack(">IIBBBBB", values.shape[1], values.shape[0], 8, colour_type, 0, 0, 0)
+def png_file(values, colour_type=RGB, palette=None, interlaced=False):
+    """A PNG of 8-bit or 16-bit values; the latter are stored as differences from the left pixel."""
+    height, width, channels = values.shape if values.ndim == 3 else (*values.shape, 1)
+    header = struct.pack(">IIBBBBB", width, height, 8 * values.itemsize, colour_type, 0, 0, interlaced)
     chunks = [(b"IHDR", header), (b"gAMA", struct.pack(">I", 25_000))]
     if palette is not None:
         chunks.append((b"PLTE", palette.tobytes()))
-    lines = b"".join(b"\0" + row.tobytes() for row in values)
+
+    def line(row):
+        if values.itemsize == 1:
+            return b"\0" + row.tobytes()
+        pixels = np.frombuffer(row.astype(">u2").tobytes(), np.uint8).reshape(-1, 2 * channels)
+        return b"\1" + np.diff(pixels, axis=0, prepend=np.uint8(0)).tobytes()
+
+    passes = [values[::8, ::8]]
+    for step in (8, 4, 2):
+        passes += [values[::step, step // 2 :: step], values[step // 2 :: step, :: step // 2]]
+    lines = b"".join(line(row) for part in (passes if interlaced else [values]) for row in part if row.size)
     chunks += [(b"IDAT", zlib.compress(lines)), (b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(
         struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
@@ -32,6 +44,20 @@ def bmp_file(picture):
     return b"BM" + struct.pack("<IHHI", 54 + len(body), 0, 0, 54) + info + body
 
 
+def tiff_file(picture, order="<", deflated=False):
+    body = zlib.compress(picture.tobytes()) if deflated else picture.tobytes()
+    height, width = picture.shape[:2]
+    tags = {256: width, 257: height, 258: 8, 259: 8 if deflated else 1, 262: 2, 273: 122, 277: 3}
+    tags |= {278: height, 279: len(body)}
+    entries = b"".join(struct.pack(f"{order}HHIHH", tag, 3, 1, value, 0) for tag, value in tags.items())
+    start = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HIH", 42, 8, len(tags))
+    return start + entries + bytes(4) + body
+
+
+def with_thumbnail(jpeg):
+    return jpeg[:2] + b"\xff\xe1" + struct.pack(">H", len(jpeg) + 2) + jpeg + jpeg[2:]
+
+
 def flat_jpeg_file():
     """An 8x8 grey baseline JPEG whose coefficients are all zero, so every value is 128."""
 
