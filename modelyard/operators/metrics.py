@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import all_finite, top_class
 from modelyard.functions.scalars import ratio_or_zero
 from modelyard.operators.columns import drop_missing
+from modelyard.operators.joins import with_group_stats
+from modelyard.workspace import materialize
 
 # Probabilities are kept this far from 0 and 1 before their logarithm is taken.
 PROBABILITY_MARGIN = 1e-7
 
+# A confusion matrix is laid out in square tiles with about this many classes on a side.
+CLASSES_PER_TILE = 256
+
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
 
 
@@ -80,29 +85,41 @@ def confusion_matrix(
 ) -> DataFrame:
     """``(true_class, predicted_class, item_count)`` for every cell, empty ones included.
 
-    The matrix spans the classes that occur on either side, and any listed in ``classes``. It is
-    laid out from the counted cells, so a group holds no more than one matrix.
+    The matrix spans the classes that occur on either side, and any listed in ``classes``. Its grid
+    is laid out tile by tile and then joined with the counts, so no task holds a large matrix whole.
     """
+    sides = {"true_class": F.col(label), "predicted_class": F.col(prediction)}
+    # As one struct, the groups' keys match in the join even where they are null.
+    matrix = F.struct(F.lit(0).alias("_all"), *by).alias("_matrix")
+    counts = drop_missing(df, [label, prediction]).withColumns(sides).groupBy(matrix, *sides).count()
+    counts = materialize(counts, "confusion-counts")
     known = F.lit(list(classes)).cast(f"array<{dict(df.dtypes)[label]}>")
-    matrix_rows = (
-        drop_missing(df, [label, prediction])
-        .groupBy(*by, label, prediction)
-        .count()
-        .groupBy(*by, label)
-        .agg(F.map_from_entries(F.collect_list(F.struct(prediction, "count"))).alias("_row"))
+    occurring = counts.select("_matrix", F.explode(F.concat(F.array(*sides), known)).alias("code"))
+    return _class_grid(occurring.distinct()).join(counts, ["_matrix", *sides], "left").select(
+        *(F.col("_matrix")[name].alias(name) for name in by),
+        *sides,
+        F.coalesce("count", F.lit(0)).alias("item_count"),
     )
-    predicted = F.flatten(F.collect_list(F.map_keys("_row")))
-    matrices = matrix_rows.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct(label, "_row"))).alias("_matrix"),
-        F.array_distinct(F.concat(F.collect_list(label), predicted, known)).alias("_classes"),
+
+
+def _class_grid(classes: DataFrame) -> DataFrame:
+    """All ordered pairs of each matrix's classes. A class goes to one row and one column of tiles."""
+    sized = with_group_stats(classes, ["_matrix"], bands=F.ceil(F.count("*") / CLASSES_PER_TILE))
+    own, other = F.pmod(F.xxhash64("code"), F.col("bands")), F.col("other")
+    placed = (
+        sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
+        .withColumn("is_true", F.explode(F.lit([True, False])))
+        .withColumn("tile", F.when(F.col("is_true"), F.array(own, other)).otherwise(F.array(other, own)))
     )
-    item_count = F.coalesce(F.try_element_at("_row", "predicted_class"), F.lit(0))
-    return (
-        matrices.withColumn("true_class", F.explode("_classes"))
-        .withColumn("_row", F.try_element_at("_matrix", "true_class"))
-        .withColumn("predicted_class", F.explode("_classes"))
-        .select(*by, "true_class", "predicted_class", item_count.alias("item_count"))
+    # A fixed number of tasks, since Spark would merge them by the size of a tile's sides.
+    tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = placed.repartition(tasks, "_matrix", "tile").groupBy("_matrix", "tile").agg(
+        F.collect_list(F.when(F.col("is_true"), F.col("code"))).alias("true_class"),
+        F.collect_list(F.when(~F.col("is_true"), F.col("code"))).alias("predicted_class"),
     )
+    for side in ("true_class", "predicted_class"):
+        tiles = tiles.withColumn(side, F.explode(side))
+    return tiles.drop("tile")
 
 
 def class_counts(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:

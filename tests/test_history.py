@@ -33,3 +33,18 @@ def test_the_rule_for_a_run_in_progress_agrees_with_the_table(spark, filled_dir)
     for run, epoch, loss in rows(epochs.select("run_id", "epoch", "val_loss")):
         losses.setdefault(run, []).append(loss)
         assert schedule[run, epoch].next_rate == rule.next_rate(losses[run])
+
+
+def test_a_very_long_run_takes_turns_only_for_blocks_with_a_loss(spark, monkeypatch):
+    stored, materialize = [], history.materialize
+
+    def watched(df, label, **options):
+        stored.append(label)
+        return materialize(df, label, **options)
+
+    monkeypatch.setattr(history, "EPOCHS_PER_BLOCK", 100)
+    monkeypatch.setattr(history, "materialize", watched)
+    loss = "CASE WHEN id = 5 THEN 2D WHEN id = 50000 THEN 1D WHEN id > 99990 THEN 3D END AS val_loss"
+    epochs = spark.range(1, 100_000).selectExpr("IF(id < 3, 2L, 1L) AS run_id", "int(id) AS epoch", loss)
+    assert rows(history.early_stopping(epochs)) == [(1, 99_995, 50_000, 1.0), (2, None, None, None)]
+    assert stored == ["epoch-blocks", "waiting-blocks", *["run-states"] * 3]
