@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.filesystem import Folder
 from modelyard.functions.arrays import feature_at, is_complete
 from modelyard.functions.scalars import is_finite
 from modelyard.models.linear import LinearModel, fit_linear
 from modelyard.operators.charts import predicted_vs_actual
 from modelyard.operators.columns import filter_rows, load_dataset
-from modelyard.operators.medians import approx_array_medians
+from modelyard.operators.imputation import fill_arrays
+from modelyard.operators.medians import approx_array_medians, array_medians
 from modelyard.operators.metrics import evaluate_regressor, mean_squared_error
 from modelyard.operators.splits import TEST, TRAIN, rows_of, train_test_split
+from modelyard.session import concurrently
 from modelyard.sources.tables import read_book, read_table
 from modelyard.workspace import Outputs
 
@@ -28,6 +33,7 @@ FEATURE_NAMES = (
 )
 WIDTH = len(FEATURE_NAMES)
 TEST_SHARE = 0.2
+MEDIANS_FILE = "medians.json"
 
 
 def district_named_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +100,35 @@ def house_value_error_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_unvalued_districts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Estimate the house value of districts that have none, filling their gaps from the training data.
+
+    Saves medians and weights as ``model``, scores with the saved copy and writes ``estimates``.
+    Nothing is estimated without a complete district to learn from.
+    """
+    out = Outputs(spark, out_dir, "score-unvalued-districts")
+    complete, others = _complete_and_incomplete(spark, data_dir)
+    find_medians = partial(array_medians, complete, "features", WIDTH)
+    model, medians = concurrently(spark, partial(_fit, complete), find_medians)
+    Folder(out.path("model")).write_json(MEDIANS_FILE, [median.value for median in medians])
+    model.save(out.path("model"))
+    _, unvalued = filter_rows(others, is_finite("house_value"))
+    return out.save("estimates", estimate_values(unvalued, out.path("model")))
+
+
+def estimate_values(districts: DataFrame, model_dir: str) -> DataFrame:
+    """Fill and score any districts with the model that ``score_unvalued_districts`` saved."""
+    model = LinearModel.load(model_dir)
+    filled = fill_arrays(districts, "features", Folder(model_dir).read_json(MEDIANS_FILE))
+    return model.predict(filled.where(F.lit(model.is_fitted))).select(
+        "district_id",
+        F.size("filled_positions").alias("filled_count"),
+        F.col("prediction").alias("predicted"),
+    )
+
+
 def _complete_and_incomplete(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     usable = is_complete("features", WIDTH) & is_finite("house_value")
     return filter_rows(read_table(spark, data_dir, "districts"), usable)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.paths import TEST_SET, TRAIN_SET
 from modelyard.operators.conversion import (
-    Conversion,
     conversion_ledger,
+    convert_files,
     convert_images,
     labelled_files,
     resume_conversion,
@@ -28,7 +28,7 @@ from modelyard.workspace import Outputs
 
 def image_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the picture files of the class folders with set, class and size, without decoding."""
-    if is_plain_folder(data_dir, "image_files"):
+    if is_plain_folder(spark, data_dir, "image_files"):
         files = scan_image_folder(spark, f"{data_dir}/image_files")
     else:
         packed = read_table(spark, data_dir, "image_files")
@@ -70,12 +70,11 @@ def convert_images_to_png(
     ``png/Test_png``. Also writes the list as ``manifest``.
     """
     out = Outputs(spark, out_dir, "convert-images-to-png")
-    if is_plain_folder(data_dir, "image_files"):
+    if is_plain_folder(spark, data_dir, "image_files"):
         manifest = convert_images(spark, f"{data_dir}/image_files", out.path("png"))
     else:
-        conversion = Conversion(read_picture_files(spark, data_dir))
-        conversion.write(out.path("png"))
-        manifest = conversion.manifest(read_table(spark, data_dir, "image_files"))
+        listing = read_table(spark, data_dir, "image_files")
+        manifest = convert_files(read_picture_files(spark, data_dir), listing, out.path("png"))
     return out.save("manifest", manifest)
 
 

@@ -1,8 +1,4 @@
-"""Passenger deliveries: CSV files, each with its own header, checked line by line.
-
-Spark's CSV source applies one column order to all files and knows no line numbers, so the lines
-are split and typed here with built-in string functions.
-"""
+"""Passenger deliveries: CSV files, each with its own header, checked line by line."""
 
 from __future__ import annotations
 
@@ -11,27 +7,25 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import array_literal
 from modelyard.functions.scalars import is_finite
-from modelyard.sources.csv_files import MISSING_MARKERS
-from modelyard.sources.folder_trees import read_folder_tree
+from modelyard.sources.csv_lines import (
+    field_text,
+    layout_fault,
+    numbered_lines,
+    read_csv_folder,
+    split_fields,
+)
 from modelyard.sources.schemas import PASSENGER_COLUMNS, PASSENGER_FIELDS, PASSENGER_HEADERS
 
 LINE_KEY = ("file_name", "line_no")
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
-LINES_PER_BLOCK = 1_000
 
-# A comma and the field after it, quoted or plain. Matching ends at the first badly quoted field.
-_NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
 
 def read_delivery_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The UTF-8 files below ``root`` as ``(file_name, exported_at, csv_text)``."""
-    return read_folder_tree(spark, root).select(
-        F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name").alias("file_name"),
-        F.col("modified_at").alias("exported_at"),
-        F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("csv_text"),
-    )
+    """The files below ``root`` as deliveries, exported when they were last modified."""
+    return read_csv_folder(spark, root).drop("folder").withColumnRenamed("modified_at", "exported_at")
 
 
 def check_lines(files: DataFrame) -> DataFrame:
@@ -43,11 +37,11 @@ def check_lines(files: DataFrame) -> DataFrame:
     ``exported_at``.
     """
     is_header = F.col("line_no") == 1
-    texts = F.transform("positions", lambda position: _field_text(F.get("fields", position)))
+    texts = F.transform("positions", lambda position: field_text(F.get("fields", position)))
     verdict = F.struct("texts", F.when(~is_header, _rejection_reason()).alias("reason"))
     judged = (
         _numbered_lines(files)
-        .withColumn("fields", _split_fields(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("texts", texts)
         # A later filter cannot move below a generator, where it would split a line once per use.
         .select(*LINE_KEY, "exported_at", "line_text", "absent", F.inline(F.array(verdict)))
@@ -80,47 +74,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
-    """Lines with the layout of their header, dealt out in blocks so that bulk files are shared."""
-    lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
-    split = files.select("file_name", "exported_at", lines.alias("lines"))
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
-    dealt = (
-        split.withColumn("header", F.regexp_replace(F.get("lines", 0), r"\A\x{FEFF}", ""))
-        .select("*", F.posexplode(blocks).alias("block_no", "block"))
-        .drop("lines")
-        .repartition("file_name", "block_no")
-    )
+    """Lines with the layout of their header."""
     wanted = array_literal(PASSENGER_HEADERS, "string")
-    layout = {
-        "positions": F.transform(wanted, lambda h: (F.array_position("names", h) - 1).cast("int")),
-        "absent": F.array_except(wanted, "names"),
-        "field_limit": F.size("names"),
-    }
-    line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("offset") + 1
-    return (
-        dealt.withColumn("names", F.transform(_split_fields(F.col("header")), _unquote))
-        .withColumns(layout)
-        .select("*", F.posexplode("block").alias("offset", "line_text"))
-        .withColumn("line_no", line_no)
-        .where((F.col("line_no") == 1) | (F.col("line_text") != ""))
+    return numbered_lines(
+        files,
+        positions=F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int")),
+        absent=F.array_except(wanted, "names"),
+        field_limit=F.size("names"),
     )
 
 
-def _split_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _field_text(field: Column) -> Column:
-    quoted_markers = [f'"{marker}"' for marker in MISSING_MARKERS]
-    return F.when(~field.isin(*MISSING_MARKERS, *quoted_markers), _unquote(field))
-
-
 def _fits(text: Column, data_type: Column) -> Column:
     is_whole = text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
     is_decimal = text.rlike(_DECIMAL_NUMBER) & is_finite(text.try_cast("double"))
@@ -137,8 +100,7 @@ def _rejection_reason() -> Column:
     complaints = [f"{field.header} is not a {field.data_type}" for field in PASSENGER_FIELDS]
     first_unfit = F.array_position(F.zip_with("texts", types, _fits), False).cast("int") - 1
     return F.coalesce(
-        F.when(F.concat_ws(",", "fields") != F.col("line_text"), "bad quoting"),
-        F.when(F.size("fields") > F.col("field_limit"), "more fields than the header"),
+        layout_fault(F.col("line_text"), F.col("fields"), F.col("field_limit")),
         F.get(array_literal(complaints, "string"), first_unfit),
         F.when(F.get("texts", 0).isNull(), "no PassengerId"),
     )

@@ -32,10 +32,12 @@ PASSENGER_HEADERS = tuple(field.header for field in PASSENGER_FIELDS)
 TABLE_SCHEMAS = {
     "passengers": ", ".join(f"{field.name} {field.data_type}" for field in PASSENGER_FIELDS),
     "passenger_files": "file_name string, exported_at timestamp, csv_text string",
+    "passenger_exports": "file_name string, export_name string, csv_text string",
     "districts": "district_id bigint, features array<double>, house_value double",
     "tumours": "sample_id bigint, features array<double>, diagnosis bigint",
     "flowers": "flower_id bigint, features array<double>, species bigint",
     "image_files": "folder string, file_name string, modified_at timestamp, file_bytes binary",
+    "photo_files": "folder string, file_name string, modified_at timestamp, file_bytes binary",
     "image_arrays": "image_id bigint, class_name string, height int, width int, pixels binary",
     "epoch_logs": (
         "run_id bigint, epoch int, loss double, accuracy double, val_loss double, "
@@ -51,3 +53,12 @@ TABLE_SCHEMAS = {
     "codebook": "book string, code bigint, entry_name string, note string",
     "network_weights": "layer_name string, unit_no int, weights array<float>",
 }
+
+# A row whose ``csv_text`` is only a later part of its file also says what came before.
+SPLIT_COLUMNS = "header string, lines_before bigint"
+
+
+def schema_with_splits(table: str) -> str:
+    """The schema of ``table``, with room for parts of files if it holds CSV text."""
+    schema = TABLE_SCHEMAS[table]
+    return f"{schema}, {SPLIT_COLUMNS}" if "csv_text" in schema else schema

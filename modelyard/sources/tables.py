@@ -1,7 +1,7 @@
 """The tables of a data folder, and result sinks.
 
-Table ``name`` lies at ``<data_dir>/<name>.parquet``. The two tables that hold one file per row may
-instead be plain folders of those files, ``passenger_files/`` and ``image_files/``.
+Table ``name`` lies at ``<data_dir>/<name>.parquet``. A table that holds one file per row may instead
+be a plain folder of those files, ``<data_dir>/<name>/``.
 """
 
 from __future__ import annotations
@@ -12,28 +12,35 @@ from pyspark.sql import functions as F
 from modelyard.filesystem import Folder
 from modelyard.sources.csv_files import write_csv
 from modelyard.sources.deliveries import read_delivery_folder
+from modelyard.sources.exports import read_export_folders
 from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
 from modelyard.sources.schemas import TABLE_SCHEMAS
 from modelyard.tasks import spread
+from modelyard.workspace import qualified
 
-_FOLDER_READERS = {"passenger_files": read_delivery_folder, "image_files": read_folder_tree}
+_FOLDER_READERS = {
+    "passenger_files": read_delivery_folder,
+    "passenger_exports": read_export_folders,
+    "image_files": read_folder_tree,
+    "photo_files": read_folder_tree,
+}
 
 
-def is_plain_folder(data_dir: str, name: str) -> bool:
+def is_plain_folder(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the table ``name`` is kept as a folder of files and not as Parquet."""
-    return name in _FOLDER_READERS and Folder(data_dir).exists(name)
+    return name in _FOLDER_READERS and Folder(qualified(spark, data_dir)).exists(name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema, so that no job is spent on inferring one."""
-    if is_plain_folder(data_dir, name):
+    if is_plain_folder(spark, data_dir, name):
         return _FOLDER_READERS[name](spark, f"{data_dir}/{name}")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_picture_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``image_files`` table, with a share for every core to decode."""
-    return spread(read_table(spark, data_dir, "image_files"), FILE_KEY)
+def read_picture_files(spark: SparkSession, data_dir: str, name: str = "image_files") -> DataFrame:
+    """A table of picture files, with a share for every core to decode."""
+    return spread(read_table(spark, data_dir, name), FILE_KEY)
 
 
 def read_book(spark: SparkSession, data_dir: str, book: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
 from modelyard.functions.draws import DEFAULT_SEED, uniform
-from modelyard.sources.schemas import TABLE_SCHEMAS
+from modelyard.sources.schemas import schema_with_splits
 from modelyard.sources.tables import read_table
-from modelyard.workspace import Outputs
+from modelyard.workspace import Outputs, store
 
 BACKFILL_LOADS = 3
 LOADED_MARK = "_LOADED"
@@ -29,7 +29,7 @@ def read_arrivals(
     spark: SparkSession, landing_dir: str, table: str, bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:
     """The Parquet files that land below ``landing_dir``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.schema(schema_with_splits(table))
     reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
     return reader.parquet(landing_dir)
 
@@ -72,14 +72,14 @@ def backfill(
     """Feed a whole stored table through a streaming job in several loads; return its last result.
 
     Rows go to loads at random by ``key``, so they arrive out of order, and the job stops and
-    restarts between loads. Loads of an earlier call with the same ``out`` do not land again.
+    restarts between loads. One pass lays out all loads, and each restart is shown one more. A later
+    call with the same ``out`` finds them there and feeds none again.
     """
-    rows, landing = read_table(out.spark, data_dir, table), out.path("landing")
-    load_no = F.floor(uniform(0, BACKFILL_LOADS, DEFAULT_SEED, *key))
+    landing = out.path("landing")
+    if not Folder(landing).exists(LOADED_MARK):
+        load_no = F.floor(uniform(0, BACKFILL_LOADS, DEFAULT_SEED, *key))
+        store(read_table(out.spark, data_dir, table).withColumn("load", load_no), landing, ["load"])
+        Folder(landing).write(LOADED_MARK, b"")
     for number in range(BACKFILL_LOADS):
-        load = f"{landing}/load-{number}"
-        if not Folder(load).exists(LOADED_MARK):
-            rows.where(load_no == number).write.mode("overwrite").parquet(load)
-            Folder(load).write(LOADED_MARK, b"")
-        result = job(read_arrivals(out.spark, landing, table))
+        result = job(read_arrivals(out.spark, f"{landing}/load=[0-{number}]", table))
     return result

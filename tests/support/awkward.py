@@ -15,6 +15,8 @@ from tests.support.picture_files import (
     flat_jpeg_file,
     noise,
     png_file,
+    tiff_file,
+    with_thumbnail,
 )
 
 HEADER = ",".join(PASSENGER_HEADERS)
@@ -28,6 +30,7 @@ def awkward_tables():
     return {
         "passengers": PASSENGERS,
         "passenger_files": PASSENGER_FILES,
+        "passenger_exports": PASSENGER_EXPORTS,
         "districts": measurements(8, lambda x: float(x @ np.arange(8) + np.sin(x[0] * 50))),
         "tumours": measurements(30, lambda x: int(x[0] + np.sin(x[1] * 50) > 0)),
         "flowers": measurements(4, lambda x: int(x[2] > 0)),
@@ -110,6 +113,7 @@ _COLOURS, _INDEXES, _GREY = noise(1, 256)[0], noise(3, 5)[..., 0], noise(4, 3, 2
 _PNG = png_file(noise(9, 9))
 
 # Each file with the pixels it holds, or None if it is not a whole picture.
+_DEEP = noise(9, 3, 6).view(np.uint16)
 PICTURE_FILES = [
     (("Train/Two Words", "a.bmp"), bmp_file(noise(2, 3)), noise(2, 3)),
     (("Train/Two Words", "a.jpg"), flat_jpeg_file(), np.full((8, 8, 3), 128)),
@@ -121,6 +125,13 @@ PICTURE_FILES = [
     (("Train/Two Words", "2."), png_file(_GREY, GREY_ALPHA), _GREY[..., [0, 0, 0]]),
     (("Train/50%20+ [é]", "x:*?@~=.tiff"), png_file(noise(1, 1)), noise(1, 1)),
     (("Train/50%20+ [é]", "ả" * 80 + ".png"), bmp_file(noise(7, 1)), noise(7, 1)),
+    (("Train/odd", "trailer.jpg"), flat_jpeg_file() + b"video\xff\xda", np.full((8, 8, 3), 128)),
+    (("Train/odd", "thumbnail.jpg"), with_thumbnail(flat_jpeg_file()), np.full((8, 8, 3), 128)),
+    (("Train/odd", "grey.png"), png_file(np.uint16([[0xC805]]), GREY), np.full((1, 1, 3), 200)),
+    (("Train/odd", "deep.png"), png_file(_DEEP), _DEEP >> 8),
+    (("Train/odd", "interlaced.png"), png_file(_DEEP, interlaced=True), _DEEP >> 8),
+    (("Train/odd", "not asked for.tif"), tiff_file(noise(2, 2)), None),
+    (("Train/broken", "only thumbnail.jpg"), with_thumbnail(flat_jpeg_file())[:-2], None),
     (("Train/broken", "empty.png"), b"", None),
     (("Train/broken", "cut.png"), _PNG[:-5], None),
     (("Train/broken", "cut.jpg"), flat_jpeg_file()[:-2], None),
@@ -213,3 +224,14 @@ CODEBOOK = [
     ("species", 0, "first", None),
     ("species", 1, "second", None),
 ]
+
+
+PASSENGER_EXPORTS = [
+    ("1.csv", "a b", '\ufeffId,Fare,"No. 1",Day,Gone\r\n007,1,7,2025-01-02,NA\r\n+7,"2.",007,,\r\n'),
+    ("2.csv", "a b", 'Id,Fare,No. 1,Day,Gone\n\n-4,-.5e+1, 7\n1,2,3,4,5,6\nx,"open\nnull,N/A,NaN'),
+    ("3.csv", "a b", ""),
+    ("4.csv", "names", "x,X,x,,big\n1,a,text,1e999,9223372036854775808\n"),
+    ("5.csv", "names", "late,x\n-0.0,3\n0,\n"),
+    ("6.csv", "header only", "Id\n"),
+    ("7.csv", "unusable", 'Id,"Fare\n1,2\n'),
+]

@@ -4,9 +4,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from modelyard.filesystem import Folder
 from modelyard.plans import picture_folders, picture_folders_sql
 from modelyard.sources import pictures
+from modelyard.sources.tables import read_table
 from modelyard.streaming.pictures import stream_image_conversion
+from modelyard.workspace import new_folder
 from tests.support.awkward import PICTURE_FILES, at
 from tests.support.comparison import assert_matches_sql, keyed, rows
 from tests.support.picture_files import noise, png_file, read_png
@@ -106,3 +109,37 @@ def test_the_stream_leaves_the_same_folder_as_the_batch(spark, any_dir, tmp_path
     ledger = stream_image_conversion(spark, any_dir, f"{tmp_path}/stream")
     assert rows(ledger) == rows(converted.select("output_path", "file_name", "height", "width"))
     assert files_below(tmp_path / "stream/png") == files_below(tmp_path / "batch/png")
+
+
+def scratch_files(spark, label):
+    scratch = Path(Folder(new_folder(spark, "any")).root).parent
+    return {path for path in scratch.glob(f"{label}-*/**/*") if path.is_file()}
+
+
+def test_a_finished_stream_leaves_no_pixels_behind(spark, awkward_dir, out_dir):
+    before = scratch_files(spark, "decoded-pictures")
+    assert stream_image_conversion(spark, awkward_dir, out_dir).count()
+    assert scratch_files(spark, "decoded-pictures") == before
+    assert sorted(os.listdir(out_dir)) == ["_JOB", "checkpoint", "landing", "ledger", "png"]
+
+
+def test_only_one_wave_of_copies_exists_at_a_time(spark, awkward_dir, monkeypatch):
+    before, staged, decode_trays = scratch_files(spark, "picture-files"), [], pictures._decode_trays
+
+    def watched(*arguments):
+        staged.append(scratch_files(spark, "picture-files") - before)
+        return decode_trays(*arguments)
+
+    monkeypatch.setattr(pictures, "_decode_trays", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    decoded = pictures.decode_files(read_table(spark, awkward_dir, "image_files").repartition(4))
+    assert set(keyed(decoded, "folder", "file_name")) == set(PIXELS)
+    assert len(staged) == 2 and not staged[0] & staged[1]
+    assert scratch_files(spark, "picture-files") == before
+
+
+def test_an_unfinished_file_never_lies_in_the_tree(tmp_path):
+    (tmp_path / "tree/class/taken.png/by a folder").mkdir(parents=True)
+    with pytest.raises(OSError):
+        Folder(f"{tmp_path}/tree").write("class/taken.png", b"x", via=Folder(f"{tmp_path}/aside"))
+    assert not files_below(tmp_path / "tree") and files_below(tmp_path / "aside")

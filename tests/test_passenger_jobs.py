@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from modelyard.plans import deliveries, deliveries_sql, mortality, passengers
+from modelyard.sources import csv_lines
 from modelyard.sources.schemas import PASSENGER_HEADERS
 from tests.support.awkward import PASSENGER_FILES, PASSENGERS, at
 from tests.support.comparison import assert_matches_sql, keyed, rows
-from tests.support.tables import records, stored, write_rows, write_tables
+from tests.support.tables import files_below, records, stored, write_rows, write_tables
 
 
 def test_rejected_lines_are_quarantined_once_with_their_reason(spark, awkward_dir, out_dir):
@@ -58,6 +59,32 @@ def test_deliveries_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
     assert_matches_sql(audit, deliveries_sql.FILE_AUDIT, awkward_dir)
 
 
+@pytest.mark.parametrize("bytes_per_split", [7, 1_000])
+def test_files_are_read_in_splits_with_the_same_line_numbers(
+    spark, awkward_dir, tmp_path, monkeypatch, bytes_per_split
+):
+    monkeypatch.setattr(csv_lines, "BYTES_PER_SPLIT", bytes_per_split)
+    (tmp_path / "passenger_files").mkdir()
+    for name, _, text in PASSENGER_FILES:
+        (tmp_path / "passenger_files" / name).write_bytes(text.encode())
+    bulk = csv_lines.read_csv_folder(spark, f"{tmp_path}/passenger_files").where("file_name = 'bulk.csv'")
+    assert max(len(split.csv_text) for split in bulk.collect()) < bytes_per_split + 100
+    lines = deliveries.passenger_csv_ingest(spark, str(tmp_path))
+    assert_matches_sql(lines, deliveries_sql.ACCEPTED_LINES, awkward_dir)
+
+
+def test_a_one_line_delivery_rewrites_no_stored_file(spark, awkward_dir, tmp_path, out_dir):
+    deliveries.passenger_upsert(spark, awkward_dir, out_dir)
+    before = files_below(f"{out_dir}/passengers")
+    folder = write_tables(tmp_path, passenger_files=[("one.csv", at(99), "PassengerId\n1\n")])
+    merged = deliveries.passenger_upsert(spark, folder, out_dir)
+    assert keyed(merged, "passenger_id")[1].source_file == "one.csv"
+    after = files_below(f"{out_dir}/passengers")
+    assert [name for name in before if after[name] != before[name]] == ["manifest.json"]
+    (added,) = {name.split("/")[0] for name in after.keys() - before}
+    assert len(stored(out_dir, f"passengers/{added}")) == 1
+
+
 def test_files_merge_to_the_same_table_in_any_grouping(spark, awkward_dir, tmp_path, out_dir):
     for no, files in enumerate([PASSENGER_FILES[2:], PASSENGER_FILES[:2], PASSENGER_FILES[3:4]]):
         folder = write_tables(tmp_path / str(no), passengers=PASSENGERS, passenger_files=files)

@@ -5,6 +5,8 @@ import pytest
 from modelyard.plans import (
     deliveries,
     deliveries_sql,
+    exports,
+    exports_sql,
     housing,
     housing_sql,
     mortality,
@@ -32,6 +34,7 @@ JOBS_AND_SQL = {
     deliveries.passenger_csv_ingest: deliveries_sql.ACCEPTED_LINES,
     deliveries.passenger_file_audit: deliveries_sql.FILE_AUDIT,
     deliveries.passenger_upsert: deliveries_sql.MERGED_PASSENGERS,
+    exports.passenger_csv_inferred_types: exports_sql.COLUMN_DESCRIPTIONS,
     passengers.passenger_preview: passengers_sql.FIRST_AND_LAST_ROWS,
     passengers.passenger_data_dictionary: passengers_sql.DATA_DICTIONARY,
     passengers.passengers_by_fare: passengers_sql.FARE_RANKING,
