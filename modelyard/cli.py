@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,24 +15,32 @@ from modelyard import plans, streaming
 from modelyard.session import build_session
 from modelyard.sources.tables import write_result
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that take a session and a data folder, by name."""
+
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions that take a session and a data folder, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if _parameters(function)[:2] == ["spark", "data_dir"]
+    }
+
+
+def find_jobs() -> Jobs:
+    """The jobs of all modules in the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and _parameters(function)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("modelyard", description="Run one job over a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -45,8 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    options = build_parser(jobs or find_jobs()).parse_args(argv)
     outputs = {"out_dir": options.out} if options.out else {}
     result = options.job(build_session(options.master), options.data_dir, **outputs)
     if options.result:

@@ -94,8 +94,8 @@ def _scan(path: str, recursive: bool) -> Iterator[fs.FileInfo]:
     with os.scandir(path) as entries:
         for entry in entries:
             if entry.is_file():
-                facts = entry.stat()
-                yield fs.FileInfo(entry.path, fs.FileType.File, mtime_ns=facts.st_mtime_ns, size=facts.st_size)
+                size, modified = entry.stat().st_size, entry.stat().st_mtime_ns
+                yield fs.FileInfo(entry.path, fs.FileType.File, mtime_ns=modified, size=size)
             elif entry.is_dir():
                 yield fs.FileInfo(entry.path, fs.FileType.Directory)
                 if recursive:

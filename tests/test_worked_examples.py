@@ -30,7 +30,8 @@ FALLING_THEN_FLAT = [0.9, 0.5, 0.6, 0.6, 0.6, 0.6, 0.6, 0.1, 0.1]
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    files = ["Train/b/1.PNG", "Train/b/2.jpg", "Train/B/1.bmp", "Train/b/3.txt", "Test/b/1.tif", "Test/c/1.png"]
+    files = "Train/b/1.PNG Train/b/2.jpg Train/B/1.bmp Train/b/3.txt Test/b/1.tif Test/c/1.png".split()
+    estimates = [(0, 4), (5, 2), (5.1, 2), (10, 0), (nan, 9)]
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         passengers=PASSENGERS,
@@ -44,7 +45,7 @@ def data_dir(tmp_path_factory):
             (3, 8, "pets", 0, [0.8, 0.2], at(0)),
             (4, 8, "pets", 2, [0.8, 0.2], at(0)),
         ],
-        value_scores=[(no, 1, *pair, at(0)) for no, pair in enumerate([(0, 4), (5, 2), (5.1, 2), (10, 0), (nan, 9)])],
+        value_scores=[(no, 1, *pair, at(0)) for no, pair in enumerate(estimates)],
         epoch_logs=[
             (1, 1, 9.0, 9.0, 9.0, 9.0, at(0)),
             (1, 1, 0.8, 0.6, 0.7, inf, at(1)),
@@ -61,10 +62,11 @@ def data_dir(tmp_path_factory):
 
 
 def test_preview(spark, data_dir, tmp_path):
-    preview = passengers.passenger_preview(spark, data_dir)
-    assert rows(preview.select("full_name", "row_no", "row_count")) == [("Ada", 2, 3), ("Bo", 0, 3), ("Cy", 1, 3)]
+    preview = passengers.passenger_preview(spark, data_dir).select("full_name", "row_no", "row_count")
+    assert rows(preview) == [("Ada", 2, 3), ("Bo", 0, 3), ("Cy", 1, 3)]
     dozen = write_tables(tmp_path, passengers=[(no, *PASSENGERS[0][1:]) for no in range(12)])
-    assert [row[0] for row in rows(passengers.passenger_preview(spark, dozen))] == [0, 1, 2, 3, 4, 7, 8, 9, 10, 11]
+    ends = rows(passengers.passenger_preview(spark, dozen))
+    assert [row[0] for row in ends] == [0, 1, 2, 3, 4, 7, 8, 9, 10, 11]
 
 
 def test_data_dictionary(spark, data_dir):
