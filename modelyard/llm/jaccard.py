@@ -71,12 +71,12 @@ def near_duplicate_groups(
         rows = ordered_sets(texts, settings.shingle_words, settings.ratio, settings.class_bounds)
         rows = materialize(rows, "shingle-sets")
         sets = materialize(_distinct_sets(rows), "distinct-sets")
-        components = _link_sets(sets, settings)
+        similar = _link_sets(sets, settings)
         # Copies are links like any other, since one id may have brought several texts.
         copies = rows.select("digest", "id").join(sets.select("digest", "node"), "digest")
-        links = copies.where(F.col("id") != F.col("node")).select("id", "node").union(components)
+        links = copies.where(F.col("id") != F.col("node")).select("id", "node").union(similar)
         components = connected_components(links).withColumnRenamed("node", "id")
-        release(sets)
+        release(sets, similar)
     return rows.join(components, "id", "left").select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
@@ -129,9 +129,11 @@ def _link_sets(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
     components = connected_components(_verified(with_leaders, sets, settings.ratio))
     crossing = _crossing_pairs(live.select(*_ENTRY), components)
     release(live)
-    if crossing.isEmpty():
-        return components
-    return components.union(_verified(crossing, sets, settings.ratio))
+    links = components
+    if not crossing.isEmpty():
+        links = materialize(components.union(_verified(crossing, sets, settings.ratio)), "links")
+    release(crossing)
+    return links
 
 
 def _index(settings: JaccardSettings, batches: Batches) -> Batches:

@@ -30,6 +30,7 @@ PROSE_TAGS = HEADINGS | {"blockquote", "li", "p", "pre", "td", "th"}
 # is taken for the article if it has that share.
 MARKED_SHARE = 0.2
 DOMINANT_SHARE = 0.7
+WRAPPING_SHARE = 0.9
 MAX_LINK_SHARE = 0.8
 
 
@@ -64,7 +65,9 @@ def _role(label: str) -> _Role:
     tag, *names = label.split(" ")
     if tag in FURNITURE_TAGS:
         return _Role.FURNITURE
-    if FURNITURE_WORDS.intersection(re.split("[-_ ]", " ".join(names))) or tag == "form":
+    # A heading's id usually just repeats its words, as in "related-work".
+    marks = {"hidden"} if tag in HEADINGS else FURNITURE_WORDS
+    if marks.intersection(re.split("[-_ ]", " ".join(names))) or tag == "form":
         return _Role.SUSPECT
     if ARTICLE_NAMES.intersection([tag, *names]):
         return _Role.ARTICLE
@@ -93,7 +96,9 @@ def _without_furniture(part: _Part, page: _Part) -> _Part:
 
     def stays(inner: _Part) -> bool:
         if inner.role is _Role.SUSPECT:
-            return 0 < page.landmarks <= 2 * inner.landmarks and page.weight < 2 * inner.weight
+            if page.landmarks:
+                return page.landmarks <= 2 * inner.landmarks and page.weight < 2 * inner.weight
+            return len(inner.parts) > 1 and inner.weight > WRAPPING_SHARE * page.weight
         return inner.role is not _Role.FURNITURE
 
     if not part.parts:

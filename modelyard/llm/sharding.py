@@ -18,8 +18,10 @@ from modelyard.functions.arrays import array_literal
 from modelyard.llm.batches import bounds_of
 from modelyard.workspace import materialize, release
 
-# A round cuts each unsettled cell into at most 2 ** PROBE_BITS smaller ones.
+# A round cuts each unsettled cell into up to 2 ** PROBE_BITS smaller ones, or into fewer, down to
+# four, if it would otherwise collect more than CELLS_PER_ROUND.
 PROBE_BITS = 8
+CELLS_PER_ROUND = 2**17
 
 _LOW_HALF = 2**32 - 1
 
@@ -118,7 +120,8 @@ def _find_splitters(
 def _probe(keys: DataFrame, cells: list[_Cell]) -> list[_Cell]:
     """Count the rows of ``cells`` between evenly spaced probes."""
     spreads = [((cell.low ^ cell.high) % 2**64).bit_length() for cell in cells]
-    shift = _of_range([max(0, bits - PROBE_BITS) for bits in spreads], "int")
+    probe_bits = min(PROBE_BITS, max(2, (CELLS_PER_ROUND // len(cells)).bit_length() - 1))
+    shift = _of_range([max(0, bits - probe_bits) for bits in spreads], "int")
     lows, highs = [cell.low for cell in cells], [cell.high for cell in cells]
     inside = F.col("key").between(_of_range(lows, "bigint"), _of_range(highs, "bigint"))
     # Rows outside are grouped under null: a filter would be pushed into each step of the search.

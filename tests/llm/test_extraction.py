@@ -112,8 +112,9 @@ def test_the_wrapper_finds_the_article_where_no_name_gives_it_away(spark):
         ("<div>" * 5000 + "deep", "deep"),
         ("</p></div>text<a href='", "text"),
         ("<nav>menu</nav>", ""),
+        ("<div class=with-sidebar><h2 id=related-work>Related work</h2><p>None</div>", "Related work None"),
     ],
-    ids=["inline", "hidden", "mixed", "wrapped", "furniture", "deep", "broken", "no-article"],
+    ids=["inline", "hidden", "mixed", "wrapped", "furniture", "deep", "broken", "no-article", "misnamed"],
 )
 def test_single_pages(source, text):
     assert main_text(source) == main_text(source, wrapper_of(source, source)) == text
