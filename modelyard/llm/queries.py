@@ -19,8 +19,8 @@ from modelyard.llm import (
     quality,
     sharding,
 )
+from modelyard.llm.tables import read_corpus_table, read_documents
 from modelyard.llm.tokens import TextEncoder
-from modelyard.tasks import spread
 from modelyard.workspace import materialize
 
 N_SHARDS = 8
@@ -29,21 +29,16 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses whose notices each document carries, joined by commas."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    found = licenses.scan_licenses(docs, licenses.standard_templates(spark))
+    found = licenses.scan_licenses(read_documents(spark, data_dir), licenses.standard_templates(spark))
     return found.withColumn("licenses", F.array_join("licenses", ","))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word windows of benchmark items."""
     benchmark = decontamination.Benchmark(read_corpus_table(spark, data_dir, "benchmark"))
-    return decontamination.find_contamination(_documents(spark, data_dir), benchmark).select(
+    return decontamination.find_contamination(read_documents(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -55,7 +50,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_manifest(_documents(spark, data_dir))
+    return packing_manifest(read_documents(spark, data_dir))
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -71,13 +66,13 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
-    pages = spread(read_corpus_table(spark, data_dir, "pages"), ["page_id"])
-    return extraction.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+    articles = extraction.extract_main_text(read_pages(spark, data_dir))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen a quarter of them."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     held_out = _in_fold(2, of=4)
     model = language.fit_language_model(docs.where(~held_out))
     predicted = language.identify_language(docs, model)
@@ -105,7 +100,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a model that has not seen a fifth of the labels."""
-    statistics = materialize(quality.document_statistics(_documents(spark, data_dir)), "statistics")
+    statistics = materialize(quality.document_statistics(read_documents(spark, data_dir)), "statistics")
     held_out = _in_fold(0, of=5)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     return quality.score_quality(statistics, quality.fit_quality_model(statistics, labels)).select(
@@ -118,12 +113,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that a five-word shingle similarity of 0.75 or more connects."""
-    return jaccard.near_duplicate_groups(_documents(spark, data_dir))
+    return jaccard.near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that has not seen a seventh of them."""
-    docs = _documents(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     held_out = _in_fold(2, of=7)
     model = kneser_ney.fit_kneser_ney(docs.where(~held_out))
     return kneser_ney.score_texts(docs, model).select(
@@ -138,10 +133,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"), ["doc_id"])
-
-
 def _in_fold(fold: int, of: int) -> Column:
     """Whether ``doc_id`` falls into one of some reproducible folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
