@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.llm import decontamination, jaccard, language, quality
-from modelyard.llm.queries import MIN_QUALITY, packing_manifest, read_corpus_table
-from modelyard.tasks import spread
+from modelyard.llm.queries import MIN_QUALITY, packing_manifest
+from modelyard.llm.tables import read_corpus_table, read_documents
 from modelyard.workspace import materialize, release
 
 
@@ -63,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result in the shared folder for the next."""
-    docs = spread(read_corpus_table(spark, sf_dir, "documents"), ["doc_id"])
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         kept = materialize(stage(spark, docs, sf_dir), name)
         release(docs)
