@@ -1,24 +1,14 @@
 """Results and files are the same when the first attempt of every task dies after some work."""
 
-from pyspark import TaskContext
-
 from modelyard.operators.conversion import Conversion
 from modelyard.operators.ranking import number_rows
 from modelyard.operators.splits import train_test_split
 from modelyard.sources.tables import read_picture_files
 from tests.support.comparison import rows
+from tests.support.failures import dying_once
 from tests.support.tables import files_below
 
 
-def dying_once(df):
-    def pass_on_then_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("lost on purpose")
-
-    return df.mapInArrow(pass_on_then_die, df.schema)
-
-
 def test_places_and_splits_survive_lost_tasks(spark):
     ids = spark.range(30_000, numPartitions=2)
     numbered = number_rows(dying_once(ids), ["id"], "place")
