@@ -149,7 +149,7 @@ def _blocks(benchmark: Benchmark) -> list[DataFrame]:
     texts = F.array(*(F.col(name).cast("string") for name in benchmark.fields))
     fields = benchmark.items.select(
         F.col(benchmark.id_col).cast("string").alias("item"), F.explode(texts).alias("text")
-    )
+    ).distinct()
     pattern_bytes = benchmark.window * (fields.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     count = max(1, math.ceil(pattern_bytes / benchmark.max_pattern_bytes))
     block = F.pmod(F.xxhash64("item", "text"), F.lit(count))

@@ -19,7 +19,7 @@ from modelyard.llm import (
     quality,
     sharding,
 )
-from modelyard.llm.tables import read_corpus_table, read_documents
+from modelyard.llm.tables import read_corpus_table, read_documents, read_pages
 from modelyard.llm.tokens import TextEncoder
 from modelyard.workspace import materialize
 
