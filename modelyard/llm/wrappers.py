@@ -15,9 +15,11 @@ from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
-# The most terms in a newly found repeated group, and the most that are skipped as optional at once.
+# How far a mismatch looks back for a repeat and ahead for agreement, and how many terms a group may
+# gather from its neighbours. These keep alignment linear; beyond them terms simply stay optional.
 MAX_SQUARE = 8
 LOOKAHEAD = 32
+MAX_GROUP = 24
 
 _GROUP = ""
 # Tags that say nothing without a name, so that their content must tell whether two are alike.
@@ -132,7 +134,7 @@ def _fold_square(done: list[Term], side: deque[Term], max_square: int) -> bool:
     lengths = range(1, min(len(done), max_square) + 1) if side else ()
     length = next((n for n in lengths if _alike(done[-n], side[0])), 0)
     square = done[-length:] if length else []
-    if not square or not all(term.label for term in square[1:]):
+    if not square or len(_body(square[0])) > MAX_GROUP or not all(term.label for term in square[1:]):
         return False
     following = [*_body(side[0]), *islice(side, 1, _round_length(side, square))]
     if not all(term.optional or any(_alike(term, it) for it in following) for term in square):
@@ -152,8 +154,8 @@ def _take_optional(a: deque[Term], b: deque[Term]) -> list[Term]:
     """Skip terms on the side where fewest become newly optional before the two agree again."""
     skips = []
     for side, other in ((a, b), (b, a)):
-        ahead = list(islice(side, LOOKAHEAD))
-        count = next((n for n, term in enumerate(ahead) if other and _alike(term, other[0])), 0)
+        ahead = list(islice(side, LOOKAHEAD)) if other else []
+        count = next((n for n, term in enumerate(ahead) if _alike(term, other[0])), 0)
         if count:
             skips.append((sum(not term.optional for term in ahead[:count]), count, side))
     if not skips and a and b and a[0].label == b[0].label != _GROUP:

@@ -10,7 +10,7 @@ import pytest
 from modelyard.llm import queries
 from modelyard.llm.extraction import extract_main_text, infer_wrappers, main_text
 from modelyard.llm.markup import read_page
-from modelyard.llm.wrappers import align, from_bytes, to_bytes
+from modelyard.llm.wrappers import MAX_GROUP, MAX_SQUARE, align, from_bytes, to_bytes
 from modelyard.session import small_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support.comparison import keyed, rows
@@ -120,6 +120,14 @@ def test_single_pages(source, text):
     assert main_text(source) == main_text(source, wrapper_of(source, source)) == text
 
 
+def test_a_page_whose_every_heading_has_its_own_name_keeps_its_groups_small():
+    names = [f"part-{prose(no, 3).replace(' ', '-')}" for no in range(500)]
+    source = "".join(f"<p>text<h2 id={name}>title</h2>" for name in names)
+    wrapper = wrapper_of("<p>a<p>b", source)
+    assert max(len(term.children) for term in wrapper.children) <= MAX_GROUP + MAX_SQUARE
+    assert main_text(source, wrapper) == " ".join(["text title"] * 500)
+
+
 def test_odd_rows(spark):
     repeated = (4, "http://copies.example/", "<div class=x>The same</div>")
     words = prose("long", 30_000).split()
