@@ -1,70 +1,34 @@
 """Exact near duplicates among embeddings, by dual traversal of cover trees.
 
-Equal directions are collapsed first. The top level of the index is a net of pivots, and every vector
-belongs to the cell of its nearest. A cell is stored in the shared folder as one cover tree, or as
-several if it is crowded. Pairs of cells are pruned by their covering radii, and a task traverses
-each remaining pair of trees. A tight group of near copies is accepted node by node, not pair by pair.
+A task traverses each pair of trees that ``vector_index`` could not rule out. It reports whole nodes,
+which are ranges of a tree's points, so a tight group of near copies costs a few rows per pair of
+trees and never a row per link.
 
-How much is pruned depends on the data. Among vectors spread evenly over many dimensions no exact
-method can prune, and the time (though not the memory, disk or shuffle) grows with the square.
+How much is pruned depends on the data. Among vectors spread evenly over many dimensions the covering
+radii rule out next to nothing, and the time grows with the square of their number.
 """
 
 from __future__ import annotations
 
-import io
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.filesystem import Folder
-from modelyard.llm.batches import joined_bytes, places_by_value, ranges_from
+from modelyard.llm.batches import bounds_of, places_by_value, ranges_from
 from modelyard.llm.components import connected_components, unite
-from modelyard.llm.cover_tree import CoverTree, angles, build_tree, linked_nodes, may_link
-from modelyard.llm.parcels import receivers_for
-from modelyard.session import small_table
-from modelyard.tasks import Batches, map_batches, ship_package
-from modelyard.workspace import materialize, new_folder, release
+from modelyard.llm.cover_tree import linked_nodes
+from modelyard.llm.vector_index import CosineSettings, StoredTree, build_index
+from modelyard.tasks import Batches, map_batches
+from modelyard.workspace import materialize, release
 
-TREE_PAIRS_PER_TASK = 16
-
-_SAMPLE_PER_PIVOT = 8
-
-
-@dataclass(frozen=True)
-class CosineSettings:
-    """Vectors link from ``min_cosine`` on. The other settings affect only the cost.
-
-    A tree holds about ``tree_size`` vectors at most. The pivots, no more than ``max_pivots``, are
-    picked from a sample of eight vectors for each; every vector is then indexed.
-    """
-
-    min_cosine: float = 0.9
-    tree_size: int = 8192
-    max_pivots: int = 512
-
-
-class _Index(NamedTuple):
-    rows: DataFrame
-    directions: DataFrame
-    tree_pairs: DataFrame
-    folder: str
-
-
-class _StoredTree(NamedTuple):
-    """A tree with, for each point, its direction's number, smallest id and number of rows."""
-
-    tree: CoverTree
-    direction: np.ndarray
-    node: np.ndarray
-    copies: np.ndarray
+# From the point at ``place`` on, ``links`` more rows are linked, and ``bonds`` more accepted nodes hold
+# a point together with the next. The point's ``node`` can reach ``root``.
+_STEPS = "tree string, place bigint, links bigint, bonds bigint, node bigint, root bigint"
+_COUNTS = "digest binary, n_links bigint, node bigint, bonded_to bigint"
 
 
 def near_duplicate_vectors(
@@ -82,19 +46,15 @@ def near_duplicate_vectors(
     and is kept, with a null component. Rows that share an id share their component. Other columns
     are ignored.
     """
-    index = _build_index(vectors, settings, id_col, vector_col)
-    summarise = partial(_summarise_links, index.folder, settings.min_cosine)
-    schema = "direction bigint, links bigint, node bigint, root bigint"
-    found = materialize(map_batches(index.tree_pairs, summarise, schema), "vector-links")
-    own = index.directions.select("direction", "digest", "node", "copies")
-    totals = own.join(found.groupBy("direction").agg(F.sum("links").alias("links")), "direction", "left")
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    totals = materialize(totals.select("digest", "node", n_links).where("n_links > 0"), "link-totals")
-    rows = materialize(index.rows.select("id", "digest").join(totals, "digest", "left"), "vectors")
-
-    copies = rows.where(F.col("id") != F.col("node")).select("id", "node")
-    components = connected_components(copies.union(found.select("node", "root")))
-    release(index.rows, index.directions, found, totals)
+    index = build_index(vectors, settings, id_col, vector_col)
+    accept = partial(_accept_nodes, index.folder, settings.min_cosine)
+    steps = materialize(map_batches(index.tree_pairs, accept, _STEPS), "accepted-nodes")
+    counts = materialize(_link_counts(steps, index.folder), "link-counts")
+    rows = materialize(index.rows.select("id", "digest").join(counts, "digest", "left"), "vectors")
+
+    links = steps.select("node", "root").union(counts.select("node", "bonded_to"))
+    components = connected_components(links.union(rows.select("id", "node").dropna()))
+    release(index.rows, steps, counts)
     return rows.join(components.toDF("id", "component"), "id", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -114,161 +74,63 @@ def similar_pairs(
     A direction goes by its smallest id. Odd rows are treated as by :func:`near_duplicate_vectors`,
     which is the one to use when groups may be large.
     """
-    index = _build_index(vectors, settings, id_col, vector_col)
-    release(index.rows, index.directions)
+    index = build_index(vectors, settings, id_col, vector_col)
+    release(index.rows)
     expand = partial(_list_links, index.folder, settings.min_cosine)
     return map_batches(index.tree_pairs, expand, "id_a bigint, id_b bigint, cosine double")
 
 
-def _build_index(vectors: DataFrame, settings: CosineSettings, id_col: str, vector_col: str) -> _Index:
-    spark = vectors.sparkSession
-    ship_package(spark)
-    ids = F.col(id_col).cast("bigint")
-    usable = F.when(ids.isNotNull(), F.col(vector_col).cast("array<double>"))
-    rows = vectors.select(ids.alias("id"), F.arrow_udf(_unit_vectors, "binary")(usable).alias("unit"))
-    rows = materialize(rows.withColumn("digest", F.unhex(F.md5("unit"))), "unit-vectors")
-    distinct = rows.dropna().groupBy("digest", "unit")
-    distinct = distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    distinct = materialize(distinct.withColumn("direction", F.monotonically_increasing_id()), "units")
-    directions = distinct.withColumn("place", _place(distinct, settings)).select("*", "place.*")
-    directions = materialize(directions.drop("place"), "cells")
-    release(distinct)
-
-    cells = directions.groupBy("cell").agg(
-        F.ceil(F.count("*") / settings.tree_size).alias("parts"),
-        F.min_by("unit", "angle").alias("centre"),
-        (F.max("angle") + F.min("angle")).alias("radius"),
-    )
-    cells = sorted(cells.collect())
-    folder = new_folder(spark, "cover-trees")
-    parts = small_table(spark, [cell[:2] for cell in cells], "cell string, parts bigint")
-    tree = F.concat_ws("-", "cell", F.pmod(F.xxhash64("digest"), F.col("parts")))
-    members = directions.join(F.broadcast(parts), "cell").withColumn("tree", tree)
-    trees = members.groupBy("tree").applyInArrow(
-        lambda table: _write_tree(folder, settings.min_cosine, table), "cell string, tree string"
-    )
-    pairs = _tree_pairs(materialize(trees, "trees"), cells, settings.min_cosine)
-    return _Index(rows, directions, pairs, folder)
-
-
-def _place(distinct: DataFrame, settings: CosineSettings) -> Column:
-    """A vector's ``cell`` and its ``angle`` to the pivot. A length without pivots is one wide cell."""
-    spark = distinct.sparkSession
-    count = min(settings.max_pivots, math.ceil(2 * distinct.count() / settings.tree_size))
-    sample = distinct.orderBy("digest").limit(count * _SAMPLE_PER_PIVOT).select("unit").toArrow()
-    matrices = _by_length(sample["unit"].combine_chunks())
-    shared = spark.sparkContext.broadcast({m.shape[1]: _spread_out(m, count) for _, m in matrices})
-
-    def place(units: pa.Array) -> pa.Array:
-        cells, gaps = np.empty(len(units), object), np.full(len(units), math.pi)
-        for rows, matrix in _by_length(units):
-            length, nearest = matrix.shape[1], np.zeros(len(rows), np.int64)
-            if length in shared.value:
-                cosines = matrix @ shared.value[length].T
-                nearest, gaps[rows] = cosines.argmax(axis=1), angles(cosines.max(axis=1))
-            cells[rows] = [f"{length}-{pivot}" for pivot in nearest]
-        return pa.StructArray.from_arrays([pa.array(cells, pa.string()), gaps], ["cell", "angle"])
-
-    return F.arrow_udf(place, "cell string, angle double")("unit")
-
-
-def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
-    """A net of ``count`` points: each is the farthest from those before it."""
-    chosen, closeness = [0], points @ points[0]
-    while len(chosen) < min(count, len(points)):
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, points @ points[chosen[-1]])
-    return points[chosen]
-
-
-def _tree_pairs(trees: DataFrame, cells: list[Row], min_cosine: float) -> DataFrame:
-    """The names of the pairs of trees whose cells are near enough, dealt evenly to tasks."""
-    near = []
-    for places, centres in _by_length(pa.array([cell.centre for cell in cells], pa.binary())):
-        radii = np.array([cells[place].radius for place in places])
-        linkable = may_link(centres @ centres.T, radii[:, None] + radii, min_cosine)
-        near += [(cells[a], cells[b]) for a, b in places[np.argwhere(np.triu(linkable))]]
-    spark = trees.sparkSession
-    tasks = receivers_for(spark, sum(a.parts * b.parts for a, b in near), TREE_PAIRS_PER_TASK)
-    neighbours = small_table(spark, [(a.cell, b.cell) for a, b in near], "cell string, near string")
-    return (
-        trees.toDF("cell", "a")
-        .join(F.broadcast(neighbours), "cell")
-        .repartition(tasks)
-        .join(trees.toDF("near", "b"), "near")
-        .where((F.col("cell") != F.col("near")) | (F.col("a") <= F.col("b")))
-        .select("a", "b")
-        .repartition(tasks)
-    )
-
-
-def _unit_vectors(vectors: pa.Array) -> pa.Array:
-    """The bytes of each vector scaled to length 1; null if it has no direction."""
-    units = np.full(len(vectors), None, object)
-    for length, rows in places_by_value(pc.list_value_length(vectors).fill_null(0).to_numpy()):
-        matrix = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), length)
-        largest = np.abs(matrix).max(axis=1, initial=0)
-        usable = np.isfinite(largest) & (largest > 0)
-        # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-        scaled = np.ldexp(matrix[usable], -np.frexp(largest[usable])[1][:, None])
-        for row, unit in zip(rows[usable], scaled / np.linalg.norm(scaled, axis=1)[:, None], strict=True):
-            units[row] = unit.tobytes()
-    return pa.array(units, pa.binary())
-
-
-def _by_length(units: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length among some packed vectors: the places that have it, and those as a matrix."""
-    for _, rows in places_by_value(pc.binary_length(units).to_numpy()):
-        yield rows, joined_bytes(units.take(rows))[0].view(np.float64).reshape(len(rows), -1)
-
-
-def _write_tree(folder: str, min_cosine: float, members: pa.Table) -> pa.Table:
-    members = members.sort_by("direction")
-    ((_, points),) = _by_length(members["unit"].combine_chunks())
-    tree = build_tree(points, min_cosine)
-    labels = [members[name].to_numpy()[tree.order] for name in _StoredTree._fields[1:]]
-    content = io.BytesIO()
-    np.savez(content, *tree, *labels)
-    Folder(folder).write(members["tree"][0].as_py(), content.getvalue())
-    return members.select(["cell", "tree"]).slice(0, 1)
-
-
-def _read_trees(folder: str, batches: Batches) -> Iterator[tuple[_StoredTree, _StoredTree]]:
+def _read_trees(folder: str, batches: Batches) -> Iterator[tuple[StoredTree, StoredTree]]:
     """The named pairs of trees; a tree paired with itself is the same object twice."""
-    files = Folder(folder)
-
-    def read(name: str) -> _StoredTree:
-        *tree, direction, node, copies = np.load(io.BytesIO(files.read(name))).values()
-        return _StoredTree(CoverTree(*tree), direction, node, copies)
-
     for batch in batches:
         for pair in batch.to_pylist():
-            left = read(pair["a"])
-            yield left, left if pair["a"] == pair["b"] else read(pair["b"])
+            left = StoredTree.read(folder, pair["a"])
+            yield left, left if pair["a"] == pair["b"] else StoredTree.read(folder, pair["b"])
 
 
-def _summarise_links(folder: str, min_cosine: float, batches: Batches) -> Batches:
-    """For each point with links in a pair of trees: their number, and a node that it can reach."""
+def _accept_nodes(folder: str, min_cosine: float, batches: Batches) -> Batches:
     for left, right in _read_trees(folder, batches):
         sides = [left] if left is right else [left, right]
-        direction, node, copies = (np.concatenate([side[n] for side in sides]) for n in (1, 2, 3))
-        offset = len(node) - len(right.node)
-        rows_before = np.concatenate([[0], np.cumsum(copies)])
-        link_steps, bond_steps = np.zeros((2, len(node) + 1), np.int64)
-        roots = np.arange(len(node))
+        steps = [np.zeros((2, len(side.node) + 1), np.int64) for side in sides]
+        rows_before = bounds_of(left.copies), bounds_of(right.copies)
+        nodes = np.concatenate([side.node for side in sides])
+        roots = np.arange(len(nodes))
         for a, b in linked_nodes(left.tree, right.tree, min_cosine):
-            starts = [left.tree.start[a], right.tree.start[b] + offset]
-            ends = [starts[0] + left.tree.size[a], starts[1] + right.tree.size[b]]
-            unite(roots, *starts)
-            for own in range(len(sides)):
-                partners = rows_before[ends[1 - own]] - rows_before[starts[1 - own]]
-                _add_to_ranges(link_steps, starts[own], ends[own], partners)
-                _add_to_ranges(bond_steps, starts[own], ends[own] - 1, 1)
-        bonded = np.flatnonzero(np.cumsum(bond_steps))
-        unite(roots, bonded, bonded + 1)
-        links = np.cumsum(link_steps)[:-1] - (copies if left is right else 0)
-        summary = {"direction": direction, "links": links, "node": node, "root": node[roots]}
-        yield pa.record_batch(summary).filter(links > 0)
+            starts = left.tree.start[a], right.tree.start[b]
+            ends = starts[0] + left.tree.size[a], starts[1] + right.tree.size[b]
+            unite(roots, starts[0], starts[1] + len(nodes) - len(right.node))
+            for (links, bonds), own, other in zip(steps, (0, 1), (1, 0), strict=False):
+                partners = rows_before[other][ends[other]] - rows_before[other][starts[other]]
+                _add_to_ranges(links, starts[own], ends[own], partners)
+                _add_to_ranges(bonds, starts[own], ends[own] - 1, 1)
+        reached = np.split(nodes[roots], [len(left.node)])
+        for side, (links, bonds), root in zip(sides, steps, reached, strict=False):
+            places = np.flatnonzero((links[:-1] != 0) | (bonds[:-1] != 0) | (root != side.node))
+            values = {"links": links, "bonds": bonds, "node": side.node, "root": root}
+            where = {"tree": pa.repeat(side.name, len(places)), "place": places}
+            yield pa.record_batch(where | {name: own[places] for name, own in values.items()})
+
+
+def _link_counts(steps: DataFrame, folder: str) -> DataFrame:
+    """For each direction with a link: its rows' ``n_links``, and a neighbour that a node ties it to."""
+
+    def walk(totals: pa.Table) -> pa.Table:
+        stored = StoredTree.read(folder, totals["tree"][0].as_py())
+        changes = np.zeros((2, len(stored.node)), np.int64)
+        changes[:, totals["place"].to_numpy()] = totals["links"].to_numpy(), totals["bonds"].to_numpy()
+        links, bonds = changes.cumsum(axis=1)
+        linked = np.flatnonzero(links > 1)
+        return pa.table(
+            {
+                "digest": pa.array(map(bytes, stored.digest[linked]), pa.binary()),
+                "n_links": links[linked] - 1,
+                "node": stored.node[linked],
+                "bonded_to": stored.node[linked + (bonds[linked] > 0)],
+            }
+        )
+
+    totals = steps.groupBy("tree", "place").agg(*(F.sum(name).alias(name) for name in ("links", "bonds")))
+    return totals.groupBy("tree").applyInArrow(walk, _COUNTS)
 
 
 def _add_to_ranges(
