@@ -12,8 +12,9 @@ they follow. Scoring maps these files into memory and shuffles nothing.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,7 @@ from modelyard.workspace import Outputs, materialize, new_folder, release
 
 ENTRIES_PER_SHARD = 2**20
 CHUNK_BYTES = 4 * 2**20
+MAX_WAVES = 4
 
 _DESCRIPTION = "model.json"
 # No word is empty, so the empty word can stand for the end mark.
@@ -41,7 +43,8 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 _LOWER_WIDTH = 5
 # For an order whose counts of counts are too few or too odd to estimate discounts from.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-# A tally is a shard's order, its total count, and how many of its counts are 1, 2, 3, 4 and more.
+# A tally is a shard's total count, and how many of its counts are 1, 2, 3, 4 and more.
+_TALLY_WIDTH = 6
 _MAIL = "receiver int, parcel binary, tally array<bigint>"
 _ARROW_MAIL = pa.struct({"receiver": pa.int32(), "parcel": pa.binary(), "tally": pa.list_(pa.int64())})
 _SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -200,14 +203,26 @@ def _write_words(model: KneserNeyModel, words: pa.Table) -> pa.Table:
 
 
 def _write_ngrams(texts: DataFrame, model: KneserNeyModel) -> list[list[int]]:
-    """Write the arrays of all orders and return their tallies, lowest order first."""
-    mail = map_batches(texts, partial(_count_ngrams, model), _MAIL)
+    """Write the arrays of all orders and return their tallies, lowest order first.
+
+    What an order tells the next is stored, so a lost executor costs no finished order. It is then
+    shuffled in waves, so that it is never on disk twice in full.
+    """
+    shards, cores = model.ngram_shards, texts.sparkSession.sparkContext.defaultParallelism
+    posted, tallies = [map_batches(texts, partial(_count_ngrams, model), _MAIL)], []
     for n in range(model.order, 0, -1):
-        addressed = _to_every_shard(mail, model.ngram_shards)
-        mail = deliver(addressed, model.ngram_shards, partial(_complete_shard, model, n), _MAIL)
-    tally = F.col("tally")
-    sums = mail.groupBy(tally[0]).agg(*(F.sum(tally[place]) for place in range(1, 7)))
-    return [list(row[1:]) for row in sorted(sums.collect())]
+        waves = 1 if n == model.order else min(MAX_WAVES, math.ceil(shards / (MAX_WAVES * cores)))
+        addressed, onward = _to_every_shard(reduce(DataFrame.union, posted), shards), []
+        for wave in range(waves):
+            own = addressed.where(F.col("receiver") % waves == wave)
+            completed = deliver(own, shards, partial(_complete_shard, model, n), _MAIL)
+            onward.append(materialize(completed, "lower-counts", compression="none"))
+        release(*posted)
+        posted = onward
+        sums = (F.sum(F.col("tally")[place]) for place in range(_TALLY_WIDTH))
+        tallies.insert(0, list(reduce(DataFrame.union, posted).agg(*sums).first()))
+    release(*posted)
+    return tallies
 
 
 def _to_every_shard(rows: DataFrame, n_shards: int) -> DataFrame:
@@ -227,7 +242,7 @@ def _count_ngrams(model: KneserNeyModel, batches: Batches) -> Batches:
 
 
 def _complete_shard(model: KneserNeyModel, n: int, mail: pa.Table) -> pa.Table:
-    """Add up and write one shard of order ``n``; pass on all tallies and the news for ``n - 1``."""
+    """Add up and write one shard of order ``n``; return its tally and the news for ``n - 1``."""
     shard, arrays = mail["receiver"][0].as_py(), model.ngrams[n]
     parcels = (np.array(unpack(parcel.as_py())) for parcel in mail["parcel"].drop_null())
     keys, grams = _add_up(np.hstack([np.zeros((n + arrays.width, 0), np.uint64), *parcels]), n)
@@ -235,8 +250,9 @@ def _complete_shard(model: KneserNeyModel, n: int, mail: pa.Table) -> pa.Table:
 
     grams = grams[: n + 1].compress(grams[n] > 0, axis=1)
     counts = grams[n].astype(np.int64)
-    tally = [n, int(counts.sum()), *np.bincount(np.minimum(counts, 5), minlength=6)[1:].tolist()]
-    onward = [(shard, None, each) for each in [tally, *mail["tally"].drop_null().to_pylist()]]
+    tally = np.bincount(np.minimum(counts, _TALLY_WIDTH - 1), minlength=_TALLY_WIDTH)
+    tally[0] = counts.sum()
+    onward = [(shard, None, tally.tolist())]
     if n > 1:
         lower = np.zeros((n - 1 + _LOWER_WIDTH, 2 * len(counts)), _fitting_type(grams))
         suffixes, contexts = np.hsplit(lower, 2)
