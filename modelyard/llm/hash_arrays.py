@@ -5,30 +5,27 @@ A shard is four arrays. The *directory* says where the keys with given leading b
 sorted *remainders* need only hold the next 32 bits. With at most 32 keys under an average directory
 entry, an absent key is mistaken for a present one less than once in 10**8 lookups; an ``exact`` map
 keeps all bits. Rows of counts repeat a lot, so each key has a short *code* into the distinct *rows*.
+
+Only files on a mount can be mapped. From HDFS or an object store a worker reads shards into memory
+instead, and keeps a bounded share of them, which gives the same answers more slowly.
 """
 
 from __future__ import annotations
 
-import os
-import posixpath
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
 from modelyard.filesystem import Folder
 from modelyard.llm.batches import places_by_value
 from modelyard.llm.words import hash_rows
 
-_KEYS_PER_ENTRY_BITS = 5
-
+# What a worker keeps of one map: operating systems limit the mappings, and memory the copies.
+MAX_KEPT_SHARDS = 8_192
+MAX_COPIED_BYTES = 128 * 2**20
 
-def make_mappable(spark: SparkSession, folder: str) -> None:
-    """Have Spark bring a folder to the executors, unless it is on a mount that they can map."""
-    if not _is_mounted(folder):
-        spark.sparkContext.addFile(folder, recursive=True)
+_KEYS_PER_ENTRY_BITS = 5
 
 
 @dataclass(frozen=True)
@@ -87,21 +84,20 @@ class HashArrays:
         return (keys >> np.uint64(64 - bits)).astype(np.intp), remainders
 
     def _map(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            fetched = not _is_mounted(self.folder)
-            root = SparkFiles.get(posixpath.basename(self.folder)) if fetched else Folder(self.folder).root
-            with pa.memory_map(os.path.join(root, self._file(shard))) as file:
-                batch = pa.ipc.open_file(file).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
-        return self._mapped[shard]
+        if shard in self._mapped:
+            return self._mapped[shard]
+        folder, name = Folder(self.folder), self._file(shard)
+        is_mounted = folder.filesystem.type_name == "local"
+        with pa.memory_map(f"{folder.root}/{name}") if is_mounted else folder.open(name) as file:
+            batch = pa.ipc.open_file(file).get_batch(0)
+        arrays = [column.values.to_numpy() for column in batch.columns]
+        if len(self._mapped) < (MAX_KEPT_SHARDS if is_mounted else MAX_COPIED_BYTES // batch.nbytes):
+            self._mapped[shard] = arrays
+        return arrays
 
     def _file(self, shard: int) -> str:
         return f"{self.name}/{shard:06}.arrow"
 
 
-def _is_mounted(folder: str) -> bool:
-    return Folder(folder).filesystem.type_name == "local"
-
-
 def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))

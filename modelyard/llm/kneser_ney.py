@@ -12,6 +12,7 @@ they follow. Scoring maps these files into memory and shuffles nothing.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial, reduce
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
 from modelyard.llm.batches import per_text, ranges_from, run_bounds, sum_between, text_chunks
-from modelyard.llm.hash_arrays import HashArrays, make_mappable
-from modelyard.llm.parcels import deliver, freeing_shuffles, pack, receivers_for, unpack
+from modelyard.llm.hash_arrays import HashArrays
+from modelyard.llm.parcels import MAIL, Post, freeing_shuffles, per_receiver, receivers_for, records_in
 from modelyard.llm.words import hash_rows, hash_windows, hash_words, split_words
 from modelyard.tasks import Batches, map_batches
 from modelyard.workspace import Outputs, materialize, new_folder, release
@@ -45,8 +46,6 @@ _LOWER_WIDTH = 5
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # A tally is a shard's total count, and how many of its counts are 1, 2, 3, 4 and more.
 _TALLY_WIDTH = 6
-_MAIL = "receiver int, parcel binary, tally array<bigint>"
-_ARROW_MAIL = pa.struct({"receiver": pa.int32(), "parcel": pa.binary(), "tally": pa.list_(pa.int64())})
 _SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -150,7 +149,6 @@ def score_texts(
     other columns are ignored.
     """
     spark = docs.sparkSession
-    make_mappable(spark, model.folder)
     shared = spark.sparkContext.broadcast(replace(model))
     scores = per_text(spark, lambda texts: shared.value.score(texts), _SCORES, text_col, CHUNK_BYTES)
     scored = docs.select(F.col(id_col).alias("id"), scores.alias("scores"))
@@ -177,7 +175,7 @@ def _with_vocabulary(texts: DataFrame, folder: str, order: int) -> KneserNeyMode
     model = KneserNeyModel(folder, order, n_tokens, n_types, *shards, [], [])
     receiver = (F.shiftrightunsigned("word", 1) % model.word_shards).cast("int")
     addressed = _to_every_shard(counts.withColumn("receiver", receiver), model.word_shards)
-    written = deliver(addressed, model.word_shards, partial(_write_words, model), "n bigint")
+    written = per_receiver(addressed, model.word_shards, partial(_write_words, model), "n bigint")
     written.agg(F.sum("n")).collect()
     release(counts)
     return model
@@ -209,17 +207,18 @@ def _write_ngrams(texts: DataFrame, model: KneserNeyModel) -> list[list[int]]:
     shuffled in waves, so that it is never on disk twice in full.
     """
     shards, cores = model.ngram_shards, texts.sparkSession.sparkContext.defaultParallelism
-    posted, tallies = [map_batches(texts, partial(_count_ngrams, model), _MAIL)], []
+    post = Post.to(shards)
+    posted, tallies = [map_batches(texts, partial(_count_ngrams, model, post), MAIL)], []
+    tally = F.from_json(F.col("note").cast("string"), "array<bigint>")
     for n in range(model.order, 0, -1):
         waves = 1 if n == model.order else min(MAX_WAVES, math.ceil(shards / (MAX_WAVES * cores)))
         addressed, onward = _to_every_shard(reduce(DataFrame.union, posted), shards), []
-        for wave in range(waves):
-            own = addressed.where(F.col("receiver") % waves == wave)
-            completed = deliver(own, shards, partial(_complete_shard, model, n), _MAIL)
+        for wave in post.in_waves(addressed, waves):
+            completed = post.deliver(wave, partial(_complete_shard, model, post, n), MAIL)
             onward.append(materialize(completed, "lower-counts", compression="none"))
         release(*posted)
         posted = onward
-        sums = (F.sum(F.col("tally")[place]) for place in range(_TALLY_WIDTH))
+        sums = (F.sum(tally[place]) for place in range(_TALLY_WIDTH))
         tallies.insert(0, list(reduce(DataFrame.union, posted).agg(*sums).first()))
     release(*posted)
     return tallies
@@ -231,36 +230,34 @@ def _to_every_shard(rows: DataFrame, n_shards: int) -> DataFrame:
     return rows.unionByName(shards.select(F.col("id").cast("int").alias("receiver")), True)
 
 
-def _count_ngrams(model: KneserNeyModel, batches: Batches) -> Batches:
+def _count_ngrams(model: KneserNeyModel, post: Post, batches: Batches) -> Batches:
     for chunk in text_chunks(batches, CHUNK_BYTES):
         ids, places, _, _ = model.encode(chunk["text"])
         grams = np.ones((model.order + 1, len(places)), np.uint64)
         for position in range(model.order):
             grams[position] = ids[places - model.order + 1 + position]
-        mail = _address(grams, model.order, model.ngrams[model.order])
-        yield pa.RecordBatch.from_struct_array(pa.array(mail, _ARROW_MAIL))
+        yield from post.address(*_by_shard(grams, model.order, model)).to_batches()
 
 
-def _complete_shard(model: KneserNeyModel, n: int, mail: pa.Table) -> pa.Table:
+def _complete_shard(model: KneserNeyModel, post: Post, n: int, mail: pa.Table) -> pa.Table:
     """Add up and write one shard of order ``n``; return its tally and the news for ``n - 1``."""
     shard, arrays = mail["receiver"][0].as_py(), model.ngrams[n]
-    parcels = (np.array(unpack(parcel.as_py())) for parcel in mail["parcel"].drop_null())
-    keys, grams = _add_up(np.hstack([np.zeros((n + arrays.width, 0), np.uint64), *parcels]), n)
+    keys, grams = _add_up(records_in(mail, n + arrays.width), n)
     arrays.write_shard(shard, keys, grams[n:])
 
     grams = grams[: n + 1].compress(grams[n] > 0, axis=1)
     counts = grams[n].astype(np.int64)
     tally = np.bincount(np.minimum(counts, _TALLY_WIDTH - 1), minlength=_TALLY_WIDTH)
     tally[0] = counts.sum()
-    onward = [(shard, None, tally.tolist())]
-    if n > 1:
-        lower = np.zeros((n - 1 + _LOWER_WIDTH, 2 * len(counts)), _fitting_type(grams))
-        suffixes, contexts = np.hsplit(lower, 2)
-        suffixes[: n - 1], suffixes[n - 1] = grams[1:n], 1
-        contexts[: n - 1], contexts[n] = grams[: n - 1], counts
-        contexts[n + 1 :] = [counts == 1, counts == 2, counts > 2]
-        onward += _address(lower, n - 1, model.ngrams[n - 1])
-    return pa.Table.from_struct_array(pa.array(onward, _ARROW_MAIL))
+    notes = [(shard, json.dumps(tally.tolist()).encode())]
+    if n == 1:
+        return post.address(keys[:0], [], notes)
+    lower = np.zeros((n - 1 + _LOWER_WIDTH, 2 * len(counts)), _fitting_type(grams))
+    suffixes, contexts = np.hsplit(lower, 2)
+    suffixes[: n - 1], suffixes[n - 1] = grams[1:n], 1
+    contexts[: n - 1], contexts[n] = grams[: n - 1], counts
+    contexts[n + 1 :] = [counts == 1, counts == 2, counts > 2]
+    return post.address(*_by_shard(lower, n - 1, model), notes)
 
 
 def _fitting_type(grams: np.ndarray) -> np.dtype:
@@ -285,11 +282,10 @@ def _run_totals(counts: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return np.diff(np.cumsum(counts, dtype=np.int64)[runs[1:] - 1], prepend=0)
 
 
-def _address(grams: np.ndarray, n: int, arrays: HashArrays) -> list[tuple]:
+def _by_shard(grams: np.ndarray, n: int, model: KneserNeyModel) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in the order of their shards, and these shards."""
     keys, grams = _add_up(grams, n)
-    shards = arrays.shard_of(keys)
+    shards = model.ngrams[n].shard_of(keys)
     # Ordered by their first word, the n-grams of a parcel compress better.
     order = np.argsort(shards << np.uint64(40) | grams[0])
-    shards, grams = shards[order], grams.take(order, axis=1)
-    bounds = pairwise(run_bounds(shards))
-    return [(int(shards[start]), pack(grams[:, start:end]), None) for start, end in bounds]
+    return shards[order], grams.take(order, axis=1)

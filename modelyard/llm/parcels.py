@@ -1,21 +1,33 @@
 """Shuffling NumPy arrays as parcels: one compressed row per sender and receiver.
 
 A corpus has about as many n-grams as words. As Spark rows they would outweigh the text several times.
+Parcels only help while they are large, so with very many receivers they go by way of relays.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from modelyard.llm.batches import run_bounds
 from modelyard.tasks import ship_package
 
+# A row of mail holds a parcel of records, or a note, which reaches its receiver unopened.
+MAIL = "receiver int, parcel binary, note binary"
+# About the most parcels into which a sender splits its records.
+FAN_OUT = 512
+
+_ARROW_MAIL = pa.struct({"receiver": pa.int32(), "parcel": pa.binary(), "note": pa.binary()})
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,13 +68,88 @@ def receivers_for(spark: SparkSession, total: int, each: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(total / each))
 
 
-def deliver(
-    parcels: DataFrame, receivers: int, receive: Callable[[pa.Table], pa.Table], schema: str
+def per_receiver(
+    rows: DataFrame, count: int, receive: Callable[[pa.Table], pa.Table], schema: str, by: str = "receiver"
 ) -> DataFrame:
-    """Call ``receive`` in one task for each value, from 0, of the integer column ``receiver``."""
-    ship_package(parcels.sparkSession)
-    groups = parcels.repartitionById(receivers, "receiver").groupBy("receiver")
-    return groups.applyInArrow(lambda table: receive(table), schema)
+    """Call ``receive`` in one task for each value, from 0, of the integer column ``by``."""
+    ship_package(rows.sparkSession)
+    return rows.repartitionById(count, by).groupBy(by).applyInArrow(lambda own: receive(own), schema)
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries records, as equally long columns of whole numbers, to receivers numbered from 0.
+
+    Up to ``fan_out`` receivers are served directly. Beyond that, a sender makes one parcel for a
+    whole span of receivers. The span has as many relays as receivers, and each merges what its share
+    of the senders sent and splits it again. So a task's load and a parcel's size stay the same as
+    the corpus grows, for one more shuffle with every factor of ``fan_out``.
+    """
+
+    receivers: int
+    fan_out: int
+
+    @classmethod
+    def to(cls, receivers: int) -> Post:
+        return cls(receivers, FAN_OUT)
+
+    def address(
+        self,
+        receivers: np.ndarray,
+        columns: Sequence[np.ndarray],
+        notes: Iterable[tuple[int, bytes | None]] = (),
+        hop: int = 0,
+    ) -> pa.Table:
+        """Mail for records, which must be in the order of their ``receivers``, and for notes."""
+        offsets = receivers % self._spans()[hop]
+        firsts = receivers - offsets
+        mail = [(receiver, None, note) for receiver, note in notes]
+        for start, end in pairwise(run_bounds(firsts)):
+            parcel = pack(column[start:end] for column in (*columns, offsets))
+            mail.append((int(firsts[start]), parcel, None))
+        return pa.Table.from_struct_array(pa.array(mail, _ARROW_MAIL))
+
+    def deliver(self, mail: DataFrame, receive: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``receive`` with the mail of each receiver that has any."""
+        receiver = F.col("receiver")
+        for hop, span in enumerate(self._spans()[:-1]):
+            share = F.spark_partition_id() % F.least(F.lit(span), self.receivers - receiver)
+            routed = mail.withColumn("relay", receiver + F.when(F.isnull("parcel"), 0).otherwise(share))
+            mail = per_receiver(routed, self.receivers, partial(self._relay, hop + 1), MAIL, "relay")
+        return per_receiver(mail, self.receivers, receive, schema)
+
+    def in_waves(self, mail: DataFrame, count: int) -> list[DataFrame]:
+        """Parts of ``mail`` that can be delivered one by one, as no receiver has mail in two."""
+        wave = F.floor(F.col("receiver") / self._spans()[0]) % count
+        return [mail.where(wave == number) for number in range(count)]
+
+    def _spans(self) -> list[int]:
+        hops = max(1, math.ceil(math.log(self.receivers, self.fan_out)))
+        ways = math.ceil(self.receivers ** (1 / hops))
+        return [ways**power for power in reversed(range(hops))]
+
+    def _relay(self, next_hop: int, mail: pa.Table) -> pa.Table:
+        has_parcel = mail["parcel"].is_valid().to_numpy()
+        notes = [(row["receiver"], row["note"]) for row in mail.filter(~has_parcel).to_pylist()]
+        if not has_parcel.any():
+            return self.address(np.zeros(0, np.uint64), [], notes)
+        records = np.hstack(_opened(mail))
+        *columns, offsets = records.take(np.argsort(records[-1], kind="stable"), axis=1)
+        first = mail["receiver"][int(has_parcel.argmax())].as_py()
+        return self.address(first + offsets, columns, notes, next_hop)
+
+
+def records_in(mail: pa.Table, width: int) -> np.ndarray:
+    """The records of a receiver's mail, as a matrix with their ``width`` columns for rows."""
+    return np.hstack([np.zeros((width, 0), np.uint64), *(own[:-1] for own in _opened(mail))])
+
+
+def notes_in(mail: pa.Table) -> list[bytes]:
+    return mail["note"].drop_null().to_pylist()
+
+
+def _opened(mail: pa.Table) -> list[list[np.ndarray]]:
+    return [unpack(parcel.as_py()) for parcel in mail["parcel"].drop_null()]
 
 
 @contextmanager

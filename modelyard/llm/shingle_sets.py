@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +22,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from modelyard.llm.batches import bounds_of, run_bounds, sum_between, text_chunks
-from modelyard.llm.parcels import deliver, pack, receivers_for, unpack
+from modelyard.llm.batches import run_bounds, sum_between, text_chunks
+from modelyard.llm.parcels import MAIL, Post, notes_in, pack, receivers_for, records_in, unpack
 from modelyard.llm.words import hash_rows, hash_windows, split_words
 from modelyard.tasks import Batches, map_batches
 
 BLOCK_SHINGLES = 2**20
 TEXT_BYTES_PER_COUNTER = 8 * 2**20
 
-# A block's roster (its rows, and its sets' locally shared shingles) travels with its questions and
-# is handed on unread, to meet the answers.
-_MAIL = "receiver int, block bigint, is_roster boolean, parcel binary"
-_ARROW_MAIL = pa.struct(
-    {"receiver": pa.int32(), "block": pa.int64(), "is_roster": pa.bool_(), "parcel": pa.binary()}
-)
 _SETS = "id bigint, digest binary, size bigint, shared struct<tokens: array<bigint>, widths: binary>"
 _ARROW_SHARED = pa.struct({"tokens": pa.list_(pa.int64()), "widths": pa.binary()})
 # Sets are numbered from 1 within their block.
 _SEVERAL_OWNERS = 0
 
 
+class _Roster(NamedTuple):
+    """What a block sends ahead to the task that will receive its answers.
+
+    By row: the id and set. By set: two halves of a digest, and the size. For the shingles that
+    several of the block's sets have: their hashes, the number of these sets, and the sets.
+    """
+
+    block: np.ndarray
+    ids: np.ndarray
+    lacks_id: np.ndarray
+    set_of_row: np.ndarray
+    digests: np.ndarray
+    sizes: np.ndarray
+    local_tokens: np.ndarray
+    local_counts: np.ndarray
+    local_owners: np.ndarray
+
+
 def ordered_sets(
     texts: DataFrame, shingle_words: int, threshold: Fraction, class_bounds: Sequence[int]
 ) -> DataFrame:
@@ -51,14 +64,12 @@ def ordered_sets(
     reaches. It is null if they are too few for ``threshold``, and for a block's further copies.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counters = receivers_for(texts.sparkSession, text_bytes, TEXT_BYTES_PER_COUNTER)
+    post = Post.to(receivers_for(texts.sparkSession, text_bytes, TEXT_BYTES_PER_COUNTER))
     # A task that is run again must cut the same blocks, in whatever order its rows arrive.
     in_order = texts.sortWithinPartitions(F.xxhash64("text"), "id")
-    questions = map_batches(in_order, partial(_ask, shingle_words, counters), _MAIL)
-    answers = deliver(questions, counters, _answer, _MAIL)
-    return answers.groupBy("block").applyInArrow(
-        lambda mail: _order_block(mail, threshold, class_bounds), _SETS
-    )
+    questions = map_batches(in_order, partial(_ask, shingle_words, post), MAIL)
+    answers = post.deliver(questions, partial(_answer, post), MAIL)
+    return post.deliver(answers, partial(_order_blocks, threshold, class_bounds), _SETS)
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -74,7 +85,7 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield hash_rows(hashes[start:end]) if end > start else hashes[:0]
 
 
-def _ask(shingle_words: int, counters: int, batches: Batches) -> Batches:
+def _ask(shingle_words: int, post: Post, batches: Batches) -> Batches:
     block = TaskContext.get().partitionId() << 32
     ids, digests, sets, load = [], [], {}, 0
     for chunk in text_chunks(batches):
@@ -85,15 +96,16 @@ def _ask(shingle_words: int, counters: int, batches: Batches) -> Batches:
             if sets.setdefault(digests[-1], tokens) is tokens:
                 load += len(tokens)
         if load >= BLOCK_SHINGLES:
-            yield _questions(block, counters, ids, digests, sets)
+            yield from _questions(block, post, ids, digests, sets).to_batches()
             block, ids, digests, sets, load = block + 1, [], [], {}, 0
     if ids:
-        yield _questions(block, counters, ids, digests, sets)
+        yield from _questions(block, post, ids, digests, sets).to_batches()
 
 
 def _questions(
-    block: int, counters: int, ids: list, digests: list[bytes], sets: dict[bytes, np.ndarray]
-) -> pa.RecordBatch:
+    block: int, post: Post, ids: list, digests: list[bytes], sets: dict[bytes, np.ndarray]
+) -> pa.Table:
+    """A record of ``(token, count, sole owner, block)`` for each distinct shingle, and the roster."""
     sizes = [len(tokens) for tokens in sets.values()]
     tokens = np.concatenate(list(sets.values()))
     order = np.argsort(tokens)
@@ -104,47 +116,54 @@ def _questions(
     sole_owners = np.where(counts == 1, owners[runs[:-1]], _SEVERAL_OWNERS)
 
     place_of = {digest: place for place, digest in enumerate(sets)}
-    locally_shared = np.repeat(counts > 1, counts)
-    roster = [
-        np.array([id_ or 0 for id_ in ids], np.int64),
-        [id_ is None for id_ in ids],
-        [place_of[digest] for digest in digests],
-        np.frombuffer(b"".join(sets), "<u8"),
-        sizes,
-        distinct[counts > 1],
-        counts[counts > 1],
-        owners[locally_shared],
-    ]
-    mail = [(int(roster[3][0]) % counters, block, True, pack(roster))]
-    receivers = (distinct >> np.uint64(32)) * np.uint64(counters) >> np.uint64(32)
-    for start, end in pairwise(run_bounds(receivers)):
-        parcel = pack(column[start:end] for column in (distinct, counts, sole_owners))
-        mail.append((int(receivers[start]), block, False, parcel))
-    return pa.RecordBatch.from_struct_array(pa.array(mail, _ARROW_MAIL))
-
-
-def _answer(mail: pa.Table) -> pa.Table:
-    letters = mail.to_pylist()
-    questions = [letter for letter in letters if not letter["is_roster"]]
-    if questions:
-        parcels = [unpack(letter["parcel"]) for letter in questions]
-        tokens, counts, owners = map(np.concatenate, zip(*parcels, strict=True))
-        order = np.argsort(tokens)
-        runs = run_bounds(tokens[order])
-        counts[order] = np.repeat(sum_between(counts[order], runs, np.uint64), np.diff(runs))
-        bounds = bounds_of([len(parcel[0]) for parcel in parcels])
-        for letter, (start, end) in zip(questions, pairwise(bounds), strict=True):
-            shared = start + np.flatnonzero(counts[start:end] > 1)
-            letter["parcel"] = pack(column[shared] for column in (tokens, counts, owners))
-    return pa.Table.from_pylist(letters, mail.schema)
-
-
-def _order_block(mail: pa.Table, threshold: Fraction, class_bounds: Sequence[int]) -> pa.Table:
-    in_order = mail.sort_by([("is_roster", "descending"), ("receiver", "ascending")])
-    roster, *answers = map(unpack, in_order["parcel"].to_pylist())
-    ids, lacks_id, set_of_row, digests, sizes, local_tokens, local_counts, local_owners = roster
-    tokens, counts, owners = np.hstack([np.zeros((3, 0), np.uint64), *answers])
+    roster = _Roster(
+        block=np.array([block], np.uint64),
+        ids=np.array([id_ or 0 for id_ in ids], np.int64),
+        lacks_id=np.array([id_ is None for id_ in ids]),
+        set_of_row=np.array([place_of[digest] for digest in digests]),
+        digests=np.frombuffer(b"".join(sets), "<u8"),
+        sizes=np.array(sizes),
+        local_tokens=distinct[counts > 1],
+        local_counts=counts[counts > 1],
+        local_owners=owners[np.repeat(counts > 1, counts)],
+    )
+    counters = (distinct >> np.uint64(32)) * np.uint64(post.receivers) >> np.uint64(32)
+    records = [distinct, counts, sole_owners, np.broadcast_to(roster.block, len(distinct))]
+    return post.address(counters, records, [(_homes(roster.block, post).item(), pack(roster))])
+
+
+def _homes(blocks: np.ndarray, post: Post) -> np.ndarray:
+    return hash_rows([blocks]) % post.receivers
 
+
+def _answer(post: Post, mail: pa.Table) -> pa.Table:
+    """Return the records of shared shingles, now with their counts in the corpus."""
+    records = records_in(mail, 4)
+    tokens, counts, _, blocks = records
+    order = np.argsort(tokens)
+    runs = run_bounds(tokens[order])
+    counts[order] = np.repeat(sum_between(counts[order], runs, np.uint64), np.diff(runs))
+    shared = np.flatnonzero(counts > 1)
+    homes = _homes(blocks[shared], post)
+    by_home = np.argsort(homes, kind="stable")
+    rosters = [(mail["receiver"][0].as_py(), note) for note in notes_in(mail)]
+    return post.address(homes[by_home], records.take(shared[by_home], axis=1), rosters)
+
+
+def _order_blocks(threshold: Fraction, class_bounds: Sequence[int], mail: pa.Table) -> pa.Table:
+    answers, blocks = np.split(records_in(mail, 4), [3])
+    ordered = []
+    for roster in (_Roster(*unpack(note)) for note in notes_in(mail)):
+        own = answers.compress(blocks[0] == roster.block, axis=1)
+        ordered.append(_order_block(roster, own[:, np.argsort(own[0])], threshold, class_bounds))
+    return pa.concat_tables(ordered)
+
+
+def _order_block(
+    roster: _Roster, answers: np.ndarray, threshold: Fraction, class_bounds: Sequence[int]
+) -> pa.Table:
+    _, ids, lacks_id, set_of_row, digests, sizes, local_tokens, local_counts, local_owners = roster
+    tokens, counts, owners = answers
     sole = np.flatnonzero(owners != _SEVERAL_OWNERS)
     several = np.repeat(np.searchsorted(tokens, local_tokens), local_counts.astype(np.intp))
     rarest_first = np.argsort(counts, kind="stable")

@@ -5,14 +5,16 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
-from modelyard.llm import queries
+from modelyard.filesystem import Folder
+from modelyard.llm import kneser_ney, parcels, queries
 from modelyard.llm.hash_arrays import HashArrays
 from modelyard.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, score_texts
 from tests.llm.support import documents, odd_rows
 from tests.support.comparison import keyed, rows
+from tests.support.failures import dying_once
 from tests.support.tables import records
-from tests.test_task_retries import dying_once
 
 
 def tokens(text):
@@ -103,6 +105,18 @@ def test_a_saved_model_of_any_order_survives_lost_tasks(spark, out_dir, order):
         fit_kneser_ney(docs, order, out_dir)
 
 
+def test_many_shards_in_waves_and_by_relays_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "ENTRIES_PER_SHARD", 450)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    texts = zipf_texts(0, 150)
+    docs = documents(spark, enumerate(texts))
+    model = fit_kneser_ney(docs)
+    scores = [score for _, score in rows(score_texts(docs, model).select("doc_id", "score"))]
+    assert model.ngram_shards > kneser_ney.MAX_WAVES
+    assert scores == pytest.approx(list(map(Textbook(texts, 3).score, texts)), rel=1e-10)
+
+
 def test_odd_rows(spark):
     odd = odd_rows()
     docs, textbook = documents(spark, odd), Textbook([text for _, text in odd], 3)
@@ -134,3 +148,16 @@ def test_hash_arrays_find_their_keys_and_no_others(tmp_path, count, exact):
         arrays.write_shard(shard, keys[own], counts[:, own])
     absent = np.append(draw.integers(2**64, size=999, dtype=np.uint64), np.uint64([0, 2**64 - 1]))
     assert (arrays.look_up(keys) == counts.T).all() and not arrays.look_up(absent).any()
+
+
+def test_hash_arrays_are_read_from_stores_that_cannot_be_mapped(tmp_path, monkeypatch):
+    def unmounted(path):
+        folder = Folder(path)
+        folder.filesystem = fs.SubTreeFileSystem(str(tmp_path), folder.filesystem)
+        return folder
+
+    monkeypatch.setattr("modelyard.llm.hash_arrays.Folder", unmounted)
+    monkeypatch.setattr("modelyard.llm.hash_arrays.MAX_COPIED_BYTES", 0)
+    arrays = HashArrays("/model", "map", 1, 1)
+    arrays.write_shard(0, np.uint64([2**40]), np.uint64([[7]]))
+    assert arrays.look_up(np.uint64([2**40, 2**50])).tolist() == [[7], [0]]
