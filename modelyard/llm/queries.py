@@ -50,18 +50,19 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir))
+    return packed_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs``, giving a checksum in place of each piece's ids.
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack ``docs``, giving each piece's ``ids`` with their checksum.
 
     The tokenizer is read from ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     encoder = TextEncoder(folder, TOKENIZER_FILE, END_OF_DOCUMENT_ID, word_by_word=True)
     pieces = packing.pack_documents(docs, encoder)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
+import os
+import re
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from modelyard.session import small_table
 from modelyard.workspace import materialize
-from tests.llm.support import odd_rows, prose, with_clashing_columns
+from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support.comparison import rows
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -56,7 +62,7 @@ def test_the_run_packs_exactly_the_clean_documents(spark, data_dir):
     pieces = corpus_pipeline.run(spark, data_dir)
     totals = rows(pieces.groupBy("doc_id", "doc_tokens").sum("length"))
     assert [doc_id for doc_id, tokens, packed in totals if tokens == packed] == CLEAN
-    assert len(totals) == len(CLEAN)
+    assert len(totals) == len(CLEAN) and pieces.where("length(ids) != 4 * length").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -78,3 +84,15 @@ def test_stages_take_odd_rows_without_labels_and_empty_tables(spark, data_dir, n
     assert [row[0] for row in rows(first_rows.select("doc_id"))] == ids
     empty = stage(spark, docs.limit(0), data_dir)
     assert empty.dtypes == result.dtypes and empty.isEmpty()
+
+
+def test_the_readme_example_gives_sequences_that_decode_to_the_clean_text(spark, out_dir):
+    readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text(encoding="utf-8")
+    (example,) = (code for code in re.findall(r"(?s)```python(.*?)```", readme) if "modelyard.llm" in code)
+    folder, text = os.environ["TOKENIZER_DIR"], "Kept,  with its\nwhite space."
+    docs = documents(spark, [(1, text), (2, text.upper()), (3, "It is forty-two.")])
+    quiz = small_table(spark, [(1, QUESTION, "forty two")], "item_id int, question string, answer string")
+    exec(example, {"docs": docs, "quiz": quiz, "tokenizer_dir": folder, "sequences_dir": out_dir})
+    (sequence,) = spark.read.parquet(out_dir).collect()
+    *ids, end = np.frombuffer(sequence.ids, "<u4")[: sum(sequence.lengths)].tolist()
+    assert (Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").decode(ids), end) == (text, 50256)
