@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.llm import decontamination, jaccard, language, quality
-from modelyard.llm.queries import MIN_QUALITY, packing_manifest
+from modelyard.llm.queries import MIN_QUALITY, packed_pieces
 from modelyard.llm.tables import read_corpus_table, read_documents
 from modelyard.workspace import materialize, release
 
@@ -49,7 +49,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2,048; a null or empty text is its end id alone."""
-    return packing_manifest(docs)
+    return packed_pieces(docs)
 
 
 STAGES = [
