@@ -30,6 +30,7 @@ from modelyard.workspace import cached
 
 # A round of oversampling draws two rows per centre, and this many more.
 EXTRA_DRAWS = 200
+MAX_CLUSTERS = 10_000
 MAX_BROADCAST_BYTES = 512 * 2**20
 
 
@@ -85,6 +86,8 @@ def fit_kmeans_sweep(
 
     Rows are drawn by the unique ``key``, so the result does not depend on their order.
     """
+    if max(cluster_counts) > MAX_CLUSTERS:
+        raise ValueError(f"{max(cluster_counts)} clusters are more than {MAX_CLUSTERS}")
     point = F.col(features).cast("array<double>").alias("point")
     with cached(df.select(F.col(key).alias("key"), point)) as rows:
         candidates = _oversample(rows, max(cluster_counts), seed)
