@@ -23,7 +23,7 @@ from modelyard.operators.ranking import number_rows
 from modelyard.tasks import Batches, map_batches
 from modelyard.workspace import materialize
 
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 4 * 2**20
 
 _PIECES = "id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -36,9 +36,9 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per piece: the integer id, ``start``, ``length``, ``ids``, ``doc_tokens``,
-    ``sequence_id`` and ``offset``.
+    """Cut the documents' token ids into pieces, and give each piece a place in a sequence.
 
+    Returns the integer id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
     ``ids`` holds ``length`` of the document's ``doc_tokens`` ids from ``start`` on, as little-endian
     32-bit numbers. Sequences count from 0, and their pieces lie without gaps from offset 0. All but
     the last sequence have at most the share ``max_padding`` left empty; pieces that no pattern can

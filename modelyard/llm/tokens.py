@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from modelyard.filesystem import Folder
-from modelyard.llm.batches import binary_array, bounds_of, joined_bytes
+from modelyard.llm.batches import bounds_of, joined_bytes
 from modelyard.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 MEMO_BYTES = 128 * 2**20
 
 _MEMO_ENTRY_BYTES = 128
+# New words are encoded a line at a time, each followed by a word that texts seldom hold.
+_WORDS_PER_LINE = 128
+_SEPARATOR = "^"
 
 
 class TextEncoder:
@@ -34,6 +40,8 @@ class TextEncoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, so a thread pool in every worker would only be in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -44,11 +52,16 @@ class TextEncoder:
         ids, bounds = self._by_word(texts) if self.word_by_word else self._by_text(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    @cached_property
+    def _separator_ids(self) -> np.ndarray:
+        return self._ids(_SEPARATOR)
+
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [
-            np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, ID_TYPE)
-            for text in texts.to_pylist()
-        ]
+        encoded = [self._ids(text or "") for text in texts.to_pylist()]
         return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,18 +69,20 @@ class TextEncoder:
             self._memo, self._memo_bytes = {}, 0
         words = split_words(texts, lower=False)
         distinct, places = words.distinct()
-        self._remember([word for word in distinct if word not in self._memo])
-        encoded = pa.array([self._memo[word] for word in distinct], pa.large_binary())
-        content, bounds = joined_bytes(encoded.take(places))
+        known = list(map(self._memo.get, distinct))
+        for line in batched((at for at, ids in enumerate(known) if ids is None), _WORDS_PER_LINE):
+            new_words = [distinct[at] for at in line]
+            for at, word, ids in zip(line, new_words, self._encode_words(new_words), strict=True):
+                known[at] = self._memo[word] = ids
+                self._memo_bytes += len(word) + len(ids) + _MEMO_ENTRY_BYTES
+        content, bounds = joined_bytes(pa.array(known, pa.large_binary()).take(places))
         return content.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
 
-    def _remember(self, words: list[bytes]) -> None:
-        if not words:
-            return
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        encoded = binary_array(ids, bounds_of(sizes) * ID_TYPE.itemsize)
-        self._memo.update(zip(words, encoded.to_numpy(zero_copy_only=False), strict=True))
-        self._memo_bytes += ids.nbytes + sum(map(len, words)) + _MEMO_ENTRY_BYTES * len(words)
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        """Each word's ids. Should the separator's id turn up anywhere else, they are taken singly."""
+        ids = self._ids(f" {_SEPARATOR} ".encode().join([*words, b""]).decode(errors="replace"))
+        if len(self._separator_ids) == 1:
+            ends = np.flatnonzero(ids == self._separator_ids).tolist()
+            if len(ends) == len(words):
+                return [ids[before + 1 : end].tobytes() for before, end in pairwise([-1, *ends])]
+        return [self._ids(word.decode(errors="replace")).tobytes() for word in words]

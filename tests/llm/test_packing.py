@@ -81,14 +81,22 @@ def test_an_empty_table_has_no_pieces(spark, encoder):
     assert rows(pack_documents(documents(spark, []), encoder)) == []
 
 
-def test_word_by_word_gives_the_tokenizer_s_own_ids(encoder, ids_of):
-    texts = ["It's  ΟΔΟΣ İ é ́x", "a b c\x0bd\x1ce <|endoftext|>x 12.5", " ", None]
+@pytest.mark.parametrize("formula", ["y = x * x", "y = x^2 ^ z"])
+def test_word_by_word_gives_the_tokenizer_s_own_ids(encoder, ids_of, formula):
+    spaces = "a\u00a0b\u2003c\x0bd\x1ce <|endoftext|>x 12.5"
+    texts = ["It's  ΟΔΟΣ İ e\u0301 \u0301x", spaces, " ", None, formula]
     whole = TextEncoder(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE, 1)
     for each in (encoder, encoder, whole):
         ids, bounds = each.encode(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
 
 
+def test_a_full_memo_forgets_words_and_changes_no_id(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr("modelyard.llm.tokens.MEMO_BYTES", 3_000)
+    for text in (prose(no, 60) for no in range(8)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_column_generation_reaches_the_optimum_over_all_patterns(seed):
     draw = np.random.default_rng(seed)
