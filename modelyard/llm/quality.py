@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.batches import per_text
 from modelyard.llm.text_statistics import STATISTICS, text_statistics
-from modelyard.tasks import Batches, map_batches, ship_package
+from modelyard.tasks import ship_package
 
 _WIDTH = len(STATISTICS)
-_MOMENTS_SHAPE = (2, _WIDTH + 1, _WIDTH + 1)
 # Keeps the covariances invertible when a statistic never varies in the training rows.
 _VARIANCE_FLOOR = 1e-4
 
@@ -107,10 +106,15 @@ def fit_quality_model(
     rows = statistics.select(F.col(id_col).alias("id"), "statistics").join(
         marks.where(F.col("label").isin(0, 1)).distinct(), "id"
     )
-    sums = map_batches(rows.drop("id"), _sum_moments, "cell bigint, value double")
-    moments = np.zeros(_MOMENTS_SHAPE)
-    for cell, value in sums.groupBy("cell").sum("value").collect():
-        moments.flat[cell] = value
+    # From a plain explode Spark would derive a filter, which computes the statistics a second time.
+    products = (
+        rows.select("label", F.array_prepend("statistics", 1.0).alias("terms"))
+        .select("*", F.posexplode_outer("terms").alias("i", "x"))
+        .select("*", F.posexplode_outer("terms").alias("j", "y"))
+    )
+    moments = np.zeros((2, _WIDTH + 1, _WIDTH + 1))
+    for *cell, total in products.groupBy("label", "i", "j").agg(F.expr("sum(x * y)")).collect():
+        moments[*cell] = total
     return QualityModel.from_moments(moments, pooling, shrinkage)
 
 
@@ -142,16 +146,6 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, _WIDTH)
 
 
-def _sum_moments(batches: Batches) -> Batches:
-    moments = np.zeros(_MOMENTS_SHAPE)
-    for batch in batches:
-        rows = np.column_stack([np.ones(len(batch)), _matrix(batch["statistics"])])
-        for label, total in enumerate(moments):
-            own = rows[batch["label"].to_numpy() == label]
-            total += own.T @ own
-    yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})
-
-
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mean = moments[0, 1:] / moments[0, 0]
     return mean, moments[1:, 1:] / moments[0, 0] - np.outer(mean, mean)

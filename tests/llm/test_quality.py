@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import numpy as np
@@ -94,3 +95,12 @@ def test_absent_and_tied_classes(spark, marks, score):
 def test_an_empty_table(spark):
     statistics = document_statistics(documents(spark, []))
     assert rows(score_quality(statistics, fit_quality_model(statistics, labels(spark, [])))) == []
+
+
+def test_fitting_and_filtering_each_run_python_once(spark, monkeypatch, capsys):
+    docs = documents(spark, [(1, "word")])
+    statistics = document_statistics(docs)
+    monkeypatch.setattr(type(docs), "collect", lambda df: df.explain() or [])
+    model = fit_quality_model(statistics, labels(spark, [(1, 1)]))
+    keep_good(docs, model, 0.3).explain()
+    assert re.findall(r"\w*Arrow\w*", capsys.readouterr().out) == ["ArrowEvalPython"] * 2
