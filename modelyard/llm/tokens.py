@@ -9,6 +9,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from modelyard.filesystem import Folder
@@ -16,9 +17,10 @@ from modelyard.llm.batches import bounds_of, joined_bytes
 from modelyard.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
-MEMO_BYTES = 128 * 2**20
+MEMO_BYTES = 32 * 2**20
 
-_MEMO_ENTRY_BYTES = 128
+_MEMO_BATCHES = 256
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 # New words are encoded a line at a time, each followed by a word that texts seldom hold.
 _WORDS_PER_LINE = 128
 _SEPARATOR = "^"
@@ -35,8 +37,7 @@ class TextEncoder:
         self.definition = Folder(folder).read(file_name).decode()
         self.end_id = end_id
         self.word_by_word = word_by_word
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo: list[pa.RecordBatch] = []
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -65,19 +66,27 @@ class TextEncoder:
         return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
         words = split_words(texts, lower=False)
-        distinct, places = words.distinct()
-        known = list(map(self._memo.get, distinct))
-        for line in batched((at for at, ids in enumerate(known) if ids is None), _WORDS_PER_LINE):
-            new_words = [distinct[at] for at in line]
-            for at, word, ids in zip(line, new_words, self._encode_words(new_words), strict=True):
-                known[at] = self._memo[word] = ids
-                self._memo_bytes += len(word) + len(ids) + _MEMO_ENTRY_BYTES
-        content, bounds = joined_bytes(pa.array(known, pa.large_binary()).take(places))
+        coded = words.values.dictionary_encode()
+        encoded = self._recall(coded.dictionary.cast(pa.binary())).cast(pa.large_binary())
+        content, bounds = joined_bytes(encoded.take(coded.indices))
         return content.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New ones enter the memo, and its oldest make room."""
+        memo = pa.Table.from_batches(self._memo, _MEMO)
+        places = pc.index_in(memo["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        lines = batched(words.take(unknown).to_numpy(zero_copy_only=False), _WORDS_PER_LINE)
+        new_ids = pa.array([ids for line in lines for ids in self._encode_words(line)], pa.binary())
+        if len(unknown):
+            self._memo.append(pa.record_batch([words.take(unknown), new_ids], _MEMO))
+        while sum(batch.nbytes for batch in self._memo) > MEMO_BYTES or len(self._memo) > _MEMO_BATCHES:
+            del self._memo[0]
+        ids = pa.concat_arrays([*memo["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """Each word's ids. Should the separator's id turn up anywhere else, they are taken singly."""
         ids = self._ids(f" {_SEPARATOR} ".encode().join([*words, b""]).decode(errors="replace"))
