@@ -18,16 +18,24 @@ from modelyard.workspace import new_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# These apply unless the session has its own. Tasks take and free arrays of megabytes all the time. On
+# virtual machines, faulting in huge pages for them can cost several times the arithmetic. With one
+# allocator, Arrow and NumPy reuse what the other has freed.
+WORKER_ENVIRONMENT = {"NUMPY_MADVISE_HUGEPAGE": "0", "ARROW_DEFAULT_MEMORY_POOL": "system"}
+# A batch is held several times over on its way to a worker, all of it outside the executor's heap.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per Spark context."""
+    """Make this package importable on the executors, once per Spark context, and keep workers lean."""
     package = Path(__file__).parent
-    # Tasks take and free arrays of megabytes all the time. On virtual machines, faulting in huge
-    # pages for them can cost several times the arithmetic.
-    spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
+    for name, value in WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
+    for name, value in BATCH_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     with _shipping:
         # A package that was imported from a zip file came by --py-files and is there already.
         if spark.sparkContext in _shipped_to or not package.is_dir():
