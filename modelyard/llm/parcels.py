@@ -11,58 +11,29 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.batches import run_bounds
+from modelyard.llm.byte_planes import decode, encode
 from modelyard.tasks import ship_package
 
 # A row of mail holds a parcel of records, or a note, which reaches its receiver unopened.
 MAIL = "receiver int, parcel binary, note binary"
-# About the most parcels into which a sender splits its records.
-FAN_OUT = 512
+# About the most parcels into which a sender splits its million or so records. Smaller parcels would
+# cost more than passing the records through one more shuffle.
+FAN_OUT = 8192
+# Once every core has so many tasks, a task serves up to so many receivers, one after the other.
+TASKS_PER_CORE = 32
+RECEIVERS_PER_TASK = 16
 
 _ARROW_MAIL = pa.struct({"receiver": pa.int32(), "parcel": pa.binary(), "note": pa.binary()})
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def pack(columns: Iterable[np.ndarray]) -> bytes:
-    """Arrays of whole numbers, of any lengths, as bytes.
-
-    Each byte position of an array is compressed on its own, so small or sorted numbers cost little.
-    """
-    columns = [np.asarray(column).astype("<u8") for column in columns]
-    shapes = [(len(column), (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
-    header = np.array([len(columns), *np.ravel(shapes)], "<u8").tobytes()
-    size = len(header) + sum(map(math.prod, shapes))
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size)
-    parts = [stream.compress(header)]
-    for column, (_, width) in zip(columns, shapes, strict=True):
-        for position in range(width):
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            parts.append(stream.compress(column.view(np.uint8)[position::8].copy()))
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(parcel: bytes) -> list[np.ndarray]:
-    """The arrays given to :func:`pack`, as unsigned 64-bit numbers."""
-    raw = zstandard.decompress(parcel)
-    shapes = np.frombuffer(raw, "<u8", 2 * int.from_bytes(raw[:8], "little"), 8).reshape(-1, 2)
-    offset = 8 + shapes.nbytes
-    columns = []
-    for length, width in shapes.tolist():
-        columns.append(np.zeros(length, "<u8"))
-        for position in range(width):
-            columns[-1].view(np.uint8)[position::8] = np.frombuffer(raw, np.uint8, length, offset)
-            offset += length
-    return columns
-
-
 def receivers_for(spark: SparkSession, total: int, each: int) -> int:
     """How many receivers share ``total`` at no more than ``each``; at least one per core."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(total / each))
@@ -73,7 +44,9 @@ def per_receiver(
 ) -> DataFrame:
     """Call ``receive`` in one task for each value, from 0, of the integer column ``by``."""
     ship_package(rows.sparkSession)
-    return rows.repartitionById(count, by).groupBy(by).applyInArrow(lambda own: receive(own), schema)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, TASKS_PER_CORE * cores), math.ceil(count / RECEIVERS_PER_TASK))
+    return rows.repartitionById(tasks, by).groupBy(by).applyInArrow(lambda own: receive(own), schema)
 
 
 @dataclass(frozen=True)
@@ -104,9 +77,9 @@ class Post:
         offsets = receivers % self._spans()[hop]
         firsts = receivers - offsets
         mail = [(receiver, None, note) for receiver, note in notes]
-        for start, end in pairwise(run_bounds(firsts)):
-            parcel = pack(column[start:end] for column in (*columns, offsets))
-            mail.append((int(firsts[start]), parcel, None))
+        bounds = run_bounds(firsts)
+        parcels = zip(firsts[bounds[:-1]].tolist(), encode([*columns, offsets], bounds.tolist()), strict=True)
+        mail += [(first, parcel, None) for first, parcel in parcels]
         return pa.Table.from_struct_array(pa.array(mail, _ARROW_MAIL))
 
     def deliver(self, mail: DataFrame, receive: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -133,7 +106,7 @@ class Post:
         notes = [(row["receiver"], row["note"]) for row in mail.filter(~has_parcel).to_pylist()]
         if not has_parcel.any():
             return self.address(np.zeros(0, np.uint64), [], notes)
-        records = np.hstack(_opened(mail))
+        records = decode(_parcels_in(mail))
         *columns, offsets = records.take(np.argsort(records[-1], kind="stable"), axis=1)
         first = mail["receiver"][int(has_parcel.argmax())].as_py()
         return self.address(first + offsets, columns, notes, next_hop)
@@ -141,15 +114,16 @@ class Post:
 
 def records_in(mail: pa.Table, width: int) -> np.ndarray:
     """The records of a receiver's mail, as a matrix with their ``width`` columns for rows."""
-    return np.hstack([np.zeros((width, 0), np.uint64), *(own[:-1] for own in _opened(mail))])
+    parcels = _parcels_in(mail)
+    return decode(parcels)[:-1] if parcels else np.zeros((width, 0), np.uint64)
 
 
 def notes_in(mail: pa.Table) -> list[bytes]:
     return mail["note"].drop_null().to_pylist()
 
 
-def _opened(mail: pa.Table) -> list[list[np.ndarray]]:
-    return [unpack(parcel.as_py()) for parcel in mail["parcel"].drop_null()]
+def _parcels_in(mail: pa.Table) -> list[bytes]:
+    return mail["parcel"].drop_null().to_pylist()
 
 
 @contextmanager

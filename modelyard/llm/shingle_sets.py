@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from modelyard.llm.batches import run_bounds, sum_between, text_chunks
-from modelyard.llm.parcels import MAIL, Post, notes_in, pack, receivers_for, records_in, unpack
+from modelyard.llm.byte_planes import pack, unpack
+from modelyard.llm.parcels import MAIL, Post, notes_in, receivers_for, records_in
 from modelyard.llm.words import hash_rows, hash_windows, split_words
 from modelyard.tasks import Batches, map_batches
 
