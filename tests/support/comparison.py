@@ -1,11 +1,10 @@
 """Comparing results whose row order is open."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from modelyard.sources.schemas import TABLE_SCHEMAS
-
 
 def rows(df):
     """The rows of a DataFrame as tuples, in sort order with nulls first."""
@@ -23,8 +22,8 @@ def keyed(df, *key):
 def run_sql(sql, data_dir):
     """Column names and rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as database:
-        for table in TABLE_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
