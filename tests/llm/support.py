@@ -3,12 +3,10 @@
 import random
 from itertools import combinations
 
-import duckdb
 from pyspark.sql import functions as F
 
 from modelyard.session import small_table
 
-TABLES = ("documents", "benchmark", "labels", "embeddings", "pages")
 # Names that the operators use for their own columns, and one that is awkward to quote.
 CLASHING_NAMES = (
     "id key row size digest node component rank range shard slot score words start statistics "
@@ -59,12 +57,3 @@ def jaccard_groups(rows, threshold=0.75, width=5):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
     return smallest_reachable(sets, links)
-
-
-def assert_matches_sql(df, sql, data_dir):
-    with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = database.sql(sql)
-        assert df.columns == expected.columns
-        assert sorted(map(tuple, df.collect())) == sorted(expected.fetchall())
