@@ -6,22 +6,21 @@ holds and how much of it is links. The elements' own tags and names tell what is
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from enum import Enum, auto
 from functools import lru_cache
 from typing import NamedTuple
 
-from modelyard.llm.markup import HEADINGS
+from modelyard.llm.markup import HEADINGS, INSERT_WORDS, name_words
 from modelyard.llm.wrappers import Slot, Term
 
 # Tags, and words in ids, classes and roles, by which sites customarily mark what is no article.
 FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select svg template".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header hidden masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+FURNITURE_WORDS = INSERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup related replies reply sidebar signup social subscribe toolbar topbar "
+    "widget".split()
 )
 ARTICLE_NAMES = frozenset(["article", "article-body", "main"])
 PROSE_TAGS = HEADINGS | {"blockquote", "li", "p", "pre", "td", "th"}
@@ -44,7 +43,10 @@ class _Role(Enum):
 
 
 class _Part(NamedTuple):
-    """An element that the page fills. Weight and landmarks include those of the parts inside it."""
+    """An element that the page fills. Weight and landmarks include those of the parts inside it.
+
+    Landmarks are the articles and titles that do not lie in furniture.
+    """
 
     role: _Role
     slot: Slot | None
@@ -67,7 +69,7 @@ def _role(label: str) -> _Role:
         return _Role.FURNITURE
     # A heading's id usually just repeats its words, as in "related-work".
     marks = {"hidden"} if tag in HEADINGS else FURNITURE_WORDS
-    if marks.intersection(re.split("[-_ ]", " ".join(names))) or tag == "form":
+    if marks & name_words(label) or tag == "form":
         return _Role.SUSPECT
     if ARTICLE_NAMES.intersection([tag, *names]):
         return _Role.ARTICLE
@@ -82,7 +84,7 @@ def _part(role: _Role, slot: Slot | None, parts: list[_Part]) -> _Part:
     landmarks = role in (_Role.ARTICLE, _Role.TITLE)
     for part in parts:
         weight, landmarks = weight + part.weight, landmarks + part.landmarks
-    return _Part(role, slot, parts, weight, landmarks)
+    return _Part(role, slot, parts, weight, 0 if role is _Role.FURNITURE else landmarks)
 
 
 def _filled(term: Term) -> list[_Part]:
@@ -92,10 +94,12 @@ def _filled(term: Term) -> list[_Part]:
 
 
 def _without_furniture(part: _Part, page: _Part) -> _Part:
-    """A suspect stays if it wraps the page, as a form around everything or a "has-sidebar" does."""
+    """A suspect stays if it wraps the page or its only article, as a form or a "sidebar-layout" may."""
 
     def stays(inner: _Part) -> bool:
         if inner.role is _Role.SUSPECT:
+            if inner.landmarks == page.landmarks and _holds(inner, _Role.ARTICLE, _Role.TITLE):
+                return True
             if page.landmarks:
                 return page.landmarks <= 2 * inner.landmarks and page.weight < 2 * inner.weight
             return len(inner.parts) > 1 and inner.weight > WRAPPING_SHARE * page.weight
@@ -107,6 +111,12 @@ def _without_furniture(part: _Part, page: _Part) -> _Part:
     return _part(part.role, part.slot, parts)
 
 
+def _holds(part: _Part, *roles: _Role) -> bool:
+    """Whether landmarks of these roles lie in ``part``, each within the one before it."""
+    lacking = roles[1:] if part.role is roles[0] else roles
+    return not lacking or any(_holds(inner, *lacking) for inner in part.parts if inner.landmarks)
+
+
 def _regions(part: _Part) -> list[_Part]:
     """The smallest parts that hold the article whole."""
     if marked := list(_marked_articles(part, MARKED_SHARE * part.weight)):

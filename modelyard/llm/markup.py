@@ -15,8 +15,8 @@ MAX_DEPTH = 64
 
 # HTML's elements by the way they are read: within a line, without content, and implied anyway.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr output "
+    "picture q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr input link meta param source track".split())
 FRAME_TAGS = frozenset("html head body tbody thead tfoot".split())
@@ -32,19 +32,27 @@ IMPLIED_ENDS = {
     "option": {"option"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
+# Words by which sites customarily name what they insert into a text, even within a line.
+INSERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts hidden promo share sponsor "
+    "sponsored".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?:
-        !--.*?(?:-->|\Z)
+        !--(?:-?>|.*?(?:--!?>|\Z))
         | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*+>|\Z)
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
         | [!?][^>]*+>?
+        | /[^<>]*+>
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop")
 _NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*")
+# Names such as "has-sidebar" and "category-social" tell what is beside an element or what it is about.
+_DESCRIPTION = re.compile(r"(?:category|has|no|tag|topic|with|without)[-_]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -61,6 +69,13 @@ def read_page(source: str) -> tuple[Term, list[str]]:
     return reader.finish(), reader.blocks
 
 
+@lru_cache(maxsize=4096)
+def name_words(label: str) -> frozenset[str]:
+    """The words of those names in a label that say what the element is."""
+    names = (name for name in label.split(" ")[1:] if not _DESCRIPTION.match(name))
+    return frozenset(word for name in names for word in re.split("[-_]+", name))
+
+
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> str:
     """The tag and the names it goes by, without the numbers that differ from page to page."""
@@ -88,8 +103,11 @@ class _Reader:
         self.texts: list[str] = []
         self.link_chars = 0
         self.in_link = False
+        self.open_insert: list[str] = []
 
     def add_text(self, text: str) -> None:
+        if self.open_insert:
+            return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self.texts.append(text)
@@ -100,9 +118,12 @@ class _Reader:
         if tag in INLINE_TAGS:
             if tag == "a":
                 self.in_link = not is_end and "href" in attributes.lower()
+            if attributes or self.open_insert:
+                self._follow_insert(tag, attributes, is_end)
         elif tag in VOID_TAGS or tag in FRAME_TAGS or attributes.endswith("/"):
             self.texts.append(" ")
         else:
+            self.open_insert.clear()
             if self.texts:
                 self._end_block()
             if is_end:
@@ -116,6 +137,19 @@ class _Reader:
             self._close()
         return Term("page", tuple(self.open[0].children), self.open[0].slot)
 
+    def _follow_insert(self, tag: str, attributes: str, is_end: bool) -> None:
+        """An insert within a line is left out up to its end tag, or else to the end of the block."""
+        if tag in ("img", "wbr") or attributes.endswith("/"):
+            return
+        if not self.open_insert:
+            if not is_end and INSERT_WORDS & name_words(_label(tag, attributes)):
+                self.open_insert.append(tag)
+        elif tag == self.open_insert[0]:
+            if is_end:
+                self.open_insert.pop()
+            else:
+                self.open_insert.append(tag)
+
     def _start(self, tag: str, attributes: str) -> None:
         while self.open[-1].tag == "p" or self.open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self._close()

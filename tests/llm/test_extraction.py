@@ -120,6 +120,44 @@ def test_single_pages(source, text):
     assert main_text(source) == main_text(source, wrapper_of(source, source)) == text
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article class='post category-social'><h1>Title</h1><p>Text</article>",
+        "<main><div class='post tag-cookies'><h2>Title</h2><p>Text</div></main>",
+        "<div class='page has-sidebar'><article><h1>Title</h1><p>Text</article></div>",
+        "<div class=sidebar-layout><article><h1>Title</h1><p>Text</article></div>",
+    ],
+)
+@pytest.mark.parametrize("furniture", ["<footer><p>{}</footer>", "<div class=comments><p>{}<p>Me too</div>"])
+def test_a_short_article_with_a_misleading_name_outlasts_longer_furniture(article, furniture):
+    source = f"<header><h1>Site</h1></header>{article}{furniture.format(prose('aside', 50))}"
+    assert main_text(source) == main_text(source, wrapper_of(source, source)) == "Title Text"
+
+
+@pytest.mark.parametrize(
+    ("line", "text"),
+    [
+        ("a <span class=ad>Buy <span>it</span> now</span>b<b hidden>secret</b>.", "a b."),
+        ("a<img class=ad src=x> b <span class=ad />c", "a b c"),
+        ("a <a class=share-link href=/s>never closed", "a"),
+        ("<code>x <span class=comment># why</span></code>", "x # why"),
+        ("a <label>la</label>bel", "a label"),
+        ("a<!-->b<!--->c<!-- x --!>d", "abcd"),
+        ("a</ b>c</>d", "acd"),
+    ],
+)
+def test_inserts_and_odd_markup_within_a_line(line, text):
+    assert main_text(f"<article><p>{line}<p>End</article>") == f"{text} End"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    comments = "<div class=comments><article><p>First</article><article><p>Second</article></div>"
+    notice = "<div class=cookie-notice><p>We use cookies<p>Accept them</div>"
+    for furniture in (comments, notice):
+        assert main_text(f"<header><h1>A site</h1></header>{furniture}<footer>Legal words</footer>") == ""
+
+
 def test_a_page_whose_every_heading_has_its_own_name_keeps_its_groups_small():
     names = [f"part-{prose(no, 3).replace(' ', '-')}" for no in range(500)]
     source = "".join(f"<p>text<h2 id={name}>title</h2>" for name in names)
