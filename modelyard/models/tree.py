@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import all_finite, array_literal
@@ -134,8 +134,7 @@ def fit_tree(
         if not any(is_open):
             break
         located = TreeModel(list(features), nodes).locate(ranged)
-        in_open_node = located.where(F.get(array_literal(is_open, "boolean"), "leaf"))
-        for at, (feature, threshold, left, right) in best_splits(in_open_node).items():
+        for at, (feature, threshold, left, right) in best_splits(located, is_open).items():
             nodes[at] = nodes[at]._replace(feature=feature, threshold=threshold)
             nodes += [Node(2 * nodes[at].node_no, left), Node(2 * nodes[at].node_no + 1, right)]
     release(merged)
@@ -196,22 +195,16 @@ def _with_ranges(df: DataFrame, features: Sequence[str], range_count: int) -> Da
 
 def _split_finder(
     features: Sequence[str], classes: Sequence[str], range_count: int
-) -> Callable[[DataFrame], dict]:
-    """A function from located class counts to the best split of each ``leaf``.
+) -> Callable[[DataFrame, list[bool]], dict]:
+    """A function from located class counts to the best split of each ``leaf`` that is open.
 
     A split is its feature, its threshold and the class counts to its left and right.
     Ties go to the first feature and the lowest threshold.
     """
-    cells = F.posexplode(F.array(*features)).alias("feature", "value")
     in_range = ["leaf", "feature", "range"]
-    whole_range = Window.partitionBy(*in_range)
-    by_value = whole_range.orderBy("value")
-    left, right = [], []
-    for name in classes:
-        running = F.sum(name).over(by_value)
-        left.append(F.col(f"{name}_before") + running)
-        right.append(F.col(f"{name}_after") + F.sum(name).over(whole_range) - running)
-    value, next_value = F.col("value"), F.coalesce(F.lead("value").over(by_value), "value_after")
+    sides = _sides(classes, Window.partitionBy(*in_range).orderBy("value"))
+    left, right = ([F.col(f"{name}_{side}") for name in classes] for side in ("left", "right"))
+    value, next_value = F.col("value"), F.col("next_value")
     midpoint = value / 2 + next_value / 2
     split = F.struct(
         (_disorder(left) + _disorder(right)).alias("disorder"),
@@ -224,7 +217,10 @@ def _split_finder(
     surroundings = _surroundings(classes)
     nothing_around = dict.fromkeys(surroundings, F.lit(0)) | {"value_after": F.lit(None)}
 
-    def best_splits(located: DataFrame) -> dict[int, tuple]:
+    def best_splits(located: DataFrame, is_open: list[bool]) -> dict[int, tuple]:
+        # A filter on the leaf would be pushed down, and walk the tree a second time for every row.
+        values = F.when(F.get(array_literal(is_open, "boolean"), "leaf"), F.array(*features))
+        cells = F.posexplode(values).alias("feature", "value")
         counts = (
             located.select("leaf", "_ranges", *classes, cells)
             .groupBy("leaf", "feature", F.get("_ranges", "feature").alias("range"), "value")
@@ -236,7 +232,8 @@ def _split_finder(
             counts = counts.join(around, in_range)
         else:
             counts = counts.withColumns(nothing_around)
-        candidates = counts.select(*in_range, split.alias("split")).where(F.isnotnull("split.threshold"))
+        cuts = counts.withColumns(sides).where(next_value.isNotNull())
+        candidates = cuts.select(*in_range, split.alias("split"))
         # With one range, a candidate per leaf and feature is few enough to save the last shuffle.
         finalists = candidates.groupBy(*(["leaf"] if range_count > 1 else in_range)).agg(F.min("split"))
         best = {}
@@ -247,6 +244,21 @@ def _split_finder(
     return best_splits
 
 
+def _sides(classes: Sequence[str], by_value: WindowSpec) -> dict[str, Column]:
+    """For a cut after each value: the counts to its left and right, and the next value.
+
+    They are named first, since Spark computes a window anew wherever an expression repeats it.
+    """
+    so_far = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_range = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {"next_value": F.coalesce(F.lead("value").over(by_value), "value_after")}
+    for name in classes:
+        running = F.sum(name).over(so_far)
+        columns[f"{name}_left"] = F.col(f"{name}_before") + running
+        columns[f"{name}_right"] = F.col(f"{name}_after") + F.sum(name).over(whole_range) - running
+    return columns
+
+
 def _surroundings(classes: Sequence[str]) -> dict[str, Column]:
     """For the totals of a leaf's ranges: the counts before and after each, and the next value."""
     all_ranges = Window.partitionBy("leaf", "feature")
