@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 from itertools import batched
 
@@ -49,20 +49,26 @@ def decode_images(
 
 
 def decode_files(
-    files: DataFrame, table: str | None = None, formats: Collection[str] = COMMON_FORMATS
+    files: DataFrame,
+    table: str | None = None,
+    formats: Collection[str] = COMMON_FORMATS,
+    before_storing: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Decode ``(folder, file_name, file_bytes)`` rows into a stored ``table`` of RGB pixels.
 
     The format is told by content, whatever the name. Grey is repeated, palettes are looked up,
     alpha is dropped and 16-bit values keep their high byte. Data after the end of a JPEG and further
     pages of a TIFF are ignored. Files that are not a whole picture in one of ``formats`` give no row.
+    ``before_storing`` is applied to each wave of pictures, and must keep their columns.
     """
     spark = files.sparkSession
     if table is None:
-        return scratch_table(spark, "decoded-pictures", partial(decode_files, files, formats=formats))
+        decode_into = partial(decode_files, files, formats=formats, before_storing=before_storing)
+        return scratch_table(spark, "decoded-pictures", decode_into)
     staging, mode = new_folder(spark, "picture-files"), "overwrite"
     for trays in _staged_scans(files, Folder(staging), formats):
-        _decode_trays(spark, [f"{staging}/{tray}" for tray in trays]).write.parquet(table, mode)
+        wave = _decode_trays(spark, [f"{staging}/{tray}" for tray in trays])
+        (before_storing(wave) if before_storing else wave).write.parquet(table, mode)
         mode = "append"
         numbers = spark.range(len(trays), numPartitions=len(trays))
         map_batches(numbers, partial(_clear, Folder(staging), trays), numbers.schema).collect()

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from modelyard.filesystem import Folder
+from modelyard.operators.conversion import Conversion
 from modelyard.plans import picture_folders, picture_folders_sql
 from modelyard.sources import pictures
 from modelyard.sources.tables import read_table
@@ -75,6 +76,20 @@ def test_every_file_is_accounted_for(spark, unpacked_dir, awkward_dir, out_dir):
     assert files_below(f"{out_dir}/png") == written
 
 
+def test_pixels_are_stored_only_for_files_that_a_greater_name_may_beat(spark, tmp_path, out_dir):
+    names = ["alone.png", "pair.bmp", "pair.png", "trio.bmp", "trio.jpg"]
+    pixels = {name: noise(2, 3, seed=no) for no, name in enumerate(names)}
+    contents = {name: png_file(picture) for name, picture in pixels.items()} | {"trio.png": b""}
+    given = [("Train/c", name, at(1), content) for name, content in contents.items()]
+    files = read_table(spark, write_tables(tmp_path / "data", image_files=given), "image_files")
+    conversion = Conversion.into(out_dir, files, files)
+    held = conversion.pictures().selectExpr("file_name", "pixels IS NOT NULL")
+    assert rows(held) == [("alone.png", False), ("pair.png", False), ("trio.jpg", True)]
+    assert {path: read_png(content).tolist() for path, content in files_below(out_dir).items()} == {
+        f"Train_png/c/{name[:-4]}.png": pixels[name].tolist() for name, _ in rows(held)
+    }
+
+
 def test_a_later_run_converts_only_what_is_missing_or_out_of_date(spark, tmp_path, out_dir):
     def file(name, hour):
         return "Train/c", name, at(hour), png_file(noise(2, 2, seed=hour))

@@ -23,3 +23,6 @@ def test_a_conversion_survives_lost_tasks(spark, tiny_dir, tmp_path):
     assert rows(retried.manifest(files)) == rows(undisturbed.manifest(files))
     assert retried.write(f"{tmp_path}/retried") == undisturbed.write(f"{tmp_path}/undisturbed") > 0
     assert files_below(tmp_path / "retried") == files_below(tmp_path / "undisturbed")
+    direct = Conversion.into(f"{tmp_path}/direct", dying_once(files), files)
+    assert rows(direct.manifest(files)) == rows(undisturbed.manifest(files))
+    assert files_below(tmp_path / "direct") == files_below(tmp_path / "undisturbed")
