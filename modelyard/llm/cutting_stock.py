@@ -97,9 +97,7 @@ def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (a row of counts by size each) and fractional amounts that meet ``demand`` exactly."""
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / basis.diagonal())
-    amounts = inverse @ demand
+    basis, inverse, amounts = _greedy_basis(sizes, demand, capacity)
     lower_bound = sizes @ demand / capacity
     for _ in range(MAX_PRICING_ROUNDS):
         prices = inverse.sum(axis=0)
@@ -128,6 +126,23 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return filling[capacity - sizes] + np.eye(len(sizes), dtype=np.int64)
 
 
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
+    """A basis to start from, with its inverse and amounts.
+
+    Each pattern is filled longest first and used until a size runs out, whose place it then takes.
+    """
+    basis, inverse, amounts = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes)), demand.astype(float)
+    in_stock = list(range(len(sizes)))
+    while in_stock:
+        pattern, room = np.zeros(len(sizes)), capacity
+        for place in reversed(in_stock):
+            pattern[place], room = divmod(room, sizes[place])
+        scarcest = _pivot(inverse, amounts, pattern)
+        basis[scarcest] = pattern
+        in_stock.remove(scarcest)
+    return basis, inverse, amounts
+
+
 def _pivot(inverse: np.ndarray, amounts: np.ndarray, direction: np.ndarray) -> int:
     """Update the basis inverse and the amounts for an entering column; return the place it takes."""
     shrinking = np.flatnonzero(direction > _EPSILON)

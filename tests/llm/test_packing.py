@@ -110,6 +110,20 @@ def test_column_generation_reaches_the_optimum_over_all_patterns(seed):
     assert amounts.sum() == pytest.approx(optimum, rel=cutting_stock.OPTIMALITY_GAP)
 
 
+def test_pricing_finds_the_patterns_that_filling_longest_first_misses():
+    histogram = np.bincount([51, 27, 26, 23, 23], minlength=101) * 600
+    assert cutting_stock.whole_patterns(histogram) == {(51, 26, 23): 600, (27, 27, 23, 23): 300}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_search_reaches_the_optimum_with_every_length_class_in_demand(seed):
+    sizes = np.arange(1, 257)
+    demand = np.bincount(np.random.default_rng(seed).lognormal(4.2, 0.9, 200_000).astype(int) % 256)
+    columns, amounts = cutting_stock.solve_relaxation(sizes, demand, 256)
+    assert amounts @ columns == pytest.approx(demand) and (columns @ sizes <= 256).all()
+    assert amounts.sum() == pytest.approx(sizes @ demand / 256, rel=cutting_stock.OPTIMALITY_GAP)
+
+
 @pytest.mark.parametrize("capacity", [1, 301, 2048])
 def test_whole_patterns_take_billions_of_pieces_exactly_once(capacity):
     lengths = np.random.default_rng(0).lognormal(np.log(capacity / 4), 0.9, 200_000)
