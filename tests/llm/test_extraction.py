@@ -5,9 +5,10 @@ import random
 import re
 from functools import reduce
 
+import pyarrow as pa
 import pytest
 
-from modelyard.llm import queries
+from modelyard.llm import extraction, queries
 from modelyard.llm.extraction import extract_main_text, infer_wrappers, main_text
 from modelyard.llm.markup import read_page
 from modelyard.llm.wrappers import MAX_GROUP, MAX_SQUARE, align, from_bytes, to_bytes
@@ -166,6 +167,39 @@ def test_a_page_whose_every_heading_has_its_own_name_keeps_its_groups_small():
     assert main_text(source, wrapper) == " ".join(["text title"] * 500)
 
 
+@pytest.mark.parametrize(("partitions", "step"), [(1, 1), (5, -1)])
+def test_a_host_that_overfills_a_wrapper_has_every_page_and_layout_learnt(spark, partitions, step):
+    def varied(no):
+        names = (prose(f"{no} {n}", 4).replace(" ", "-") for n in range(89))
+        return f"<article>{''.join(f'<h2 id={name}>x</h2>' for name in names)}</article>", " ".join("x" * 89)
+
+    def unnamed(no):
+        body = f"<div class=bx><h2>Title {no}</h2><p>{prose(no, 25)}<div class=dx>Tell a friend</div></div>"
+        return f"{body}<div class=cx>{prose('legal', 150)}</div>", f"Title {no} {prose(no, 25)}"
+
+    site = [*map(varied, range(60)), *map(unnamed, range(40)), ("<p>y" * 5000, " ".join("y" * 5000))]
+    given = [(no, "https://full.example/", source) for no, (source, _) in enumerate(site)]
+    table = pages(spark, [*given, (101, "https://small.example/", "<p>z")][::step]).coalesce(1)
+    table = table.repartition(partitions, "page_id")
+    wrappers = infer_wrappers(table)
+    assert [row[2] for row in rows(extract_main_text(table, wrappers))] == [*(text for _, text in site), "z"]
+
+    def n_blocks(term):
+        return (term.slot.count if term.slot else 0) + sum(map(n_blocks, term.children))
+
+    learnt = [(row.pages, from_bytes(row.wrapper)) for row in wrappers.collect()]
+    assert sum(count for count, _ in learnt) == 102
+    assert sum(n_blocks(term) for _, term in learnt) == 60 * 89 + 40 * 4 + 5000 + 1
+    assert all(count == 1 or term.size() <= extraction.MAX_WRAPPER_TERMS for count, term in learnt)
+
+
+def test_a_flush_does_not_part_the_sorted_rows_of_a_host(monkeypatch):
+    monkeypatch.setattr(extraction, "TERMS_PER_FLUSH", 5)
+    batch = pa.record_batch({"host": sorted("ab" * 7), "html": [b"<p>text"] * 14})
+    folded = pa.Table.from_batches(extraction._align_pages([batch])).to_pylist()
+    assert [(row["host"], row["pages"]) for row in folded] == [("a", 7), ("b", 7)]
+
+
 def test_odd_rows(spark):
     repeated = (4, "http://copies.example/", "<div class=x>The same</div>")
     words = prose("long", 30_000).split()
