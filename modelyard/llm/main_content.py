@@ -11,18 +11,9 @@ from enum import Enum, auto
 from functools import lru_cache
 from typing import NamedTuple
 
-from modelyard.llm.markup import HEADINGS, INSERT_WORDS, name_words
+from modelyard.llm.markup import HEADINGS, Mark, mark_of
 from modelyard.llm.wrappers import Slot, Term
 
-# Tags, and words in ids, classes and roles, by which sites customarily mark what is no article.
-FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select svg template".split())
-FURNITURE_WORDS = INSERT_WORDS.union(
-    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
-    "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup related replies reply sidebar signup social subscribe toolbar topbar "
-    "widget".split()
-)
-ARTICLE_NAMES = frozenset(["article", "article-body", "main"])
 PROSE_TAGS = HEADINGS | {"blockquote", "li", "p", "pre", "td", "th"}
 
 # A marked article counts if it has this share of its surroundings' text, and an unmarked element
@@ -42,6 +33,9 @@ class _Role(Enum):
     OTHER = auto()
 
 
+_MARKED_ROLES = {Mark.FURNITURE: _Role.FURNITURE, Mark.SUSPECT: _Role.SUSPECT, Mark.ARTICLE: _Role.ARTICLE}
+
+
 class _Part(NamedTuple):
     """An element that the page fills. Weight and landmarks include those of the parts inside it.
 
@@ -64,16 +58,9 @@ def article_blocks(aligned: Term) -> list[int]:
 
 @lru_cache(maxsize=4096)
 def _role(label: str) -> _Role:
-    tag, *names = label.split(" ")
-    if tag in FURNITURE_TAGS:
-        return _Role.FURNITURE
-    # A heading's id usually just repeats its words, as in "related-work".
-    marks = {"hidden"} if tag in HEADINGS else FURNITURE_WORDS
-    if marks & name_words(label) or tag == "form":
-        return _Role.SUSPECT
-    if ARTICLE_NAMES.intersection([tag, *names]):
-        return _Role.ARTICLE
-    if tag == "h1":
+    if mark := mark_of(label):
+        return _MARKED_ROLES[mark]
+    if label.split(" ")[0] == "h1":
         return _Role.TITLE
     return _Role.PROSE if label in PROSE_TAGS else _Role.OTHER
 

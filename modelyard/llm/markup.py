@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from enum import Enum, auto
 from functools import lru_cache
 
 from xxhash import xxh3_64_intdigest
 
 from modelyard.llm.wrappers import Slot, Term, merge_slots
 
-# Elements nested deeper than this only separate blocks; their text goes to the deepest one kept.
+# Tags are matched at any depth, but terms are walked by recursion and must stay shallow. So beyond
+# MAX_DEPTH, an element with INNER_LEVELS or more inside it is put beside its children, not around
+# them. A marked one still encloses them, unless NESTED_MARKS deep elements with its mark do already.
 MAX_DEPTH = 64
+INNER_LEVELS = 16
+NESTED_MARKS = 8
 
 # HTML's elements by the way they are read: within a line, without content, and implied anyway.
 INLINE_TAGS = frozenset(
@@ -37,6 +43,15 @@ INSERT_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts hidden promo share sponsor "
     "sponsored".split()
 )
+# Tags, and words in ids, classes and roles, by which sites customarily mark what is no article.
+FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select svg template".split())
+FURNITURE_WORDS = INSERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo "
+    "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup related replies reply sidebar signup social subscribe toolbar topbar "
+    "widget".split()
+)
+ARTICLE_NAMES = frozenset(["article", "article-body", "main"])
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -56,6 +71,12 @@ _DESCRIPTION = re.compile(r"(?:category|has|no|tag|topic|with|without)[-_]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class Mark(Enum):
+    FURNITURE = auto()
+    SUSPECT = auto()
+    ARTICLE = auto()
+
+
 def read_page(source: str) -> tuple[Term, list[str]]:
     """A page's elements that hold text, and its blocks of text in order, decoded and trimmed."""
     reader = _Reader(xxh3_64_intdigest(source.encode()))
@@ -76,6 +97,19 @@ def name_words(label: str) -> frozenset[str]:
     return frozenset(word for name in names for word in re.split("[-_]+", name))
 
 
+@lru_cache(maxsize=4096)
+def mark_of(label: str) -> Mark | None:
+    """What an element's tag and names say about all that lies in it."""
+    tag, *names = label.split(" ")
+    if tag in FURNITURE_TAGS:
+        return Mark.FURNITURE
+    # A heading's id usually just repeats its words, as in "related-work".
+    marks = {"hidden"} if tag in HEADINGS else FURNITURE_WORDS
+    if marks & name_words(label) or tag == "form":
+        return Mark.SUSPECT
+    return Mark.ARTICLE if ARTICLE_NAMES.intersection([tag, *names]) else None
+
+
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> str:
     """The tag and the names it goes by, without the numbers that differ from page to page."""
@@ -89,17 +123,22 @@ def _label(tag: str, attributes: str) -> str:
 
 
 class _Element:
-    __slots__ = ("children", "label", "slot", "tag")
+    """An open element, whose children are the reader's terms from ``first`` on."""
+
+    __slots__ = ("first", "label", "levels", "slot", "tag")
 
-    def __init__(self, tag: str, label: str):
-        self.tag, self.label, self.children, self.slot = tag, label, [], None
+    def __init__(self, tag: str, label: str, first: int):
+        self.tag, self.label, self.first, self.levels, self.slot = tag, label, first, 0, None
 
 
 class _Reader:
     def __init__(self, page: int):
         self.page = page
         self.blocks: list[str] = []
-        self.open = [_Element("", "page")]
+        self.open = [_Element("", "page", 0)]
+        self.open_tags: dict[str, int] = defaultdict(int)
+        self.deep_marks: dict[Mark | None, int] = defaultdict(int)
+        self.terms: list[Term] = []
         self.texts: list[str] = []
         self.link_chars = 0
         self.in_link = False
@@ -135,7 +174,7 @@ class _Reader:
         self._end_block()
         while len(self.open) > 1:
             self._close()
-        return Term("page", tuple(self.open[0].children), self.open[0].slot)
+        return Term("page", tuple(self.terms), self.open[0].slot)
 
     def _follow_insert(self, tag: str, attributes: str, is_end: bool) -> None:
         """An insert within a line is left out up to its end tag, or else to the end of the block."""
@@ -153,20 +192,33 @@ class _Reader:
     def _start(self, tag: str, attributes: str) -> None:
         while self.open[-1].tag == "p" or self.open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self._close()
-        if len(self.open) < MAX_DEPTH:
-            self.open.append(_Element(tag, _label(tag, attributes) if attributes else tag))
+        label = _label(tag, attributes) if attributes else tag
+        if len(self.open) >= MAX_DEPTH:
+            self.deep_marks[mark_of(label)] += 1
+        self.open.append(_Element(tag, label, len(self.terms)))
+        self.open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                while len(self.open) > depth:
-                    self._close()
-                return
+        if count := self.open_tags[tag]:
+            while self.open_tags[tag] == count:
+                self._close()
 
     def _close(self) -> None:
         element = self.open.pop()
-        if element.slot or element.children:
-            self.open[-1].children.append(Term(element.label, tuple(element.children), element.slot))
+        self.open_tags[element.tag] -= 1
+        encloses = True
+        if len(self.open) >= MAX_DEPTH:
+            mark = mark_of(element.label)
+            self.deep_marks[mark] -= 1
+            encloses = element.levels < INNER_LEVELS or (mark and self.deep_marks[mark] < NESTED_MARKS)
+        children = ()
+        if encloses:
+            children = tuple(self.terms[element.first :])
+            del self.terms[element.first :]
+        if element.slot or children:
+            self.terms.append(Term(element.label, children, element.slot))
+        if len(self.terms) > element.first:
+            self.open[-1].levels = max(self.open[-1].levels, element.levels + 1)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.texts).split()):
