@@ -10,7 +10,8 @@ and windows overlap by enough that the piece lies wholly in one of them. Their J
 ``r`` rows as make ``1 - (1 - J ** r) ** b`` reach the recall asked for.
 
 Texts are never shuffled. Windows meet the broadcast index where they are read, and only the
-passages around collisions move on to be verified.
+passages around collisions move on to be verified. An insertion gives the parts of a notice different
+passages, so those that overlap are also verified together.
 """
 
 from __future__ import annotations
@@ -71,9 +72,11 @@ def find_notices(
     bands = _bands_in_use(index, prepared)
     texts = docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("words"))
     candidates = _retrieve(texts, index, bands, settings)
-    return _best_of_overlapping(_verify(candidates, prepared, settings)).withColumnRenamed(
-        "id", id_col
-    )
+    compared = materialize(_compare(candidates, prepared, settings), "license-hits")
+    alone = _verify(_with_parts(compared).withColumn("hits", F.explode("parts")), settings)
+    joined = _verify(_join_overlapping(compared), settings)
+    matches = alone.unionByName(_without_bridges(joined, _best_of_overlapping(alone)))
+    return _best_of_overlapping(matches).withColumnRenamed("id", id_col)
 
 
 def scan_licenses(
@@ -213,29 +216,106 @@ def _retrieve(
     ).distinct()
 
 
-def _verify(candidates: DataFrame, prepared: DataFrame, settings: ScanSettings) -> DataFrame:
-    """The candidates that contain enough of their template, compared as words and not as hashes."""
-    shingles = _shingles(F.col("passage"), settings.shingle_words)
-    compared = (
-        candidates.withColumn("passage", F.split("passage", " "))
-        .withColumn("passage", shingles)
-        .join(F.broadcast(prepared.drop("words")), "template")
-        .withColumn("shared", F.array_intersect("passage", "shingles"))
+def _compare(candidates: DataFrame, prepared: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Each passage's ``hits``, the shingles of its template, compared as words and not as hashes.
+
+    A hit has its ``word`` in the text and its ``place`` among the template's shingles. It ``opens``
+    if it occurs only so early in the template that a match can begin with it.
+    """
+    in_order = _shingles(F.col("words"), settings.shingle_words)
+    late = F.slice(in_order, (F.size("shingles") - F.col("need") + 2).cast("int"), F.size("words"))
+    templates = prepared.withColumn("openings", F.array_except("shingles", late)).drop("words")
+
+    def hit(shingle: Column, number: Column) -> Column:
+        return F.struct(
+            (F.col("first") + number).cast("bigint").alias("word"),
+            F.array_position("shingles", shingle).alias("place"),
+            F.array_contains("openings", shingle).alias("opens"),
+        )
+
+    hits = F.transform(_shingles(F.col("passage"), settings.shingle_words), hit)
+    passages = candidates.withColumn("passage", F.split("passage", " "))
+    return passages.join(F.broadcast(templates), "template").select(
+        "id",
+        "template",
+        "license",
+        "need",
+        F.size("shingles").alias("n_shingles"),
+        "first",
+        (F.col("first") + F.size("passage")).alias("end"),
+        F.filter(hits, lambda found: found.place > 0).alias("hits"),
     )
 
-    def word_of(shingle: Column) -> Column:
-        return F.col("first") + F.array_position("passage", shingle) - 1
 
-    return compared.where(F.size("shared") >= F.col("need")).select(
+def _join_overlapping(compared: DataFrame) -> DataFrame:
+    """The matching parts of each run of overlapping passages, or all its hits if it has none."""
+    in_order = Window.partitionBy("id", "template").orderBy("first")
+    reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.coalesce(reached, F.lit(-1)) < F.col("first"), F.col("first"))
+    grouped = compared.withColumn("opens", opens).withColumn("run", F.max("opens").over(in_order))
+    runs = grouped.groupBy("id", "template", "license", "need", "n_shingles", "run").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits")
+    )
+    parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array("hits"))
+    return _with_parts(runs).withColumn("hits", F.explode(parts))
+
+
+def _with_parts(compared: DataFrame) -> DataFrame:
+    """Cut the hits wherever the template begins anew, and add the ``parts`` that are matches.
+
+    That keeps neighbouring notices apart. Rows with too few hits for any match are left out.
+    """
+    hits, bounds = F.col("hits"), F.col("bounds")
+
+    def is_bound(number: Column) -> Column:
+        this, last = F.get(hits, number), F.get(hits, number - 1)
+        return F.isnull(this) | F.isnull(last) | (this.opens & (this.place <= last.place))
+
+    def part(start: Column, number: Column) -> Column:
+        return F.slice(hits, start + 1, F.coalesce(F.get(bounds, number + 1), start) - start)
+
+    matching = F.filter(F.transform(bounds, part), lambda own: F.size(_places(own)) >= F.col("need"))
+    enough = compared.where(F.size(hits) >= F.col("need"))
+    bounded = enough.withColumn("bounds", F.filter(F.sequence(F.lit(0), F.size(hits)), is_bound))
+    return bounded.withColumn("parts", matching)
+
+
+def _places(hits: Column) -> Column:
+    return F.array_distinct(hits.place)
+
+
+def _verify(compared: DataFrame, settings: ScanSettings) -> DataFrame:
+    """The rows whose hits cover enough of their template."""
+    hits = F.col("hits")
+    last_new = F.array_position(hits.place, F.element_at("shared", -1)).cast("int") - 1
+    # A template may end on shingles that it has had before, so a match goes on until the next gap.
+    gaps = F.get(hits, F.col("last_new")).word - F.col("last_new")
+    last = F.element_at(F.filter(hits, lambda hit, number: hit.word - number == gaps), -1)
+    covering = compared.withColumn("shared", _places(hits)).where(F.size("shared") >= F.col("need"))
+    return covering.withColumn("last_new", last_new).select(
         "id",
         "license",
         F.size("shared").alias("n_shared"),
-        (F.size("shared") / F.size("shingles")).alias("containment"),
-        word_of(F.element_at("shared", 1)).alias("first_word"),
-        (word_of(F.element_at("shared", -1)) + settings.shingle_words).alias("end_word"),
+        (F.size("shared") / F.col("n_shingles")).alias("containment"),
+        F.element_at(hits, 1).word.alias("first_word"),
+        (last.word + settings.shingle_words).alias("end_word"),
     )
 
 
+def _without_bridges(joined: DataFrame, notices: DataFrame) -> DataFrame:
+    """Drop matches pieced together from two notices, of which at least one is of another license."""
+    spans = F.collect_list(F.struct("license", "first_word", "end_word")).alias("spans")
+    known = notices.groupBy(F.col("id").alias("known_id")).agg(spans)
+
+    def notice_at(word: Column) -> Column:
+        return F.get(F.filter("spans", lambda span: word.between(span.first_word, span.end_word - 1)), 0)
+
+    head, tail = notice_at(F.col("first_word")), notice_at(F.col("end_word") - 1)
+    bridges = (head != tail) & ((head.license != F.col("license")) | (tail.license != F.col("license")))
+    placed = joined.join(known, F.col("id").eqNullSafe(F.col("known_id")), "left")
+    return placed.where(~bridges.eqNullSafe(True)).select(joined.columns)
+
+
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("id").orderBy("first_word")
     reached = F.max("end_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))

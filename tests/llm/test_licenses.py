@@ -51,6 +51,33 @@ def test_edited_notices_match_exactly_when_brute_force_containment_says_so(spark
     assert {key: row.containment for key, row in found.items()} == pytest.approx(expected)
 
 
+def test_notices_with_long_insertions_are_found_and_neighbours_stay_apart(spark):
+    # The insertions are made up for the test.
+    words = next(text for _, text in NOTICES if text.startswith("Permission is hereby")).split()
+
+    def with_insertion(insertion):
+        return " ".join([*words[:14], insertion, *words[14:]])
+
+    texts = [
+        with_insertion(prose(0, 10)),
+        f"{prose(1, 50)} {with_insertion(prose(1, 40))}",
+        f"{with_insertion(prose(2, 10))} {with_insertion('')} {with_insertion(prose(2, 10))}",
+        with_insertion(f"{prose(3, 9)} free of charge {prose(3, 9)}"),
+        "GNU General Public License, version 2 GNU Lesser General Public License, version 3",
+    ]
+    found = licenses.find_notices(documents(spark, enumerate(texts)), licenses.standard_templates(spark))
+    assert rows(found) == [
+        (0, "MIT", 25 / 27, 0, 39),
+        (1, "MIT", 25 / 27, 50, 119),
+        (2, "MIT", 25 / 27, 0, 39),
+        (2, "MIT", 25 / 27, 68, 107),
+        (2, "MIT", 1.0, 39, 68),
+        (3, "MIT", 25 / 27, 0, 50),
+        (4, "GPL-2.0", 1.0, 0, 6),
+        (4, "LGPL-3.0", 1.0, 6, 13),
+    ]
+
+
 def test_odd_rows(spark):
     mit = "Released under the MIT License."
     odd = [
