@@ -25,12 +25,15 @@ from modelyard.workspace import materialize
 
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 * 2**20
+# Stray characters fill ever more buckets as a corpus grows. So a language's rarest buckets, up to
+# this share of its n-grams, do not make an n-gram familiar.
+STRAY_SHARE = 0.002
 
 _SPACE = ord(" ")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 # No n-gram is hashed to this bucket. It counts the texts while fitting and has no weight afterwards.
 _SPARE_BUCKET = 0
-_PREDICTION = "lang_pred string, score double, n_letters bigint"
+_PREDICTION = "lang_pred string, score double, n_letters bigint, strangeness double"
 
 
 @dataclass(frozen=True)
@@ -62,28 +65,44 @@ class NgramHashing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in sorted order, their log-priors, and log P(bucket | language) by row."""
+    """Languages in sorted order, their log-priors, and log P(bucket | language) by row.
+
+    ``unfamiliar`` marks the buckets that no language uses. ``novelty`` is, by language, the share of
+    a new text's longest n-grams that may be unfamiliar just because little text was learnt.
+    """
 
     hashing: NgramHashing
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    unfamiliar: np.ndarray
+    novelty: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
         characters, bounds, n_letters = _letters(texts)
         names = np.full(len(texts), UNDETERMINED, object)
-        scores = np.zeros(len(texts))
+        scores, strangeness = np.zeros((2, len(texts)))
         if self.languages:
             evidence = np.tile(self.log_priors[:, None], len(texts))
             for buckets in self.hashing.buckets(characters, bounds):
                 for total, weights in zip(evidence, self.log_probabilities, strict=True):
                     total += sum_between(weights.take(buckets), bounds)
+            strangeness = self._strangeness(buckets, bounds, evidence.argmax(axis=0))
             known = n_letters > 0
             evidence = evidence[:, known]
             names[known] = np.array(self.languages, object)[evidence.argmax(axis=0)]
             scores[known] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        columns = [pa.array(names, pa.string()), scores, n_letters]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_letters"])
+        columns = [pa.array(names, pa.string()), scores, n_letters, strangeness]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_letters", "strangeness"])
+
+    def _strangeness(self, longest: np.ndarray, bounds: np.ndarray, likeliest: np.ndarray) -> np.ndarray:
+        """The unfamiliar share of each text's longest n-grams, less what novelty and chance explain.
+
+        Chance is two standard errors at most, so that one odd word does not condemn a short text.
+        """
+        n_grams = np.maximum(np.diff(bounds) - self.hashing.longest + 1, 1)
+        share = sum_between(self.unfamiliar.take(longest), bounds, np.int64) / n_grams
+        return share - self.novelty[likeliest] - 1 / np.sqrt(n_grams)
 
 
 def fit_language_model(
@@ -118,12 +137,21 @@ def fit_language_model(
         row[cells.values.field("bucket").to_numpy()] = cells.values.field("n").to_numpy()
     n_texts = counts[:, _SPARE_BUCKET].astype(float)
     counts[:, _SPARE_BUCKET] = 0
+    unfamiliar = np.arange(hashing.width) != _SPARE_BUCKET
+    novelty = np.zeros(n_languages)
+    for number, row in enumerate(counts):
+        ascending = np.sort(row)
+        running = np.cumsum(ascending, dtype=float)
+        unfamiliar &= row < ascending[np.searchsorted(running, STRAY_SHARE * running[-1])]
+        # Good and Turing's estimate, as if all n-grams seen once were among the longest.
+        novelty[number] = hashing.longest * np.count_nonzero(row == 1) / running[-1]
     # Buckets that no language has filled keep the weight 0, or they would favour small languages.
     seen = counts.any(axis=0)
     for row in counts:
         smoothed = row[seen].astype(float) + smoothing
         row[seen] = np.log(smoothed / smoothed.sum())
-    return LanguageModel(hashing, table["lang"].to_pylist(), np.log(n_texts / n_texts.sum()), counts)
+    log_priors = np.log(n_texts / n_texts.sum())
+    return LanguageModel(hashing, table["lang"].to_pylist(), log_priors, counts, unfamiliar, novelty)
 
 
 def identify_language(
@@ -136,7 +164,7 @@ def identify_language(
     other columns are ignored.
     """
     predicted = docs.select(F.col(id_col).alias("id"), _predict(docs, model, text_col).alias("p"))
-    return predicted.select(F.col("id").alias(id_col), "p.*")
+    return predicted.select(F.col("id").alias(id_col), "p.lang_pred", "p.score", "p.n_letters")
 
 
 def keep_identified(
@@ -145,9 +173,12 @@ def keep_identified(
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
     text_col: str = "text",
+    max_strangeness: float = 0.2,
 ) -> DataFrame:
     """The rows, with all their columns, that are in one of ``languages`` (default: any known one).
 
+    The posterior only compares the known languages, so a text also goes if too many of its n-grams
+    are unfamiliar to all of them: a share of more than ``max_strangeness`` beyond what is expected.
     Texts without a letter always go. A model that knows no language rejects nothing else.
     """
     prediction = _predict(docs, model, text_col)
@@ -155,6 +186,7 @@ def keep_identified(
     if model.languages:
         wanted = model.languages if languages is None else list(languages)
         accepted &= prediction.lang_pred.isin(wanted) & (prediction.score >= min_score)
+        accepted &= prediction.strangeness <= max_strangeness
     return docs.where(accepted)
 
 

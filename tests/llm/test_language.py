@@ -67,6 +67,17 @@ def test_odd_rows_and_ties(spark):
     assert keep_identified(docs, model, min_score=0.6).isEmpty()
 
 
+def test_texts_in_an_unlearnt_script_or_language_go_however_sure_the_posterior(spark):
+    # All languages are made up for the test.
+    cyrillic, latin = ("да", "ро", "жен", "ски"), ("ak", "ism", "nur", "old", "tri")
+    training = [*(("ka", prose(no, 500)) for no in range(20)), ("ka", prose("stray", 3, cyrillic))]
+    model = fit_language_model(labelled(spark, training))
+    clean = [prose("new", 200), "kato", f"{prose('name', 4)} Zürich"]
+    docs = documents(spark, enumerate([*clean, prose("stray", 3, cyrillic), prose(1, 60, latin)]))
+    assert [row[2] for row in rows(identify_language(docs, model))] == [1.0] * 5
+    assert rows(keep_identified(docs, model).select("doc_id")) == [(0,), (1,), (2,)]
+
+
 def test_empty_tables(spark):
     model = fit_language_model(labelled(spark, []))
     docs = documents(spark, [(1, "word"), (2, "?")])
