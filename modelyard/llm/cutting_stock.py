@@ -18,8 +18,11 @@ import numpy as np
 
 from modelyard.llm.batches import bounds_of
 
-# Lengths are rounded up into at most this many classes, which are the rows of the linear program.
+# Lengths are rounded up into classes, which are the rows of the linear program. The widest would cut a
+# sequence into this many. Short lengths have narrower ones, down to exact lengths, so that rounding
+# adds less than MAX_ROUNDING of a piece, and so of a pattern, however many pieces it has.
 LENGTH_CLASSES = 256
+MAX_ROUNDING = 1 / 64
 # The search ends once it is proven this close to the optimum, or after so many rounds of pricing.
 # Every basis on the way places all pieces, so stopping can only cost padding.
 OPTIMALITY_GAP = 5e-4
@@ -77,13 +80,15 @@ def whole_patterns(histogram: np.ndarray) -> Patterns:
     pattern, and those few pieces are placed by best fit.
     """
     capacity = len(histogram) - 1
-    unit = math.ceil(capacity / LENGTH_CLASSES)
-    class_of = np.minimum(-(-np.arange(capacity + 1) // unit), capacity // unit)
+    lengths = np.arange(capacity + 1)
+    narrow = 2 ** np.log2(np.maximum(lengths * MAX_ROUNDING, 1)).astype(np.int64)
+    widths = np.minimum(narrow, math.ceil(capacity / LENGTH_CLASSES))
+    class_of = np.minimum(-(-lengths // widths) * widths, capacity)
     demand = np.bincount(class_of, histogram)
     sizes = np.flatnonzero(demand)
     left, patterns = histogram.astype(np.int64), Counter()
     if len(sizes):
-        columns, amounts = solve_relaxation(sizes, demand[sizes], capacity // unit)
+        columns, amounts = solve_relaxation(sizes, demand[sizes], capacity)
         for column, amount in zip(columns, amounts, strict=True):
             in_stock = np.bincount(class_of, left)[sizes][column > 0] // column[column > 0]
             if times := int(min(amount + _EPSILON, in_stock.min())):

@@ -124,6 +124,14 @@ def test_the_search_reaches_the_optimum_with_every_length_class_in_demand(seed):
     assert amounts.sum() == pytest.approx(sizes @ demand / 256, rel=cutting_stock.OPTIMALITY_GAP)
 
 
+@pytest.mark.parametrize("typical", [15, 60, 120])
+def test_patterns_place_short_pieces_within_the_padding_bound(typical):
+    lengths = np.random.default_rng(0).lognormal(np.log(typical), 0.5, 200_000).astype(int) + 1
+    patterns = cutting_stock.whole_patterns(np.bincount(lengths, minlength=2049))
+    placed = sum(len(pattern) * times for pattern, times in patterns.items() if sum(pattern) >= 0.98 * 2048)
+    assert placed > 0.99 * len(lengths) and max(map(sum, patterns)) <= 2048
+
+
 @pytest.mark.parametrize("capacity", [1, 301, 2048])
 def test_whole_patterns_take_billions_of_pieces_exactly_once(capacity):
     lengths = np.random.default_rng(0).lognormal(np.log(capacity / 4), 0.9, 200_000)
