@@ -8,6 +8,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyarrow import NativeFile, fs
@@ -16,16 +17,21 @@ from pyarrow import NativeFile, fs
 OBJECT_STORES = ("s3", "gcs")
 
 
+def is_mounted(path: str) -> bool:
+    """Whether ``path`` lies on a disk or network mount, and not on HDFS or an object store."""
+    return path.startswith("file:") or not re.match(r"\w+://", path)
+
+
 class Folder:
     """A folder whose files are addressed by relative name. It can be pickled into a task."""
 
     def __init__(self, path: str):
         if path.startswith("file:"):
             path = "/" + path.removeprefix("file:").lstrip("/")
-        if re.match(r"\w+://", path):
-            self.filesystem, root = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
-        else:
+        if is_mounted(path):
             self.filesystem, root = fs.LocalFileSystem(), os.path.abspath(path)
+        else:
+            self.filesystem, root = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
         self.root = root.rstrip("/")
 
     def exists(self, name: str) -> bool:
@@ -46,27 +52,35 @@ class Folder:
         with self.open(name) as file:
             return file.read()
 
-    def write(self, name: str, content: bytes, via: Folder | None = None) -> None:
+    @contextmanager
+    def create(self, name: str, via: Folder | None = None) -> Iterator[NativeFile]:
         """Create or replace a file such that nobody ever finds it half-written under ``name``.
 
         It is first written to the folder ``via``, by default beside its place. If the writer is
         killed, an unfinished file may stay there.
         """
-        if self.filesystem.type_name in OBJECT_STORES:
-            self.write_in_place(name, content)
-            return
-        parent = posixpath.dirname(self._path(name))
-        unfinished = f"{via.root if via else parent}/.{uuid.uuid4().hex}.part"
-        self._write(unfinished, content)
-        try:
-            self.filesystem.move(unfinished, self._path(name))
-        except OSError:
-            self.filesystem.create_dir(parent)
-            self.filesystem.move(unfinished, self._path(name))
+        path = self._path(name)
+        parent = posixpath.dirname(path)
+        is_atomic = self.filesystem.type_name in OBJECT_STORES
+        unfinished = path if is_atomic else f"{via.root if via else parent}/.{uuid.uuid4().hex}.part"
+        with self._output(unfinished) as stream:
+            yield stream
+        if not is_atomic:
+            try:
+                self.filesystem.move(unfinished, path)
+            except OSError:
+                self.filesystem.create_dir(parent)
+                self.filesystem.move(unfinished, path)
+
+    def write(self, name: str, content: bytes, via: Folder | None = None) -> None:
+        """:meth:`create` a file with this content."""
+        with self.create(name, via) as stream:
+            stream.write(content)
 
     def write_in_place(self, name: str, content: bytes) -> None:
         """Write a file that nobody reads yet, creating its folder if need be."""
-        self._write(self._path(name), content)
+        with self._output(self._path(name)) as stream:
+            stream.write(content)
 
     def read_json(self, name: str) -> Any:
         return json.loads(self.read(name))
@@ -74,14 +88,12 @@ class Folder:
     def write_json(self, name: str, value: Any) -> None:
         self.write(name, json.dumps(value).encode())
 
-    def _write(self, path: str, content: bytes) -> None:
+    def _output(self, path: str) -> NativeFile:
         try:
-            stream = self.filesystem.open_output_stream(path, compression=None)
+            return self.filesystem.open_output_stream(path, compression=None)
         except FileNotFoundError:
             self.filesystem.create_dir(posixpath.dirname(path))
-            stream = self.filesystem.open_output_stream(path, compression=None)
-        with stream:
-            stream.write(content)
+            return self.filesystem.open_output_stream(path, compression=None)
 
     def _path(self, name: str) -> str:
         if ".." in name.split("/"):

@@ -8,23 +8,28 @@ from __future__ import annotations
 
 import math
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.filesystem import Folder
+from modelyard.filesystem import Folder, is_mounted
+from modelyard.sources.paged_listing import Entry, PagedTree
+from modelyard.sources.scans import scan_path
 from modelyard.tasks import Batches, map_batches
-from modelyard.workspace import materialize, qualified
+from modelyard.workspace import materialize, qualified, release, scratch_table
 
 FILE_KEY = ("folder", "file_name")
 BYTES_PER_TASK = 128 * 2**20
 FILES_PER_TASK = 20_000
 BYTES_PER_BATCH = 16 * 2**20
+# Outside mounts a task holds the whole listing of a folder, so it gets none with more entries.
+ENTRIES_PER_LISTING = 500_000
 
 _ENTRY_SCHEMA = (
     "folder string, file_name string, modified_at timestamp, byte_count bigint, is_file boolean"
@@ -43,23 +48,38 @@ _ENTRY_ARROW = pa.schema(
 def list_folder_tree(spark: SparkSession, root: str) -> DataFrame:
     """A snapshot of the files below ``root``: ``(folder, file_name, modified_at, byte_count)``.
 
-    ``folder`` is relative to ``root``. Each of the first two levels hands its subfolders on to
-    other tasks, so that the class folders of a picture tree are listed side by side.
+    ``folder`` is relative to ``root``. The folders of the second level, such as the classes of a
+    picture tree, are listed side by side by tasks. No process holds the listing of a crowded folder:
+    a mount is read entry by entry, and any other store page by page.
     """
-    cores = spark.sparkContext.defaultParallelism
-    top = pa.Table.from_pylist([{"folder": "", "file_name": "", "is_file": False}], _ENTRY_ARROW)
-    entries = spark.createDataFrame(top, _ENTRY_SCHEMA)
-    for recursive in (False, False, True):
-        open_folders = partial(_open_folders, Folder(qualified(spark, root)), recursive)
+    root, cores = qualified(spark, root), spark.sparkContext.defaultParallelism
+    tree = _reachable_by_tasks(root)
+    if is_mounted(root):
+        top = pa.Table.from_batches([_entry_batch([Entry("", "", None, None, False)])])
+        first, levels = spark.createDataFrame(top, _ENTRY_SCHEMA), (False, False, True)
+    else:
+        found = PagedTree(spark, root).open_crowded(ENTRIES_PER_LISTING if tree else 0)
+        first = scratch_table(spark, "pages", partial(_store_entries, spark, found))
+        levels = (True,) if tree else ()
+    entries = first
+    for recursive in levels:
+        open_folders = partial(_open_folders, tree, recursive)
         entries = map_batches(entries.repartition(cores, *FILE_KEY), open_folders, _ENTRY_SCHEMA)
-    return materialize(entries.where("is_file").drop("is_file"), "listing")
+    listing = materialize(entries.where("is_file").drop("is_file"), "listing")
+    release(first)
+    return listing
 
 
 def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` as ``(folder, file_name, modified_at, file_bytes)``."""
+    """The files below ``root`` as ``(folder, file_name, modified_at, scan_path, file_bytes)``."""
     return read_listed_files(list_folder_tree(spark, root), root)
 
 
+def relative_name() -> Column:
+    """The path of a listed file below the root of its tree."""
+    return F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name")
+
+
 def deal_by_size(listing: DataFrame, key: Sequence[str]) -> DataFrame:
     """Deal rows that each stand for ``byte_count`` bytes to as many tasks as reading them needs."""
     cores = listing.sparkSession.sparkContext.defaultParallelism
@@ -69,11 +89,34 @@ def deal_by_size(listing: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
-    """Read the files of a listing. They are dealt by name, so a large folder gets many tasks."""
-    dealt = deal_by_size(listing, FILE_KEY)
-    schema = "folder string, file_name string, modified_at timestamp, file_bytes binary"
-    tree = Folder(qualified(listing.sparkSession, root))
-    return map_batches(dealt, partial(_read_files, tree), schema)
+    """Read the files of a listing. They are dealt by name, so a large folder gets many tasks.
+
+    ``scan_path`` is where Spark's own sources find a file, and null if they cannot open its name.
+    """
+    spark = listing.sparkSession
+    dealt = deal_by_size(listing, FILE_KEY).withColumn("scan_path", scan_path(spark, root, relative_name()))
+    schema = "folder string, file_name string, modified_at timestamp, scan_path string, file_bytes binary"
+    return map_batches(dealt, partial(_read_files, Folder(qualified(spark, root))), schema)
+
+
+def _reachable_by_tasks(root: str) -> Folder | None:
+    """None for a store that Arrow does not know, or whose native library is not installed."""
+    try:
+        return Folder(root)
+    except (pa.ArrowInvalid, OSError):
+        return None
+
+
+def _entry_batch(entries: Iterable[Entry]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY_ARROW)))
+
+
+def _store_entries(spark: SparkSession, entries: Iterable[Entry], table: str) -> DataFrame:
+    folder = Folder(table)
+    for number, chunk in enumerate(chain([()], batched(entries, FILES_PER_TASK))):
+        with folder.create(f"part-{number}.parquet") as file:
+            pq.write_table(pa.Table.from_batches([_entry_batch(chunk)]), file)
+    return spark.read.schema(_ENTRY_SCHEMA).parquet(table)
 
 
 def _open_folders(tree: Folder, recursive: bool, batches: Batches) -> Batches:
@@ -81,19 +124,9 @@ def _open_folders(tree: Folder, recursive: bool, batches: Batches) -> Batches:
     for batch in batches:
         yield batch.filter(batch["is_file"]).cast(_ENTRY_ARROW)
         for parent in batch.filter(pc.invert(batch["is_file"])).to_pylist():
-            found = tree.entries(posixpath.join(parent["folder"], parent["file_name"]), recursive)
-            rows = (
-                {
-                    "folder": posixpath.dirname(name),
-                    "file_name": posixpath.basename(name),
-                    "modified_at": info.mtime,
-                    "byte_count": info.size,
-                    "is_file": info.is_file,
-                }
-                for name, info in found
-            )
-            for chunk in batched(rows, FILES_PER_TASK):
-                yield pa.RecordBatch.from_pylist(list(chunk), _ENTRY_ARROW)
+            found = tree.entries(Entry(**parent).name, recursive)
+            rows = (Entry(*posixpath.split(name), it.mtime, it.size, it.is_file) for name, it in found)
+            yield from map(_entry_batch, batched(rows, FILES_PER_TASK))
 
 
 def _read_files(tree: Folder, batches: Batches) -> Batches:

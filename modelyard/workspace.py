@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 from functools import cache, partial
 
@@ -101,6 +101,16 @@ def scratch_table(spark: SparkSession, label: str, write: Callable[[str], DataFr
     return table
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh path in the shared folder, which is removed afterwards."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        _remove(folder)
+
+
 @contextmanager
 def folder_beside(path: str) -> Iterator[str]:
     """A fresh path on the same file system as ``path``, which is removed afterwards."""

@@ -43,7 +43,9 @@ def test_a_folder_tree_keeps_hidden_empty_and_deep_files(spark, out_dir):
     for folder, name, content in files:
         Folder(f"file://{out_dir}/{folder}").write(name, content)
     assert len(files_below(out_dir)) == len(files)
-    assert rows(read_folder_tree(spark, out_dir).drop("modified_at")) == files
+    tree = read_folder_tree(spark, out_dir)
+    assert rows(tree.drop("modified_at", "scan_path")) == files
+    assert rows(tree.select("scan_path").dropna()) == [(f"{out_dir}/a/b/c/d/e/deep",), (f"{out_dir}/top.gz",)]
 
 
 def test_no_name_leads_out_of_a_folder(out_dir):
