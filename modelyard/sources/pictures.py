@@ -1,8 +1,10 @@
 """Decoding JPEG, PNG, BMP and TIFF files with Spark's image source.
 
-That source reads only from a file system, skips names that start with ``.`` or ``_``, and fills a
-cut-off JPEG with grey. So whole pictures are first laid out in the shared folder under safe names.
-A safe name spells out the file's folder and name, which spares the pixels a join.
+That source reads only from a file system, cannot open every name, fills a cut-off JPEG with grey and
+misreads 16-bit samples. So tasks first look at each file. A whole picture that needs no mending and
+lies under a plain name is decoded where it lies. The others are copied to a *tray* in the shared
+folder: small JPEGs together on ``sheets``, and the rest singly, under safe names that spell out the
+real ones, which spares the pixels a join.
 
 A large collection goes through in waves. Each is laid out, decoded and removed again by tasks before
 the next begins, so the copies never outgrow one wave.
@@ -11,19 +13,26 @@ the next begins, so the copies never outgrow one wave.
 from __future__ import annotations
 
 import base64
+import json
+import posixpath
 import uuid
-from collections.abc import Callable, Collection, Iterator
-from functools import partial
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
 from modelyard.session import small_table
 from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
-from modelyard.sources.picture_formats import whole_picture
+from modelyard.sources.picture_formats import WholePicture, whole_picture
+from modelyard.sources.scans import FILES_PER_SCAN, load_files, path_of_uri
+from modelyard.sources.sheets import SmallJpeg, cut_sheet, deal_to_sheets, files_of_sheet, sheet_file
+from modelyard.sources.tiff import DeepLayout
 from modelyard.tasks import Batches, map_batches
 from modelyard.workspace import new_folder, scratch_table, store
 
@@ -35,9 +44,9 @@ COMMON_FORMATS = ("jpeg", "png", "bmp")
 ALL_FORMATS = (*COMMON_FORMATS, "tiff")
 
 PARTITIONS_PER_CORE_AND_WAVE = 2
-# Spark holds the listing of a scan in memory, so a large wave is decoded in several scans.
-FILES_PER_SCAN = 500_000
 
+_TRAY_SCHEMA = "name string, singles bigint, sheets bigint, in_place bigint"
+_IN_PLACE_LIST = "in-place.json"
 _LONGEST_SEGMENT = 200
 
 
@@ -59,88 +68,160 @@ def decode_files(
     The format is told by content, whatever the name. Grey is repeated, palettes are looked up,
     alpha is dropped and 16-bit values keep their high byte. Data after the end of a JPEG and further
     pages of a TIFF are ignored. Files that are not a whole picture in one of ``formats`` give no row.
+    Rows of ``read_folder_tree`` say in ``scan_path`` where their bytes lie, and are decoded there.
     ``before_storing`` is applied to each wave of pictures, and must keep their columns.
     """
     spark = files.sparkSession
     if table is None:
         decode_into = partial(decode_files, files, formats=formats, before_storing=before_storing)
         return scratch_table(spark, "decoded-pictures", decode_into)
-    staging, mode = new_folder(spark, "picture-files"), "overwrite"
-    for trays in _staged_scans(files, Folder(staging), formats):
-        wave = _decode_trays(spark, [f"{staging}/{tray}" for tray in trays])
+    mode = "overwrite"
+    for wave in _decoded_scans(files, formats):
         (before_storing(wave) if before_storing else wave).write.parquet(table, mode)
         mode = "append"
-        numbers = spark.range(len(trays), numPartitions=len(trays))
-        map_batches(numbers, partial(_clear, Folder(staging), trays), numbers.schema).collect()
     if mode == "overwrite":
         return store(small_table(spark, [], DECODED_SCHEMA), table)
     return spark.read.schema(DECODED_SCHEMA).parquet(table)
 
 
-def _staged_scans(files: DataFrame, staging: Folder, formats: Collection[str]) -> Iterator[list[str]]:
+def _decoded_scans(files: DataFrame, formats: Collection[str]) -> Iterator[DataFrame]:
+    """The pictures, scan by scan. A scan's copies are removed when the next is asked for."""
+    spark = files.sparkSession
+    root = new_folder(spark, "picture-files")
+    staging = Folder(root)
+    for trays in _staged_scans(files, staging, formats):
+        spare = uuid.uuid4().hex
+        yield _decode_trays(spark, root, trays, spare)
+        names = [tray.name for tray in trays]
+        if staging.exists(spare):
+            yield _decode_trays(spark, root, [Row(name=spare, singles=1, sheets=0, in_place=0)], spare)
+            names.append(spare)
+        numbers = spark.range(len(names), numPartitions=len(names))
+        map_batches(numbers, partial(_clear, staging, names), numbers.schema).collect()
+
+
+def _staged_scans(files: DataFrame, staging: Folder, formats: Collection[str]) -> Iterator[Sequence[Row]]:
     """Lay out one wave of partitions after another, and yield its trays a scan's worth at a time."""
-    context, contents = files.sparkSession.sparkContext, files.select(*FILE_KEY, "file_bytes")
+    context = files.sparkSession.sparkContext
+    contents = files.select(*FILE_KEY, "file_bytes", *{"scan_path"}.intersection(files.columns))
     # Only an RDD can be asked for some of its partitions. It carries one small row per task.
-    staged = map_batches(contents, partial(_stage, staging, formats), "name string, files bigint").rdd
+    staged = map_batches(contents, partial(_lay_out, staging, formats), _TRAY_SCHEMA).rdd
     wave_size = PARTITIONS_PER_CORE_AND_WAVE * context.defaultParallelism
     for wave in batched(range(staged.getNumPartitions()), wave_size):
         if trays := context.runJob(staged, list, list(wave)):
-            trays_per_scan = max(1, FILES_PER_SCAN // max(tray.files for tray in trays))
-            yield from map(list, batched((tray.name for tray in trays), trays_per_scan))
-
-
-def _clear(staging: Folder, trays: list[str], batches: Batches) -> Batches:
-    for batch in batches:
-        for number in batch["id"].to_pylist():
-            staging.filesystem.delete_dir(f"{staging.root}/{trays[number]}")
-        yield batch
-
+            fullest = max(tray.singles + tray.sheets + tray.in_place for tray in trays)
+            yield from batched(trays, max(1, FILES_PER_SCAN // fullest))
 
-def _decode_trays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    reader = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True)
-    # Left alone, Spark would start a task for every 32 files, however small they are.
-    tasks = max(len(paths), spark.sparkContext.defaultParallelism)
-    images = reader.load(paths).select("image.*").coalesce(tasks)
-    return map_batches(images, _as_rgb_rows, DECODED_SCHEMA)
 
-
-def _stage(staging: Folder, formats: Collection[str], batches: Batches) -> Batches:
-    """Lay out a task's whole pictures in a folder of its own, a tray; yield its name and size.
+def _lay_out(staging: Folder, formats: Collection[str], batches: Batches) -> Batches:
+    """Fill a tray with what a task's whole pictures need; yield its name and counts.
 
     The name is random, so the half-filled tray of a lost task is never read.
     """
-    tray, file_count = uuid.uuid4().hex, 0
+    tray, singles, sheets, in_place = uuid.uuid4().hex, 0, 0, []
     for batch in batches:
+        jpegs = []
         for file in batch.to_pylist():
-            image_format, content = whole_picture(file["file_bytes"] or b"") or (None, None)
-            if image_format in formats:
-                name = _safe_name(file["folder"], file["file_name"], image_format)
-                staging.write_in_place(f"{tray}/{name}", content)
-                file_count += 1
-    if file_count:
-        yield pa.record_batch({"name": [tray], "files": [file_count]})
+            name, picture = (file["folder"], file["file_name"]), whole_picture(file["file_bytes"] or b"")
+            if picture is None or picture.image_format not in formats:
+                continue
+            tail = f"/{posixpath.join(*name)}"
+            if (file.get("scan_path") or "").endswith(tail) and picture.content == file["file_bytes"]:
+                in_place.append((picture.image_format, tail.count("/"), file["scan_path"]))
+            elif picture.plain_jpeg_size:
+                jpegs.append(SmallJpeg(*name, *picture.plain_jpeg_size, picture.content))
+            else:
+                _copy_singly(staging, tray, name, picture)
+                singles += 1
+        for lot in deal_to_sheets(jpegs):
+            if len(lot) == 1:
+                _copy_singly(staging, tray, lot[0][:2], WholePicture("jpeg", lot[0].content))
+                singles += 1
+            else:
+                staging.write_in_place(f"{tray}/sheets/{sheets}", sheet_file(lot))
+                staging.write_json(f"{tray}/captions/{sheets}", [jpeg[:-1] for jpeg in lot])
+                sheets += 1
+    if in_place:
+        staging.write_json(f"{tray}/{_IN_PLACE_LIST}", in_place)
+    if singles or sheets or in_place:
+        counts = {"singles": [singles], "sheets": [sheets], "in_place": [len(in_place)]}
+        yield pa.record_batch({"name": [tray]} | counts)
+
+
+def _copy_singly(staging: Folder, tray: str, name: Sequence[str], picture: WholePicture) -> None:
+    """The copy's path spells what is known of the file: ``@`` opens it and ``~`` continues a long one."""
+    facts = json.dumps([*name, picture.image_format, picture.deep_layout], ensure_ascii=False)
+    text = base64.urlsafe_b64encode(facts.encode()).decode().rstrip("=")
+    segments = (text[cut : cut + _LONGEST_SEGMENT] for cut in range(0, len(text), _LONGEST_SEGMENT))
+    staging.write(f"{tray}/singles/@{'/~'.join(segments)}", picture.content)
+
+
+def _facts_of_copy(origin: str) -> list:
+    return json.loads(base64.urlsafe_b64decode(origin.rpartition("@")[2].replace("/~", "") + "=="))
+
+
+def _clear(staging: Folder, trays: list[str], batches: Batches) -> Batches:
+    for batch in batches:
+        for number in batch["id"].to_pylist():
+            staging.filesystem.delete_dir(f"{staging.root}/{trays[number]}")
+        yield batch
 
 
-def _safe_name(*parts: str) -> str:
-    """A relative path that spells ``parts``: ``@`` opens it and ``~`` continues a long one."""
-    text = base64.urlsafe_b64encode("\0".join(parts).encode()).decode().rstrip("=")
-    cuts = range(0, len(text), _LONGEST_SEGMENT)
-    return "@" + "/~".join(text[cut : cut + _LONGEST_SEGMENT] for cut in cuts)
+def _decode_trays(spark: SparkSession, root: str, trays: Sequence[Row], spare: str) -> DataFrame:
+    """The pictures of ``trays``. Those on a sheet that one of them spoils go to the tray ``spare``."""
+    staging, tasks = Folder(root), max(len(trays), spark.sparkContext.defaultParallelism)
 
+    def scan(paths: list[str], kind: str, name_depth: int) -> DataFrame:
+        images = load_files(spark, "image", paths, dropInvalid=kind != "sheets").select("image.*")
+        name = F.substring_index(path_of_uri(F.col("origin")), "/", -name_depth)
+        # Left alone, Spark would start a task for every 32 files, however small they are.
+        return images.coalesce(tasks).withColumns({"kind": F.lit(kind), "name": name})
 
-def _parts_of(origin: str) -> list[str]:
-    text = origin.rpartition("@")[2].replace("/~", "")
-    return base64.urlsafe_b64decode(text + "==").decode().split("\0")
+    paths = defaultdict(list)
+    for tray in trays:
+        for kind in ("sheets", "singles"):
+            if tray[kind]:
+                paths[kind, 3].append(f"{root}/{tray.name}/{kind}")
+        if tray.in_place:
+            for image_format, depth, path in staging.read_json(f"{tray.name}/{_IN_PLACE_LIST}"):
+                paths[image_format, depth].append(path)
+    images = reduce(DataFrame.union, (scan(listed, *key) for key, listed in paths.items()))
+    return map_batches(images, partial(_as_rgb_rows, staging, spare), DECODED_SCHEMA)
 
 
-def _as_rgb_rows(batches: Batches) -> Batches:
-    """Turn the grey, BGR or BGRA rows of the image source into RGB rows with their real names."""
+def _as_rgb_rows(staging: Folder, spare: str, batches: Batches) -> Batches:
     for batch in batches:
-        names = zip(*map(_parts_of, batch["origin"].to_pylist()), strict=True)
-        pixels = []
-        for data, channels in zip(batch["data"], batch["nChannels"].to_pylist(), strict=True):
-            values = np.frombuffer(data.as_buffer(), np.uint8)
-            planes = [values[min(source, channels - 1) :: channels] for source in (2, 1, 0)]
-            pixels.append(np.stack(planes, axis=1).tobytes())
-        columns = [*map(pa.array, names), batch["height"], batch["width"], pa.array(pixels)]
-        yield pa.record_batch(columns, [*FILE_KEY, "image_format", "height", "width", "pixels"])
+        described = zip(batch.drop_columns("data").to_pylist(), batch["data"], strict=True)
+        rows = [
+            (*facts, *picture.shape[:2], picture.tobytes())
+            for image, data in described
+            for *facts, picture in _pictures_of(image, data.as_buffer(), staging, spare)
+        ]
+        if rows:
+            names = [*FILE_KEY, "image_format", "height", "width", "pixels"]
+            types = [*[pa.string()] * 3, pa.int32(), pa.int32(), pa.binary()]
+            yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), names)
+
+
+def _pictures_of(image: dict, data: pa.Buffer, staging: Folder, spare: str) -> Iterator[tuple]:
+    """Folder, file name, format and RGB pixels of what one row of the image source holds."""
+    if image["kind"] == "singles":
+        *facts, deep_layout = _facts_of_copy(image["origin"])
+        yield *facts, DeepLayout(*deep_layout).high_bytes(data) if deep_layout else _as_rgb(image, data)
+    elif image["kind"] == "sheets":
+        captions = staging.read_json(image["name"].replace("/sheets/", "/captions/"))
+        jpegs = [SmallJpeg(*caption) for caption in captions]
+        if len(data):
+            for jpeg, picture in zip(jpegs, cut_sheet(_as_rgb(image, data), jpegs), strict=True):
+                yield jpeg.folder, jpeg.file_name, "jpeg", picture
+        else:
+            for jpeg, content in zip(jpegs, files_of_sheet(staging.read(image["name"])), strict=True):
+                _copy_singly(staging, spare, jpeg[:2], WholePicture("jpeg", content))
+    else:
+        yield *posixpath.split(image["name"]), image["kind"], _as_rgb(image, data)
+
+
+def _as_rgb(image: dict, data: pa.Buffer) -> np.ndarray:
+    """The image source gives grey, BGR or BGRA."""
+    values = np.frombuffer(data, np.uint8).reshape(image["height"], image["width"], -1)
+    return np.stack([values[:, :, min(source, values.shape[2] - 1)] for source in (2, 1, 0)], axis=2)

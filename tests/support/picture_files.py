@@ -44,14 +44,56 @@ def bmp_file(picture):
     return b"BM" + struct.pack("<IHHI", 54 + len(body), 0, 0, 54) + info + body
 
 
-def tiff_file(picture, order="<", deflated=False):
-    body = zlib.compress(picture.tobytes()) if deflated else picture.tobytes()
-    height, width = picture.shape[:2]
-    tags = {256: width, 257: height, 258: 8, 259: 8 if deflated else 1, 262: 2, 273: 122, 277: 3}
-    tags |= {278: height, 279: len(body)}
-    entries = b"".join(struct.pack(f"{order}HHIHH", tag, 3, 1, value, 0) for tag, value in tags.items())
-    start = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HIH", 42, 8, len(tags))
-    return start + entries + bytes(4) + body
+def _literal_lzw(data):
+    """LZW that never refers back: nine-bit literals, with the table cleared before codes would grow."""
+    codes = [code for at in range(0, len(data), 200) for code in (256, *data[at : at + 200])]
+    bits = "".join(f"{code:09b}" for code in (*codes, 257))
+    return np.packbits(list(map(int, bits))).tobytes()
+
+
+def _literal_pack_bits(data):
+    runs = (data[at : at + 128] for at in range(0, len(data), 128))
+    return b"".join(bytes([len(run) - 1]) + run for run in runs)
+
+
+TIFF_COMPRESSIONS = {
+    "plain": (1, bytes),
+    "lzw": (5, _literal_lzw),
+    "deflate": (8, zlib.compress),
+    "pack-bits": (32773, _literal_pack_bits),
+}
+
+
+def tiff_file(
+    picture, order="<", compression="plain", rows=None, tile=None, planar=False, differences=False, tags=None
+):
+    """A TIFF of the picture's own sample type, in strips of ``rows`` or in square tiles."""
+    (height, width, samples), (scheme, compress) = picture.shape, TIFF_COMPRESSIONS[compression]
+    down, across = (tile, tile) if tile else (rows or height, width)
+    padded = np.pad(picture, [(0, -height % down if tile else 0), (0, -width % across), (0, 0)])
+    pieces = [
+        plane[top : top + down, left : left + across]
+        for plane in (np.dsplit(padded, samples) if planar else [padded])
+        for top in range(0, height, down)
+        for left in range(0, width, across)
+    ]
+    if differences:
+        pieces = [np.diff(piece, axis=1, prepend=picture.dtype.type(0)) for piece in pieces]
+    bodies = [compress(piece.astype(picture.dtype.newbyteorder(order)).tobytes()) for piece in pieces]
+    sizes, first_body = list(map(len, bodies)), 1024
+    starts = (first_body + np.cumsum([0, *sizes[:-1]])).tolist()
+    shorts = {256: [width], 257: [height], 258: [8 * picture.itemsize] * samples, 259: [scheme]}
+    shorts |= {262: [1 + (samples > 2)], 277: [samples], 284: [1 + planar], 317: [1 + differences]}
+    shorts |= ({322: [tile], 323: [tile]} if tile else {278: [down]}) | (tags or {})
+    longs = {324: starts, 325: sizes} if tile else {273: starts, 279: sizes}
+    entries, outside = b"", b""
+    for tag, values in sorted((shorts | longs).items()):
+        packed = struct.pack(f"{order}{len(values)}{'I' if tag in longs else 'H'}", *values)
+        if len(packed) > 4:
+            packed, outside = struct.pack(f"{order}I", 256 + len(outside)), outside + packed
+        entries += struct.pack(f"{order}HHI4s", tag, 3 + (tag in longs), len(values), packed)
+    start = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HIH", 42, 8, len(entries) // 12)
+    return ((start + entries).ljust(256, b"\0") + outside).ljust(first_body, b"\0") + b"".join(bodies)
 
 
 def with_thumbnail(jpeg):
