@@ -6,79 +6,47 @@ split here with built-in string functions. A record is one line, ended by LF or
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.filesystem import Folder
 from modelyard.sources.csv_files import MISSING_MARKERS
-from modelyard.sources.folder_trees import deal_by_size, list_folder_tree
-from modelyard.tasks import Batches, map_batches
-from modelyard.workspace import materialize, qualified
-
-BYTES_PER_SPLIT = 8 * 2**20
-LINES_PER_BLOCK = 1_000
+from modelyard.sources.text_blocks import LINES_PER_BLOCK, read_text_blocks
 
 # A comma and the field after it, quoted or plain. Matching ends at the first badly quoted field.
 _NEXT_FIELD = r'\G,("(?:[^"]++|"")*+"(?=,|\z)|(?!")[^,]*+)'
 
 
 def read_csv_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The UTF-8 files below ``root``, of any size, in splits of whole lines.
+    """The UTF-8 files below ``root``, of any size, in blocks of whole lines.
 
-    A row has ``folder``, ``file_name`` (the path below ``root``), ``modified_at``, the split's
-    ``csv_text``, the file's ``header`` and the number of ``lines_before`` the split. A split owns
-    the lines that follow the line ends within its bytes, so counting those numbers all lines.
+    A row has ``folder``, ``file_name`` (the path below ``root``), ``modified_at``, the file's
+    ``header``, and the block's ``csv_text``, its ``line_count`` and the ``lines_before`` it.
     """
-    tree = Folder(qualified(spark, root))
-    last_byte = F.greatest(F.col("byte_count") - 1, F.lit(0))
-    splits = list_folder_tree(spark, root).withColumns(
-        {
-            "file_name": F.concat_ws("/", F.nullif("folder", F.lit("")), "file_name"),
-            "start": F.explode(F.sequence(F.lit(0), last_byte, F.lit(BYTES_PER_SPLIT))),
-        }
-    )
-    left = F.col("byte_count") - F.col("start")
-    sized = {"byte_count": F.least(left, F.lit(BYTES_PER_SPLIT)), "is_last": left <= BYTES_PER_SPLIT}
-    splits = splits.withColumns(sized)
-
-    followed = deal_by_size(splits.where("NOT is_last"), ["file_name", "start"])
-    schema = "file_name string, start bigint, line_ends bigint"
-    counts = map_batches(followed, partial(_count_line_ends, tree), schema)
-    so_far = F.sum("line_ends").over(Window.partitionBy("file_name").orderBy("start"))
-    numbers = counts.select("file_name", "start", (so_far + 1).alias("lines_before"))
-    numbered = materialize(splits.join(numbers, ["file_name", "start"], "left"), "csv-splits")
-
-    schema = f"{numbered.schema.toDDL()}, header binary, csv_text binary"
-    read = map_batches(deal_by_size(numbered, ["file_name", "start"]), partial(_read_lines, tree), schema)
-    texts = (F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("csv_text", "header"))
-    return read.select("folder", "file_name", "modified_at", *texts, "lines_before")
+    blocks = read_text_blocks(spark, root).withColumnsRenamed({"first_line": "header", "text": "csv_text"})
+    return blocks.withColumn("header", F.regexp_replace("header", r"\r?\n\z", ""))
 
 
 def numbered_lines(files: DataFrame, **per_header: Column) -> DataFrame:
     """Replace ``csv_text`` by ``line_no`` and ``line_text``, for the header and each line with text.
 
     Lines also get their file's ``header``, the ``names`` in it, and the ``per_header`` columns, which
-    are computed from those. They are dealt out in blocks, so that many tasks share a large file.
+    are computed from those. They are dealt out in blocks, so that many tasks share a large file;
+    rows that state their ``line_count`` are such blocks already.
     """
     if "header" not in files.columns:
         files = files.withColumns({"header": F.lit(None), "lines_before": F.lit(None)})
     lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
     header = F.regexp_replace(F.coalesce("header", F.get("lines", 0)), r"\A\x{FEFF}", "")
     first = F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(LINES_PER_BLOCK)))
-    dealt = (
+    blocks = (
         files.withColumn("lines", lines)
         .withColumn("header", header)
         .withColumn("first", first)
         .withColumn("block", F.slice("lines", F.col("first"), LINES_PER_BLOCK))
         .withColumn("first", F.coalesce("lines_before", F.lit(0)).cast("bigint") + F.col("first"))
-        .drop("csv_text", "lines", "lines_before")
-        .repartition("file_name", "first")
+        .drop("csv_text", "lines", "line_count", "lines_before")
     )
+    dealt = blocks if "line_count" in files.columns else blocks.repartition("file_name", "first")
     return (
         dealt.withColumn("names", F.transform(split_fields(F.col("header")), _unquote))
         .withColumns(per_header)
@@ -110,32 +78,3 @@ def layout_fault(line: Column, fields: Column, field_limit: Column) -> Column:
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _opened(tree: Folder, batches: Batches) -> Iterator[tuple[pa.RecordBatch, dict, io.BufferedReader]]:
-    for batch in batches:
-        for row, split in enumerate(batch.select(["file_name", "start", "byte_count"]).to_pylist()):
-            with io.BufferedReader(tree.open(split["file_name"])) as file:
-                yield batch.slice(row, 1), split, file
-
-
-def _count_line_ends(tree: Folder, batches: Batches) -> Batches:
-    """Each split's line ends, under the start of the split after it."""
-    for _, split, file in _opened(tree, batches):
-        file.seek(split["start"])
-        line_ends = file.read(split["byte_count"]).count(b"\n")
-        row = [split["file_name"], split["start"] + split["byte_count"], line_ends]
-        yield pa.record_batch([[value] for value in row], ["file_name", "start", "line_ends"])
-
-
-def _read_lines(tree: Folder, batches: Batches) -> Batches:
-    for row, split, file in _opened(tree, batches):
-        header = file.readline().replace(b"\r\n", b"\n").removesuffix(b"\n")
-        file.seek(split["start"])
-        content = file.read(split["byte_count"])
-        if split["start"]:
-            _, line_end, content = content.partition(b"\n")
-            if not line_end:
-                continue
-        row = row.append_column("header", pa.array([header]))
-        yield row.append_column("csv_text", pa.array([content + file.readline()]))

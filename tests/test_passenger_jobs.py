@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from modelyard.plans import deliveries, deliveries_sql, mortality, passengers
+from modelyard.session import with_settings
 from modelyard.sources import csv_lines
 from modelyard.sources.schemas import PASSENGER_HEADERS
 from tests.support.awkward import PASSENGER_FILES, PASSENGERS, at
@@ -60,17 +61,18 @@ def test_deliveries_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize("bytes_per_split", [7, 1_000])
-def test_files_are_read_in_splits_with_the_same_line_numbers(
-    spark, awkward_dir, tmp_path, monkeypatch, bytes_per_split
-):
-    monkeypatch.setattr(csv_lines, "BYTES_PER_SPLIT", bytes_per_split)
+def test_files_are_read_in_splits_with_the_same_line_numbers(spark, awkward_dir, tmp_path, bytes_per_split):
     (tmp_path / "passenger_files").mkdir()
     for name, _, text in PASSENGER_FILES:
         (tmp_path / "passenger_files" / name).write_bytes(text.encode())
-    bulk = csv_lines.read_csv_folder(spark, f"{tmp_path}/passenger_files").where("file_name = 'bulk.csv'")
+    splits = {"spark.sql.files.maxPartitionBytes": bytes_per_split, "spark.sql.files.maxPartitionNum": 8}
+    with with_settings(spark, splits):
+        blocks = csv_lines.read_csv_folder(spark, f"{tmp_path}/passenger_files")
+    bulk = blocks.where("file_name = 'bulk.csv'")
     assert max(len(split.csv_text) for split in bulk.collect()) < bytes_per_split + 100
-    lines = deliveries.passenger_csv_ingest(spark, str(tmp_path))
-    assert_matches_sql(lines, deliveries_sql.ACCEPTED_LINES, awkward_dir)
+    in_splits = deliveries.take_in(blocks.withColumnRenamed("modified_at", "exported_at"), f"{tmp_path}/bad")
+    for lines in (in_splits.drop("exported_at"), deliveries.passenger_csv_ingest(spark, str(tmp_path))):
+        assert_matches_sql(lines, deliveries_sql.ACCEPTED_LINES, awkward_dir)
 
 
 def test_a_one_line_delivery_rewrites_no_stored_file(spark, awkward_dir, tmp_path, out_dir):
