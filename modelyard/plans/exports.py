@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.scalars import finite_or_null
 from modelyard.session import concurrently, small_table
 from modelyard.sources.exports import ExportColumn, export_lines, settle_types, typed_records
 from modelyard.sources.tables import read_table
@@ -15,6 +16,7 @@ from modelyard.workspace import Outputs, materialize, release
 
 _COLUMN_KEY = ["export_name", "column_name"]
 _CELLS = "export_name string, column_name string, bigint bigint, double double, string string"
+_SUM_SCALE = 2.0**64
 
 
 def passenger_csv_inferred_types(
@@ -65,6 +67,9 @@ def _column_figures(cells: DataFrame) -> DataFrame:
     number, rows = F.coalesce("bigint", "double"), F.col("count")
     present = number.isNotNull() | F.isnotnull("string")
     value_count = F.sum(F.when(present, rows))
+    # Where the plain sum overflows, a power of two scales the values down without rounding them.
+    scaled_mean = F.sum(number / _SUM_SCALE * rows) / value_count * _SUM_SCALE
+    mean = F.coalesce(finite_or_null(F.sum(number * rows) / value_count), scaled_mean)
     return (
         cells.groupBy(*cells.columns)
         .count()
@@ -75,6 +80,6 @@ def _column_figures(cells: DataFrame) -> DataFrame:
             F.count_if(present).alias("distinct_count"),
             F.min(number).alias("min_number"),
             F.max(number).alias("max_number"),
-            (F.sum(number * rows) / value_count).alias("mean_number"),
+            F.greatest(F.min(number), F.least(mean, F.max(number))).alias("mean_number"),
         )
     )

@@ -181,6 +181,13 @@ def test_inferred_types_of_plain_folders(spark, tmp_path, out_dir):
     assert sorted(line["line_no"] for line in stored(out_dir, "quarantine")) == [4, 5]
 
 
+def test_the_mean_of_huge_and_of_tiny_numbers_is_exact(spark, tmp_path):
+    text = "huge,mixed,tiny\n1e308,1.5e308,1e-320\n1e308,1.5e308,3e-320\n1e308,-1.5e308\n"
+    folder = write_tables(tmp_path, passenger_exports=[("a.csv", "extremes", text)])
+    means = exports.passenger_csv_inferred_types(spark, folder).select("column_name", "mean_number")
+    assert rows(means) == [("huge", 1e308), ("mixed", pytest.approx(5e307)), ("tiny", 2e-320)]
+
+
 def test_unvalued_districts_are_filled_with_the_training_medians(spark, tmp_path, out_dir):
     corners = [*np.eye(8).tolist(), [0.0] * 8, *[[2.0] * 8] * 9]
     training = [(no, x, 10 + float(np.arange(1, 9) @ x)) for no, x in enumerate(corners)]
