@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 5_000
@@ -18,12 +19,8 @@ def lookup(df: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
     is not all of them, the others are shuffled, and none of those is heavy enough to cause skew.
     Rows with a null key are not shuffled either.
     """
-    heaviest = table.orderBy(F.desc(weight)).limit(BROADCAST_ROWS).drop(weight)
-    rows = heaviest.toArrow()
-    is_whole_table = rows.num_rows < BROADCAST_ROWS and rows.nbytes <= BROADCAST_BYTES
-    while rows.nbytes > BROADCAST_BYTES:
-        rows = rows.slice(0, rows.num_rows // 2)
-    hot = F.broadcast(df.sparkSession.createDataFrame(rows, heaviest.schema))
+    rows, is_whole_table = _heaviest(table, weight)
+    hot = F.broadcast(df.sparkSession.createDataFrame(rows, table.drop(weight).schema))
     if is_whole_table:
         joined = df.join(hot, key, "left")
     else:
@@ -45,3 +42,20 @@ def with_group_stats(df: DataFrame, by: Sequence[str], **stats: Column) -> DataF
     table = df.groupBy(*by).agg(F.count("*").alias("_rows"), *aggregates)
     table = table.select(F.struct(*by).alias("_group"), "_rows", *stats)
     return lookup(grouped, table, "_group", "_rows").drop("_group")
+
+
+def _heaviest(table: DataFrame, weight: str) -> tuple[pa.Table, bool]:
+    """The heaviest rows that fit the broadcast bounds, and if that is all. No other row is collected."""
+    values = table.drop(weight).columns
+    top = table.orderBy(F.desc(weight)).limit(BROADCAST_ROWS)
+    # The limit has gathered these rows in one partition.
+    in_order = Window.partitionBy("_partition").orderBy(F.desc(weight))
+    size = F.octet_length(F.to_json(F.struct(*values)))
+    measured = top.withColumn("_partition", F.spark_partition_id()).select(
+        *values,
+        F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_bytes"),
+        F.lead("_partition").over(in_order).isNull().alias("_is_last"),
+    )
+    rows = measured.where(F.col("_bytes") <= BROADCAST_BYTES).toArrow()
+    is_all = any(rows["_is_last"].to_pylist()) if len(rows) else table.isEmpty()
+    return rows.select(values), is_all and len(rows) < BROADCAST_ROWS
