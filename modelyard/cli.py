@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,14 @@ from modelyard.sources.tables import write_result
 
 Jobs = dict[str, Callable[..., DataFrame]]
 
+RECIPE_OPTIONS = {
+    "replicas": "how many tasks train side by side (default: more for more pictures)",
+    "local_steps": "the most batches that a task takes before the weights are averaged",
+    "epochs": "the most passes over the training pictures",
+    "batch_size": "the pictures in one step",
+    "seed": "decides the first weights, the order of the pictures and their augmentation",
+}
+
 
 def jobs_in(module: ModuleType) -> Jobs:
     """A module's public functions that take a session and a data folder, by name."""
@@ -44,10 +53,15 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.set_defaults(job=job, out=None)
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         if "out_dir" in _parameters(job):
-            command.add_argument("--out", required=True, help="the folder for what the job writes")
+            command.add_argument("--out", dest="out_dir", required=True, help="the folder to write to")
+        if "model_dir" in _parameters(job):
+            command.add_argument("--model", dest="model_dir", help="use this saved model and train none")
+        if "recipe" in _parameters(job):
+            for option, meaning in RECIPE_OPTIONS.items():
+                command.add_argument(f"--{option.replace('_', '-')}", type=int, help=meaning)
         command.add_argument("--result", help="store the returned table here and do not show it")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
         command.add_argument("--master", help="the Spark master, if spark-submit has not set one")
@@ -56,13 +70,21 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     options = build_parser(jobs or find_jobs()).parse_args(argv)
-    outputs = {"out_dir": options.out} if options.out else {}
-    result = options.job(build_session(options.master), options.data_dir, **outputs)
+    arguments = _job_arguments(options)
+    result = options.job(build_session(options.master), options.data_dir, **arguments)
     if options.result:
         write_result(result, options.result, options.format)
     else:
         result.show(truncate=40)
 
 
+def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    arguments = {name: given[name] for name in ("out_dir", "model_dir") if name in given}
+    if changes := {name: given[name] for name in RECIPE_OPTIONS if name in given}:
+        arguments["recipe"] = replace(inspect.signature(options.job).parameters["recipe"].default, **changes)
+    return arguments
+
+
 def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)

@@ -1,9 +1,11 @@
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from modelyard import cli
+from modelyard.models.training import FULL_RECIPE
 from modelyard.plans.passengers import passenger_csv_export
 from tests.support.tables import stored
 
@@ -30,3 +32,16 @@ def test_help_and_readme_list_every_job(capsys):
         cli.main(["--help"])
     for text in (capsys.readouterr().out, README):
         assert set(cli.find_jobs()) <= set(re.findall(r"\w+", text))
+
+
+def test_training_options_change_the_jobs_own_recipe():
+    def arguments(*argv):
+        return cli._job_arguments(cli.build_parser(cli.find_jobs()).parse_args([*argv, "data", "--out", "o"]))
+
+    assert arguments("image_cnn_training") == {"out_dir": "o"}
+    changed = arguments("image_cnn_training", "--replicas", "64", "--seed", "0")["recipe"]
+    assert changed == replace(FULL_RECIPE, replicas=64, seed=0)
+    assert arguments("image_classifier_training", "--local-steps", "9")["recipe"].architecture == "compact"
+    assert arguments("label_photos_with_trained_model", "--model", "m") == {"out_dir": "o", "model_dir": "m"}
+    with pytest.raises(ValueError, match="replicas must be at least 1"):
+        arguments("image_cnn_training", "--replicas", "0")
