@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from modelyard.llm import (
     jaccard,
     kneser_ney,
     language,
+    lexical_search,
     licenses,
+    mixing,
     packing,
     quality,
     sharding,
 )
+from modelyard.llm.periodic_runs import find_periodic_runs
 from modelyard.llm.tables import read_corpus_table, read_documents, read_pages
 from modelyard.llm.tokens import TextEncoder
 from modelyard.workspace import materialize
@@ -27,6 +31,7 @@ N_SHARDS = 8
 MIN_QUALITY = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +139,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best by BM25."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return lexical_search.rank_documents(read_documents(spark, data_dir), items)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document repeats itself three times or more, and give it without the repeats."""
+    return find_periodic_runs(read_documents(spark, data_dir))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    mixture = mixing.Mixture(lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))))
+    mix = mixing.mix_sources(read_documents(spark, data_dir), mixture).withColumn("share", F.get("shares", 0))
+    return mix.select("doc_id", "size", "share.source_size", "share.target", "taken", "share.source")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether ``doc_id`` falls into one of some reproducible folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

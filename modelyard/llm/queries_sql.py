@@ -77,3 +77,51 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
 """
+
+BEST_DOCUMENTS = r"""
+WITH occurrences AS (
+    SELECT doc_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+), wanted AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM occurrences
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS holders,
+        sum(count(*)) OVER (PARTITION BY doc_id) AS length
+    FROM occurrences GROUP BY doc_id, term
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * holders + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM wanted JOIN postings USING (term), corpus GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+SOURCE_TARGETS = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [5, 2, 1][1 + (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3] AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    -- The words per unit of weight if all sources before this one are at their caps.
+    SELECT (sum(source_size) OVER () - 3 * (sum(source_size) OVER so_far - source_size))
+        / (sum(weight) OVER () - sum(weight) OVER so_far + weight) AS level
+    FROM sources WINDOW so_far AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size,
+    least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target, sized.source
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""

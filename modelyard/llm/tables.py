@@ -20,7 +20,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _for_every_core(table: DataFrame, key: str) -> DataFrame:
-    """Deal out a table whose few row groups would leave most cores idle. Finding out reads no column."""
+    """Deal out a table whose few row groups would leave most cores idle.
+
+    Only a table of few files is looked into for this, and none of its columns is read.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(table.inputFiles()) > cores:
+        return table
     filled_splits = table.select(F.spark_partition_id()).distinct().count()
     return table.repartition(cores, key) if 2 * filled_splits <= cores else table

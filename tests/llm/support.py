@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from modelyard.session import small_table
@@ -57,3 +58,18 @@ def jaccard_groups(rows, threshold=0.75, width=5):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
     return smallest_reachable(sets, links)
+
+
+def runs_at_every_lag(words, min_words=24, min_repeats=3):
+    codes, periods = np.array([*map({word: no for no, word in enumerate(words)}.get, words)]), {}
+    for lag in range(1, len(words) // min_repeats + 1):
+        misses = np.flatnonzero(np.r_[True, codes[lag:] != codes[:-lag], True])
+        lengths = np.diff(misses) - 1 + lag
+        for at in np.flatnonzero(lengths >= max(min_words, min_repeats * lag)):
+            periods.setdefault((int(misses[at]), int(lengths[at])), lag)
+    return sorted(((*stretch, lag) for stretch, lag in periods.items()), key=lambda run: run[::2])
+
+
+def outside_repeats(words, runs):
+    dropped = {no for start, length, period in runs for no in range(start + period, start + length)}
+    return [word for no, word in enumerate(words) if no not in dropped]
