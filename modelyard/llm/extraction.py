@@ -1,67 +1,61 @@
 """Extracting the main text of web pages with wrappers inferred per host.
 
-Each task aligns the pages it reads into one partial wrapper per host. Only these are shuffled, and
-they are aligned with each other in two steps, so a host with a third of all pages is learnt by all
-tasks together. Every page is then aligned with its host's wrapper, which says what its blocks are.
-
-A host whose pages do not fit one wrapper gets several. Its pages are parted by the leading digits of
-their layout signatures, by more digits where a part is still too large, until each page is in one.
+Only outlines are shuffled: a page's tags and the digests of its texts. A host's distinct outlines
+are dealt by their hash into lots, each lot is aligned into a wrapper, and lots of wrappers are
+aligned in turn until the host has one. So a host with a third of all pages is learnt by many tasks,
+and every step's members and their order follow from the pages alone. Each page is then matched with
+its host's wrapper, which says what its blocks are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable
+from functools import lru_cache, partial
+from itertools import batched, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
 
 from modelyard.llm.main_content import article_blocks
 from modelyard.llm.markup import read_page
-from modelyard.llm.wrappers import Term, align, from_bytes, to_bytes
-from modelyard.operators.joins import lookup, with_group_stats
+from modelyard.llm.wrappers import Wrapper, tag_of
+from modelyard.operators.joins import lookup
 from modelyard.tasks import Batches, map_batches, ship_package
 from modelyard.workspace import materialize, release
 
-# The pages of a wrapper that grows beyond this are parted. Only pages of the very same structure
-# cannot be, and their wrapper is no larger than each of them.
-MAX_WRAPPER_TERMS = 4096
-# A task hands its partial wrappers on whenever it has aligned this many terms.
-TERMS_PER_FLUSH = 2**19
-PARTIAL_WRAPPERS_PER_HOST = 64
+MEMBERS_PER_LOT = 256
+# Ids and classes on a smaller share of a host's pages are those pages' own, as anchors are. Their
+# elements are aligned by tag, so that a wrapper does not grow with every page.
+TEMPLATE_NAME_SHARE = 0.01
 
-_WRAPPERS = "host string, layout string, pages bigint, wrapper binary"
-_SIGNED_PAGES = "host string, signature string, wrapper binary"
-_TAG_DIGITS, _NAME_DIGITS, _DIGEST_DIGITS = 4, 8, 16
-_SIGNATURE_DIGITS = 1 + _TAG_DIGITS + _NAME_DIGITS + _DIGEST_DIGITS
+_OUTLINES = "host string, labels array<string>, parents binary, blocks binary"
+_WRAPPERS = "host string, lots bigint, member bigint, pages bigint, wrapper binary"
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One stored row per ``host`` and ``layout``, with the number of its ``pages`` and their ``wrapper``.
+    """One stored row per ``host``, with the number of its distinct ``pages`` and their ``wrapper``.
 
-    ``layout`` is how the signatures of these pages begin, and empty if one wrapper holds the host.
-    ``str(wrappers.from_bytes(wrapper))`` shows the expression. Pages without a host are left out.
+    ``str(Wrapper.from_bytes(wrapper))`` shows the expression. Pages without a host are left out.
     """
     hosted = pages.select(_host(url_col), _source(html_col)).where(F.col("host").isNotNull())
-    wrappers = _merged(map_batches(hosted, _align_pages, _WRAPPERS))
-    overfull = wrappers.where(F.isnull("wrapper"))
-    if overfull.isEmpty():
-        return wrappers
-    signed = map_batches(_within(hosted.withColumn("layout", F.lit("")), overfull), _sign, _SIGNED_PAGES)
-    left = signed.withColumns({"layout": F.lit(""), "pages": F.lit(1)})
-    stored = None
-    while not overfull.isEmpty():
-        earlier, stored = stored, materialize(left, "signed-pages")
-        if earlier is not None:
-            release(earlier)
-        parted = _parted(stored)
-        learnt = _merged(map_batches(parted, _align_wrappers, _WRAPPERS))
-        wrappers, overfull = wrappers.unionByName(learnt), learnt.where(F.isnull("wrapper"))
-        left = _within(parted, overfull)
-    release(stored)
-    return wrappers.where(F.isnotnull("wrapper"))
+    outlines = materialize(map_batches(hosted, _outlines, _OUTLINES).distinct(), "outlines")
+    hosts = materialize(_template_labels(outlines), "hosts")
+    members = lookup(outlines, hosts, "host", "pages").select(
+        *outlines.columns,
+        F.array_except("labels", "template_labels").alias("own_labels"),
+        F.xxhash64(*outlines.columns).alias("member"),
+        "lots",
+    )
+    wrappers = _aligned(members, _add_page)
+    most_left = (hosts.agg(F.max("pages")).first()[0] or 0) / MEMBERS_PER_LOT
+    while most_left > 1:
+        wrappers, most_left = _aligned(wrappers, _add_wrapper), most_left / MEMBERS_PER_LOT
+    wrappers = materialize(wrappers.select("host", "pages", "wrapper"), "wrappers")
+    release(outlines, hosts)
+    return wrappers
 
 
 def extract_main_text(
@@ -74,73 +68,80 @@ def extract_main_text(
     """One row per input row: its id, its url and the ``text`` of its article.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by
-    a space in page order. Null or empty HTML gives the empty text. A page without a host, or from
-    a host or layout that ``wrappers`` (default: inferred from ``pages``) lacks, is its own wrapper.
-    Repeated pages do not make their text a part of the template. Ids may be null or repeated; other
-    columns are ignored.
+    a space in page order. Null or empty HTML gives the empty text, and a page is read whole however
+    long or deep. One without a host, or from a host that ``wrappers`` (default: inferred from
+    ``pages``) lacks, is judged by itself alone. Repeated pages do not make their text a part of the
+    template. The text depends neither on the order of the rows nor on their partitions. Ids may be
+    null or repeated, other columns are ignored, and an empty table gives an empty result.
     """
     ship_package(pages.sparkSession)
     wrappers = infer_wrappers(pages, url_col, html_col) if wrappers is None else wrappers
     own = F.struct(id_col, url_col).alias("own")
-    hosted = _with_wrappers(pages.select(own, _host(url_col), _source(html_col)), wrappers)
+    hosted = lookup(pages.select(own, _host(url_col), _source(html_col)), wrappers, "host", "pages")
     text = F.arrow_udf(_main_texts, "string")("html", "wrapper")
     return hosted.select("own.*", text.alias("text"))
 
 
-def main_text(source: str, wrapper: Term | None = None) -> str:
+def main_text(source: str, wrapper: Wrapper | None = None) -> str:
     """The article of one page."""
-    page, blocks = read_page(source)
-    aligned = align(wrapper, page) if wrapper else page
-    return " ".join(blocks[number] for number in article_blocks(aligned))
+    return " ".join(article_blocks(read_page(source), wrapper or Wrapper()))
+
+
+def _template_labels(outlines: DataFrame) -> DataFrame:
+    """Each host's ``pages`` and ``template_labels``. At first every page is one of its ``lots``."""
+    uses = outlines.select("host", F.explode(F.array_distinct("labels")).alias("label"))
+    sizes = outlines.groupBy("host").agg(F.count("*").alias("pages"))
+    is_shared = F.col("count") >= F.greatest(F.lit(2), TEMPLATE_NAME_SHARE * F.col("pages"))
+    by_host = uses.groupBy("host", "label").count().join(sizes, "host").groupBy("host", "pages")
+    hosts = by_host.agg(F.collect_list(F.when(is_shared, F.col("label"))).alias("template_labels"))
+    return hosts.withColumn("lots", F.col("pages"))
 
 
-def _merged(wrappers: DataFrame) -> DataFrame:
-    """One stored row for all partial wrappers of a layout; ``wrapper`` is null if they overfill it."""
-    salt = F.pmod(F.xxhash64("wrapper"), F.lit(PARTIAL_WRAPPERS_PER_HOST))
-    for keys in (["host", "layout", salt], ["host", "layout"]):
-        together = wrappers.repartition(*keys).sortWithinPartitions("host", "layout", "wrapper")
-        wrappers = map_batches(together, _align_wrappers, _WRAPPERS)
-    return materialize(wrappers, "wrappers")
+def _aligned(members: DataFrame, add: Callable[[Wrapper, dict], None]) -> DataFrame:
+    """Deal each host's members into fewer lots, and make of each lot one member of the next step."""
+    lots = F.ceil(F.col("lots") / MEMBERS_PER_LOT)
+    dealt = members.withColumns({"lots": lots, "lot": F.pmod("member", lots)})
+    # Outlines are small but slow to align, so Spark must not merge their partitions by size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = dealt.repartition(tasks, "host", "lot").sortWithinPartitions("host", "lot", "member")
+    return map_batches(in_order, partial(_align_lots, add), _WRAPPERS)
 
 
-def _within(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The rows whose host and layout are among ``layouts``."""
-    wanted = layouts.select(_key("layout"), "pages", F.lit(True).alias("wanted"))
-    marked = lookup(rows.select("*", _key("layout")), wanted, "key", "pages")
-    return marked.where("wanted").select(rows.columns)
+def _align_lots(add: Callable[[Wrapper, dict], None], batches: Batches) -> Batches:
+    def aligned(key: tuple, members: Iterable[dict]) -> tuple:
+        wrapper = Wrapper()
+        for member in members:
+            add(wrapper, member)
+        return *key, wrapper.pages, wrapper.to_bytes()
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    lots = (aligned(*lot) for lot in groupby(rows, itemgetter("host", "lots", "lot")))
+    for chunk in batched(lots, MEMBERS_PER_LOT):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), ["host", "lots", "member", "pages", "wrapper"])
 
 
-def _parted(signed: DataFrame) -> DataFrame:
-    """Lengthen each ``layout`` to the first digit in which its pages differ, or else to all digits."""
-    ranged = with_group_stats(signed, ["host", "layout"], low=F.min("signature"), high=F.max("signature"))
-    lengths = F.sequence(F.lit(1), F.lit(_SIGNATURE_DIGITS))
-    agreed = F.size(F.filter(lengths, lambda length: F.left("low", length) == F.left("high", length)))
-    return ranged.withColumn("layout", F.left("signature", agreed + 1)).drop("low", "high")
+def _add_page(wrapper: Wrapper, outline: dict) -> None:
+    own = set(outline["own_labels"])
+    wrapper.add_page(
+        [tag_of(label) if label in own else label for label in outline["labels"]],
+        np.frombuffer(outline["parents"], "<i4").tolist(),
+        np.frombuffer(outline["blocks"], "<u8").reshape(-1, 4).tolist(),
+    )
 
 
-def _with_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add each page's ``wrapper``: its host's only one, or that whose layout begins its signature."""
-    whole, parts = wrappers.where("layout = ''").drop("layout"), wrappers.where("layout != ''")
-    lengths = parts.agg(F.collect_set(F.length("layout"))).first()[0]
-    if not lengths:
-        return lookup(hosted, whole, "host", "pages")
-    parted_hosts = parts.groupBy("host").agg(F.sum("pages").alias("pages"), F.lit(True).alias("parted"))
-    found = lookup(hosted, whole.unionByName(parted_hosts, allowMissingColumns=True), "host", "pages")
-    signature = F.arrow_udf(_signatures, "string")("html")
-    signed = found.where("parted").select(*hosted.columns, _key(signature).alias("path"))
-    signed = materialize(signed, "parted-pages", compression="zstd")
+def _add_wrapper(wrapper: Wrapper, row: dict) -> None:
+    wrapper.add(Wrapper.from_bytes(row["wrapper"]))
 
-    parts = parts.select(_key("layout"), "pages", "wrapper")
-    beginnings = F.array(*(F.left("path", F.length("host") + 1 + length) for length in lengths))
-    paths = signed.groupBy("host", "path").count().select("path", "count", F.explode(beginnings).alias("key"))
-    known = lookup(paths, parts.select("key", "pages", F.lit(True).alias("known")), "key", "pages")
-    routes = materialize(known.where("known").drop("known"), "wrapper-routes")
-    routed = lookup(lookup(signed, routes, "path", "count"), parts, "key", "pages")
-    return found.where(F.isnull("parted")).drop("parted").unionByName(routed.drop("path", "key"))
 
+def _outlines(batches: Batches) -> Batches:
+    def outline(source: pa.Scalar) -> tuple:
+        page = read_page(_decoded(source))
+        blocks = np.array(page.digested_blocks(), "<u8")
+        return page.labels, np.array(page.parents, "<i4").tobytes(), blocks.tobytes()
 
-def _key(layout: Column | str) -> Column:
-    return F.concat("host", F.lit("/"), layout).alias("key")
+    for batch in filter(len, batches):
+        columns = zip(*map(outline, batch["html"]), strict=True)
+        yield pa.record_batch([batch["host"], *columns], ["host", "labels", "parents", "blocks"])
 
 
 def _host(url_col: str) -> Column:
@@ -157,86 +158,9 @@ def _decoded(source: pa.Scalar) -> str:
 
 
 def _main_texts(sources: pa.Array, wrappers: pa.Array) -> pa.Array:
-    read = lru_cache(maxsize=64)(from_bytes)
+    read = lru_cache(maxsize=256)(Wrapper.from_bytes)
     texts = (
         main_text(_decoded(source), read(wrapper.as_py()) if wrapper.is_valid else None)
         for source, wrapper in zip(sources, wrappers, strict=True)
     )
     return pa.array(texts, pa.string())
-
-
-def _signature(page: Term) -> str:
-    """Digits of which pages share the longer a beginning, the more alike their layouts are.
-
-    The first sets pages apart that overfill a wrapper alone. Then come MinHashes of the paths to the
-    page's elements, without their names and with them, and last a digest of its whole structure.
-    """
-
-    def paths(term: Term, by_tag: int = 0, by_name: int = 0) -> Iterator[tuple[bytes, bytes]]:
-        by_tag = xxh3_64_intdigest(term.label.split(" ")[0].encode(), by_tag)
-        by_name = xxh3_64_intdigest(term.label.encode(), by_name)
-        yield by_tag.to_bytes(8), by_name.to_bytes(8) + bytes([term.slot is not None])
-        for child in term.children:
-            yield from paths(child, by_tag, by_name)
-
-    def min_hashes(distinct: set[bytes], count: int) -> str:
-        least = (min(xxh3_64_intdigest(path, seed) for path in distinct) for seed in range(count))
-        return "".join(f"{value % 16:x}" for value in least)
-
-    tags, names = zip(*paths(page), strict=True)
-    alike = min_hashes(set(tags), _TAG_DIGITS) + min_hashes(set(names), _NAME_DIGITS)
-    return f"{len(tags) > MAX_WRAPPER_TERMS:d}{alike}{xxh3_64_hexdigest(b''.join(names))}"
-
-
-def _signatures(sources: pa.Array) -> pa.Array:
-    return pa.array((_signature(read_page(_decoded(source))[0]) for source in sources), pa.string())
-
-
-def _sign(batches: Batches) -> Batches:
-    for batch in filter(len, batches):
-        pages = (read_page(_decoded(source))[0] for source in batch["html"])
-        signatures, wrappers = zip(*((_signature(page), to_bytes(page)) for page in pages), strict=True)
-        yield pa.record_batch({"host": batch["host"], "signature": signatures, "wrapper": wrappers})
-
-
-def _align_pages(batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-    return _fold((host.as_py(), "", 1, read_page(_decoded(source))[0]) for host, source in rows)
-
-
-def _align_wrappers(batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return _fold(
-        (row["host"], row["layout"], row["pages"], row["wrapper"] and from_bytes(row["wrapper"]))
-        for row in rows
-    )
-
-
-def _fold(expressions: Iterable[tuple[str, str, int, Term | None]]) -> Batches:
-    """Align the expressions of each host and layout, holding a bounded number of terms at a time.
-
-    None stands for an overfull wrapper. A flush keeps the wrapper at hand, so that sorted
-    expressions give one row for each layout.
-    """
-    held: dict[tuple[str, str], tuple[int, Term | None]] = {}
-    load = 0
-    for host, layout, pages, wrapper in expressions:
-        load += wrapper.size() if wrapper else 1
-        if (host, layout) in held:
-            earlier_pages, earlier = held.pop((host, layout))
-            pages, wrapper = earlier_pages + pages, earlier and wrapper and align(earlier, wrapper)
-        if wrapper and len(layout) < _SIGNATURE_DIGITS and wrapper.size() > MAX_WRAPPER_TERMS:
-            wrapper = None
-        if load >= TERMS_PER_FLUSH and held:
-            yield _as_batch(held)
-            held, load = {}, 0
-        held[host, layout] = pages, wrapper
-    if held:
-        yield _as_batch(held)
-
-
-def _as_batch(held: dict[tuple[str, str], tuple[int, Term | None]]) -> pa.RecordBatch:
-    hosts, layouts = zip(*held, strict=True)
-    pages, wrappers = zip(*held.values(), strict=True)
-    packed = pa.array([wrapper and to_bytes(wrapper) for wrapper in wrappers], pa.binary())
-    return pa.record_batch({"host": hosts, "layout": layouts, "pages": pages, "wrapper": packed})

@@ -1,140 +1,190 @@
-"""Deciding which slots of a wrapper hold the article.
+"""Deciding, by a page's wrapper, which of its blocks are the article.
 
-The wrapper tells, over all pages of the host, which texts are constant, how much text each slot
-holds and how much of it is links. The elements' own tags and names tell what is page furniture.
+The wrapper tells which texts are constant, which slots hold links, and how much varying prose each
+slot has on the host's average page. The article is the smallest region with the bulk of that prose,
+less its constants and links. Only within a marked article do plain paragraphs and headings stay
+whatever their slot says. Tags and names rule out furniture, which varies too, as comments do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from enum import Enum, auto
-from functools import lru_cache
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Iterable
 
-from modelyard.llm.markup import HEADINGS, Mark, mark_of
-from modelyard.llm.wrappers import Slot, Term
+from modelyard.llm.markup import HEADINGS, Mark, Page
+from modelyard.llm.wrappers import Wrapper, tag_of
 
-PROSE_TAGS = HEADINGS | {"blockquote", "li", "p", "pre", "td", "th"}
+PROSE_TAGS = HEADINGS | {"blockquote", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "td", "th"}
+# Unnamed, these tags say nothing, so their repeats need not be parts of one thing.
+LAYOUT_TAGS = ("div", "table", "td", "tr")
 
-# A marked article counts if it has this share of its surroundings' text, and an unmarked element
+# A marked article counts if it has this share of its surroundings' prose, and an unmarked element
 # is taken for the article if it has that share.
 MARKED_SHARE = 0.2
 DOMINANT_SHARE = 0.7
 WRAPPING_SHARE = 0.9
 MAX_LINK_SHARE = 0.8
 
+_LANDMARKS = (Mark.ARTICLE, Mark.MAIN)
+
+
+def article_blocks(page: Page, wrapper: Wrapper) -> list[str]:
+    """The texts of the article's blocks, in page order."""
+    return _AlignedPage(page, wrapper).article()
+
+
+class _AlignedPage:
+    """A page with what its wrapper says of it, in lists by element or by block."""
+
+    def __init__(self, page: Page, wrapper: Wrapper):
+        self.page, self.terms = page, wrapper.terms_of(page.labels, page.parents)
+        self.children: list[list[int]] = [[] for _ in page.labels]
+        for element, parent in enumerate(page.parents[1:], 1):
+            self.children[parent].append(element)
+        self.in_article = self._inherited(mark is Mark.ARTICLE for mark in page.marks)
+        self._weigh_blocks(wrapper)
+        self._rule_out_furniture()
+
+    def article(self) -> list[str]:
+        regions = set(self._regions())
+        if not any(self.in_article[region] or self.titles[region] for region in regions):
+            regions.update(no for no in range(min(regions)) if tag_of(self.page.labels[no]) == "h1")
+        inside = self._inherited(element in regions for element in range(len(self.terms)))
+        kept = [
+            block
+            for block, is_template in zip(self.page.blocks, self.is_template, strict=True)
+            if inside[block.element] and not self.dropped[block.element]
+            if not is_template or self._is_article_prose(block.element)
+        ]
+        # A line of links that shares its slot with prose is a menu unless it lies amid the prose.
+        prose = [
+            place
+            for place, (element, text, links) in enumerate(kept)
+            if self.in_article[element] or not _mostly_links(len(text) - links, links)
+        ]
+        return [block.text for block in kept[prose[0] : prose[-1] + 1]] if prose else []
+
+    def _weigh_blocks(self, wrapper: Wrapper) -> None:
+        """A slot weighs its varying prose per page, which this page's blocks in it share by size."""
+        blocks, terms = self.page.digested_blocks(), self.terms
+        constants = {term: wrapper.constants(term.slot) for term in set(terms)}
+        prose, chars, self.own_weight = ([0] * len(terms) for _ in range(3))
+        in_slot = Counter()
+        for element, digest, plain, links in blocks:
+            term = terms[element]
+            chars[element] += plain + links
+            if pages := constants[term].get((digest, plain)):
+                self.own_weight[element] += plain / pages
+            else:
+                prose[element] += plain
+                in_slot[term] += plain
+        scale = {}
+        for term, own in (+in_slot).items():
+            fixed = sum(plain * pages for (_, plain), pages in constants[term].items())
+            scale[term] = (term.slot.plain_chars - fixed + own) / (term.slot.pages + 1) / own
+        for element, term in enumerate(terms):
+            self.own_weight[element] += prose[element] * scale.get(term, 0)
+        self.prose, self.chars = self._totals(prose), self._totals(chars)
+
+        def is_links(element: int, plain: int, links: int) -> bool:
+            slot, prose_around = terms[element].slot, self.prose[self.page.parents[element]] - plain
+            usual = _mostly_links(slot.plain_chars + plain, slot.link_chars + links)
+            return _mostly_links(plain, links) and (usual or not prose_around)
+
+        self.is_template = [
+            (digest, plain) in constants[terms[element]] or (links and is_links(element, plain, links))
+            for element, digest, plain, links in blocks
+        ]
+
+    def _rule_out_furniture(self) -> None:
+        """Find what is ``dropped``, and the ``weight`` that is left to find the article by."""
+        marks, labels = self.page.marks, self.page.labels
+        furniture = self._inherited(mark is Mark.FURNITURE for mark in marks)
+        self.titles = self._totals(tag_of(it) == "h1" and not out for it, out in zip(labels, furniture))
+        self.landmarks = self._totals(it in _LANDMARKS and not out for it, out in zip(marks, furniture))
+        self.weight = self._totals(self.own_weight)
+        dropped, weightless = furniture, [False] * len(marks)
+        for element, mark in enumerate(marks):
+            if mark in (Mark.NAMED, Mark.HEADED, Mark.HINTED) and not self._wraps_article(element):
+                is_prose = 2 * self.prose[element] > self.chars[element]
+                is_trusted = mark is Mark.NAMED or (mark is Mark.HEADED and not self.in_article[element])
+                dropped[element] |= is_trusted or not is_prose
+                weightless[element] = not self.in_article[element]
+        self.dropped = self._inherited(dropped)
+        ignored = self._inherited(map(max, dropped, weightless))
+        self.weight = self._totals(0 if out else own for own, out in zip(self.own_weight, ignored))
+
+    def _wraps_article(self, element: int) -> bool:
+        """Whether a suspect element holds the page's title or its article, as a page-wide form does."""
+        share = self.weight[element] / (self.weight[0] or 1)
+        has_all_landmarks = self.landmarks[element] == self.landmarks[0]
+        if self.titles[element]:
+            return share > 0.5 or (has_all_landmarks and self.landmarks[0] > 0)
+        if self.landmarks[0]:
+            return has_all_landmarks and share > 0.5 and (self.landmarks[0] == 1 or not self.titles[0])
+        return not self.titles[0] and len(self.children[element]) > 1 and share > WRAPPING_SHARE
+
+    def _regions(self) -> Iterable[int]:
+        """The smallest elements that hold the article whole."""
+        pending = [0]
+        while pending:
+            if narrower := self._narrower(element := pending.pop()):
+                pending += narrower
+            else:
+                yield element
+
+    def _narrower(self, element: int) -> list[int]:
+        weight, labels = self.weight, self.page.labels
+        children = [child for child in self.children[element] if not self.dropped[child]]
+        least = MARKED_SHARE * weight[element]
+        if self.page.marks[element] is Mark.ARTICLE:
+            marked = self._marked_within(element, least)
+            return marked if weight[element] - sum(weight[inner] for inner in marked) < least else []
+        direct = self.own_weight[element]
+        direct += sum(self.own_weight[child] for child in children if tag_of(labels[child]) in PROSE_TAGS)
+        if len(children) == 1 and not direct:
+            return children
+        if (marked := self._marked_within(element, least)) and (element == 0 or direct < least):
+            return marked
+        if any(self.prose[child] and labels[child] in PROSE_TAGS - {"h1", "td"} for child in children):
+            return []
+        heaviest = max(children, key=weight.__getitem__, default=None)
+        if heaviest is None or weight[heaviest] <= DOMINANT_SHARE * weight[element]:
+            return []
+        is_one_of_many = self.terms[heaviest].repeated and labels[heaviest] not in LAYOUT_TAGS
+        is_paragraph = tag_of(labels[heaviest]) in PROSE_TAGS and not self.children[heaviest]
+        return [] if is_one_of_many or is_paragraph else [heaviest]
+
+    def _marked_within(self, element: int, least_weight: float) -> list[int]:
+        marked, pending = [], list(self.children[element])
+        while pending:
+            inner = pending.pop()
+            if self.landmarks[inner] and not self.dropped[inner] and self.weight[inner] >= least_weight:
+                if self.page.marks[inner] in _LANDMARKS:
+                    marked.append(inner)
+                else:
+                    pending += self.children[inner]
+        return marked
 
-class _Role(Enum):
-    FURNITURE = auto()
-    SUSPECT = auto()
-    ARTICLE = auto()
-    TITLE = auto()
-    PROSE = auto()
-    OTHER = auto()
-
-
-_MARKED_ROLES = {Mark.FURNITURE: _Role.FURNITURE, Mark.SUSPECT: _Role.SUSPECT, Mark.ARTICLE: _Role.ARTICLE}
-
-
-class _Part(NamedTuple):
-    """An element that the page fills. Weight and landmarks include those of the parts inside it.
-
-    Landmarks are the articles and titles that do not lie in furniture.
-    """
-
-    role: _Role
-    slot: Slot | None
-    parts: list[_Part]
-    weight: float
-    landmarks: int
-
-
-def article_blocks(aligned: Term) -> list[int]:
-    """The numbers, ascending, of the article's blocks in a page aligned with its wrapper."""
-    pages = [_without_furniture(page, page) for page in _filled(aligned)]
-    slots = (slot for page in pages for region in _regions(page) for slot in _content_slots(region))
-    return sorted(number for slot in slots for number in slot.block_numbers())
-
-
-@lru_cache(maxsize=4096)
-def _role(label: str) -> _Role:
-    if mark := mark_of(label):
-        return _MARKED_ROLES[mark]
-    if label.split(" ")[0] == "h1":
-        return _Role.TITLE
-    return _Role.PROSE if label in PROSE_TAGS else _Role.OTHER
-
-
-def _part(role: _Role, slot: Slot | None, parts: list[_Part]) -> _Part:
-    """A slot weighs its characters outside links; a constant's count once however often they recur."""
-    weight = (slot.chars - slot.link_chars) / (slot.count if slot.is_constant else 1) if slot else 0
-    landmarks = role in (_Role.ARTICLE, _Role.TITLE)
-    for part in parts:
-        weight, landmarks = weight + part.weight, landmarks + part.landmarks
-    return _Part(role, slot, parts, weight, 0 if role is _Role.FURNITURE else landmarks)
-
-
-def _filled(term: Term) -> list[_Part]:
-    parts = [part for child in term.children for part in _filled(child)]
-    slot = term.slot if term.slot and term.slot.blocks is not None else None
-    return [_part(_role(term.label), slot, parts)] if term.label and (slot or parts) else parts
-
-
-def _without_furniture(part: _Part, page: _Part) -> _Part:
-    """A suspect stays if it wraps the page or its only article, as a form or a "sidebar-layout" may."""
-
-    def stays(inner: _Part) -> bool:
-        if inner.role is _Role.SUSPECT:
-            if inner.landmarks == page.landmarks and _holds(inner, _Role.ARTICLE, _Role.TITLE):
-                return True
-            if page.landmarks:
-                return page.landmarks <= 2 * inner.landmarks and page.weight < 2 * inner.weight
-            return len(inner.parts) > 1 and inner.weight > WRAPPING_SHARE * page.weight
-        return inner.role is not _Role.FURNITURE
-
-    if not part.parts:
-        return part
-    parts = [_without_furniture(inner, page) for inner in part.parts if stays(inner)]
-    return _part(part.role, part.slot, parts)
-
-
-def _holds(part: _Part, *roles: _Role) -> bool:
-    """Whether landmarks of these roles lie in ``part``, each within the one before it."""
-    lacking = roles[1:] if part.role is roles[0] else roles
-    return not lacking or any(_holds(inner, *lacking) for inner in part.parts if inner.landmarks)
+    def _is_article_prose(self, element: int) -> bool:
+        label, mark = self.page.labels[element], self.page.marks[element]
+        is_prose = label in PROSE_TAGS or tag_of(label) in HEADINGS or mark is Mark.ARTICLE
+        return is_prose and self.in_article[element]
 
+    def _totals(self, own: Iterable[float]) -> list[float]:
+        """Each element's value together with those of all elements in it."""
+        totals, parents = list(own), self.page.parents
+        for element in range(len(totals) - 1, 0, -1):
+            totals[parents[element]] += totals[element]
+        return totals
 
-def _regions(part: _Part) -> list[_Part]:
-    """The smallest parts that hold the article whole."""
-    if marked := list(_marked_articles(part, MARKED_SHARE * part.weight)):
-        return [region for article in marked for region in _narrowed(article)]
-    return _narrowed(part)
+    def _inherited(self, own: Iterable[bool]) -> list[bool]:
+        """Whether each element, or any around it, has a property."""
+        has = list(own)
+        for element, parent in enumerate(self.page.parents):
+            has[element] = has[element] or has[parent]
+        return has
 
 
-def _narrowed(part: _Part) -> list[_Part]:
-    prose = (inner for inner in part.parts if inner.role in (_Role.TITLE, _Role.PROSE))
-    if any(inner.slot and not inner.slot.is_constant and inner.weight for inner in prose):
-        return [part]
-    if marked := list(_marked_articles(part, MARKED_SHARE * part.weight)):
-        return marked
-    heaviest = max(part.parts, key=lambda inner: inner.weight, default=None)
-    dominates = heaviest and heaviest.weight >= DOMINANT_SHARE * part.weight
-    if dominates and part.role is not _Role.ARTICLE and (heaviest.parts or heaviest.role is _Role.OTHER):
-        return _narrowed(heaviest)
-    return [part]
-
-
-def _marked_articles(part: _Part, least_weight: float) -> Iterator[_Part]:
-    for inner in part.parts:
-        if inner.weight >= least_weight:
-            yield from [inner] if inner.role is _Role.ARTICLE else _marked_articles(inner, least_weight)
-
-
-def _content_slots(part: _Part) -> Iterator[Slot]:
-    """Plain headings and paragraphs always count; other slots unless constant or all links."""
-    if slot := part.slot:
-        is_template = slot.is_constant or slot.link_chars > MAX_LINK_SHARE * slot.chars
-        if not is_template or part.role in (_Role.ARTICLE, _Role.TITLE, _Role.PROSE):
-            yield slot
-    for inner in part.parts:
-        yield from _content_slots(inner)
+def _mostly_links(plain_chars: int, link_chars: int) -> bool:
+    return link_chars > MAX_LINK_SHARE * (plain_chars + link_chars)

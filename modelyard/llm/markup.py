@@ -7,17 +7,11 @@ import re
 from collections import defaultdict
 from enum import Enum, auto
 from functools import lru_cache
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from modelyard.llm.wrappers import Slot, Term, merge_slots
-
-# Tags are matched at any depth, but terms are walked by recursion and must stay shallow. So beyond
-# MAX_DEPTH, an element with INNER_LEVELS or more inside it is put beside its children, not around
-# them. A marked one still encloses them, unless NESTED_MARKS deep elements with its mark do already.
-MAX_DEPTH = 64
-INNER_LEVELS = 16
-NESTED_MARKS = 8
+from modelyard.llm.wrappers import ROOT_LABEL
 
 # HTML's elements by the way they are read: within a line, without content, and implied anyway.
 INLINE_TAGS = frozenset(
@@ -40,8 +34,7 @@ IMPLIED_ENDS = {
 }
 # Words by which sites customarily name what they insert into a text, even within a line.
 INSERT_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts hidden promo share sponsor "
-    "sponsored".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts promo share sponsor sponsored".split()
 )
 # Tags, and words in ids, classes and roles, by which sites customarily mark what is no article.
 FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav select svg template".split())
@@ -51,7 +44,14 @@ FURNITURE_WORDS = INSERT_WORDS.union(
     "notice pagination popup related replies reply sidebar signup social subscribe toolbar topbar "
     "widget".split()
 )
-ARTICLE_NAMES = frozenset(["article", "article-body", "main"])
+# Words that say only what shape an element has, where it lies or whose it is, as in "ad-slot".
+SHAPE_WORDS = frozenset(
+    "area article articles bar block body bottom box btn button buttons col column container content "
+    "entry form global inline inner item items left link links list main page panel post posts primary "
+    "reader right section site slot stories text thread top unit user wrap wrapper".split()
+)
+ARTICLE_NAMES = frozenset(["article", "article-body"])
+HIDDEN = "hidden"
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -65,21 +65,53 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop")
-_NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*")
 # Names such as "has-sidebar" and "category-social" tell what is beside an element or what it is about.
-_DESCRIPTION = re.compile(r"(?:category|has|no|tag|topic|with|without)[-_]")
+_DESCRIPTION = re.compile(r"(?:category|has|no|tag|topic|with|without)-")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_WORD_CHARACTER = re.compile(r"\w")
 
 
 class Mark(Enum):
+    """What an element's tag or names say of it.
+
+    It is furniture by its tag, or ``NAMED`` so ("ad-slot"). A name that is only ``HEADED`` by a word for
+    furniture ("closing-comments") says less, and one that ``HINTED`` at it ("share-price") hardly anything.
+    """
+
     FURNITURE = auto()
-    SUSPECT = auto()
+    NAMED = auto()
+    HEADED = auto()
+    HINTED = auto()
     ARTICLE = auto()
+    MAIN = auto()
+
+
+class Block(NamedTuple):
+    """A decoded and trimmed text that lies directly in an element."""
+
+    element: int
+    text: str
+    link_chars: int
+
+
+class Page(NamedTuple):
+    """The elements that hold any text, and the blocks, in page order. Element 0 is the page itself."""
+
+    labels: list[str]
+    marks: list[Mark | None]
+    parents: list[int]
+    blocks: list[Block]
+
+    def digested_blocks(self) -> list[tuple[int, int, int, int]]:
+        """Each block's element and digest, and its characters outside and in links."""
+        return [
+            (element, xxh3_64_intdigest(text.encode()), len(text) - link_chars, link_chars)
+            for element, text, link_chars in self.blocks
+        ]
 
 
-def read_page(source: str) -> tuple[Term, list[str]]:
-    """A page's elements that hold text, and its blocks of text in order, decoded and trimmed."""
-    reader = _Reader(xxh3_64_intdigest(source.encode()))
+def read_page(source: str) -> Page:
+    reader = _Reader()
     parts = _MARKUP.split(source)
     for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
@@ -87,61 +119,58 @@ def read_page(source: str) -> tuple[Term, list[str]]:
         if name:
             reader.add_tag(name.lower(), attributes, bool(slash))
     reader.add_text(parts[-1])
-    return reader.finish(), reader.blocks
+    return reader.finish()
 
 
 @lru_cache(maxsize=4096)
-def name_words(label: str) -> frozenset[str]:
-    """The words of those names in a label that say what the element is."""
-    names = (name for name in label.split(" ")[1:] if not _DESCRIPTION.match(name))
-    return frozenset(word for name in names for word in re.split("[-_]+", name))
-
-
-@lru_cache(maxsize=4096)
-def mark_of(label: str) -> Mark | None:
-    """What an element's tag and names say about all that lies in it."""
-    tag, *names = label.split(" ")
-    if tag in FURNITURE_TAGS:
-        return Mark.FURNITURE
-    # A heading's id usually just repeats its words, as in "related-work".
-    marks = {"hidden"} if tag in HEADINGS else FURNITURE_WORDS
-    if marks & name_words(label) or tag == "form":
-        return Mark.SUSPECT
-    return Mark.ARTICLE if ARTICLE_NAMES.intersection([tag, *names]) else None
-
-
-@lru_cache(maxsize=4096)
-def _label(tag: str, attributes: str) -> str:
-    """The tag and the names it goes by, without the numbers that differ from page to page."""
+def _names(attributes: str) -> tuple[str, ...]:
+    """The names that say what an element is, without the numbers that differ from page to page."""
     names = set()
     for attribute, value in _ATTRIBUTE.findall(attributes):
         if attribute.lower() in _NAMING_ATTRIBUTES:
-            names.update(_NAME.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
-        elif attribute.lower() == "hidden" or re.search(r"display\s*:\s*none", value):
-            names.add("hidden")
-    return " ".join([tag, *sorted(names)])
+            written = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower().split()
+            names.update("-".join(re.findall("[a-z]+", name)) for name in written)
+        elif attribute.lower() == HIDDEN or re.search(r"display\s*:\s*none", value):
+            names.add(HIDDEN)
+    return tuple(sorted(name for name in names if name and not _DESCRIPTION.match(name)))
 
 
-class _Element:
-    """An open element, whose children are the reader's terms from ``first`` on."""
+@lru_cache(maxsize=4096)
+def _suspicion(names: tuple[str, ...], telling_words: frozenset[str]) -> Mark | None:
+    """The most that any of the names says."""
+    marks = [Mark.NAMED] if HIDDEN in names else []
+    for name in names:
+        telling = [word in telling_words for word in name.split("-") if word not in SHAPE_WORDS]
+        if any(telling):
+            marks.append(Mark.NAMED if all(telling) else Mark.HEADED if telling[-1] else Mark.HINTED)
+    return min(marks, key=lambda mark: mark.value, default=None)
 
-    __slots__ = ("first", "label", "levels", "slot", "tag")
 
-    def __init__(self, tag: str, label: str, first: int):
-        self.tag, self.label, self.first, self.levels, self.slot = tag, label, first, 0, None
+@lru_cache(maxsize=4096)
+def _label_and_mark(tag: str, attributes: str) -> tuple[str, Mark | None]:
+    names = _names(attributes)
+    # A heading's id usually just repeats its words, as in "comments".
+    suspicion = _suspicion(names, frozenset() if tag in HEADINGS else FURNITURE_WORDS)
+    if tag in FURNITURE_TAGS:
+        mark = Mark.FURNITURE
+    elif tag == "form" or suspicion is Mark.NAMED:
+        mark = Mark.NAMED
+    elif ARTICLE_NAMES.intersection([tag, *names]):
+        mark = Mark.ARTICLE
+    else:
+        mark = Mark.MAIN if "main" in (tag, *names) else suspicion
+    return " ".join([tag, *names]), mark
 
 
 class _Reader:
-    def __init__(self, page: int):
-        self.page = page
-        self.blocks: list[str] = []
-        self.open = [_Element("", "page", 0)]
+    def __init__(self):
+        self.page = Page([ROOT_LABEL], [None], [0], [])
+        # The open elements' tags and attributes, and the numbers of those that hold text so far.
+        self.open, self.numbers = [("", "")], [0]
         self.open_tags: dict[str, int] = defaultdict(int)
-        self.deep_marks: dict[Mark | None, int] = defaultdict(int)
-        self.terms: list[Term] = []
         self.texts: list[str] = []
         self.link_chars = 0
-        self.in_link = False
+        self.in_link = self.has_plain_word = False
         self.open_insert: list[str] = []
 
     def add_text(self, text: str) -> None:
@@ -151,7 +180,9 @@ class _Reader:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self.texts.append(text)
         if self.in_link:
-            self.link_chars += len(text)
+            self.link_chars += len(" ".join(text.split()))
+        elif _WORD_CHARACTER.search(text):
+            self.has_plain_word = True
 
     def add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag in INLINE_TAGS:
@@ -170,18 +201,16 @@ class _Reader:
             else:
                 self._start(tag, attributes)
 
-    def finish(self) -> Term:
+    def finish(self) -> Page:
         self._end_block()
-        while len(self.open) > 1:
-            self._close()
-        return Term("page", tuple(self.terms), self.open[0].slot)
+        return self.page
 
     def _follow_insert(self, tag: str, attributes: str, is_end: bool) -> None:
         """An insert within a line is left out up to its end tag, or else to the end of the block."""
         if tag in ("img", "wbr") or attributes.endswith("/"):
             return
         if not self.open_insert:
-            if not is_end and INSERT_WORDS & name_words(_label(tag, attributes)):
+            if not is_end and _suspicion(_names(attributes), INSERT_WORDS) is Mark.NAMED:
                 self.open_insert.append(tag)
         elif tag == self.open_insert[0]:
             if is_end:
@@ -190,12 +219,9 @@ class _Reader:
                 self.open_insert.append(tag)
 
     def _start(self, tag: str, attributes: str) -> None:
-        while self.open[-1].tag == "p" or self.open[-1].tag in IMPLIED_ENDS.get(tag, ()):
+        while self.open[-1][0] == "p" or self.open[-1][0] in IMPLIED_ENDS.get(tag, ()):
             self._close()
-        label = _label(tag, attributes) if attributes else tag
-        if len(self.open) >= MAX_DEPTH:
-            self.deep_marks[mark_of(label)] += 1
-        self.open.append(_Element(tag, label, len(self.terms)))
+        self.open.append((tag, attributes))
         self.open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -204,26 +230,20 @@ class _Reader:
                 self._close()
 
     def _close(self) -> None:
-        element = self.open.pop()
-        self.open_tags[element.tag] -= 1
-        encloses = True
-        if len(self.open) >= MAX_DEPTH:
-            mark = mark_of(element.label)
-            self.deep_marks[mark] -= 1
-            encloses = element.levels < INNER_LEVELS or (mark and self.deep_marks[mark] < NESTED_MARKS)
-        children = ()
-        if encloses:
-            children = tuple(self.terms[element.first :])
-            del self.terms[element.first :]
-        if element.slot or children:
-            self.terms.append(Term(element.label, children, element.slot))
-        if len(self.terms) > element.first:
-            self.open[-1].levels = max(self.open[-1].levels, element.levels + 1)
+        tag, _ = self.open.pop()
+        self.open_tags[tag] -= 1
+        del self.numbers[len(self.open) :]
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.texts).split()):
-            digest, links = xxh3_64_intdigest(text.encode()), min(self.link_chars, len(text))
-            slot = Slot(1, len(text), links, digest, self.page, len(self.blocks))
-            self.open[-1].slot = merge_slots(self.open[-1].slot, slot)
-            self.blocks.append(text)
-        self.texts, self.link_chars = [], 0
+            labels, marks, parents, blocks = self.page
+            for element in self.open[len(self.numbers) :]:
+                label, mark = _label_and_mark(*element)
+                parents.append(self.numbers[-1])
+                self.numbers.append(len(labels))
+                labels.append(label)
+                marks.append(mark)
+            # The signs between the links of a menu count as part of them.
+            only_links = self.link_chars and not self.has_plain_word
+            blocks.append(Block(self.numbers[-1], text, len(text) if only_links else self.link_chars))
+        self.texts, self.link_chars, self.has_plain_word = [], 0, False

@@ -1,206 +1,203 @@
 """Union-free regular expressions over page structure, inferred by alignment.
 
-A page is an expression that matches only itself. Aligning two expressions gives one that matches
-all that either did (Crescenzi, Mecca and Merialdo, "RoadRunner", 2001): where their texts differ
-there is a slot, and where their tags differ there is a repeated group, if the surplus repeats what
-came just before, or else an optional one. A host's *wrapper* is the alignment of all its pages.
+A host's *wrapper* starts as its first page, and is generalised by aligning one token stream after
+another with it (after Crescenzi, Mecca and Merialdo, "RoadRunner", 2001). A tag that only one side
+has becomes optional. Where a stream returns to a tag it has passed, all from there becomes a
+repeated group. Text goes to the slot of its element, which remembers the texts that pages agree on.
+
+So no two siblings have the same label. That leaves one way to align a stream, found in a single pass
+however long its repeats and mismatches are. Nothing here recurses, so depth is no limit either.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections import deque
-from collections.abc import Iterator, Sequence
-from itertools import islice
-from typing import NamedTuple
-
-# How far a mismatch looks back for a repeat and ahead for agreement, and how many terms a group may
-# gather from its neighbours. These keep alignment linear; beyond them terms simply stay optional.
-MAX_SQUARE = 8
-LOOKAHEAD = 32
-MAX_GROUP = 24
-
-_GROUP = ""
-# Tags that say nothing without a name, so that their content must tell whether two are alike.
-_GENERIC_LABELS = ("div", "section", "td")
-
-
-class Slot(NamedTuple):
-    """The text found directly in an element, summed over ``count`` blocks.
-
-    ``text`` and ``page`` are digests as long as all blocks agree on them, and None afterwards.
-    ``blocks`` is a block number, a pair of such values, or None.
-    """
-
-    count: int
-    chars: int
-    link_chars: int
-    text: int | None
-    page: int | None
-    blocks: int | tuple | None = None
-
-    @property
-    def is_constant(self) -> bool:
-        """Whether different pages had the same text here, which makes it a part of the template."""
-        return self.text is not None and self.page is None
-
-    def block_numbers(self) -> Iterator[int]:
-        pending = [self.blocks]
-        while pending:
-            if isinstance(item := pending.pop(), tuple):
-                pending += item
-            elif item is not None:
-                yield item
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate, groupby, pairwise
+
+ROOT_LABEL = "page"
+
+# A text belongs to the template if this share of the pages that fill its slot have it there, and
+# so many at least, or both pages of a host that has only two.
+CONSTANT_SHARE = 2 / 3
+CONSTANT_PAGES = 3
+
+# A block of text as its digest and its characters outside links.
+Text = tuple[int, int]
+
+
+@dataclass(slots=True)
+class Slot:
+    """The text found directly in an element, summed over the ``pages`` that have any there."""
 
+    pages: int = 0
+    plain_chars: int = 0
+    link_chars: int = 0
+    texts: Counter[Text] = field(default_factory=Counter)
 
-class Term(NamedTuple):
-    """An element with the terms inside it, or without a label a group of neighbouring elements."""
+    def add(self, other: Slot) -> None:
+        self.pages += other.pages
+        self.plain_chars += other.plain_chars
+        self.link_chars += other.link_chars
+        self.texts.update(other.texts)
+
+
+@dataclass(slots=True, eq=False, repr=False)
+class Term:
+    """An element. One that is ``grouped`` lies in a repeated group with the sibling before it."""
 
     label: str
-    children: tuple[Term, ...] = ()
-    slot: Slot | None = None
     optional: bool = False
     repeated: bool = False
-
-    def size(self) -> int:
-        return 1 + sum(child.size() for child in self.children)
-
-    def without_blocks(self) -> Term:
-        children = tuple(child.without_blocks() for child in self.children)
-        return Term(self.label, children, self.slot and Slot(*self.slot[:-1]), *self[3:])
+    grouped: bool = False
+    slot: Slot = field(default_factory=Slot)
+    children: dict[str, Term] = field(default_factory=dict)
+    _matched: set[tuple[str, ...]] = field(default_factory=set)
+
+    def groups(self) -> list[list[Term]]:
+        groups = []
+        for child in self.children.values():
+            if not child.grouped:
+                groups.append([])
+            groups[-1].append(child)
+        return groups
+
+    def stream(self) -> tuple[str, ...]:
+        """The labels of the children, with two rounds of every repeated group."""
+        return tuple(child.label for group in self.groups() for child in group * min(2, len(group)))
+
+    def align(self, stream: tuple[str, ...]) -> None:
+        """Generalise the children such that they match these labels too."""
+        if stream in self._matched:
+            return
+        streams = [self.stream(), stream] if self._matched else [stream]
+        self._matched.add(stream)
+        self._insert_missing(stream)
+        terms, place = list(self.children.values()), {label: no for no, label in enumerate(self.children)}
+        walks = [[place[label] for label in labels] for labels in streams]
+
+        loops = [0] * (len(terms) + 1)
+        for here, then in (step for walk in walks for step in pairwise(walk)):
+            terms[here].repeated |= then == here
+            if then < here:
+                loops[then + 1] += 1
+                loops[here + 1] -= 1
+        group_of = []
+        for term, open_loops in zip(terms, accumulate(loops), strict=False):
+            term.grouped = open_loops > 0
+            group_of.append(group_of[-1] if term.grouped else len(group_of))
+
+        for walk in walks:
+            steps = [no for no, _ in groupby(walk)]
+            visits, returns = Counter(steps), Counter(group_of[a] for a, b in pairwise(steps) if b < a)
+            for no, term in enumerate(terms):
+                term.optional |= visits[no] <= returns[group_of[no]]
+
+    def _insert_missing(self, stream: Sequence[str]) -> None:
+        """A new label goes after the last known one that precedes it in the stream."""
+        following, known = defaultdict(list), None
+        for label in dict.fromkeys(stream):
+            if label in self.children:
+                known = label
+            else:
+                following[known].append(Term(label))
+        terms = [term for label, child in self.children.items() for term in (child, *following[label])]
+        self.children = {term.label: term for term in following[None] + terms}
+
+
+@dataclass(eq=False)
+class Wrapper:
+    """The expression that matches so many ``pages``. A page is its elements in order, from the root."""
+
+    pages: int = 0
+    root: Term = field(default_factory=lambda: Term(ROOT_LABEL))
+
+    def add_page(
+        self, labels: Sequence[str], parents: Sequence[int], blocks: Iterable[Sequence[int]]
+    ) -> None:
+        """Align a page. Each block is its element, its digest, and its characters outside and in links."""
+        streams, terms = [[] for _ in labels], []
+        for label, parent in zip(labels[1:], parents[1:], strict=True):
+            streams[parent].append(label)
+        for label, parent, stream in zip(labels, parents, streams, strict=True):
+            terms.append(terms[parent].children[label] if terms else self.root)
+            terms[-1].align(tuple(stream))
+        texts = defaultdict(set)
+        for element, digest, plain_chars, link_chars in blocks:
+            term = terms[element]
+            term.slot.plain_chars += plain_chars
+            term.slot.link_chars += link_chars
+            texts[term].add((digest, plain_chars))
+        for term, own in texts.items():
+            term.slot.pages += 1
+            term.slot.texts.update(own)
+        self.pages += 1
+
+    def add(self, other: Wrapper) -> None:
+        """Align the wrapper of further pages."""
+        pending = [(self.root, other.root)]
+        while pending:
+            own, theirs = pending.pop()
+            own.optional |= theirs.optional
+            own.repeated |= theirs.repeated
+            own.slot.add(theirs.slot)
+            own.align(theirs.stream())
+            pending += [(own.children[label], child) for label, child in theirs.children.items()]
+        self.pages += other.pages
+
+    def terms_of(self, labels: Sequence[str], parents: Sequence[int]) -> list[Term]:
+        """The term that matches each element by its label, or else by its tag; an empty one if none does."""
+        terms = [self.root]
+        for label, parent in zip(labels[1:], parents[1:], strict=True):
+            known = terms[parent].children
+            terms.append(known.get(label) or known.get(tag_of(label)) or Term(label))
+        return terms
+
+    def constants(self, slot: Slot) -> dict[Text, int]:
+        """The texts in ``slot`` that belong to the template, with the number of their pages."""
+        least = max(CONSTANT_SHARE * slot.pages, min(CONSTANT_PAGES, self.pages), 2)
+        return {text: pages for text, pages in slot.texts.items() if pages >= least}
+
+    def to_bytes(self) -> bytes:
+        """Texts with less than half the share of a constant are left out."""
+        rows, pending = [], [(0, self.root)]
+        while pending:
+            parent, term = pending.pop()
+            pending += [(len(rows), child) for child in reversed(term.children.values())]
+            slot, least = term.slot, CONSTANT_SHARE / 2 * term.slot.pages
+            texts = sorted((*text, pages) for text, pages in slot.texts.items() if pages >= least)
+            form = term.label, term.optional, term.repeated, term.grouped
+            rows.append((parent, form, (slot.pages, slot.plain_chars, slot.link_chars), texts))
+        return zlib.compress(json.dumps([self.pages, rows]).encode())
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Wrapper:
+        (pages, rows), terms = json.loads(zlib.decompress(content)), []
+        for parent, form, sums, texts in rows:
+            term = Term(*form, Slot(*sums, Counter({tuple(text): count for *text, count in texts})))
+            if terms:
+                terms[parent].children[term.label] = term
+            terms.append(term)
+        for term in terms:
+            term._matched.add(term.stream())
+        return cls(pages, terms[0])
 
     def __str__(self) -> str:
-        text = "" if not self.slot else "#constant" if self.slot.is_constant else "#text"
-        body = text + "".join(map(str, self.children))
-        body = f"<{self.label}>{body}</>" if self.label else body
-        mark = (("", "+"), ("?", "*"))[self.optional][self.repeated]
-        return f"({body}){mark}" if mark else body
-
-
-def to_bytes(wrapper: Term) -> bytes:
-    return zlib.compress(json.dumps(wrapper.without_blocks()).encode())
-
-
-def from_bytes(content: bytes) -> Term:
-    def term(label: str, children: list, slot: list | None, *marks: bool) -> Term:
-        return Term(label, tuple(term(*child) for child in children), slot and Slot(*slot), *marks)
-
-    return term(*json.loads(zlib.decompress(content)))
-
-
-def merge_slots(a: Slot | None, b: Slot | None) -> Slot | None:
-    if a is None or b is None:
-        return a or b
-    return Slot(
-        a.count + b.count,
-        a.chars + b.chars,
-        a.link_chars + b.link_chars,
-        a.text if a.text == b.text else None,
-        a.page if a.page == b.page else None,
-        b.blocks if a.blocks is None else a.blocks if b.blocks is None else (a.blocks, b.blocks),
-    )
-
-
-def align(a: Term, b: Term) -> Term:
-    """The generalisation of two terms that begin with the same tag."""
-    if a.label != b.label:
-        a, b = _as_group([a]), _as_group([b])
-    # Groups are not nested directly, which keeps a wrapper about as deep as its pages.
-    max_square = MAX_SQUARE if a.label else 1
-    children = (a.children or b.children) and _align_sequences(a.children, b.children, max_square)
-    slot = merge_slots(a.slot, b.slot)
-    return Term(a.label, children, slot, a.optional or b.optional, a.repeated or b.repeated)
-
-
-def _align_sequences(first: Sequence[Term], second: Sequence[Term], max_square: int) -> tuple:
-    a, b = deque(first), deque(second)
-    done: list[Term] = []
-    while a or b:
-        if a and b and _alike(a[0], b[0]):
-            bodies = _body(a[0]), _body(b[0])
-            done.append(align(_take_round(a, bodies[1]), _take_round(b, bodies[0])))
-        elif not (_fold_square(done, a, max_square) or _fold_square(done, b, max_square)):
-            done += _take_optional(a, b)
-        if done[-1].repeated:
-            for side in (a, b):
-                while side and _alike(side[0], done[-1]):
-                    done[-1] = align(done[-1], _take_round(side, _body(done[-1])))
-    return tuple(done)
-
-
-def _fold_square(done: list[Term], side: deque[Term], max_square: int) -> bool:
-    """If ``side`` goes on by repeating the end of ``done``, make that end one repeated term."""
-    lengths = range(1, min(len(done), max_square) + 1) if side else ()
-    length = next((n for n in lengths if _alike(done[-n], side[0])), 0)
-    square = done[-length:] if length else []
-    if not square or len(_body(square[0])) > MAX_GROUP or not all(term.label for term in square[1:]):
-        return False
-    following = [*_body(side[0]), *islice(side, 1, _round_length(side, square))]
-    if not all(term.optional or any(_alike(term, it) for it in following) for term in square):
-        return False
-    unit = None
-    while len(earlier := done[-length:]) == length and all(map(_alike, earlier, square)):
-        if not all(term.label for term in earlier[1:]):
-            break
-        term = earlier[0] if length == 1 else _as_group(earlier)
-        unit = align(term, unit) if unit else term
-        del done[-length:]
-    done.append(align(unit, _take_round(side, _body(unit)))._replace(repeated=True))
-    return True
-
-
-def _take_optional(a: deque[Term], b: deque[Term]) -> list[Term]:
-    """Skip terms on the side where fewest become newly optional before the two agree again."""
-    skips = []
-    for side, other in ((a, b), (b, a)):
-        ahead = list(islice(side, LOOKAHEAD)) if other else []
-        count = next((n for n, term in enumerate(ahead) if _alike(term, other[0])), 0)
-        if count:
-            skips.append((sum(not term.optional for term in ahead[:count]), count, side))
-    if not skips and a and b and a[0].label == b[0].label != _GROUP:
-        return [align(a.popleft(), b.popleft())]
-    _, count, side = min(skips, key=lambda skip: skip[0], default=(0, 1, a or b))
-    return [side.popleft()._replace(optional=True) for _ in range(count)]
-
-
-def _round_length(side: deque[Term], body: Sequence[Term]) -> int:
-    """How many of the next terms make one round of ``body``, whose first they begin with."""
-    length = 1
-    if side[0].label and len(body) > 1:
-        for term in islice(side, 1, None):
-            if not term.label or not any(_alike(term, member) for member in body[1:]):
-                break
-            length += 1
-    return length
-
-
-def _take_round(side: deque[Term], body: Sequence[Term]) -> Term:
-    length = _round_length(side, body)
-    return side.popleft() if length == 1 else _as_group([side.popleft() for _ in range(length)])
-
-
-def _as_group(terms: Sequence[Term]) -> Term:
-    """One group of ``terms``. If the first is a group, the others join it as its optional end."""
-    head, *rest = terms
-    if head.label:
-        return Term(_GROUP, tuple(terms))
-    body = head.children
-    if head.optional and rest:
-        body = tuple(term._replace(optional=True) for term in body)
-    return head._replace(children=(*body, *(term._replace(optional=True) for term in rest)))
-
-
-def _body(term: Term) -> Sequence[Term]:
-    return (term,) if term.label else term.children
-
-
-def _alike(a: Term, b: Term) -> bool:
-    """Whether two terms begin with the same kind of element."""
-    a, b = a if a.label else a.children[0], b if b.label else b.children[0]
-    if a.label != b.label:
-        return False
-    if a.label not in _GENERIC_LABELS or (a.slot and b.slot):
-        return True
-    labels = {member.label for child in a.children for member in _body(child)}
-    return any(member.label in labels for child in b.children for member in _body(child))
+        written, pending = [], [self.root]
+        while pending:
+            if isinstance(term := pending.pop(), str):
+                written.append(term)
+                continue
+            fixed = sum(chars * pages for (_, chars), pages in self.constants(term.slot).items())
+            text = "" if not term.slot.pages else "#constant" if fixed == term.slot.plain_chars else "#text"
+            mark = (("", ")+"), (")?", ")*"))[term.optional][term.repeated]
+            inner = [part for group in term.groups() for part in (["(", *group, ")+"] if group[1:] else group)]
+            pending += reversed([f"{'(' * bool(mark)}<{term.label}>{text}", *inner, f"</>{mark}"])
+        return "".join(written)
+
+
+def tag_of(label: str) -> str:
+    return label.partition(" ")[0]

@@ -20,6 +20,14 @@ def test_deep_end_tags_close_their_own_elements(depth):
     assert main_text(source) == "One two three"
 
 
-def test_deeply_nested_marks_keep_the_terms_shallow():
+def test_deeply_nested_marks_apply():
     source = "<article><h1>Title</h1><p>Text</article>" + "<aside><div class=reply><article>Me too" * 2000
     assert main_text(source, wrapper_of(source, source)) == "Title Text"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("depth", [10, 70, 5000])
+def test_a_teaser_beside_a_deep_article_goes_at_any_depth(depth, tag):
+    article = f"<{tag}><h1>Title</h1>{'<div>' * 17}<p>{'Text ' * 20}{'</div>' * 17}</{tag}>"
+    source = f"{'<div>' * depth}{article}<div><p>Teaser</div>"
+    assert main_text(source) == main_text(source, wrapper_of(source)) == "Title" + " Text" * 20

@@ -3,15 +3,13 @@
 import html
 import random
 import re
-from functools import reduce
 
-import pyarrow as pa
 import pytest
 
 from modelyard.llm import extraction, queries
 from modelyard.llm.extraction import extract_main_text, infer_wrappers, main_text
 from modelyard.llm.markup import read_page
-from modelyard.llm.wrappers import MAX_GROUP, MAX_SQUARE, align, from_bytes, to_bytes
+from modelyard.llm.wrappers import Wrapper
 from modelyard.session import small_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support.comparison import keyed, rows
@@ -23,18 +21,34 @@ def pages(spark, given):
 
 
 def wrapper_of(*sources):
-    return from_bytes(to_bytes(reduce(align, (read_page(source)[0] for source in sources))))
+    wrapper = Wrapper()
+    for page in map(read_page, dict.fromkeys(sources)):
+        wrapper.add_page(page.labels, page.parents, page.digested_blocks())
+    return Wrapper.from_bytes(wrapper.to_bytes())
 
 
-def as_regex(term):
-    body = "".join(map(as_regex, term.children))
-    body = f"<{term.label}>{body}</>" if term.label else body
-    return f"(?:{body})" + (("", "+"), ("?", "*"))[term.optional][term.repeated]
+def children_as_regex(term):
+    def mark(child):
+        return (("", "+"), ("?", "*"))[child.optional][child.repeated]
 
+    bodies = (["(?:<{}>){}".format(child.label, mark(child)) for child in group] for group in term.groups())
+    return "".join(f"(?:{''.join(body)})+" if body[1:] else body[0] for body in bodies)
 
-def all_blocks(term):
-    own = list(term.slot.block_numbers()) if term.slot else []
-    return own + [number for child in term.children for number in all_blocks(child)]
+
+def slot_chars(term):
+    return term.slot.plain_chars + sum(map(slot_chars, term.children.values()))
+
+
+def texts_of_a_host(template):
+    """What is extracted from thirty pages, with ``{title}``, ``{a}`` and so on put back for their texts."""
+    fills = [{"title": f"T{no}x", **{key: prose(f"{key}{no}", 30) for key in "abc"}} for no in range(30)]
+    wrapper, texts = wrapper_of(*(template.format(**fill) for fill in fills)), set()
+    for fill in fills:
+        text = main_text(template.format(**fill), wrapper)
+        for key, value in fill.items():
+            text = text.replace(value, f"{{{key}}}")
+        texts.add(text)
+    return texts
 
 
 def test_the_query_returns_each_sample_page_s_article(spark, sample_dir):
@@ -71,10 +85,52 @@ def test_a_wrapper_matches_all_its_pages_and_alignment_loses_no_block(seed):
 
     for _ in range(150):
         sources = [markup(1) for _ in range(6)]
-        wrapper = align(wrapper_of(*sources[:3]), wrapper_of(*sources[3:]))
-        for page, blocks in map(read_page, sources):
-            assert re.fullmatch(as_regex(wrapper), str(page).replace("#text", ""))
-            assert sorted(all_blocks(align(wrapper, page))) == list(range(len(blocks)))
+        wrapper = wrapper_of(*sources[:3])
+        wrapper.add(wrapper_of(*sources[3:]))
+        for page in map(read_page, sources):
+            for element, term in enumerate(wrapper.terms_of(page.labels, page.parents)):
+                inner = (label for label, parent in zip(page.labels[1:], page.parents[1:]) if parent == element)
+                assert re.fullmatch(children_as_regex(term), "".join(map("<{}>".format, inner)))
+        learnt = [*set(sources[:3]), *set(sources[3:])]
+        assert slot_chars(wrapper.root) == sum(source.count("x") for source in learnt)
+
+
+MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/t>{title}</a></ul>"
+LEGAL = "<p>Copyright Example Ltd. We use cookies.</p>"
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<article><h1>{title}</h1><div class=overflow-hidden><p>{a}<p>{b}</div></article>",
+        "<article><h1>{title}</h1><p>{a}<section id=related-work><p>{b}</section></article>",
+        "<article><h1>{title}</h1><p>{a}<section id=closing-comments><p>{b}</section></article>",
+        "<article><h1>{title}</h1><p>{a} <span class=share-price>{b}</span></article>",
+        "<article><h1>{title}</h1><div class=x9ad3f><p>{a}<p>{b}</div></article>",
+        "<article><h1>{title}</h1><p>{a}<div class=ad-slot>{c}</div><p>{b}</article>",
+        "<article><h1>{title}</h1><p>{a}<p>{b}<div class=reader-comments><p>{c}<p>{c}<p>{c}</div></article>",
+        "<article><h1>{title}</h1><p>{a}<div class=share-this><p>Tell a friend</div><p>{b}</article>",
+        MENU + "<h1>{title}</h1><p>{a}<p>{b}" + LEGAL,
+        "<main>" + MENU + "<h1>{title}</h1><p>{a}<ul><li>{b}</ul>" + LEGAL + "</main>",
+        LEGAL + "<p><a href=/>Home</a> | <a href=/t>{title}</a><h1>{title}</h1><p>{a}<p>{b}",
+        "<table><tr><td>" + MENU + "<td><h1>{title}</h1><p>{a}<p>{b}<tr><td>All rights kept</table>",
+        "<div>" + MENU + "</div><div><h1>{title}</h1></div><div><p>{a}<p>{b}</div><div>See {title}</div>",
+        "<h1>{title}</h1><p>{a}<section id=related-work>{b}</section><div class=fb-comments>{c} {c}</div>",
+    ],
+)
+def test_the_wrapper_keeps_varying_prose_and_drops_constants_and_links(template):
+    assert texts_of_a_host(template) == {"{title} {a} {b}"}
+
+
+def test_a_marked_article_keeps_its_constant_headings_and_its_lists_of_links():
+    template = "<article><h2 id=s>Sources</h2><p>{a}<ul><li><a href=/x>{title}</a></ul></article>" + LEGAL
+    assert texts_of_a_host(template) == {"Sources {a} {title}"}
+
+
+def test_one_odd_page_spoils_no_constant_and_near_copies_make_none():
+    bodies = [f"<p>{prose(no if no % 3 else 'copied', 30)}<p>{prose(no, 9)}" for no in range(30)]
+    wrapper = wrapper_of(*(body + LEGAL for body in bodies), "<p>Another footer")
+    assert all(main_text(body + LEGAL, wrapper) == main_text(body) for body in bodies)
 
 
 def test_the_wrapper_finds_the_article_where_no_name_gives_it_away(spark):
@@ -159,16 +215,17 @@ def test_a_page_of_furniture_alone_has_no_text():
         assert main_text(f"<header><h1>A site</h1></header>{furniture}<footer>Legal words</footer>") == ""
 
 
-def test_a_page_whose_every_heading_has_its_own_name_keeps_its_groups_small():
+def test_repeats_and_mismatches_of_any_length_are_aligned():
     names = [f"part-{prose(no, 3).replace(' ', '-')}" for no in range(500)]
+    record = "".join(f"<h2 id={name}>title</h2>" for name in names)
+    repeated, once = wrapper_of(f"<p>a{record * 2}<pre>b"), wrapper_of("<p>a<pre>b", f"<p>a{record}<pre>b")
+    assert list(map(len, repeated.root.groups())) == [1, 500, 1]
+    assert [term.optional for term in once.root.children.values()] == [False, *[True] * 500, False]
     source = "".join(f"<p>text<h2 id={name}>title</h2>" for name in names)
-    wrapper = wrapper_of("<p>a<p>b", source)
-    assert max(len(term.children) for term in wrapper.children) <= MAX_GROUP + MAX_SQUARE
-    assert main_text(source, wrapper) == " ".join(["text title"] * 500)
+    assert main_text(source, wrapper_of("<p>a<p>b", source)) == " ".join(["text title"] * 500)
 
 
-@pytest.mark.parametrize(("partitions", "step"), [(1, 1), (5, -1)])
-def test_a_host_that_overfills_a_wrapper_has_every_page_and_layout_learnt(spark, partitions, step):
+def test_a_varied_host_has_one_small_wrapper_whatever_the_order_of_its_pages(spark, monkeypatch):
     def varied(no):
         names = (prose(f"{no} {n}", 4).replace(" ", "-") for n in range(89))
         return f"<article>{''.join(f'<h2 id={name}>x</h2>' for name in names)}</article>", " ".join("x" * 89)
@@ -179,25 +236,17 @@ def test_a_host_that_overfills_a_wrapper_has_every_page_and_layout_learnt(spark,
 
     site = [*map(varied, range(60)), *map(unnamed, range(40)), ("<p>y" * 5000, " ".join("y" * 5000))]
     given = [(no, "https://full.example/", source) for no, (source, _) in enumerate(site)]
-    table = pages(spark, [*given, (101, "https://small.example/", "<p>z")][::step]).coalesce(1)
-    table = table.repartition(partitions, "page_id")
+    given.append((101, "https://small.example/", "<p>z"))
+    monkeypatch.setattr(extraction, "MEMBERS_PER_LOT", 7)
+    table = pages(spark, given).coalesce(1)
     wrappers = infer_wrappers(table)
     assert [row[2] for row in rows(extract_main_text(table, wrappers))] == [*(text for _, text in site), "z"]
+    assert rows(wrappers) == rows(infer_wrappers(pages(spark, given[::-1]).repartition(5, "page_id")))
 
-    def n_blocks(term):
-        return (term.slot.count if term.slot else 0) + sum(map(n_blocks, term.children))
-
-    learnt = [(row.pages, from_bytes(row.wrapper)) for row in wrappers.collect()]
-    assert sum(count for count, _ in learnt) == 102
-    assert sum(n_blocks(term) for _, term in learnt) == 60 * 89 + 40 * 4 + 5000 + 1
-    assert all(count == 1 or term.size() <= extraction.MAX_WRAPPER_TERMS for count, term in learnt)
-
-
-def test_a_flush_does_not_part_the_sorted_rows_of_a_host(monkeypatch):
-    monkeypatch.setattr(extraction, "TERMS_PER_FLUSH", 5)
-    batch = pa.record_batch({"host": sorted("ab" * 7), "html": [b"<p>text"] * 14})
-    folded = pa.Table.from_batches(extraction._align_pages([batch])).to_pylist()
-    assert [(row["host"], row["pages"]) for row in folded] == [("a", 7), ("b", 7)]
+    (_, count, packed), _ = rows(wrappers)
+    wrapper = Wrapper.from_bytes(packed)
+    assert count == 101 and str(wrapper).count("</>") < 100
+    assert slot_chars(wrapper.root) == sum(len(re.sub("<.*?>", "", source)) for source, _ in site)
 
 
 def test_odd_rows(spark):
