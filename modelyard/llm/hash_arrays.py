@@ -5,9 +5,6 @@ A shard is four arrays. The *directory* says where the keys with given leading b
 sorted *remainders* need only hold the next 32 bits. With at most 32 keys under an average directory
 entry, an absent key is mistaken for a present one less than once in 10**8 lookups; an ``exact`` map
 keeps all bits. Rows of counts repeat a lot, so each key has a short *code* into the distinct *rows*.
-
-Only files on a mount can be mapped. From HDFS or an object store a worker reads shards into memory
-instead, and keeps a bounded share of them, which gives the same answers more slowly.
 """
 
 from __future__ import annotations
@@ -15,25 +12,22 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 
-from modelyard.filesystem import Folder
 from modelyard.llm.batches import places_by_value
+from modelyard.llm.mapped_files import map_arrays, write_arrays
 from modelyard.llm.words import hash_rows
 
-# What a worker keeps of one map: operating systems limit the mappings, and memory the copies.
+# Operating systems limit a process's mappings, so further shards are mapped anew for each use.
 MAX_KEPT_SHARDS = 8_192
-MAX_COPIED_BYTES = 128 * 2**20
 
 _KEYS_PER_ENTRY_BITS = 5
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The map called ``name`` in ``folder``. Its rows have ``width`` counts."""
+    """The map in ``folder``. Its rows have ``width`` counts."""
 
     folder: str
-    name: str
     n_shards: int
     width: int
     exact: bool = False
@@ -55,11 +49,7 @@ class HashArrays:
             "codes": _narrow(codes),
             "rows": _narrow(counts[:, examples].T.ravel()),
         }
-        lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
-        batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
-        with pa.ipc.new_file(sink, batch.schema) as writer:
-            writer.write(batch)
-        Folder(self.folder).write(self._file(shard), sink.getvalue())
+        write_arrays(self.folder, _file(shard), arrays)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A row of counts for each key, zeros if it is absent."""
@@ -86,17 +76,14 @@ class HashArrays:
     def _map(self, shard: int) -> list[np.ndarray]:
         if shard in self._mapped:
             return self._mapped[shard]
-        folder, name = Folder(self.folder), self._file(shard)
-        is_mounted = folder.filesystem.type_name == "local"
-        with pa.memory_map(f"{folder.root}/{name}") if is_mounted else folder.open(name) as file:
-            batch = pa.ipc.open_file(file).get_batch(0)
-        arrays = [column.values.to_numpy() for column in batch.columns]
-        if len(self._mapped) < (MAX_KEPT_SHARDS if is_mounted else MAX_COPIED_BYTES // batch.nbytes):
+        arrays = [array.to_numpy() for array in map_arrays(self.folder, _file(shard))]
+        if len(self._mapped) < MAX_KEPT_SHARDS:
             self._mapped[shard] = arrays
         return arrays
 
-    def _file(self, shard: int) -> str:
-        return f"{self.name}/{shard:06}.arrow"
+
+def _file(shard: int) -> str:
+    return f"{shard:06}.arrow"
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:

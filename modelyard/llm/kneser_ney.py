@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial, reduce
 from itertools import pairwise
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from modelyard.filesystem import Folder
 from modelyard.llm.batches import per_text, ranges_from, run_bounds, sum_between, text_chunks
 from modelyard.llm.hash_arrays import HashArrays
+from modelyard.llm.mapped_files import hand_to_executors
 from modelyard.llm.parcels import MAIL, Post, freeing_shuffles, per_receiver, receivers_for, records_in
 from modelyard.llm.words import hash_rows, hash_windows, hash_words, split_words
 from modelyard.tasks import Batches, map_batches
@@ -51,9 +53,13 @@ _SCORES = "n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Where a model's arrays lie, and the few numbers that go with them."""
+    """Where a model's arrays lie, and the few numbers that go with them.
+
+    The arrays' folders end in the model's ``tag``, so executors can hold those of several models.
+    """
 
     folder: str
+    tag: str
     order: int
     n_tokens: int
     n_types: int
@@ -69,12 +75,13 @@ class KneserNeyModel:
     @cached_property
     def vocabulary(self) -> HashArrays:
         """From a word's hash to its id and count."""
-        return HashArrays(self.folder, "words", self.word_shards, 2, exact=True)
+        return HashArrays(f"{self.folder}/words-{self.tag}", self.word_shards, 2, exact=True)
 
     @cached_property
     def ngrams(self) -> dict[int, HashArrays]:
         widths = {n: 1 if n == self.order else _LOWER_WIDTH for n in range(1, self.order + 1)}
-        return {n: HashArrays(self.folder, f"{n}-grams", self.ngram_shards, widths[n]) for n in widths}
+        folders = {n: f"{self.folder}/{n}-grams-{self.tag}" for n in widths}
+        return {n: HashArrays(folders[n], self.ngram_shards, widths[n]) for n in widths}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Padded ids end to end; the tokens' places in them, counts, and bounds by text."""
@@ -149,6 +156,8 @@ def score_texts(
     other columns are ignored.
     """
     spark = docs.sparkSession
+    for arrays in (model.vocabulary, *model.ngrams.values()):
+        hand_to_executors(spark, arrays.folder)
     shared = spark.sparkContext.broadcast(replace(model))
     scores = per_text(spark, lambda texts: shared.value.score(texts), _SCORES, text_col, CHUNK_BYTES)
     scored = docs.select(F.col(id_col).alias("id"), scores.alias("scores"))
@@ -172,12 +181,13 @@ def _with_vocabulary(texts: DataFrame, folder: str, order: int) -> KneserNeyMode
     counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_tokens, n_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shards = [receivers_for(spark, size, ENTRIES_PER_SHARD) for size in (n_types, n_tokens)]
-    model = KneserNeyModel(folder, order, n_tokens, n_types, *shards, [], [])
+    model = KneserNeyModel(folder, uuid.uuid4().hex, order, n_tokens, n_types, *shards, [], [])
     receiver = (F.shiftrightunsigned("word", 1) % model.word_shards).cast("int")
     addressed = _to_every_shard(counts.withColumn("receiver", receiver), model.word_shards)
     written = per_receiver(addressed, model.word_shards, partial(_write_words, model), "n bigint")
     written.agg(F.sum("n")).collect()
     release(counts)
+    hand_to_executors(spark, model.vocabulary.folder)
     return model
 
 

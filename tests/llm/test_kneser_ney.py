@@ -2,13 +2,12 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyarrow import fs
 
-from modelyard.filesystem import Folder
-from modelyard.llm import kneser_ney, parcels, queries
+from modelyard.llm import kneser_ney, mapped_files, parcels, queries
 from modelyard.llm.hash_arrays import HashArrays
 from modelyard.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, score_texts
 from tests.llm.support import documents, odd_rows
@@ -142,7 +141,7 @@ def test_hash_arrays_find_their_keys_and_no_others(tmp_path, count, exact):
     draw = np.random.default_rng(count)
     keys = np.sort(draw.integers(2**64, size=count, dtype=np.uint64))
     counts = draw.integers(1, [[4], [2**40]], (2, count), dtype=np.uint64)
-    arrays = HashArrays(str(tmp_path), "map", 3, 2, exact)
+    arrays = HashArrays(str(tmp_path), 3, 2, exact)
     for shard in range(3):
         own = arrays.shard_of(keys) == shard
         arrays.write_shard(shard, keys[own], counts[:, own])
@@ -150,14 +149,13 @@ def test_hash_arrays_find_their_keys_and_no_others(tmp_path, count, exact):
     assert (arrays.look_up(keys) == counts.T).all() and not arrays.look_up(absent).any()
 
 
-def test_hash_arrays_are_read_from_stores_that_cannot_be_mapped(tmp_path, monkeypatch):
-    def unmounted(path):
-        folder = Folder(path)
-        folder.filesystem = fs.SubTreeFileSystem(str(tmp_path), folder.filesystem)
-        return folder
-
-    monkeypatch.setattr("modelyard.llm.hash_arrays.Folder", unmounted)
-    monkeypatch.setattr("modelyard.llm.hash_arrays.MAX_COPIED_BYTES", 0)
-    arrays = HashArrays("/model", "map", 1, 1)
-    arrays.write_shard(0, np.uint64([2**40]), np.uint64([[7]]))
-    assert arrays.look_up(np.uint64([2**40, 2**50])).tolist() == [[7], [0]]
+def test_a_store_that_cannot_be_mapped_is_read_once_however_many_chunks_follow(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(mapped_files, "is_mounted", lambda path: False)
+    docs = documents(spark, enumerate(zipf_texts(0, 40)))
+    model = fit_kneser_ney(docs, 2, out_dir)
+    in_one_chunk = rows(score_texts(docs, model))
+    # The store's files are spoilt on purpose, so any further read of them would fail.
+    for shard in Path(out_dir).rglob("*.arrow"):
+        shard.write_bytes(b"")
+    monkeypatch.setattr(kneser_ney, "CHUNK_BYTES", 1)
+    assert rows(score_texts(docs, KneserNeyModel.load(out_dir))) == in_one_chunk
