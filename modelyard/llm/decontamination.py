@@ -1,30 +1,32 @@
-"""Finding benchmark text in a corpus with an Aho-Corasick automaton.
+"""Finding benchmark text in a corpus with one Aho-Corasick automaton.
 
-Texts and benchmark fields are normalised alike: A-Z in lower case, and words (runs of ASCII letters,
-digits and anything beyond ASCII) joined by single spaces. The patterns are all windows of ``window``
-consecutive words of a field; a shorter field is one pattern. Each text is scanned once, where it
-lies, and the matches are mapped back to its original characters.
+Texts and benchmark fields are normalised alike: A-Z in lower case, and split into words (runs of ASCII
+letters, digits and anything beyond ASCII), which are compared by 64-bit hashes. The patterns are all
+windows of ``window`` consecutive words of a field; a shorter field is one pattern. The automaton is
+stored once and mapped into memory by the workers. Each text is scanned once, where it lies, and the
+matches are mapped back to its original characters.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.batches import bounds_of, joined_bytes, per_text
-from modelyard.llm.words import ALPHANUMERIC_OR_NOT_ASCII, Words, split_words
-from modelyard.workspace import materialize
+from modelyard.llm.automaton import UNKNOWN, Automaton, build_automaton
+from modelyard.llm.batches import bounds_of, joined_bytes, per_text, ranges_from
+from modelyard.llm.mapped_files import hand_to_executors, map_arrays, write_arrays
+from modelyard.llm.words import ALPHANUMERIC_OR_NOT_ASCII, Words, hash_words, split_words
+from modelyard.workspace import new_folder
 
+_INDEX_FILE = "index.arrow"
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _SPANS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SPAN_FIELDS)}>>"
 _SCAN = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
@@ -41,8 +43,8 @@ _ARROW_SCAN = pa.struct(
 class Benchmark:
     """Test items, the columns that hold their questions and answers, and what counts as a match.
 
-    A worker needs about 80 bytes for each pattern byte. A benchmark whose patterns exceed
-    ``max_pattern_bytes`` is dealt into blocks that fit, at the cost of one corpus scan per block.
+    With windows of ten words the automaton takes about 20 bytes for each byte of text, and building it
+    a few times that. So distinct fields of more than ``max_bytes`` together are refused.
     Fields that are null or have no words match nothing; items without an id mark words but are
     not listed; items that share an id are listed once.
     """
@@ -51,7 +53,7 @@ class Benchmark:
     id_col: str = "item_id"
     fields: Sequence[str] = ("text",)
     window: int = 10
-    max_pattern_bytes: int = 4 * 2**20
+    max_bytes: int = 128 * 2**20
 
 
 def find_contamination(
@@ -62,137 +64,111 @@ def find_contamination(
     ``spans`` are the maximal stretches of matched words, in order, as word numbers
     ``[first_word, end_word)`` and as code points ``[start, end)`` of the original text, all from 0.
     ``n_hit`` counts their words, and ``item_ids`` lists the matching items, sorted as strings.
-    A null or empty text has no words. Ids may be null or repeated; other columns are ignored.
+    A null or empty text has no words, and a very long one is scanned whole. An empty benchmark hits
+    nothing, and an empty corpus gives no rows. Ids may be null or repeated; other columns are ignored.
     """
-    scans = [_scan(benchmark, block, text_col) for block in _blocks(benchmark)]
-    found = _scan_all(docs, scans, id_col, text_col)
+    found = docs.select(F.col(id_col).alias("id"), _scan(benchmark, text_col).alias("scan"))
     n_hit = F.aggregate(
-        "spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word
+        "scan.spans", F.lit(0).cast("bigint"), lambda n, span: n + span.end_word - span.first_word
     )
     return found.select(
-        F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "item_ids", "spans"
+        F.col("id").alias(id_col), "scan.n_words", n_hit.alias("n_hit"), "scan.item_ids", "scan.spans"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: Benchmark, text_col: str = "text") -> DataFrame:
     """The rows, with all their columns, in which no pattern occurs. Null and empty texts stay."""
-    for number, block in enumerate(_blocks(benchmark)):
-        # Storing the rows in between keeps the blocks' automata in separate jobs.
-        docs = materialize(docs, "decontaminated") if number else docs
-        docs = docs.where(F.size(_scan(benchmark, block, text_col).spans) == 0)
-    return docs
+    return docs.where(F.size(_scan(benchmark, text_col).spans) == 0)
 
 
+class _Legend(NamedTuple):
+    """What the automaton's numbers stand for.
+
+    A word's id is the place of its hash in ``word_hashes``. Pattern ``p`` comes from the items whose
+    places in the sorted ``item_ids`` are ``items[item_bounds[p]:item_bounds[p + 1]]``.
+    """
+
+    word_hashes: np.ndarray
+    item_bounds: np.ndarray
+    items: np.ndarray
+    item_ids: pa.Array
+
+    def ids_of(self, words: Words) -> np.ndarray:
+        distinct, codes = words.distinct()
+        hashes = hash_words(distinct)
+        first, end = (np.searchsorted(self.word_hashes, hashes, side) for side in ("left", "right"))
+        return np.where(first < end, first, UNKNOWN)[codes]
+
+    def items_of(self, patterns: np.ndarray) -> list[str]:
+        first, end = self.item_bounds[patterns], self.item_bounds[patterns + 1]
+        return self.item_ids.take(np.unique(self.items[ranges_from(first, end - first)])).to_pylist()
+
+
+@dataclass
 class _Scanner:
-    """The automaton of one block of fields. It travels as text and is built once per worker."""
+    """The index in ``folder``, which a task maps when it first needs it."""
 
-    def __init__(self, fields: pa.Table, window: int):
-        self.fields = fields
-        self.window = window
+    folder: str
 
     @cached_property
-    def automaton(self) -> ahocorasick.Automaton:
-        words = split_words(self.fields["text"].combine_chunks(), ALPHANUMERIC_OR_NOT_ASCII)
-        items_of = defaultdict(set)
-        for item, text in zip(self.fields["item"].to_pylist(), _normalised(words), strict=True):
-            tokens = text.split(" ")[1:-1]
-            if tokens != [""]:
-                for first in range(max(1, len(tokens) - self.window + 1)):
-                    items_of[" ".join(tokens[first : first + self.window])].add(item)
-        automaton = ahocorasick.Automaton()
-        for pattern, items in items_of.items():
-            automaton.add_word(f" {pattern} ", (pattern.count(" ") + 1, frozenset(items - {None})))
-        automaton.make_automaton()
-        return automaton
+    def index(self) -> tuple[Automaton, _Legend]:
+        *numbers, item_ids = map_arrays(self.folder, _INDEX_FILE)
+        *automaton, word_hashes, item_bounds, items = (array.to_numpy() for array in numbers)
+        return Automaton(*automaton), _Legend(word_hashes, item_bounds, items, item_ids)
 
     def scan(self, texts: pa.Array) -> pa.Array:
+        automaton, legend = self.index
         content, text_bounds = joined_bytes(texts)
         words = split_words(texts, ALPHANUMERIC_OR_NOT_ASCII)
-        results = []
-        for row, normalised in enumerate(_normalised(words)):
-            own = slice(words.bounds[row], words.bounds[row + 1])
-            matches = list(self.automaton.iter(normalised)) if len(self.automaton) else []
-            spans = []
-            if matches:
-                offset, end = text_bounds[row : row + 2]
-                starts, ends = words.starts[own] - offset, words.ends[own] - offset
-                spans = _original_spans(matches, starts, ends, content[offset:end])
-            items = frozenset().union(*{items for _, (_, items) in matches})
-            results.append((own.stop - own.start, spans, sorted(items)))
+        parted = np.insert(legend.ids_of(words), words.bounds, UNKNOWN)
+        matches = np.delete(automaton.scan(parted), words.bounds + np.arange(len(words.bounds)))
+        results = [(n_words, [], []) for n_words in np.diff(words.bounds).tolist()]
+        for row in np.unique(np.searchsorted(words.bounds, np.flatnonzero(matches), "right") - 1):
+            own, (offset, end) = slice(*words.bounds[row : row + 2]), text_bounds[row : row + 2]
+            starts, ends, patterns = words.starts[own] - offset, words.ends[own] - offset, matches[own]
+            spans = _original_spans(automaton.length[patterns], starts, ends, content[offset:end])
+            results[row] = len(patterns), spans, legend.items_of(automaton.with_suffixes(patterns))
         return pa.array(results, _ARROW_SCAN)
 
 
-def _normalised(words: Words) -> list[str]:
-    """Each text's words between single spaces, with one character for each byte."""
-    lists = pa.LargeListArray.from_arrays(words.bounds, words.values)
-    joined = pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
-    return [f" {text.decode('latin-1')} " for text in joined.to_pylist()]
+def _scan(benchmark: Benchmark, text_col: str) -> Column:
+    spark = benchmark.items.sparkSession
+    texts = F.array(*(F.col(name).cast("string") for name in benchmark.fields))
+    fields = benchmark.items.select(
+        F.col(benchmark.id_col).cast("string").alias("item"), F.explode(texts).alias("text")
+    ).distinct()
+    size = fields.agg(F.sum(F.octet_length(F.concat_ws(" ", "item", "text")))).first()[0] or 0
+    if size > benchmark.max_bytes:
+        raise ValueError(f"The benchmark has {size} bytes; raise max_bytes if there is memory for it")
+    folder = new_folder(spark, "automaton")
+    _write_index(fields.toArrow(), benchmark.window, folder)
+    hand_to_executors(spark, folder)
+    return per_text(spark, _Scanner(folder).scan, _SCAN, text_col)
+
+
+def _write_index(fields: pa.Table, window: int, folder: str) -> None:
+    words = split_words(fields["text"].combine_chunks(), ALPHANUMERIC_OR_NOT_ASCII)
+    word_hashes, ids = np.unique(words.hashes(), return_inverse=True)
+    sizes = np.diff(words.bounds)
+    windows = np.maximum(sizes - window + 1, sizes > 0)
+    starts, lengths = ranges_from(words.bounds[:-1], windows), np.repeat(np.minimum(sizes, window), windows)
+    automaton, patterns = build_automaton(ids.astype(np.int32), starts, lengths, len(word_hashes))
+
+    item_ids = fields["item"].drop_null().unique().sort()
+    items = np.repeat(pc.index_in(fields["item"], item_ids).fill_null(-1).to_numpy(), windows)
+    origins = np.sort((patterns << 32 | items)[items >= 0])
+    item_bounds = np.searchsorted(origins, np.arange(len(automaton.length) + 1) << 32)
+    legend = _Legend(word_hashes, item_bounds, origins.astype(np.int32), item_ids)
+    write_arrays(folder, _INDEX_FILE, automaton._asdict() | legend._asdict())
 
 
 def _original_spans(
-    matches: list, starts: np.ndarray, ends: np.ndarray, content: np.ndarray
+    lengths: np.ndarray, starts: np.ndarray, ends: np.ndarray, content: np.ndarray
 ) -> list[tuple[int, ...]]:
-    """Merge the matches of one text, whose words lie at the bytes ``starts`` to ``ends``."""
-    spaces = bounds_of(ends - starts + 1)
-    end_words = np.searchsorted(spaces, [last_space for last_space, _ in matches])
-    first_words = end_words - [n_words for _, (n_words, _) in matches]
-    opened = np.bincount(first_words, minlength=len(spaces))
-    is_hit = np.cumsum(opened - np.bincount(end_words, minlength=len(spaces))) > 0
-    first, end = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).T
+    """Merge the matches of these ``lengths`` that end with each word, at the bytes ``starts`` to ``ends``."""
+    numbers = np.arange(len(lengths))
+    is_hit = np.minimum.accumulate((numbers + 1 - lengths)[::-1])[::-1] <= numbers
+    first, end = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).T
     code_points = bounds_of((content & 0xC0) != 0x80)
     spans = np.column_stack([first, end, code_points[starts[first]], code_points[ends[end - 1]]])
     return list(map(tuple, spans.tolist()))
-
-
-def _blocks(benchmark: Benchmark) -> list[DataFrame]:
-    """The benchmark's fields as ``(item, text)``, in as many blocks as their size calls for."""
-    texts = F.array(*(F.col(name).cast("string") for name in benchmark.fields))
-    fields = benchmark.items.select(
-        F.col(benchmark.id_col).cast("string").alias("item"), F.explode(texts).alias("text")
-    ).distinct()
-    pattern_bytes = benchmark.window * (fields.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    count = max(1, math.ceil(pattern_bytes / benchmark.max_pattern_bytes))
-    block = F.pmod(F.xxhash64("item", "text"), F.lit(count))
-    return [fields.where(block == number) for number in range(count)]
-
-
-def _scan(benchmark: Benchmark, block: DataFrame, text_col: str) -> Column:
-    spark = block.sparkSession
-    scanner = spark.sparkContext.broadcast(_Scanner(block.toArrow(), benchmark.window))
-    return per_text(spark, lambda texts: scanner.value.scan(texts), _SCAN, text_col)
-
-
-def _scan_all(docs: DataFrame, scans: list[Column], id_col: str, text_col: str) -> DataFrame:
-    """Every row's scan by the first block, merged with the hits of its text in any further ones."""
-    keys = [F.col(id_col).alias("id"), F.md5(F.col(text_col).cast("string")).alias("digest")]
-    first, *others = (
-        docs.select(*keys, scan.alias("scan")).select("id", "digest", "scan.*") for scan in scans
-    )
-    if not others:
-        return first
-    hits = reduce(DataFrame.union, (materialize(other, "scan") for other in others))
-    distinct = hits.where(F.size("spans") > 0).select("digest", "spans", "item_ids").distinct()
-    further = distinct.groupBy("digest").agg(
-        F.flatten(F.collect_list("spans")).alias("more_spans"),
-        F.flatten(F.collect_list("item_ids")).alias("more_item_ids"),
-    )
-
-    def both(name: str) -> Column:
-        return F.array_sort(F.coalesce(F.array_union(name, f"more_{name}"), name))
-
-    return first.join(materialize(further, "hits"), "digest", "left").withColumns(
-        {"spans": _merged(both("spans")), "item_ids": both("item_ids")}
-    )
-
-
-def _merged(sorted_spans: Column) -> Column:
-    def add(spans: Column, span: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
-        return F.when(span.first_word <= last.end_word, extended).otherwise(
-            F.array_append(spans, span)
-        )
-
-    return F.aggregate(sorted_spans, F.array().cast(_SPANS), add)

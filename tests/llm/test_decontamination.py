@@ -1,6 +1,12 @@
 import random
+import re
+from collections import defaultdict
+
+import numpy as np
+import pytest
 
 from modelyard.llm import queries, queries_sql
+from modelyard.llm.automaton import UNKNOWN, build_automaton
 from modelyard.llm.decontamination import Benchmark, drop_contaminated, find_contamination
 from modelyard.session import small_table
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
@@ -29,7 +35,7 @@ def test_spans_point_into_the_original_text(spark):
     assert (found.n_words, found.n_hit, found.item_ids) == (15, 7, ["10", "9"])
 
 
-def test_one_block_and_several_agree_with_brute_force(spark):
+def test_patterns_within_each_other_agree_with_brute_force(spark):
     draw = random.Random(2)
     texts, fields = (
         [draw.choices("abcd", k=draw.randint(0, longest)) for _ in range(count)]
@@ -49,12 +55,51 @@ def test_one_block_and_several_agree_with_brute_force(spark):
         expected.append((no, len(words), len({word for _, word in hits}), item_ids))
     docs = documents(spark, enumerate(map(" ".join, texts)))
     table = items(spark, enumerate(map(" ".join, fields)))
-    whole, in_blocks = (Benchmark(table, window=4, max_pattern_bytes=size) for size in (10**6, 120))
-    found = rows(find_contamination(docs, whole))
-    assert [row[:4] for row in found] == expected
-    assert rows(find_contamination(docs, in_blocks)) == found
+    benchmark = Benchmark(table, window=4)
+    assert [row[:4] for row in rows(find_contamination(docs, benchmark))] == expected
     clean = [(no,) for no, _, n_hit, _ in expected if not n_hit]
-    assert rows(drop_contaminated(docs, in_blocks).select("doc_id")) == clean
+    assert rows(drop_contaminated(docs, benchmark).select("doc_id")) == clean
+    with pytest.raises(ValueError, match="max_bytes"):
+        find_contamination(docs, Benchmark(table, max_bytes=50))
+
+
+@pytest.mark.parametrize("longest", [1, 3, 9, 150])
+def test_the_automaton_finds_the_longest_pattern_at_every_word(longest):
+    draw = np.random.default_rng(longest)
+    words, lengths = draw.integers(3, size=900, dtype=np.int32), draw.integers(longest // 2, longest, 40) + 1
+    starts = draw.integers(700, size=40)
+    automaton, _ = build_automaton(words, starts, lengths, 3)
+    patterns = {tuple(words[start:][:length]) for start, length in zip(starts, lengths, strict=True)}
+    text = np.concatenate([words, draw.integers(UNKNOWN, 3, 300)])
+    assert automaton.length[automaton.scan(text)].tolist() == [
+        max((len(it) for it in patterns if tuple(text[:end][-len(it) :]) == it), default=0)
+        for end in range(1, len(text) + 1)
+    ]
+
+
+def test_seven_megabytes_of_items_take_one_scan_and_agree_with_brute_force(spark, capsys):
+    draw = np.random.default_rng(0)
+    fields = [[f"w{no}" for no in own] for own in (draw.zipf(1.05, (30_000, 42)) % 10**5).tolist()]
+    assert sum(len(word) + 1 for field in fields for word in field) > 7 * 10**6
+    texts = [[*fields[no * 97][no % 9 :][: 5 + no % 20], "gap", *fields[no][:10]][: 9 + no] for no in range(300)]
+    wanted = defaultdict(list)
+    for no, words in enumerate(texts):
+        for at in range(len(words) - 9):
+            wanted[tuple(words[at : at + 10])].append((no, at))
+    hits, found_items = defaultdict(set), defaultdict(set)
+    for item, field in enumerate(fields):
+        for first in range(len(field) - 9):
+            for no, at in wanted.get(tuple(field[first : first + 10]), ()):
+                hits[no].update(range(at, at + 10))
+                found_items[no].add(str(item))
+
+    table = small_table(spark, enumerate(map(" ".join, fields)), "item_id bigint, text string")
+    found = find_contamination(documents(spark, enumerate(map(" ".join, texts))), Benchmark(table))
+    found.explain()
+    assert re.findall("ArrowEval|Exchange|Join", capsys.readouterr().out) == ["ArrowEval"]
+    assert rows(found.drop("spans")) == [
+        (no, len(words), len(hits[no]), sorted(found_items[no])) for no, words in enumerate(texts)
+    ]
 
 
 def test_odd_rows_and_items(spark):
