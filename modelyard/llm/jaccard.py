@@ -4,6 +4,7 @@ Equal sets are collapsed first. The others meet through the signatures of ``pref
 link is verified on the whole sets. So that a large group of near copies does not cost the square of
 its size, candidates are tried in two steps: first each set against the most promising holder of
 each of its signatures, and then only the remaining pairs that would join two different groups.
+Most of these share a mere passage, and ``bitmaps`` rule them out before any tokens are joined.
 A pair that is skipped is thus either not similar or connected already.
 """
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.llm.bitmaps import may_be_similar, set_bitmaps
 from modelyard.llm.components import connected_components
 from modelyard.llm.parcels import freeing_shuffles
 from modelyard.llm.prefixes import prefix_signatures
@@ -25,6 +27,9 @@ from modelyard.llm.shingle_sets import ordered_sets
 from modelyard.tasks import Batches, map_batches
 from modelyard.workspace import materialize, release
 
+# The holders of a crowded signature meet in blocks of about this many a side.
+HOLDERS_PER_BLOCK = 1_024
+
 _ENTRY = ("signature", "node", "size", "limit")
 _SETS_PER_BATCH = 256
 
@@ -62,7 +67,8 @@ def near_duplicate_groups(
     hashes. Documents link if their similarity is at or above the threshold, and ``component_id``
     is the smallest id that links can reach. A text with too few words for a shingle is one shingle.
     One that is null or has no words has none and links with nothing, as does a row without an id,
-    whose component is null. Rows that share an id share their links. Other columns are ignored.
+    whose component is null. Rows that share an id share their links. A very long text is compared by
+    all its shingles. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")
@@ -92,12 +98,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the smallest id of each group, with all its columns.
 
-    Of several rows with that id, the one whose text sorts first stays. Rows without an id all stay.
+    Of several rows with that id, the one whose text sorts first stays, and of equal texts the one
+    whose other columns, written as JSON, do. Rows without an id all stay.
     """
     groups = near_duplicate_groups(docs, settings, id_col, text_col).toDF("id", "size", "component")
     leaders = groups.where(F.col("id") == F.col("component")).select("id")
     packed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col]))
+    packed = packed.withColumn("rest", F.col("row").dropFields(text_col))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col], F.to_json("rest")))
     kept = packed.join(leaders, "id", "left_semi").withColumn("place", place).where("place = 1")
     return kept.select("row.*").union(docs.where(F.col(id_col).isNull()))
 
@@ -127,12 +135,15 @@ def _link_sets(sets: DataFrame, settings: JaccardSettings) -> DataFrame:
 
     with_leaders = _pairs(live.withColumnRenamed("leader", "other"))
     components = connected_components(_verified(with_leaders, sets, settings.ratio))
-    crossing = _crossing_pairs(live.select(*_ENTRY), components)
+    disputed = _disputed(live.select(*_ENTRY), components)
     release(live)
     links = components
-    if not crossing.isEmpty():
-        links = materialize(components.union(_verified(crossing, sets, settings.ratio)), "links")
-    release(crossing)
+    if not disputed.isEmpty():
+        crossing = _crossing_pairs(disputed, sets, settings.ratio)
+        if not crossing.isEmpty():
+            links = materialize(components.union(_verified(crossing, sets, settings.ratio)), "links")
+        release(crossing)
+    release(disputed)
     return links
 
 
@@ -170,32 +181,66 @@ def _pairs(met: DataFrame) -> DataFrame:
     return met.where(fit).select("node", other.node.alias("partner")).distinct()
 
 
-def _crossing_pairs(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """All candidate pairs whose sets lie in different components.
+def _disputed(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The holders of the signatures that span several components.
 
-    Such a pair has an *outsider*: a set that is not in the signature's largest component. The
-    smaller of its sets is also within its own limit, which few are if they only share a passage.
+    Signatures with the same holders, as those from one passage have, count as one ``circle``.
+    An *outsider* is a holder that is not in the circle's largest component.
     """
     labelled = entries.join(components, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")), "held")
-    shares = labelled.groupBy("signature", "component").count().groupBy("signature")
-    contested = shares.agg(F.count("*").alias("parts"), F.max_by("component", "count").alias("main"))
-    contested = materialize(contested.where(F.col("parts") > 1), "contested")
-    disputed = materialize(labelled.join(contested, "signature"), "disputed")
-
-    is_outsider = F.col("component") != F.col("main")
-    can_be_smaller = F.col("size") <= F.col("limit")
-    other = F.struct("node", "size", "limit", "component").alias("other")
-
-    def meet(larger: Column, smaller: Column) -> DataFrame:
-        others = disputed.where(smaller & can_be_smaller).select("signature", other)
-        crosses = F.col("component") != F.col("other.component")
-        met = disputed.where(larger).join(others, "signature")
-        return met.where(crosses & (F.col("other.size") <= F.col("size")))
-
-    met = meet(F.lit(True), is_outsider).union(meet(is_outsider, ~is_outsider))
-    pairs = materialize(_pairs(met), "crossing-pairs")
-    release(labelled, contested, disputed)
+    shares = labelled.groupBy("signature", "component").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("node", "size")).alias("circle")
+    )
+    contested = shares.groupBy("signature").agg(
+        F.bit_xor("circle").alias("circle"),
+        F.max(F.struct("count", "component")).component.alias("main"),
+        F.sum("count").alias("holders"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    contested = materialize(contested.where(F.col("outsiders") > 0), "contested")
+    is_outsider = (F.col("component") != F.col("main")).alias("is_outsider")
+    holder = ("circle", "holders", "outsiders", "node", "size", "component", is_outsider)
+    disputed = labelled.join(contested, "signature").groupBy(*holder).agg(F.max("limit").alias("limit"))
+    disputed = materialize(disputed, "disputed")
+    release(labelled, contested)
+    return disputed
+
+
+def _crossing_pairs(disputed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All candidate pairs whose sets lie in different components and may be similar by their bitmaps.
+
+    Such a pair has an outsider. The smaller of its sets is also within its own limit, which few are
+    if they only share a passage.
+    """
+    bitmaps = set_bitmaps(sets.join(disputed, "node", "left_semi"), threshold)
+    bitmaps = materialize(bitmaps, "bitmaps")
+    holders = disputed.join(bitmaps, ["node", "size"])
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell, one, other = ["circle", "tier", "one_block", "other_block"], F.col("one"), F.col("other")
+
+    def side(name: str, members: Column, **counts: str) -> DataFrame:
+        """Each member lies in one block of its own side, and is copied to all of the opposite one."""
+        blocks = {}
+        for of, count in counts.items():
+            n_blocks = F.ceil(F.col(count) / HOLDERS_PER_BLOCK)
+            every = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+            blocks[f"{of}_block"] = F.pmod(F.xxhash64("node"), n_blocks) if of == name else every
+        holder = F.struct("node", "size", "limit", "component", "unshared", "bits").alias(name)
+        # These rows are few beside the pairs they make, so Spark must not merge partitions by size.
+        return holders.where(members).withColumns(blocks).select(*cell, holder).repartition(tasks, *cell)
+
+    def meet(larger: Column, smaller: Column, **counts: str) -> DataFrame:
+        can_be_smaller = F.col("is_own_tier") & (F.col("size") <= F.col("limit"))
+        met = side("one", larger, **counts).join(side("other", smaller & can_be_smaller, **counts), cell)
+        fit = (other["size"] <= F.least(one["size"], one.limit)) & (one["size"] <= other.limit)
+        return met.where(fit & (one.component != other.component) & may_be_similar(one, other, threshold))
+
+    is_outsider = F.col("is_outsider")
+    met = meet(F.lit(True), is_outsider, one="holders", other="outsiders")
+    met = met.union(meet(is_outsider, ~is_outsider, one="outsiders", other="holders"))
+    pairs = materialize(met.select("one.node", other.node.alias("partner")).distinct(), "crossing-pairs")
+    release(bitmaps)
     return pairs
 
 

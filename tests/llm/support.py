@@ -51,7 +51,8 @@ def shingles(text, width=5):
 
 
 def jaccard_groups(rows, threshold=0.75, width=5):
-    sets = {id_: shingles(text, width) for id_, text in rows}
+    numbers = {}
+    sets = {id_: {numbers.setdefault(it, len(numbers)) for it in shingles(text, width)} for id_, text in rows}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
