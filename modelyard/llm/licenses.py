@@ -65,7 +65,8 @@ def find_notices(
     ``templates`` holds ``(license, text)``; those with a null or too few words for a shingle are
     ignored. Of overlapping matches the one with most shared shingles is kept, then the one with
     the highest containment, then the license that sorts first. Null and empty texts hold no notice.
-    Rows that share an id, null included, count as one document. Other columns are ignored.
+    Rows that share an id, null included, count as one document. A very long text is scanned whole,
+    with any number of notices. Other columns are ignored, and an empty table gives no rows.
     """
     prepared = _prepare(templates, settings)
     index = materialize(_band_index(prepared, settings), "license-index")
@@ -303,17 +304,23 @@ def _verify(compared: DataFrame, settings: ScanSettings) -> DataFrame:
 
 
 def _without_bridges(joined: DataFrame, notices: DataFrame) -> DataFrame:
-    """Drop matches pieced together from two notices, of which at least one is of another license."""
-    spans = F.collect_list(F.struct("license", "first_word", "end_word")).alias("spans")
-    known = notices.groupBy(F.col("id").alias("known_id")).agg(spans)
+    """Drop matches pieced together from two notices, of which at least one is of another license.
+
+    Notices do not overlap, so in a sweep along the text only the last one begun can hold a word.
+    """
+    spans = notices.select("id", F.struct("license", "first_word", "end_word").alias("notice"))
+    is_match = F.isnull("notice")
 
     def notice_at(word: Column) -> Column:
-        return F.get(F.filter("spans", lambda span: word.between(span.first_word, span.end_word - 1)), 0)
+        sweep = Window.partitionBy("id").orderBy(F.coalesce("notice.first_word", word), is_match)
+        begun = F.last("notice", ignorenulls=True).over(sweep.rowsBetween(Window.unboundedPreceding, 0))
+        return F.when(word < begun.end_word, begun)
 
-    head, tail = notice_at(F.col("first_word")), notice_at(F.col("end_word") - 1)
+    ends = {"head": notice_at(F.col("first_word")), "tail": notice_at(F.col("end_word") - 1)}
+    head, tail = F.col("head"), F.col("tail")
     bridges = (head != tail) & ((head.license != F.col("license")) | (tail.license != F.col("license")))
-    placed = joined.join(known, F.col("id").eqNullSafe(F.col("known_id")), "left")
-    return placed.where(~bridges.eqNullSafe(True)).select(joined.columns)
+    placed = joined.unionByName(spans, allowMissingColumns=True).withColumns(ends)
+    return placed.where(is_match & ~bridges.eqNullSafe(True)).select(joined.columns)
 
 
 def _best_of_overlapping(matches: DataFrame) -> DataFrame:

@@ -100,6 +100,13 @@ def test_odd_rows(spark):
     ]
 
 
+def test_one_document_with_eight_thousand_notices(spark):
+    lines = ["Released under the MIT License.", "All rights reserved."]
+    text = "\n".join(f"{prose(no, 3)} {lines[no % 2]}" for no in range(8_000))
+    found = licenses.scan_licenses(documents(spark, [(1, text)]), licenses.standard_templates(spark))
+    assert rows(found) == [(1, ["LicenseRef-All-Rights-Reserved", "MIT"], 8_000, 1.0)]
+
+
 def test_odd_and_tied_templates_and_empty_tables(spark):
     text = "free for all uses"
     odd = [("b", text), ("a", text), ("a", text), (None, text), ("c", None), ("d", "all uses")]
