@@ -3,11 +3,14 @@
 Every row has a 64-bit sort key. Rounds of counting find the exact bytes and rows below candidate
 key boundaries, and probe more finely wherever a splitter is still too far from its target. Only
 keys and sizes are read for that; the rows themselves are exchanged once, at the end.
+
+Equal texts have one key, so no splitter parts them. A large group of them would keep a splitter far
+from its target, so these few are handed to the emptiest shards first, and the targets make up for them.
 """
 
 from __future__ import annotations
 
-import math
+import heapq
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import array_literal
-from modelyard.llm.batches import bounds_of
+from modelyard.functions.draws import DEFAULT_SEED, random_bits
+from modelyard.llm.batches import bounds_of, ranges_from
 from modelyard.workspace import materialize, release
 
 # A round cuts each unsettled cell into up to 2 ** PROBE_BITS smaller ones, or into fewer, down to
 # four, if it would otherwise collect more than CELLS_PER_ROUND.
 PROBE_BITS = 8
 CELLS_PER_ROUND = 2**17
+# A group of equal texts is large from this share of a shard's fair size on.
+LARGE_GROUP_SHARE = 1 / 64
 
 _LOW_HALF = 2**32 - 1
 
@@ -35,15 +41,6 @@ class _Cell(NamedTuple):
     size: int
 
 
-def shuffled_key(id_col: str = "doc_id", text_col: str = "text", seed: int = 42) -> Column:
-    """A reproducible random order in which equal texts are neighbours.
-
-    Copies therefore share a shard, unless their group must be cut to keep the balance.
-    """
-    by_text = F.xxhash64(F.lit(seed), text_col).bitwiseAND(~_LOW_HALF)
-    return by_text.bitwiseOR(F.xxhash64(F.lit(seed), id_col).bitwiseAND(_LOW_HALF))
-
-
 def shard_by_bytes(
     docs: DataFrame,
     n_shards: int,
@@ -51,14 +48,17 @@ def shard_by_bytes(
     tolerance: float = 0.005,
     id_col: str = "doc_id",
     text_col: str = "text",
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot``, which replace any columns of those names.
 
-    ``size`` is the text's UTF-8 bytes plus one, so 1 for a null or empty text. Shards are ranges of
-    ``key``, a deterministic bigint column (default :func:`shuffled_key`; null counts as 0), and
-    ``slot`` numbers a shard's rows from 0 by key and then id. Each splitter is within ``tolerance``
-    of a shard's fair size from its target, or as near as whole keys allow: rows with equal keys,
-    such as repeated rows, are all kept and never parted. Ids may be null.
+    ``size`` is the text's UTF-8 bytes plus one, so 1 for a null or empty text. Rows are in a seeded
+    random order in which equal texts are neighbours and share a shard. Only a group that is larger
+    than a shard's fair size is scattered, by id. With ``key``, a deterministic bigint column whose null
+    counts as 0, shards are ranges of that instead. ``slot`` numbers a shard's rows from 0 in this order,
+    and ties by id. Each splitter is within ``tolerance`` of a fair size from its target, or as near as
+    whole keys allow. So a very long text is never cut, and repeated rows all stay and are never parted.
+    Ids may be null, and an empty table gives an empty result.
 
     A shard is sorted by several tasks, about ``spark.sql.shuffle.partitions`` for all shards
     together. The result's partitions are these ranges in order, so ``partitionBy("shard")`` writes
@@ -66,25 +66,34 @@ def shard_by_bytes(
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
-    key = shuffled_key(id_col, text_col) if key is None else key
+    by_text = F.shiftrightunsigned(random_bits(seed, text_col), 1)
     payload = docs.drop("size", "shard", "slot")
     keyed = docs.select(
-        F.coalesce(key.cast("bigint"), F.lit(0)).alias("key"),
+        (by_text if key is None else F.coalesce(key.cast("bigint"), F.lit(0))).alias("key"),
+        F.shiftrightunsigned(random_bits(seed, id_col), 1).alias("draw"),
         (F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint") + 1).alias("size"),
         F.col(id_col).alias("id"),
         F.struct(payload["*"]).alias("row"),
     )
+    keys = materialize(keyed.select("key", "draw", "size"), "shard-keys")
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    fair = total / n_shards
+    groups = _large_groups(keys, LARGE_GROUP_SHARE * fair) if key is None else {}
+    new_keys, parts = _place_groups(groups, total, n_shards)
+
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges_per_shard = math.ceil(tasks / n_shards)
-    keys = materialize(keyed.select("key", "size"), "shard-keys")
-    cells, cuts = _find_splitters(keys, n_shards, ranges_per_shard, tolerance)
+    targets, allowed, part_of = _boundaries(parts, total / tasks, tolerance * fair)
+    cells, cuts = _find_splitters(_rekeyed(keys, new_keys), targets, allowed)
     release(keys)
 
-    rows_below = bounds_of([cell.rows for cell in cells])[cuts]
     filled = np.flatnonzero(np.diff(cuts))
-    shards = filled // ranges_per_shard
-    first_slots = rows_below[filled] - rows_below[shards * ranges_per_shard]
-    ranged = _with_range(keyed, [cells[cut].low for cut in cuts[filled]])
+    shards, row_counts = part_of[filled] % n_shards, np.diff(bounds_of([c.rows for c in cells])[cuts])[filled]
+    by_shard = np.argsort(shards, kind="stable")
+    partitions, rows_before = np.argsort(by_shard), bounds_of(row_counts[by_shard])
+    shards = shards[by_shard]
+    first_slots = rows_before[:-1] - rows_before[np.searchsorted(shards, shards)]
+    ranged = _with_range(_rekeyed(keyed, new_keys), [cells[cut].low for cut in cuts[filled]])
+    ranged = ranged.withColumn("range", _of_range(partitions.tolist(), "int"))
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "id")) - 1
     return ranged.repartitionById(max(1, len(filled)), "range").select(
         "row.*",
@@ -94,17 +103,59 @@ def shard_by_bytes(
     )
 
 
+def _large_groups(keys: DataFrame, least_size: float) -> dict[int, int]:
+    """The sizes of the keys that several rows have, as far as they exceed ``least_size``."""
+    groups = keys.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    return dict(groups.where((F.col("size") > least_size) & (F.col("rows") > 1)).drop("rows").collect())
+
+
+def _place_groups(groups: dict[int, int], total: int, n_shards: int) -> tuple[dict[int, int], np.ndarray]:
+    """New keys for the groups, and the bytes of the parts into which the keys are then to be cut.
+
+    First comes a part for each shard's large groups, whose new keys are negative, and then one for what
+    each shard lacks. A group that fits no shard has the new key 0.
+    """
+    shards = [(0, shard, []) for shard in range(n_shards)]
+    for size, key in sorted(((size, key) for key, size in groups.items()), reverse=True):
+        if size * n_shards <= total:
+            load, shard, own = shards[0]
+            heapq.heapreplace(shards, (load + size, shard, [*own, key]))
+    shards.sort(key=lambda held: held[1])
+    in_order = [key for *_, own in shards for key in own]
+    new_keys = dict.fromkeys(groups, 0) | {key: no << 32 for no, key in enumerate(in_order, -len(in_order))}
+    loads = np.array([load for load, *_ in shards])
+    level = ((total - loads.sum() + np.sort(loads).cumsum()) / np.arange(1, n_shards + 1)).min()
+    return new_keys, np.concatenate([loads, np.maximum(level - loads, 0)])
+
+
+def _rekeyed(df: DataFrame, new_keys: dict[int, int]) -> DataFrame:
+    """Within a large group rows get keys of their own, so that several tasks can sort it."""
+    if not new_keys:
+        return df
+    old, new = map(list, zip(*sorted(new_keys.items()), strict=True))
+    first_key, draw = _of_range(new, "bigint"), F.col("draw")
+    own = F.when(first_key < 0, first_key + draw.bitwiseAND(_LOW_HALF)).otherwise(draw)
+    key = F.when(F.col("key") == _of_range(old, "bigint"), own).otherwise(F.col("key"))
+    return _with_range(df, old).withColumn("key", key)
+
+
+def _boundaries(parts: np.ndarray, range_size: float, slack: float) -> tuple[np.ndarray, ...]:
+    """The bytes wanted below each boundary of ranges, how far off it may be, and each range's part."""
+    counts = np.ceil(parts / (range_size or 1)).astype(np.int64)
+    part_of, step = np.repeat(np.arange(len(parts)), counts), ranges_from(0, counts)
+    sizes = parts[part_of] / counts[part_of]
+    targets = np.append(0, parts.cumsum())[part_of] + step * sizes
+    # Boundaries within a part only share out the sorting, so they may be rough.
+    ends_groups = targets <= parts[: len(parts) // 2].sum()
+    allowed = np.where(step > 0, sizes / 4, np.where(ends_groups, 0, slack))
+    return np.append(targets, round(parts.sum())), np.append(allowed, 0), part_of
+
+
 def _find_splitters(
-    keys: DataFrame, n_shards: int, ranges_per_shard: int, tolerance: float
+    keys: DataFrame, targets: np.ndarray, allowed: np.ndarray
 ) -> tuple[list[_Cell], np.ndarray]:
-    """The histogram's cells in key order, and the number of cells below each range boundary."""
+    """The histogram's cells in key order, and the number of cells below each boundary."""
     cells = _probe(keys, [_Cell(-(2**63), 2**63 - 1, 0, 0)])
-    total = sum(cell.size for cell in cells)
-    n_ranges = n_shards * ranges_per_shard
-    targets = np.linspace(0, total, n_ranges + 1)
-    # Boundaries within a shard only share out the sorting, so they may be rough.
-    allowed = np.full(n_ranges + 1, total / n_ranges / 4)
-    allowed[::ranges_per_shard] = tolerance * total / n_shards
     while cells:
         below = bounds_of([cell.size for cell in cells])
         holder = np.searchsorted(below[1:-1], targets, side="right")
@@ -114,7 +165,7 @@ def _find_splitters(
         if not unsettled:
             return cells, cuts
         cells = sorted([*(set(cells) - unsettled), *_probe(keys, sorted(unsettled))])
-    return [], np.zeros(n_ranges + 1, int)
+    return [], np.zeros(len(targets), int)
 
 
 def _probe(keys: DataFrame, cells: list[_Cell]) -> list[_Cell]:
