@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import product
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -85,13 +85,16 @@ def linked_nodes(
 
     A node pair is dropped if the covering radii cannot bridge the gap between its centres, accepted
     whole if even the farthest points are near enough, and otherwise replaced by its children's pairs.
+    Within one tree only one order of each pair is visited, and both are reported.
     """
-    pending = [(np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    root = np.zeros(1, np.int64)
+    pending = [(root, root if left is right else root.copy())]
     while pending:
-        for rows, columns in product(*map(_tiles, pending.pop())):
-            cosines = left.points[left.start[rows]] @ right.points[right.start[columns]].T
-            widest = left.radius[rows, None] + right.radius[columns].max()
-            near = np.flatnonzero(may_link(cosines, widest, min_cosine))
+        for rows, columns in _tile_pairs(*pending.pop()):
+            centres = left.points[left.start[rows]]
+            cosines = centres @ (centres if rows is columns else right.points[right.start[columns]]).T
+            possible = may_link(cosines, left.radius[rows, None] + right.radius[columns].max(), min_cosine)
+            near = np.flatnonzero(np.triu(possible) if rows is columns else possible)
             a, b, cosines = rows[near // len(columns)], columns[near % len(columns)], cosines.take(near)
             radii = left.radius[a] + right.radius[b]
             single = (left.size[a] == 1) & (right.size[b] == 1)
@@ -100,8 +103,18 @@ def linked_nodes(
             linked = np.where(single, (cosines >= min_cosine) | itself, within)
             if linked.any():
                 yield a[linked], b[linked]
+            if left is right and (mirrored := linked & ~itself).any():
+                yield b[mirrored], a[mirrored]
             undecided = ~single & ~linked & may_link(cosines, radii, min_cosine)
-            pending += _descend(left, right, a[undecided], b[undecided])
+            pending += _descend(left, right, a[undecided & ~itself], b[undecided & ~itself])
+            pending += [(left.below(node),) * 2 for node in a[undecided & itself, None]]
+
+
+def _tile_pairs(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of a set of siblings paired with itself, only the tiles on and above the diagonal."""
+    if rows is columns:
+        return combinations_with_replacement(_tiles(rows), 2)
+    return product(_tiles(rows), _tiles(columns))
 
 
 def _tiles(nodes: np.ndarray) -> list[np.ndarray]:

@@ -44,7 +44,7 @@ def near_duplicate_vectors(
     id is ``kept``. A vector that is null, empty or zero, or has a null or non-finite component,
     links with nothing; nor do vectors of different lengths. A row without an id links with nothing
     and is kept, with a null component. Rows that share an id share their component. Other columns
-    are ignored.
+    are ignored, and an empty table gives an empty result.
     """
     index = build_index(vectors, settings, id_col, vector_col)
     accept = partial(_accept_nodes, index.folder, settings.min_cosine)
