@@ -8,6 +8,7 @@ The work depends on the sequence length and not on the number of pieces.
 
 from __future__ import annotations
 
+import logging
 import math
 from bisect import bisect_left, insort
 from collections import Counter
@@ -33,6 +34,8 @@ _EPSILON = 1e-7
 
 Patterns = Counter[tuple[int, ...]]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -116,6 +119,9 @@ def solve_relaxation(
                 break
             entering = columns[values.argmax()]
             basis[_pivot(inverse, amounts, inverse @ entering)] = entering
+    else:
+        excess = 100 * (amounts.sum() / lower_bound - 1)
+        logger.warning("Pricing ran out of rounds, at most %.2f%% above the fewest sequences", excess)
     return basis, amounts
 
 

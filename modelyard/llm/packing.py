@@ -46,7 +46,7 @@ def pack_documents(
 
     A null or empty text is its end id alone. Every row is packed, also if its id is null or
     repeated, and equally long pieces are ranked by id, so the result does not depend on the order
-    of the rows. Other columns are ignored.
+    of the rows. Other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")

@@ -142,3 +142,9 @@ def test_whole_patterns_take_billions_of_pieces_exactly_once(capacity):
         np.add.at(taken, list(pattern), times)
     assert (taken == histogram).all()
     assert histogram @ np.arange(capacity + 1) > 0.985 * capacity * patterns.total()
+
+
+def test_a_search_that_runs_out_of_rounds_says_so_and_places_everything(monkeypatch, caplog):
+    monkeypatch.setattr(cutting_stock, "MAX_PRICING_ROUNDS", 0)
+    patterns, amounts = cutting_stock.solve_relaxation(np.array([3, 4, 5]), np.array([9.0, 9.0, 9.0]), 11)
+    assert amounts @ patterns == pytest.approx([9, 9, 9]) and "ran out of rounds" in caplog.text
