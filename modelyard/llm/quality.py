@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.batches import per_text
 from modelyard.llm.text_statistics import STATISTICS, text_statistics
 from modelyard.tasks import ship_package
+from modelyard.workspace import materialize, release
 
 _WIDTH = len(STATISTICS)
 # Keeps the covariances invertible when a statistic never varies in the training rows.
@@ -142,6 +143,25 @@ def keep_good(
     return docs.where(per_text(docs.sparkSession, score, "double", text_col) >= min_score)
 
 
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, min_score: float, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Fit on ``labels`` and keep the rows that score at least ``min_score``, measuring each text once.
+
+    If the labels of these documents do not show both kinds, only texts without words go.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")).alias("key")
+    keyed = docs.select(key, F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    statistics = materialize(document_statistics(keyed, "key"), "statistics")
+    labelled = statistics.select(F.col("key.id").alias(id_col), "statistics")
+    model = fit_quality_model(labelled, labels, id_col=id_col)
+    scores = score_quality(statistics, model, "key")
+    too_low = F.col("score") < (min_score if model.densities else model.good_share)
+    rejected = materialize(scores.where(too_low).select("key"), "rejected")
+    release(statistics)
+    return keyed.join(rejected, "key", "left_anti").select("row.*")
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, _WIDTH)
 
