@@ -19,6 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or are not clearly in one of the corpus's languages.
 
     The languages are learnt from the rows that have a ``lang``; the others are judged all the same.
+    A very long text is judged by all its n-grams, and repeated rows alike.
     """
     return language.keep_identified(docs, language.fit_language_model(docs))
 
@@ -27,28 +28,34 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop texts without words, and those that resemble the ones ``labels`` marks as bad.
 
     If the labels of these documents do not show both kinds, no text with words is dropped.
+    A very long text is measured whole, and repeated rows stay or go together.
     """
-    labels = read_corpus_table(spark, sf_dir, "labels")
-    model = quality.fit_quality_model(quality.document_statistics(docs), labels)
-    return quality.keep_good(docs, model, MIN_QUALITY if model.densities else model.good_share)
+    return quality.drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"), MIN_QUALITY)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies, near copies and repeated rows keep one, with the smallest id.
 
-    A row without an id or without words is in no group with others.
+    A row without an id or without words is in no group with others, and a very long text is compared by
+    all its shingles. Of rows that share the smallest id, the first by text and other columns stays.
     """
     return jaccard.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that share ten consecutive words with a benchmark item, or all of a shorter one."""
+    """Drop texts that share ten consecutive words with a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, a very long one is scanned whole, and repeated rows stay or go together.
+    """
     benchmark = decontamination.Benchmark(read_corpus_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048; a null or empty text is its end id alone."""
+    """Place every row's tokens in sequences of 2,048; a null or empty text is its end id alone.
+
+    A very long text is cut across as many sequences as it needs, and a repeated row is packed again.
+    """
     return packed_pieces(docs)
 
 
