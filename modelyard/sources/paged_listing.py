@@ -10,7 +10,6 @@ import posixpath
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -21,6 +20,13 @@ from modelyard.session import concurrently
 ENTRIES_PER_PAGE = 1_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_FUNCTION = "org.apache.hadoop.util.functional.FunctionRaisingIOE"
+_METHODS = {
+    "java.lang.Object": ["toString"],
+    "org.apache.hadoop.fs.FileStatus": ["getLen", "getModificationTime", "getPath", "isFile"],
+    "org.apache.hadoop.fs.Path": ["getName"],
+    "org.apache.hadoop.fs.RemoteIterator": ["hasNext", "next"],
+}
 
 
 class Entry(NamedTuple):
@@ -41,17 +47,28 @@ class PagedTree:
     """A folder tree on any store that Spark can read, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self.spark, self.root, self._jvm = spark, root, spark._jvm
         self._store = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._iterators = self._jvm.org.apache.hadoop.util.functional.RemoteIterators
+        self._calls = {name: self._method_reference(of, name) for of in _METHODS for name in _METHODS[of]}
 
-    def entries(self, folder: str) -> Iterator[Entry]:
-        """What ``folder`` itself holds. The store is asked for more only as these are used up."""
+    def pages(self, folder: str) -> Iterator[list[Entry]]:
+        """What ``folder`` itself holds. The store is asked for more only as the pages are used up.
+
+        A call into the JVM for each entry would be slower than the store, so a page is gathered
+        there, and crosses as one string for each field.
+        """
         statuses = self._store.listStatusIterator(self._path(folder))
+        turns, lazily = self._jvm.java.util.Collections.nCopies(ENTRIES_PER_PAGE, statuses), self._iterators
         while statuses.hasNext():
-            status = statuses.next()
-            modified_at = _EPOCH + timedelta(milliseconds=status.getModificationTime())
-            yield Entry(folder, status.getPath().getName(), modified_at, status.getLen(), status.isFile())
+            unspent = lazily.remoteIteratorFromIterable(turns)
+            unspent = lazily.filteringRemoteIterator(unspent, self._calls["hasNext"])
+            page = lazily.toList(lazily.mappingRemoteIterator(unspent, self._calls["next"]))
+            fields = (self._texts(page, getter) for getter in ("getModificationTime", "getLen", "isFile"))
+            yield [
+                Entry(folder, name, _EPOCH + timedelta(milliseconds=int(time)), int(size), is_file == "true")
+                for name, time, size, is_file in zip(self._texts(page, "getPath", "getName"), *fields)
+            ]
 
     def entry_count(self, folder: str) -> int:
         """How many files and folders lie at any depth below ``folder``. None of them is fetched."""
@@ -63,7 +80,7 @@ class PagedTree:
 
         The subfolders of the root are opened without being counted, as they hold nearly everything.
         """
-        for page in batched(self.entries(folder), ENTRIES_PER_PAGE):
+        for page in self.pages(folder):
             crowded = {entry for entry in page if not entry.is_file}
             if folder and most_entries:
                 counts = concurrently(self.spark, *(partial(self.entry_count, it.name) for it in crowded))
@@ -72,4 +89,17 @@ class PagedTree:
                 yield from self.open_crowded(most_entries, entry.name) if entry in crowded else [entry]
 
     def _path(self, name: str) -> JavaObject:
-        return self._path_class(f"{self.root}/{name}")
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+
+    def _texts(self, page: JavaObject, *getters: str) -> list[str]:
+        values = self._iterators.remoteIteratorFromIterable(page)
+        for getter in (*getters, "toString"):
+            values = self._iterators.mappingRemoteIterator(values, self._calls[getter])
+        return self._jvm.java.lang.String.join("/", self._iterators.toList(values)).split("/")
+
+    def _method_reference(self, owner: str, name: str) -> JavaObject:
+        """What Java writes as ``owner::name``."""
+        lang = self._jvm.java.lang
+        method = lang.Class.forName(owner).getMethod(name, None)
+        handle = lang.invoke.MethodHandles.publicLookup().unreflect(method)
+        return lang.invoke.MethodHandleProxies.asInterfaceInstance(lang.Class.forName(_FUNCTION), handle)

@@ -51,10 +51,10 @@ def test_a_store_that_only_spark_knows_is_scanned_like_a_mount(spark, tmp_path,
 
 def test_only_crowded_folders_are_paged_and_tasks_list_the_others(spark, tmp_path, monkeypatch):
     fill(tmp_path, NAMES)
-    expected, paged, entries = in_seconds(list_folder_tree(spark, str(tmp_path))), [], PagedTree.entries
+    expected, paged, pages = in_seconds(list_folder_tree(spark, str(tmp_path))), [], PagedTree.pages
     monkeypatch.setattr(folder_trees, "is_mounted", lambda root: False)
     monkeypatch.setattr(folder_trees, "ENTRIES_PER_LISTING", 10)
-    monkeypatch.setattr(PagedTree, "entries", lambda tree, name: paged.append(name) or entries(tree, name))
+    monkeypatch.setattr(PagedTree, "pages", lambda tree, name: paged.append(name) or pages(tree, name))
     assert in_seconds(list_folder_tree(spark, tmp_path.as_uri())) == expected
     assert sorted(paged) == ["", "Test", "Test/crowded", "Train"]
 
