@@ -194,7 +194,7 @@ class Wrapper:
             fixed = sum(chars * pages for (_, chars), pages in self.constants(term.slot).items())
             text = "" if not term.slot.pages else "#constant" if fixed == term.slot.plain_chars else "#text"
             mark = (("", ")+"), (")?", ")*"))[term.optional][term.repeated]
-            inner = [part for group in term.groups() for part in (["(", *group, ")+"] if group[1:] else group)]
+            inner = [it for group in term.groups() for it in (["(", *group, ")+"] if group[1:] else group)]
             pending += reversed([f"{'(' * bool(mark)}<{term.label}>{text}", *inner, f"</>{mark}"])
         return "".join(written)
 

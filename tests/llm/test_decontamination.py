@@ -81,7 +81,8 @@ def test_seven_megabytes_of_items_take_one_scan_and_agree_with_brute_force(spark
     draw = np.random.default_rng(0)
     fields = [[f"w{no}" for no in own] for own in (draw.zipf(1.05, (30_000, 42)) % 10**5).tolist()]
     assert sum(len(word) + 1 for field in fields for word in field) > 7 * 10**6
-    texts = [[*fields[no * 97][no % 9 :][: 5 + no % 20], "gap", *fields[no][:10]][: 9 + no] for no in range(300)]
+    excerpts = (fields[no * 97][no % 9 :][: 5 + no % 20] for no in range(300))
+    texts = [[*excerpt, "gap", *fields[no][:10]][: 9 + no] for no, excerpt in enumerate(excerpts)]
     wanted = defaultdict(list)
     for no, words in enumerate(texts):
         for at in range(len(words) - 9):

@@ -89,7 +89,7 @@ def test_a_wrapper_matches_all_its_pages_and_alignment_loses_no_block(seed):
         wrapper.add(wrapper_of(*sources[3:]))
         for page in map(read_page, sources):
             for element, term in enumerate(wrapper.terms_of(page.labels, page.parents)):
-                inner = (label for label, parent in zip(page.labels[1:], page.parents[1:]) if parent == element)
+                inner = (it for it, parent in zip(page.labels[1:], page.parents[1:]) if parent == element)
                 assert re.fullmatch(children_as_regex(term), "".join(map("<{}>".format, inner)))
         learnt = [*set(sources[:3]), *set(sources[3:])]
         assert slot_chars(wrapper.root) == sum(source.count("x") for source in learnt)

@@ -86,9 +86,23 @@ def test_stages_take_odd_rows_without_labels_and_empty_tables(spark, data_dir, n
     assert empty.dtypes == result.dtypes and empty.isEmpty()
 
 
-def test_the_readme_example_gives_sequences_that_decode_to_the_clean_text(spark, out_dir):
+def readme_example(about):
     readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text(encoding="utf-8")
-    (example,) = (code for code in re.findall(r"(?s)```python(.*?)```", readme) if "modelyard.llm" in code)
+    (example,) = (code for code in re.findall(r"(?s)```python(.*?)```", readme) if about in code)
+    return example
+
+
+def test_the_readme_example_mixes_collapsed_texts_by_weight(spark, out_dir):
+    tags = [["web"], ["web", "maths"], ["code"], ["code", "maths"]]
+    given = [(no, prose(no, 9) + " again" * 30, tags[no % 4]) for no in range(20)]
+    docs = small_table(spark, given, "doc_id bigint, text string, tags array<string>")
+    exec(readme_example("mix_sources"), {"docs": docs, "mix_dir": out_dir})
+    texts = [row.text for row in spark.read.parquet(out_dir).collect()]
+    assert sum(len(text.split()) for text in texts) == 200 and not any("again again" in it for it in texts)
+
+
+def test_the_readme_example_gives_sequences_that_decode_to_the_clean_text(spark, out_dir):
+    example = readme_example("pack_documents")
     folder, text = os.environ["TOKENIZER_DIR"], "Kept,  with its\nwhite space."
     docs = documents(spark, [(1, text), (2, text.upper()), (3, "It is forty-two.")])
     quiz = small_table(spark, [(1, QUESTION, "forty two")], "item_id int, question string, answer string")
