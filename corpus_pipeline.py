@@ -72,7 +72,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result in the shared folder for the next."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        kept = materialize(stage(spark, docs, sf_dir), name)
-        release(docs)
+        result = stage(spark, docs, sf_dir)
+        kept = materialize(result, name)
+        release(docs, result)
         docs = kept
     return docs

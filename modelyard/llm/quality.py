@@ -11,13 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.llm.batches import per_text
 from modelyard.llm.text_statistics import STATISTICS, text_statistics
 from modelyard.tasks import ship_package
-from modelyard.workspace import materialize, release
+from modelyard.workspace import scratch_table, store
 
 _WIDTH = len(STATISTICS)
 # Keeps the covariances invertible when a statistic never varies in the training rows.
@@ -125,11 +125,7 @@ def score_quality(statistics: DataFrame, model: QualityModel, id_col: str = "doc
     Null and empty texts score 0, and equal texts alike. Ids may be null or repeated.
     """
     ship_package(statistics.sparkSession)
-
-    def score(lists: pa.Array) -> pa.Array:
-        return pa.array(model.score(_matrix(lists)))
-
-    return statistics.select(id_col, F.arrow_udf(score, "double")("statistics").alias("score"))
+    return statistics.select(id_col, _score(model).alias("score"))
 
 
 def keep_good(
@@ -148,18 +144,26 @@ def drop_low_quality(
 ) -> DataFrame:
     """Fit on ``labels`` and keep the rows that score at least ``min_score``, measuring each text once.
 
+    The rows are stored with their statistics, so no text is shuffled; releasing the result frees them.
     If the labels of these documents do not show both kinds, only texts without words go.
     """
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")).alias("key")
-    keyed = docs.select(key, F.col(text_col).alias("text"), F.struct("*").alias("row"))
-    statistics = materialize(document_statistics(keyed, "key"), "statistics")
-    labelled = statistics.select(F.col("key.id").alias(id_col), "statistics")
-    model = fit_quality_model(labelled, labels, id_col=id_col)
-    scores = score_quality(statistics, model, "key")
-    too_low = F.col("score") < (min_score if model.densities else model.good_share)
-    rejected = materialize(scores.where(too_low).select("key"), "rejected")
-    release(statistics)
-    return keyed.join(rejected, "key", "left_anti").select("row.*")
+
+    def store_and_filter(folder: str) -> DataFrame:
+        rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+        measured = store(document_statistics(rows, "row"), folder)
+        statistics = measured.select(F.col("row")[id_col].alias(id_col), "statistics")
+        model = fit_quality_model(statistics, labels, id_col=id_col)
+        least = min_score if model.densities else model.good_share
+        return measured.where(_score(model) >= least).select("row.*")
+
+    return scratch_table(docs.sparkSession, "measured-texts", store_and_filter)
+
+
+def _score(model: QualityModel) -> Column:
+    def score(lists: pa.Array) -> pa.Array:
+        return pa.array(model.score(_matrix(lists)))
+
+    return F.arrow_udf(score, "double")("statistics")
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
