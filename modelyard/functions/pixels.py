@@ -9,6 +9,14 @@ import zlib
 import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+UPRIGHT = 1
+
+
+def turn_upright(picture: np.ndarray, orientation: int) -> np.ndarray:
+    """A stored picture as it is meant to be seen, by its TIFF or Exif ``orientation`` from 1 to 8."""
+    turned = picture.swapaxes(0, 1) if orientation in (5, 6, 7, 8) else picture
+    turned = turned[::-1] if orientation in (3, 4, 7, 8) else turned
+    return turned[:, ::-1] if orientation in (2, 3, 6, 7) else turned
 
 
 def resize_nearest(picture: np.ndarray, height: int, width: int) -> np.ndarray:

@@ -1,10 +1,10 @@
 """Decoding JPEG, PNG, BMP and TIFF files with Spark's image source.
 
-That source reads only from a file system, cannot open every name, fills a cut-off JPEG with grey and
-misreads 16-bit samples. So tasks first look at each file. A whole picture that needs no mending and
-lies under a plain name is decoded where it lies. The others are copied to a *tray* in the shared
-folder: small JPEGs together on ``sheets``, and the rest singly, under safe names that spell out the
-real ones, which spares the pixels a join.
+That source reads only from a file system, cannot open every name, fills a cut-off JPEG with grey,
+misreads 16-bit samples and applies colour profiles. So tasks first look at each file. A whole picture
+that needs no mending and lies under a plain name is decoded where it lies. The others are copied to a
+*tray* in the shared folder: small JPEGs together on ``sheets``, and the rest singly, under safe names
+that spell out the real ones, which spares the pixels a join.
 
 A large collection goes through in waves. Each is laid out, decoded and removed again by tasks before
 the next begins, so the copies never outgrow one wave.
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
+from modelyard.functions.pixels import UPRIGHT, turn_upright
 from modelyard.session import small_table
 from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
 from modelyard.sources.picture_formats import WholePicture, whole_picture
@@ -66,7 +67,8 @@ def decode_files(
     """Decode ``(folder, file_name, file_bytes)`` rows into a stored ``table`` of RGB pixels.
 
     The format is told by content, whatever the name. Grey is repeated, palettes are looked up,
-    alpha is dropped and 16-bit values keep their high byte. Data after the end of a JPEG and further
+    alpha is dropped and 16-bit values keep their high byte. No gamma or colour profile is applied.
+    A picture with an orientation tag is turned upright. Data after the end of a JPEG and further
     pages of a TIFF are ignored. Files that are not a whole picture in one of ``formats`` give no row.
     Rows of ``read_folder_tree`` say in ``scan_path`` where their bytes lie, and are decoded there.
     ``before_storing`` is applied to each wave of pictures, and must keep their columns.
@@ -127,15 +129,15 @@ def _lay_out(staging: Folder, formats: Collection[str], batches: Batches) -> Bat
                 continue
             tail = f"/{posixpath.join(*name)}"
             if (file.get("scan_path") or "").endswith(tail) and picture.content == file["file_bytes"]:
-                in_place.append((picture.image_format, tail.count("/"), file["scan_path"]))
+                in_place.append((picture.image_format, tail.count("/"), picture.orientation, file["scan_path"]))
             elif picture.plain_jpeg_size:
-                jpegs.append(SmallJpeg(*name, *picture.plain_jpeg_size, picture.content))
+                jpegs.append(SmallJpeg(*name, *picture.plain_jpeg_size, picture.orientation, picture.content))
             else:
                 _copy_singly(staging, tray, name, picture)
                 singles += 1
         for lot in deal_to_sheets(jpegs):
             if len(lot) == 1:
-                _copy_singly(staging, tray, lot[0][:2], WholePicture("jpeg", lot[0].content))
+                _copy_jpeg_singly(staging, tray, lot[0])
                 singles += 1
             else:
                 staging.write_in_place(f"{tray}/sheets/{sheets}", sheet_file(lot))
@@ -150,12 +152,17 @@ def _lay_out(staging: Folder, formats: Collection[str], batches: Batches) -> Bat
 
 def _copy_singly(staging: Folder, tray: str, name: Sequence[str], picture: WholePicture) -> None:
     """The copy's path spells what is known of the file: ``@`` opens it and ``~`` continues a long one."""
-    facts = json.dumps([*name, picture.image_format, picture.deep_layout], ensure_ascii=False)
-    text = base64.urlsafe_b64encode(facts.encode()).decode().rstrip("=")
+    facts = [*name, picture.image_format, picture.orientation, picture.deep_layout]
+    text = base64.urlsafe_b64encode(json.dumps(facts, ensure_ascii=False).encode()).decode().rstrip("=")
     segments = (text[cut : cut + _LONGEST_SEGMENT] for cut in range(0, len(text), _LONGEST_SEGMENT))
     staging.write(f"{tray}/singles/@{'/~'.join(segments)}", picture.content)
 
 
+def _copy_jpeg_singly(staging: Folder, tray: str, jpeg: SmallJpeg) -> None:
+    picture = WholePicture("jpeg", jpeg.content, orientation=jpeg.orientation)
+    _copy_singly(staging, tray, (jpeg.folder, jpeg.file_name), picture)
+
+
 def _facts_of_copy(origin: str) -> list:
     return json.loads(base64.urlsafe_b64decode(origin.rpartition("@")[2].replace("/~", "") + "=="))
 
@@ -171,11 +178,12 @@ def _decode_trays(spark: SparkSession, root: str, trays: Sequence[Row], spare: s
     """The pictures of ``trays``. Those on a sheet that one of them spoils go to the tray ``spare``."""
     staging, tasks = Folder(root), max(len(trays), spark.sparkContext.defaultParallelism)
 
-    def scan(paths: list[str], kind: str, name_depth: int) -> DataFrame:
+    def scan(paths: list[str], kind: str, name_depth: int, orientation: int = UPRIGHT) -> DataFrame:
         images = load_files(spark, "image", paths, dropInvalid=kind != "sheets").select("image.*")
         name = F.substring_index(path_of_uri(F.col("origin")), "/", -name_depth)
+        known = {"kind": F.lit(kind), "name": name, "orientation": F.lit(orientation)}
         # Left alone, Spark would start a task for every 32 files, however small they are.
-        return images.coalesce(tasks).withColumns({"kind": F.lit(kind), "name": name})
+        return images.coalesce(tasks).withColumns(known)
 
     paths = defaultdict(list)
     for tray in trays:
@@ -183,8 +191,8 @@ def _decode_trays(spark: SparkSession, root: str, trays: Sequence[Row], spare: s
             if tray[kind]:
                 paths[kind, 3].append(f"{root}/{tray.name}/{kind}")
         if tray.in_place:
-            for image_format, depth, path in staging.read_json(f"{tray.name}/{_IN_PLACE_LIST}"):
-                paths[image_format, depth].append(path)
+            for image_format, depth, orientation, path in staging.read_json(f"{tray.name}/{_IN_PLACE_LIST}"):
+                paths[image_format, depth, orientation].append(path)
     images = reduce(DataFrame.union, (scan(listed, *key) for key, listed in paths.items()))
     return map_batches(images, partial(_as_rgb_rows, staging, spare), DECODED_SCHEMA)
 
@@ -192,19 +200,19 @@ def _decode_trays(spark: SparkSession, root: str, trays: Sequence[Row], spare: s
 def _as_rgb_rows(staging: Folder, spare: str, batches: Batches) -> Batches:
     for batch in batches:
         described = zip(batch.drop_columns("data").to_pylist(), batch["data"], strict=True)
-        rows = [
-            (*facts, *picture.shape[:2], picture.tobytes())
+        upright = (
+            (facts, turn_upright(stored, orientation))
             for image, data in described
-            for *facts, picture in _pictures_of(image, data.as_buffer(), staging, spare)
-        ]
-        if rows:
+            for *facts, orientation, stored in _pictures_of(image, data.as_buffer(), staging, spare)
+        )
+        if rows := [(*facts, *picture.shape[:2], picture.tobytes()) for facts, picture in upright]:
             names = [*FILE_KEY, "image_format", "height", "width", "pixels"]
             types = [*[pa.string()] * 3, pa.int32(), pa.int32(), pa.binary()]
             yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), names)
 
 
 def _pictures_of(image: dict, data: pa.Buffer, staging: Folder, spare: str) -> Iterator[tuple]:
-    """Folder, file name, format and RGB pixels of what one row of the image source holds."""
+    """Folder, file name, format, orientation and RGB pixels of what one row of the image source holds."""
     if image["kind"] == "singles":
         *facts, deep_layout = _facts_of_copy(image["origin"])
         yield *facts, DeepLayout(*deep_layout).high_bytes(data) if deep_layout else _as_rgb(image, data)
@@ -213,12 +221,12 @@ def _pictures_of(image: dict, data: pa.Buffer, staging: Folder, spare: str) -> I
         jpegs = [SmallJpeg(*caption) for caption in captions]
         if len(data):
             for jpeg, picture in zip(jpegs, cut_sheet(_as_rgb(image, data), jpegs), strict=True):
-                yield jpeg.folder, jpeg.file_name, "jpeg", picture
+                yield jpeg.folder, jpeg.file_name, "jpeg", jpeg.orientation, picture
         else:
             for jpeg, content in zip(jpegs, files_of_sheet(staging.read(image["name"])), strict=True):
-                _copy_singly(staging, spare, jpeg[:2], WholePicture("jpeg", content))
+                _copy_jpeg_singly(staging, spare, jpeg._replace(content=content))
     else:
-        yield *posixpath.split(image["name"]), image["kind"], _as_rgb(image, data)
+        yield *posixpath.split(image["name"]), image["kind"], image["orientation"], _as_rgb(image, data)
 
 
 def _as_rgb(image: dict, data: pa.Buffer) -> np.ndarray:
