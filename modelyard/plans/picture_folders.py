@@ -70,12 +70,11 @@ def convert_images_to_png(
     ``png/Test_png``. Also writes the list as ``manifest``.
     """
     out = Outputs(spark, out_dir, "convert-images-to-png")
+    target, manifest = out.path("png"), out.path("manifest")
     if is_plain_folder(spark, data_dir, "image_files"):
-        manifest = convert_images(spark, f"{data_dir}/image_files", out.path("png"))
-    else:
-        listing = read_table(spark, data_dir, "image_files")
-        manifest = convert_files(read_picture_files(spark, data_dir), listing, out.path("png"))
-    return out.save("manifest", manifest)
+        return convert_images(spark, f"{data_dir}/image_files", target, manifest)
+    listing = read_table(spark, data_dir, "image_files")
+    return convert_files(read_picture_files(spark, data_dir), listing, target, manifest)
 
 
 def update_png_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from modelyard.filesystem import Folder
 from modelyard.functions.pixels import UPRIGHT, turn_upright
-from modelyard.session import small_table
+from modelyard.session import small_table, with_settings
 from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
 from modelyard.sources.picture_formats import WholePicture, whole_picture
 from modelyard.sources.scans import FILES_PER_SCAN, load_files, path_of_uri
@@ -49,6 +49,9 @@ PARTITIONS_PER_CORE_AND_WAVE = 2
 _TRAY_SCHEMA = "name string, singles bigint, sheets bigint, in_place bigint"
 _IN_PLACE_LIST = "in-place.json"
 _LONGEST_SEGMENT = 200
+# Opening a picture costs about as much as decoding this many bytes. Knowing that, Spark fills its tasks
+# evenly. By its own estimate it would start one for every 32 files, however small they are.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": 8 * 2**10}
 
 
 def decode_images(
@@ -79,7 +82,8 @@ def decode_files(
         return scratch_table(spark, "decoded-pictures", decode_into)
     mode = "overwrite"
     for wave in _decoded_scans(files, formats):
-        (before_storing(wave) if before_storing else wave).write.parquet(table, mode)
+        with with_settings(spark, _SMALL_FILES):
+            (before_storing(wave) if before_storing else wave).write.parquet(table, mode)
         mode = "append"
     if mode == "overwrite":
         return store(small_table(spark, [], DECODED_SCHEMA), table)
@@ -176,14 +180,12 @@ def _clear(staging: Folder, trays: list[str], batches: Batches) -> Batches:
 
 def _decode_trays(spark: SparkSession, root: str, trays: Sequence[Row], spare: str) -> DataFrame:
     """The pictures of ``trays``. Those on a sheet that one of them spoils go to the tray ``spare``."""
-    staging, tasks = Folder(root), max(len(trays), spark.sparkContext.defaultParallelism)
+    staging = Folder(root)
 
     def scan(paths: list[str], kind: str, name_depth: int, orientation: int = UPRIGHT) -> DataFrame:
         images = load_files(spark, "image", paths, dropInvalid=kind != "sheets").select("image.*")
         name = F.substring_index(path_of_uri(F.col("origin")), "/", -name_depth)
-        known = {"kind": F.lit(kind), "name": name, "orientation": F.lit(orientation)}
-        # Left alone, Spark would start a task for every 32 files, however small they are.
-        return images.coalesce(tasks).withColumns(known)
+        return images.withColumns({"kind": F.lit(kind), "name": name, "orientation": F.lit(orientation)})
 
     paths = defaultdict(list)
     for tray in trays:

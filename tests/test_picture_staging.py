@@ -3,8 +3,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from modelyard.session import small_table
+from modelyard.session import small_table, with_settings
 from modelyard.sources import pictures, sheets
 from modelyard.sources.picture_formats import whole_picture
 from tests.support.comparison import keyed, rows
@@ -81,6 +82,18 @@ def test_a_spoilt_picture_costs_its_sheet_no_other(spark, tmp_path, jpegs, copie
     assert found == keyed(pictures.decode_images(spark, unpacked(tmp_path, files)), "file_name")
 
 
+def test_the_few_large_pictures_of_a_collection_go_to_different_tasks(spark):
+    sides = [200] * 4 + [2] * 60
+    files = [("c", str(no), png_file(noise(side, side, seed=no))) for no, side in enumerate(sides)]
+
+    def with_task_as_height(wave):
+        return wave.withColumn("height", F.spark_partition_id())
+
+    with with_settings(spark, {"spark.sql.files.minPartitionNum": 8}):
+        decoded = pictures.decode_files(small_table(spark, files, FILES), before_storing=with_task_as_height)
+    assert decoded.where("width = 200").select("height").distinct().count() == 4
+
+
 def test_a_sheet_is_bounded_and_holds_pictures_of_similar_size():
     sizes = [(100, 100)] * 200 + [(10, 120), (12, 100), (3000, 4000), (3000, 4000)]
     lots = list(sheets.deal_to_sheets(sheets.SmallJpeg("c", "any", *size) for size in sizes))
