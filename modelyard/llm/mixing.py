@@ -2,8 +2,11 @@
 
 Documents are added up by their pattern of sources, and ``word_flow`` decides how many words each
 pattern gives to each source. A pattern's documents are then laid end to end in a seeded order, and
-read round and round until these words are taken. Only ids and sizes are shuffled, once, in buckets
-of bounded size, so a source with a third of all rows is shared by many tasks.
+read round and round until these words are taken.
+
+That order is never built. Documents fall into buckets by their draw, and the buckets' sizes show in
+which of them a source's words end. Only the documents of these few *cut* buckets are shuffled and
+sorted. All others are decided where they lie, whatever they carry and however large their source is.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from modelyard.llm.word_flow import capped_targets, route_words
 from modelyard.session import small_table
 from modelyard.workspace import materialize
 
+# A pattern has about as many buckets as documents in each, until these are this many.
 DOCUMENTS_PER_BUCKET = 100_000
 # The flow is solved in one process and sent to every task, so its table may be no larger.
 MAX_ROUTE_BYTES = 64 * 2**20
@@ -94,7 +98,9 @@ def mix_sources(
     sized = materialize(sized, "document-sizes")
     routes = small_table(docs.sparkSession, _routes(_patterns(sized), mixture), _ROUTES)
     numbered = sized.join(F.broadcast(routes.select("sources", "pattern", "buckets")), "sources")
-    placed = _end_to_end(numbered.drop("sources")).join(F.broadcast(routes.drop("sources")), "pattern")
+    bucket = F.floor(F.col("draw") * F.col("buckets"))
+    bucketed = numbered.withColumn("bucket", bucket).drop("sources", "buckets")
+    placed = _end_to_end(bucketed, routes).join(F.broadcast(routes.drop("sources")), "pattern")
 
     def share(arc: Column) -> Column:
         return arc.withField("taken", _taken_of(arc.end) - _taken_of(arc.start)).dropFields("start", "end")
@@ -152,7 +158,7 @@ def _routes(patterns: list[Row], mixture: Mixture) -> list[tuple]:
     for number, (pattern, given) in enumerate(zip(patterns, flows, strict=True)):
         stretches = zip(given, pairwise(accumulate(given.values(), initial=0)), strict=True)
         arcs = [(names[source], sizes[source], float(targets[source]), *ends) for source, ends in stretches]
-        buckets = math.ceil(pattern.documents / DOCUMENTS_PER_BUCKET)
+        buckets = max(math.isqrt(pattern.documents), math.ceil(pattern.documents / DOCUMENTS_PER_BUCKET))
         routes.append((pattern.sources, number, buckets, pattern.size, sum(given.values()), arcs))
     return routes
 
@@ -161,14 +167,35 @@ def _null_last(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
 
-def _end_to_end(docs: DataFrame) -> DataFrame:
-    """Add ``offset``, the words of the pattern's documents with a smaller draw."""
-    bucketed = docs.withColumn("bucket", F.floor(F.col("draw") * F.col("buckets"))).drop("buckets")
-    totals = bucketed.groupBy("pattern", "bucket").agg(F.sum("size").alias("size"))
-    before = _words_before(Window.partitionBy("pattern").orderBy("bucket"))
-    started = bucketed.join(totals.select("pattern", "bucket", before.alias("offset")), ["pattern", "bucket"])
+def _end_to_end(docs: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add ``offset``: in a cut bucket, the words of the pattern's documents with a smaller draw.
+
+    The documents between two cut buckets are all taken alike, so they get the offset of their first.
+    """
+
+    def words_passed(cut: Column) -> Column:
+        return F.when(cut.bucket < F.col("bucket"), cut.end).when(cut.bucket == F.col("bucket"), cut.start)
+
+    marks = {
+        "offset": F.coalesce(F.array_max(F.transform("cuts", words_passed)), F.lit(0)),
+        "is_cut": F.array_contains("cuts.bucket", F.col("bucket")).eqNullSafe(True),
+    }
+    cuts = materialize(_cut_buckets(docs, routes), "cut-buckets")
+    marked = docs.join(F.broadcast(cuts), "pattern", "left").withColumns(marks).drop("cuts")
     within = _words_before(Window.partitionBy("pattern", "bucket").orderBy("draw", "size", "own"))
-    return started.withColumn("offset", F.col("offset") + within)
+    in_order = marked.where("is_cut").withColumn("offset", F.col("offset") + within)
+    return marked.where("NOT is_cut").unionByName(in_order)
+
+
+def _cut_buckets(docs: DataFrame, routes: DataFrame) -> DataFrame:
+    """By pattern, the ``cuts``: its buckets in which an arc ends. So these are no more than the arcs."""
+    totals = docs.groupBy("pattern", "bucket").agg(F.sum("size").alias("size"))
+    laid = totals.withColumn("start", _words_before(Window.partitionBy("pattern").orderBy("bucket")))
+    laid = laid.withColumn("end", F.col("start") + F.col("size"))
+    stops = routes.select("pattern", F.transform("arcs", lambda arc: arc.end % _lap()).alias("stops"))
+    is_cut = F.exists("stops", lambda stop: (F.col("start") < stop) & (stop <= F.col("end")))
+    cut = laid.join(F.broadcast(stops), "pattern").where(is_cut)
+    return cut.groupBy("pattern").agg(F.collect_list(F.struct("bucket", "start", "end")).alias("cuts"))
 
 
 def _words_before(in_order: WindowSpec) -> Column:
@@ -177,6 +204,9 @@ def _words_before(in_order: WindowSpec) -> Column:
 
 def _taken_of(words: Column) -> Column:
     """How many of the first ``words`` that its pattern gives are a document's own."""
-    lap = F.greatest("pattern_size", F.lit(1))
-    in_last_lap = F.least(F.greatest(words % lap - F.col("offset"), F.lit(0)), "size")
-    return F.call_function("div", words, lap) * F.col("size") + in_last_lap
+    in_last_lap = F.least(F.greatest(words % _lap() - F.col("offset"), F.lit(0)), "size")
+    return F.call_function("div", words, _lap()) * F.col("size") + in_last_lap
+
+
+def _lap() -> Column:
+    return F.greatest("pattern_size", F.lit(1))

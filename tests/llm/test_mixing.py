@@ -1,10 +1,12 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
-from itertools import product
+from itertools import cycle, islice, product
 
 import pytest
 
+from modelyard.functions.draws import uniform
 from modelyard.llm import mixing, queries, queries_sql
 from modelyard.llm.mixing import Mixture, mix_sources, mixed_texts
 from modelyard.llm.word_flow import STEPS_PER_PASS, capped_targets, route_words
@@ -87,6 +89,29 @@ def test_overlapping_sources_get_their_targets_whatever_the_order_and_the_bucket
     assert rows(mix_sources(backward, Mixture(mixture.weights, seed=1))) != sorted(mix)
 
 
+def test_sources_read_a_pattern_word_by_word_in_turn_and_few_texts_are_shuffled(spark, capsys):
+    patterns = [["a"], ["a", "b", "c"], ["a", "b", "c"]]
+    given = [(no, "word " * (no % 5), patterns[no % 3]) for no in [*range(6_000), *range(300)]]
+    docs, mixture = corpus(spark, given, "array<string>"), Mixture({"a": 7, "b": 4, "c": 2}, share=1.7)
+    mix = mix_sources(docs, mixture, carry=["text"])
+    found, by_source = Counter(), Counter()
+    for row in mix.collect():
+        found.update({(row.doc_id, share.source): share.taken for share in row.shares})
+        by_source.update({(len(row.shares), share.source): share.taken for share in row.shares})
+
+    draw, expected = uniform(0, 1, mixture.seed, "doc_id", "text"), Counter()
+    in_order = docs.orderBy(draw).select("doc_id", "source").collect()
+    for pattern in patterns[:2]:
+        owners = cycle([no for no, sources in in_order if sources == pattern for _ in range(no % 5)])
+        for source in pattern:
+            expected.update((no, source) for no in islice(owners, by_source[len(pattern), source]))
+    assert found == expected and found.total() == pytest.approx(1.7 * 2 * len(given), abs=1.5)
+
+    mix.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < len(given) / 10
+
+
 def test_the_mixed_texts_hold_exactly_the_words_taken(spark):
     given = [(no, "\n" + prose(no, 9).replace(" ", " \t"), "ab"[no > 3]) for no in range(20)]
     mix = mix_sources(corpus(spark, given), Mixture({"a": 7, "b": 3}, share=0.75), carry=["text", "source"])
