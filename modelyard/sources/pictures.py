@@ -133,7 +133,8 @@ def _lay_out(staging: Folder, formats: Collection[str], batches: Batches) -> Bat
                 continue
             tail = f"/{posixpath.join(*name)}"
             if (file.get("scan_path") or "").endswith(tail) and picture.content == file["file_bytes"]:
-                in_place.append((picture.image_format, tail.count("/"), picture.orientation, file["scan_path"]))
+                depth = tail.count("/")
+                in_place.append((picture.image_format, depth, picture.orientation, file["scan_path"]))
             elif picture.plain_jpeg_size:
                 jpegs.append(SmallJpeg(*name, *picture.plain_jpeg_size, picture.orientation, picture.content))
             else:
