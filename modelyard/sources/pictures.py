@@ -3,7 +3,7 @@
 That source reads only from a file system, cannot open every name, fills a cut-off JPEG with grey,
 misreads 16-bit samples and applies colour profiles. So tasks first look at each file. A whole picture
 that needs no mending and lies under a plain name is decoded where it lies. The others are copied to a
-*tray* in the shared folder: small JPEGs together on ``sheets``, and the rest singly, under safe names
+*tray* in the shared folder: small ones together on ``sheets``, and the rest singly, under safe names
 that spell out the real ones, which spares the pixels a join.
 
 A large collection goes through in waves. Each is laid out, decoded and removed again by tasks before
@@ -32,7 +32,7 @@ from modelyard.session import small_table, with_settings
 from modelyard.sources.folder_trees import FILE_KEY, read_folder_tree
 from modelyard.sources.picture_formats import WholePicture, whole_picture
 from modelyard.sources.scans import FILES_PER_SCAN, load_files, path_of_uri
-from modelyard.sources.sheets import SmallJpeg, cut_sheet, deal_to_sheets, files_of_sheet, sheet_file
+from modelyard.sources.sheets import SmallPicture, cut_sheet, deal_to_sheets, files_of_sheet, sheet_file
 from modelyard.sources.tiff import DeepLayout
 from modelyard.tasks import Batches, map_batches
 from modelyard.workspace import new_folder, scratch_table, store
@@ -126,7 +126,7 @@ def _lay_out(staging: Folder, formats: Collection[str], batches: Batches) -> Bat
     """
     tray, singles, sheets, in_place = uuid.uuid4().hex, 0, 0, []
     for batch in batches:
-        jpegs = []
+        small = []
         for file in batch.to_pylist():
             name, picture = (file["folder"], file["file_name"]), whole_picture(file["file_bytes"] or b"")
             if picture is None or picture.image_format not in formats:
@@ -135,19 +135,20 @@ def _lay_out(staging: Folder, formats: Collection[str], batches: Batches) -> Bat
             if (file.get("scan_path") or "").endswith(tail) and picture.content == file["file_bytes"]:
                 depth = tail.count("/")
                 in_place.append((picture.image_format, depth, picture.orientation, file["scan_path"]))
-            elif picture.plain_jpeg_size:
-                jpegs.append(SmallJpeg(*name, *picture.plain_jpeg_size, picture.orientation, picture.content))
+            elif picture.plain_shape:
+                facts = *name, *picture.plain_shape, picture.image_format, picture.orientation
+                small.append(SmallPicture(*facts, picture.content))
             else:
                 _copy_singly(staging, tray, name, picture)
                 singles += 1
-        for lot in deal_to_sheets(jpegs):
-            if len(lot) == 1:
-                _copy_jpeg_singly(staging, tray, lot[0])
-                singles += 1
-            else:
-                staging.write_in_place(f"{tray}/sheets/{sheets}", sheet_file(lot))
-                staging.write_json(f"{tray}/captions/{sheets}", [jpeg[:-1] for jpeg in lot])
+        for lot in deal_to_sheets(small):
+            if sheet := sheet_file(lot):
+                staging.write_in_place(f"{tray}/sheets/{sheets}", sheet)
+                staging.write_json(f"{tray}/captions/{sheets}", [picture[:-1] for picture in lot])
                 sheets += 1
+            else:
+                _copy_lot_singly(staging, tray, lot)
+                singles += len(lot)
     if in_place:
         staging.write_json(f"{tray}/{_IN_PLACE_LIST}", in_place)
     if singles or sheets or in_place:
@@ -163,9 +164,10 @@ def _copy_singly(staging: Folder, tray: str, name: Sequence[str], picture: Whole
     staging.write(f"{tray}/singles/@{'/~'.join(segments)}", picture.content)
 
 
-def _copy_jpeg_singly(staging: Folder, tray: str, jpeg: SmallJpeg) -> None:
-    picture = WholePicture("jpeg", jpeg.content, orientation=jpeg.orientation)
-    _copy_singly(staging, tray, (jpeg.folder, jpeg.file_name), picture)
+def _copy_lot_singly(staging: Folder, tray: str, lot: Sequence[SmallPicture]) -> None:
+    for small in lot:
+        picture = WholePicture(small.image_format, small.content, orientation=small.orientation)
+        _copy_singly(staging, tray, (small.folder, small.file_name), picture)
 
 
 def _facts_of_copy(origin: str) -> list:
@@ -221,13 +223,13 @@ def _pictures_of(image: dict, data: pa.Buffer, staging: Folder, spare: str) -> I
         yield *facts, DeepLayout(*deep_layout).high_bytes(data) if deep_layout else _as_rgb(image, data)
     elif image["kind"] == "sheets":
         captions = staging.read_json(image["name"].replace("/sheets/", "/captions/"))
-        jpegs = [SmallJpeg(*caption) for caption in captions]
+        lot = [SmallPicture(*caption) for caption in captions]
         if len(data):
-            for jpeg, picture in zip(jpegs, cut_sheet(_as_rgb(image, data), jpegs), strict=True):
-                yield jpeg.folder, jpeg.file_name, "jpeg", jpeg.orientation, picture
+            for small, pixels in zip(lot, cut_sheet(_as_rgb(image, data), lot), strict=True):
+                yield small.folder, small.file_name, small.image_format, small.orientation, pixels
         else:
-            for jpeg, content in zip(jpegs, files_of_sheet(staging.read(image["name"])), strict=True):
-                _copy_jpeg_singly(staging, spare, jpeg._replace(content=content))
+            files = zip(lot, files_of_sheet(staging.read(image["name"])), strict=True)
+            _copy_lot_singly(staging, spare, [small._replace(content=content) for small, content in files])
     else:
         yield *posixpath.split(image["name"]), image["kind"], image["orientation"], _as_rgb(image, data)
 

@@ -1,13 +1,17 @@
 """Which picture files are copied for decoding, and that copying changes no pixel."""
 
+import struct
+import zlib
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard.functions.pixels import png_of_chunks
 from modelyard.session import small_table, with_settings
 from modelyard.sources import pictures, sheets
-from modelyard.sources.picture_formats import whole_picture
+from modelyard.sources.picture_formats import PNG_CHANNELS, filtered_lines, whole_picture
 from tests.support.comparison import keyed, rows
 from tests.support.picture_files import bmp_file, flat_jpeg_file, noise, png_file
 from tests.support.tables import files_below, records
@@ -45,14 +49,31 @@ def unpacked(root, files):
     return str(root)
 
 
+def random_lines(height, width, colour_type, seed):
+    """Any bytes are the filtered lines of some picture. The first line's filter goes by the seed."""
+    lines = noise(height, 1 + width * PNG_CHANNELS[colour_type], 1, seed)[:, :, 0]
+    lines[:, 0] = (seed + np.arange(height)) % 5
+    return lines
+
+
+def png_of_lines(lines, height, width, colour_type):
+    return png_of_chunks(struct.pack(">IIBB3x", width, height, 8, colour_type), zlib.compress(lines))
+
+
+def top_down_bmp(picture):
+    content = bmp_file(picture[::-1])
+    return content[:22] + struct.pack("<i", -len(picture)) + content[26:]
+
+
 def test_only_awkward_files_of_a_plain_folder_are_copied(spark, tmp_path, copies):
     plain = [
         ("", "top.png", png_file(noise(1, 2))),
         ("Train/Two Words", "a (1)+50%20#.jpg", flat_jpeg_file()),
         ("_Train/a=b/c", "wrong ending.gz", bmp_file(noise(3, 2))),
     ]
+    # Their widths are far apart, so that each copy is a file of its own.
     awkward = [
-        ("Train/c", name, png_file(noise(2, 2, seed=no)))
+        ("Train/c", name, png_file(noise(2, (2 + no) * sheets.SIDE_STEP, seed=no)))
         for no, name in enumerate([".dot", "_line", "a:b", "[1]", "x*", "é", "a._COPYING_"])
     ]
     deep = ("Train/c", "deep.png", png_file(noise(2, 2).astype("uint16") << 8))
@@ -82,6 +103,43 @@ def test_a_spoilt_picture_costs_its_sheet_no_other(spark, tmp_path, jpegs, copie
     assert found == keyed(pictures.decode_images(spark, unpacked(tmp_path, files)), "file_name")
 
 
+def test_png_and_bmp_files_share_sheets_whatever_their_filters(spark, tmp_path, copies):
+    sizes = [(32, 32), (32, 31), (32, 1), (1, 32), (32, 30), (32, 29), (1, 1)]
+    shapes = [(*size, colour_type) for colour_type in PNG_CHANNELS for size in sizes]
+    contents = [png_of_lines(random_lines(*shape, seed), *shape) for seed, shape in enumerate(shapes)]
+    contents += [make(noise(*size)) for make in (bmp_file, top_down_bmp) for size in sizes]
+    files = [("c", str(no), content) for no, content in enumerate(contents)]
+    one_by_one = rows(pictures.decode_images(spark, unpacked(tmp_path, files)))
+    assert len(one_by_one) == len(files) and not any(copies.values())
+    assert rows(pictures.decode_files(small_table(spark, files, FILES).coalesce(1))) == one_by_one
+    assert (len(copies["singles"]), len(copies["sheets"])) == (0, len(PNG_CHANNELS))
+
+
+def test_a_damaged_png_gives_no_row_and_costs_no_other(spark):
+    shape = 4, 5, 2
+    lines, whole = random_lines(*shape, seed=0), png_file(noise(4, 5))
+    # Corrupted for the test: a line is missing, filter types are unknown, or the data cannot be inflated.
+    damaged = [png_of_lines(lines[:-1], *shape), png_of_lines(lines | 8, *shape)]
+    damaged.append(whole.replace(b"IDATx", b"IDAT?"))
+    assert all(filtered_lines(content, 4, 15) is None for content in damaged)
+    files = [("c", str(no), content) for no, content in enumerate([whole, *damaged, whole])]
+    found = pictures.decode_files(small_table(spark, files, FILES).coalesce(1))
+    assert rows(found.select("file_name", "pixels")) == [(name, noise(4, 5).tobytes()) for name in "04"]
+
+
+@pytest.mark.parametrize("make", [png_file, bmp_file])
+def test_no_damage_to_a_small_file_raises(make):
+    content = make(noise(3, 5))
+    for place, value in np.random.default_rng(0).integers(0, [len(content), 256], (3000, 2)).tolist():
+        # Corrupted for the test: one byte is replaced.
+        picture = whole_picture(content[:place] + bytes([value]) + content[place + 1 :])
+        if picture and picture.plain_shape:
+            small = sheets.SmallPicture("c", "a", *picture.plain_shape, picture.image_format)
+            for lot in sheets.deal_to_sheets([small._replace(content=picture.content)] * 2):
+                sheet = sheets.sheet_file(lot)
+                assert sheet is None or whole_picture(sheet).image_format == "png"
+
+
 def test_the_few_large_pictures_of_a_collection_go_to_different_tasks(spark):
     sides = [200] * 4 + [2] * 60
     files = [("c", str(no), png_file(noise(side, side, seed=no))) for no, side in enumerate(sides)]
@@ -96,5 +154,5 @@ def test_the_few_large_pictures_of_a_collection_go_to_different_tasks(spark):
 
 def test_a_sheet_is_bounded_and_holds_pictures_of_similar_size():
     sizes = [(100, 100)] * 200 + [(10, 120), (12, 100), (3000, 4000), (3000, 4000)]
-    lots = list(sheets.deal_to_sheets(sheets.SmallJpeg("c", "any", *size) for size in sizes))
+    lots = list(sheets.deal_to_sheets(sheets.SmallPicture("c", "any", *size) for size in sizes))
     assert list(map(len, lots)) == [64, 64, 64, 8, 2, 1, 1]
