@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from modelyard import plans, streaming
 from modelyard.session import build_session
+from modelyard.sources.pictures import ALL_FORMATS
 from modelyard.sources.tables import write_result
 
 Jobs = dict[str, Callable[..., DataFrame]]
@@ -59,6 +60,9 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
             command.add_argument("--out", dest="out_dir", required=True, help="the folder to write to")
         if "model_dir" in _parameters(job):
             command.add_argument("--model", dest="model_dir", help="use this saved model and train none")
+        if "formats" in _parameters(job):
+            meaning = "the picture formats to read (default: all but tiff)"
+            command.add_argument("--pictures", dest="formats", nargs="+", choices=ALL_FORMATS, help=meaning)
         if "recipe" in _parameters(job):
             for option, meaning in RECIPE_OPTIONS.items():
                 command.add_argument(f"--{option.replace('_', '-')}", type=int, help=meaning)
@@ -80,7 +84,7 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
 
 def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
     given = {name: value for name, value in vars(options).items() if value is not None}
-    arguments = {name: given[name] for name in ("out_dir", "model_dir") if name in given}
+    arguments = {name: given[name] for name in ("out_dir", "model_dir", "formats") if name in given}
     if changes := {name: given[name] for name in RECIPE_OPTIONS if name in given}:
         arguments["recipe"] = replace(inspect.signature(options.job).parameters["recipe"].default, **changes)
     return arguments

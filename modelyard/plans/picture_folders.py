@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,7 @@ from modelyard.operators.encoding import class_index
 from modelyard.operators.images import map_pictures
 from modelyard.operators.rates import align_divide
 from modelyard.sources.folder_trees import FILE_KEY
-from modelyard.sources.pictures import decode_files
+from modelyard.sources.pictures import COMMON_FORMATS, decode_files
 from modelyard.sources.tables import is_plain_folder, read_picture_files, read_table
 from modelyard.workspace import Outputs
 
@@ -50,42 +51,48 @@ def image_class_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decode_image_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def decode_image_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, formats: Collection[str] = COMMON_FORMATS
+) -> DataFrame:
     """Decode every whole JPEG, PNG or BMP file into RGB pixels, skipping the rest.
 
     Writes the pixels as ``pictures``, and returns each picture's format, size and mean values.
+    ``formats`` may add ``tiff``, or leave a format out.
     """
     out = Outputs(spark, out_dir, "decode-image-files")
-    stored = decode_files(read_picture_files(spark, data_dir), out.path("pictures"))
+    stored = decode_files(read_picture_files(spark, data_dir), out.path("pictures"), formats)
     means = "red_mean double, green_mean double, blue_mean double, top_mean double"
     return map_pictures(stored, partial(map, _mean_values), means)
 
 
 def convert_images_to_png(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, formats: Collection[str] = COMMON_FORMATS
 ) -> DataFrame:
     """Convert the Train and Test folders to PNG, and list what became of every file.
 
     Goes from the folder tree ``image_files``, plain or packed in a table, to ``png/Train_png`` and
-    ``png/Test_png``. Also writes the list as ``manifest``.
+    ``png/Test_png``. Also writes the list as ``manifest``. A picture in none of the ``formats``, by
+    default JPEG, PNG and BMP, is listed as unreadable.
     """
     out = Outputs(spark, out_dir, "convert-images-to-png")
     target, manifest = out.path("png"), out.path("manifest")
     if is_plain_folder(spark, data_dir, "image_files"):
-        return convert_images(spark, f"{data_dir}/image_files", target, manifest)
+        return convert_images(spark, f"{data_dir}/image_files", target, manifest, formats)
     listing = read_table(spark, data_dir, "image_files")
-    return convert_files(read_picture_files(spark, data_dir), listing, target, manifest)
+    return convert_files(read_picture_files(spark, data_dir), listing, target, manifest, formats)
 
 
-def update_png_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def update_png_folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, formats: Collection[str] = COMMON_FORMATS
+) -> DataFrame:
     """Convert only the pictures that an earlier run into ``out_dir`` left missing or out of date.
 
     Keeps ``png`` and the ``ledger`` of finished files, and says of each PNG whether it was kept,
-    replaced or added.
+    replaced or added. A run with more ``formats`` converts the files that earlier ones passed over.
     """
     out = Outputs(spark, out_dir, "update-png-folders")
     ledger = conversion_ledger(spark, out.path("ledger"))
-    return resume_conversion(read_picture_files(spark, data_dir), out.path("png"), ledger)
+    return resume_conversion(read_picture_files(spark, data_dir), out.path("png"), ledger, formats)
 
 
 def _mean_values(picture: np.ndarray) -> tuple[float, ...]:

@@ -76,6 +76,8 @@ def decode_files(
     Rows of ``read_folder_tree`` say in ``scan_path`` where their bytes lie, and are decoded there.
     ``before_storing`` is applied to each wave of pictures, and must keep their columns.
     """
+    if unknown := set(formats) - set(ALL_FORMATS):
+        raise ValueError(f"Unknown picture formats {sorted(unknown)}; choose from {ALL_FORMATS}")
     spark = files.sparkSession
     if table is None:
         decode_into = partial(decode_files, files, formats=formats, before_storing=before_storing)

@@ -34,6 +34,12 @@ def test_help_and_readme_list_every_job(capsys):
         assert set(cli.find_jobs()) <= set(re.findall(r"\w+", text))
 
 
+def test_picture_formats_are_chosen_on_the_command_line():
+    argv = ["convert_images_to_png", "data", "--out", "o", "--pictures", "png", "tiff", "--format", "csv"]
+    options = cli.build_parser(cli.find_jobs()).parse_args(argv)
+    assert cli._job_arguments(options) == {"out_dir": "o", "formats": ["png", "tiff"]}
+
+
 def test_training_options_change_the_jobs_own_recipe():
     def arguments(*argv):
         return cli._job_arguments(cli.build_parser(cli.find_jobs()).parse_args([*argv, "data", "--out", "o"]))

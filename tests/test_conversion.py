@@ -13,7 +13,7 @@ from modelyard.streaming.pictures import stream_image_conversion
 from modelyard.workspace import new_folder
 from tests.support.awkward import PICTURE_FILES, at
 from tests.support.comparison import assert_matches_sql, keyed, rows
-from tests.support.picture_files import noise, png_file, read_png
+from tests.support.picture_files import noise, png_file, read_png, tiff_file
 from tests.support.tables import files_below, stored, write_tables
 
 PIXELS = {name: pixels for name, _, pixels in PICTURE_FILES if pixels is not None}
@@ -118,6 +118,26 @@ def test_a_later_run_converts_only_what_is_missing_or_out_of_date(spark, tmp_pat
     assert write_times(out_dir) == second_times
 
 
+def test_tiff_files_are_converted_when_asked_for(spark, tmp_path):
+    scan, photo = noise(3, 4, seed=1), noise(3, 4, seed=2)
+    deep = tiff_file(scan.astype(np.uint16) << 8 | 0xFF, ">", "deflate")
+    contents = {"a.png": png_file(photo), "a.tif": deep, "b.tif": tiff_file(scan), "c.png": png_file(photo)}
+    files = [("Train/c", name, at(1), content) for name, content in contents.items()]
+    data_dir, formats = write_tables(tmp_path / "data", image_files=files), pictures.ALL_FORMATS
+    manifest = picture_folders.convert_images_to_png(spark, data_dir, f"{tmp_path}/once", formats)
+    assert [status for _, _, status, *_ in rows(manifest)] == ["superseded", *["converted"] * 3]
+    written = files_below(tmp_path / "once/png/Train_png/c")
+    expected = {"a.png": scan.tolist(), "b.png": scan.tolist(), "c.png": photo.tolist()}
+    assert {name: read_png(content).tolist() for name, content in written.items()} == expected
+
+    assert picture_folders.update_png_folders(spark, data_dir, f"{tmp_path}/twice").count() == 2
+    updated = picture_folders.update_png_folders(spark, data_dir, f"{tmp_path}/twice", formats)
+    assert [outcome for *_, outcome in rows(updated)] == ["replaced", "added", "kept"]
+    assert files_below(tmp_path / "twice/png/Train_png/c") == written
+    with pytest.raises(ValueError, match="Unknown picture formats"):
+        picture_folders.decode_image_files(spark, data_dir, formats=["jpg"])
+
+
 def test_the_stream_leaves_the_same_folder_as_the_batch(spark, any_dir, tmp_path):
     manifest = picture_folders.convert_images_to_png(spark, any_dir, f"{tmp_path}/batch")
     converted = manifest.where("status = 'converted'")
