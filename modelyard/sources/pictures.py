@@ -17,9 +17,10 @@ import json
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +47,29 @@ ALL_FORMATS = (*COMMON_FORMATS, "tiff")
 
 PARTITIONS_PER_CORE_AND_WAVE = 2
 
-_TRAY_SCHEMA = "name string, singles bigint, sheets bigint, in_place bigint"
+_TRAY_SCHEMA = "to_sink boolean, singles bigint, sheets bigint, in_place bigint, name string"
 _IN_PLACE_LIST = "in-place.json"
+_SINK_MARK = "sink-"
 _LONGEST_SEGMENT = 200
 # Opening a picture costs about as much as decoding this many bytes. Knowing that, Spark fills its tasks
 # evenly. By its own estimate it would start one for every 32 files, however small they are.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": 8 * 2**10}
 
+Sink = Callable[[str, str, np.ndarray], None]
+
+
+@dataclass
+class _Tray:
+    """The name is random, so the half-filled tray of a lost task is never read."""
+
+    to_sink: bool
+    singles: int = 0
+    sheets: int = 0
+    in_place: list[tuple] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        self.name = _SINK_MARK * self.to_sink + uuid.uuid4().hex
+
 
 def decode_images(
     spark: SparkSession, root: str, formats: Collection[str] = COMMON_FORMATS
@@ -65,7 +82,7 @@ def decode_files(
     files: DataFrame,
     table: str | None = None,
     formats: Collection[str] = COMMON_FORMATS,
-    before_storing: Callable[[DataFrame], DataFrame] | None = None,
+    sink: Sink | None = None,
 ) -> DataFrame:
     """Decode ``(folder, file_name, file_bytes)`` rows into a stored ``table`` of RGB pixels.
 
@@ -74,88 +91,99 @@ def decode_files(
     A picture with an orientation tag is turned upright. Data after the end of a JPEG and further
     pages of a TIFF are ignored. Files that are not a whole picture in one of ``formats`` give no row.
     Rows of ``read_folder_tree`` say in ``scan_path`` where their bytes lie, and are decoded there.
-    ``before_storing`` is applied to each wave of pictures, and must keep their columns.
+
+    With a ``sink``, rows also say if they go ``to_sink``. The task that decodes such a picture hands over
+    its folder, name and pixels, again if it is retried, and the table gets null pixels for it.
     """
     if unknown := set(formats) - set(ALL_FORMATS):
         raise ValueError(f"Unknown picture formats {sorted(unknown)}; choose from {ALL_FORMATS}")
     spark = files.sparkSession
     if table is None:
-        decode_into = partial(decode_files, files, formats=formats, before_storing=before_storing)
+        decode_into = partial(decode_files, files, formats=formats, sink=sink)
         return scratch_table(spark, "decoded-pictures", decode_into)
     mode = "overwrite"
-    for wave in _decoded_scans(files, formats):
+    marked = files.withColumn("to_sink", F.col("to_sink").eqNullSafe(True) if sink else F.lit(False))
+    for wave in _decoded_scans(marked, formats, sink):
         with with_settings(spark, _SMALL_FILES):
-            (before_storing(wave) if before_storing else wave).write.parquet(table, mode)
+            wave.write.parquet(table, mode)
         mode = "append"
     if mode == "overwrite":
         return store(small_table(spark, [], DECODED_SCHEMA), table)
     return spark.read.schema(DECODED_SCHEMA).parquet(table)
 
 
-def _decoded_scans(files: DataFrame, formats: Collection[str]) -> Iterator[DataFrame]:
+def _decoded_scans(files: DataFrame, formats: Collection[str], sink: Sink | None) -> Iterator[DataFrame]:
     """The pictures, scan by scan. A scan's copies are removed when the next is asked for."""
     spark = files.sparkSession
     root = new_folder(spark, "picture-files")
     staging = Folder(root)
     for trays in _staged_scans(files, staging, formats):
-        spare = uuid.uuid4().hex
-        yield _decode_trays(spark, root, trays, spare)
-        names = [tray.name for tray in trays]
-        if staging.exists(spare):
-            yield _decode_trays(spark, root, [Row(name=spare, singles=1, sheets=0, in_place=0)], spare)
-            names.append(spare)
+        # These take the pictures on a sheet that one of them spoils.
+        spares = {to_sink: _Tray(to_sink, singles=1) for to_sink in (True, False)}
+        as_rows = partial(_as_rgb_rows, staging, spares, sink)
+        yield _decode_trays(spark, root, trays, as_rows)
+        if used := [spare for spare in spares.values() if staging.exists(spare.name)]:
+            yield _decode_trays(spark, root, used, as_rows)
+        names = [tray.name for tray in (*trays, *used)]
         numbers = spark.range(len(names), numPartitions=len(names))
         map_batches(numbers, partial(_clear, staging, names), numbers.schema).collect()
 
 
 def _staged_scans(files: DataFrame, staging: Folder, formats: Collection[str]) -> Iterator[Sequence[Row]]:
     """Lay out one wave of partitions after another, and yield its trays a scan's worth at a time."""
-    context = files.sparkSession.sparkContext
-    contents = files.select(*FILE_KEY, "file_bytes", *{"scan_path"}.intersection(files.columns))
-    # Only an RDD can be asked for some of its partitions. It carries one small row per task.
-    staged = map_batches(contents, partial(_lay_out, staging, formats), _TRAY_SCHEMA).rdd
-    wave_size = PARTITIONS_PER_CORE_AND_WAVE * context.defaultParallelism
-    for wave in batched(range(staged.getNumPartitions()), wave_size):
-        if trays := context.runJob(staged, list, list(wave)):
-            fullest = max(tray.singles + tray.sheets + tray.in_place for tray in trays)
-            yield from batched(trays, max(1, FILES_PER_SCAN // fullest))
+    contents = files.select(*FILE_KEY, "file_bytes", "to_sink", *{"scan_path"}.intersection(files.columns))
+    staged = map_batches(contents, partial(_lay_out, staging, formats), _TRAY_SCHEMA)
+    for trays in filter(None, _in_waves(staged)):
+        fullest = max(tray.singles + tray.sheets + tray.in_place for tray in trays)
+        yield from batched(trays, max(1, FILES_PER_SCAN // fullest))
 
 
-def _lay_out(staging: Folder, formats: Collection[str], batches: Batches) -> Batches:
-    """Fill a tray with what a task's whole pictures need; yield its name and counts.
+def _in_waves(trays: DataFrame) -> Iterable[list[Row]]:
+    """The one or two small rows of each task. Only an RDD can be asked for some of its partitions."""
+    context = trays.sparkSession.sparkContext
+    size, partitions = PARTITIONS_PER_CORE_AND_WAVE * context.defaultParallelism, trays.rdd.getNumPartitions()
+    if partitions <= size:
+        return [trays.collect()]
+    return (context.runJob(trays.rdd, list, list(wave)) for wave in batched(range(partitions), size))
 
-    The name is random, so the half-filled tray of a lost task is never read.
-    """
-    tray, singles, sheets, in_place = uuid.uuid4().hex, 0, 0, []
+
+def _lay_out(staging: Folder, formats: Collection[str], batches: Batches) -> Batches:
+    """Fill a tray with a task's pictures for the sink, and one with the rest; yield names and counts."""
+    trays = _Tray(to_sink=True), _Tray(to_sink=False)
     for batch in batches:
-        small = []
-        for file in batch.to_pylist():
-            name, picture = (file["folder"], file["file_name"]), whole_picture(file["file_bytes"] or b"")
-            if picture is None or picture.image_format not in formats:
-                continue
-            tail = f"/{posixpath.join(*name)}"
-            if (file.get("scan_path") or "").endswith(tail) and picture.content == file["file_bytes"]:
-                depth = tail.count("/")
-                in_place.append((picture.image_format, depth, picture.orientation, file["scan_path"]))
-            elif picture.plain_shape:
-                facts = *name, *picture.plain_shape, picture.image_format, picture.orientation
-                small.append(SmallPicture(*facts, picture.content))
-            else:
-                _copy_singly(staging, tray, name, picture)
-                singles += 1
-        for lot in deal_to_sheets(small):
-            if sheet := sheet_file(lot):
-                staging.write_in_place(f"{tray}/sheets/{sheets}", sheet)
-                staging.write_json(f"{tray}/captions/{sheets}", [picture[:-1] for picture in lot])
-                sheets += 1
-            else:
-                _copy_lot_singly(staging, tray, lot)
-                singles += len(lot)
-    if in_place:
-        staging.write_json(f"{tray}/{_IN_PLACE_LIST}", in_place)
-    if singles or sheets or in_place:
-        counts = {"singles": [singles], "sheets": [sheets], "in_place": [len(in_place)]}
-        yield pa.record_batch({"name": [tray]} | counts)
+        files = batch.to_pylist()
+        for tray in trays:
+            _fill(staging, tray, formats, (file for file in files if file["to_sink"] == tray.to_sink))
+    for tray in trays:
+        if tray.in_place:
+            staging.write_json(f"{tray.name}/{_IN_PLACE_LIST}", tray.in_place)
+        if tray.singles or tray.sheets or tray.in_place:
+            yield pa.RecordBatch.from_pylist([vars(tray) | {"in_place": len(tray.in_place)}])
+
+
+def _fill(staging: Folder, tray: _Tray, formats: Collection[str], files: Iterable[dict]) -> None:
+    small = []
+    for file in files:
+        name, picture = (file["folder"], file["file_name"]), whole_picture(file["file_bytes"] or b"")
+        if picture is None or picture.image_format not in formats:
+            continue
+        tail, path = f"/{posixpath.join(*name)}", file.get("scan_path") or ""
+        if path.endswith(tail) and picture.content == file["file_bytes"]:
+            tray.in_place.append((picture.image_format, tail.count("/"), picture.orientation, path))
+        elif picture.plain_shape:
+            facts = *name, *picture.plain_shape, picture.image_format, picture.orientation
+            small.append(SmallPicture(*facts, picture.content))
+        else:
+            _copy_singly(staging, tray.name, name, picture)
+            tray.singles += 1
+    for lot in deal_to_sheets(small):
+        if sheet := sheet_file(lot):
+            staging.write_in_place(f"{tray.name}/sheets/{tray.sheets}", sheet)
+            staging.write_json(f"{tray.name}/captions/{tray.sheets}", [picture[:-1] for picture in lot])
+            tray.sheets += 1
+        else:
+            _copy_lot_singly(staging, tray.name, lot)
+            tray.singles += len(lot)
 
 
 def _copy_singly(staging: Folder, tray: str, name: Sequence[str], picture: WholePicture) -> None:
@@ -183,36 +211,45 @@ def _clear(staging: Folder, trays: list[str], batches: Batches) -> Batches:
         yield batch
 
 
-def _decode_trays(spark: SparkSession, root: str, trays: Sequence[Row], spare: str) -> DataFrame:
-    """The pictures of ``trays``. Those on a sheet that one of them spoils go to the tray ``spare``."""
+def _decode_trays(
+    spark: SparkSession, root: str, trays: Sequence[Row | _Tray], as_rows: Callable[[Batches], Batches]
+) -> DataFrame:
+    """What ``as_rows`` makes of the rows that the image source gives for ``trays``."""
     staging = Folder(root)
+    # A copy's tray tells where it goes, so that one scan serves the trays of both sorts.
+    on_sink_tray = F.col("origin").contains(f"{posixpath.basename(root)}/{_SINK_MARK}")
 
-    def scan(paths: list[str], kind: str, name_depth: int, orientation: int = UPRIGHT) -> DataFrame:
+    def scan(
+        paths: list[str], kind: str, depth: int, orientation: int = UPRIGHT, to_sink: bool = False
+    ) -> DataFrame:
         images = load_files(spark, "image", paths, dropInvalid=kind != "sheets").select("image.*")
-        name = F.substring_index(path_of_uri(F.col("origin")), "/", -name_depth)
-        return images.withColumns({"kind": F.lit(kind), "name": name, "orientation": F.lit(orientation)})
+        name = F.substring_index(path_of_uri(F.col("origin")), "/", -depth)
+        facts = {"kind": F.lit(kind), "name": name, "orientation": F.lit(orientation)}
+        return images.withColumns(facts | {"to_sink": on_sink_tray | to_sink})
 
     paths = defaultdict(list)
     for tray in trays:
         for kind in ("sheets", "singles"):
-            if tray[kind]:
+            if getattr(tray, kind):
                 paths[kind, 3].append(f"{root}/{tray.name}/{kind}")
         if tray.in_place:
             for image_format, depth, orientation, path in staging.read_json(f"{tray.name}/{_IN_PLACE_LIST}"):
-                paths[image_format, depth, orientation].append(path)
+                paths[image_format, depth, orientation, tray.to_sink].append(path)
     images = reduce(DataFrame.union, (scan(listed, *key) for key, listed in paths.items()))
-    return map_batches(images, partial(_as_rgb_rows, staging, spare), DECODED_SCHEMA)
+    return map_batches(images, as_rows, DECODED_SCHEMA)
+
 
+def _as_rgb_rows(staging: Folder, spares: dict[bool, _Tray], sink: Sink | None, batches: Batches) -> Batches:
+    def rows_of(image: dict, data: pa.Scalar) -> Iterator[tuple]:
+        spare = spares[image["to_sink"]].name
+        for *name, image_format, orientation, stored in _pictures_of(image, data.as_buffer(), staging, spare):
+            picture = turn_upright(stored, orientation)
+            if image["to_sink"]:
+                sink(*name, picture)
+            yield *name, image_format, *picture.shape[:2], None if image["to_sink"] else picture.tobytes()
 
-def _as_rgb_rows(staging: Folder, spare: str, batches: Batches) -> Batches:
     for batch in batches:
-        described = zip(batch.drop_columns("data").to_pylist(), batch["data"], strict=True)
-        upright = (
-            (facts, turn_upright(stored, orientation))
-            for image, data in described
-            for *facts, orientation, stored in _pictures_of(image, data.as_buffer(), staging, spare)
-        )
-        if rows := [(*facts, *picture.shape[:2], picture.tobytes()) for facts, picture in upright]:
+        if rows := list(chain(*map(rows_of, batch.drop_columns("data").to_pylist(), batch["data"]))):
             names = [*FILE_KEY, "image_format", "height", "width", "pixels"]
             types = [*[pa.string()] * 3, pa.int32(), pa.int32(), pa.binary()]
             yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), types)), names)

@@ -1,12 +1,15 @@
 import os
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from modelyard.filesystem import Folder
+from modelyard.functions.paths import output_path, png_path
 from modelyard.operators.conversion import Conversion
 from modelyard.plans import picture_folders, picture_folders_sql
+from modelyard.session import small_table
 from modelyard.sources import pictures
 from modelyard.sources.tables import read_table
 from modelyard.streaming.pictures import stream_image_conversion
@@ -76,6 +79,14 @@ def test_every_file_is_accounted_for(spark, unpacked_dir, awkward_dir, out_dir):
     assert files_below(f"{out_dir}/png") == written
 
 
+def test_tasks_write_where_the_manifest_says(spark):
+    names = ["".join(letters) for length in range(6) for letters in product(".é \n", repeat=length)]
+    files = list(product(["Train/a.b", "Test/Train"], names))
+    table = small_table(spark, files, "folder string, file_name string")
+    found = rows(table.select("*", output_path("folder", "file_name")))
+    assert found == sorted((*file, png_path(*file)) for file in files)
+
+
 def test_pixels_are_stored_only_for_files_that_a_greater_name_may_beat(spark, tmp_path, out_dir):
     names = ["alone.png", "pair.bmp", "pair.png", "trio.bmp", "trio.jpg"]
     pixels = {name: noise(2, 3, seed=no) for no, name in enumerate(names)}

@@ -24,11 +24,11 @@ def copies(monkeypatch):
     """The contents of the single copies and of the sheets that any scan finds laid out."""
     seen, decode_trays = {"singles": [], "sheets": []}, pictures._decode_trays
 
-    def watched(spark, root, trays, spare):
+    def watched(spark, root, trays, as_rows):
         for kind, contents in seen.items():
             for tray in trays:
                 contents += files_below(Path(root.removeprefix("file:"), tray.name, kind)).values()
-        return decode_trays(spark, root, trays, spare)
+        return decode_trays(spark, root, trays, as_rows)
 
     monkeypatch.setattr(pictures, "_decode_trays", watched)
     return seen
@@ -143,13 +143,26 @@ def test_no_damage_to_a_small_file_raises(make):
 def test_the_few_large_pictures_of_a_collection_go_to_different_tasks(spark):
     sides = [200] * 4 + [2] * 60
     files = [("c", str(no), png_file(noise(side, side, seed=no))) for no, side in enumerate(sides)]
+    with with_settings(spark, {"spark.sql.files.minPartitionNum": 8}):
+        decoded = pictures.decode_files(small_table(spark, files, FILES))
+    # Every decoding task writes a file of its own.
+    assert decoded.where("width = 200").select(F.input_file_name()).distinct().count() == 4
 
-    def with_task_as_height(wave):
-        return wave.withColumn("height", F.spark_partition_id())
 
-    with with_settings(spark, {"spark.sql.files.minPartitionNum": 8}):
-        decoded = pictures.decode_files(small_table(spark, files, FILES), before_storing=with_task_as_height)
-    assert decoded.where("width = 200").select("height").distinct().count() == 4
+def test_marked_pictures_go_to_the_sink_also_from_a_spoilt_sheet(spark, tmp_path, jpegs):
+    content = jpegs[0][2]
+    # Corrupted for the test: the frame is given twice, which only the decoder notices.
+    frame = content[content.index(b"\xff\xc0") :][:19]
+    spoilt = content.replace(frame, 2 * frame)
+    files = [("c", name, spoilt if name in "cf" else content) for name in "abcdef"]
+    table = small_table(spark, files, FILES).coalesce(1).withColumn("to_sink", F.col("file_name") < "d")
+
+    def sink(folder, file_name, picture):
+        (tmp_path / file_name).write_bytes(picture.tobytes())
+
+    found = dict(rows(pictures.decode_files(table, sink=sink).select("file_name", "pixels")))
+    assert found["d"] and found == {"a": None, "b": None, "d": found["d"], "e": found["d"]}
+    assert files_below(tmp_path) == {"a": found["d"], "b": found["d"]}
 
 
 def test_a_sheet_is_bounded_and_holds_pictures_of_similar_size():
