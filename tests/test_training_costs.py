@@ -54,3 +54,8 @@ def test_a_shrunk_picture_resizes_exactly_like_its_original(spark):
 def test_training_keeps_its_pictures_small_and_on_disk(spark, data_dir, kept):
     assert classifier.image_classifier_training(spark, data_dir, recipe=ONE_EPOCH).count() == 1
     assert kept == SMALL_AND_ON_DISK
+
+
+def test_labelling_the_test_folder_keeps_no_picture_in_memory(spark, data_dir, kept):
+    labels = classifier.image_label_predictions(spark, data_dir, recipe=ONE_EPOCH)
+    assert labels.dropna().count() == 10 and kept == SMALL_AND_ON_DISK
