@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 
 from modelyard.models import training
 from modelyard.operators import images
-from modelyard.plans import classifier
+from modelyard.plans import classifier, photos
 from modelyard.session import small_table
 from tests.support.awkward import at
 from tests.support.comparison import rows
@@ -59,3 +59,8 @@ def test_training_keeps_its_pictures_small_and_on_disk(spark, data_dir, kept):
 def test_labelling_the_test_folder_keeps_no_picture_in_memory(spark, data_dir, kept):
     labels = classifier.image_label_predictions(spark, data_dir, recipe=ONE_EPOCH)
     assert labels.dropna().count() == 10 and kept == SMALL_AND_ON_DISK
+
+
+def test_labelling_photographs_keeps_no_picture_in_memory(spark, data_dir, kept):
+    labels = photos.label_photos_with_trained_model(spark, data_dir, recipe=ONE_EPOCH)
+    assert labels.dropna().count() == 20 and kept == SMALL_AND_ON_DISK
