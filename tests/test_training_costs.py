@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark import StorageLevel
 
+from modelyard.functions import pixels
 from modelyard.models import training
 from modelyard.operators import images
 from modelyard.plans import classifier, photos
@@ -64,3 +66,14 @@ def test_labelling_the_test_folder_keeps_no_picture_in_memory(spark, data_dir, k
 def test_labelling_photographs_keeps_no_picture_in_memory(spark, data_dir, kept):
     labels = photos.label_photos_with_trained_model(spark, data_dir, recipe=ONE_EPOCH)
     assert labels.dropna().count() == 20 and kept == SMALL_AND_ON_DISK
+
+
+@pytest.mark.parametrize(
+    "amounts",
+    [(0, 0, 0, 0, 1, 1, False), (30, 0.2, -0.2, 0.2, 1.3, 0.7, True), (-17, -0.1, 0.2, 0, 0.8, 1.2, False)],
+)
+def test_a_batch_is_augmented_like_each_picture_alone(amounts):
+    pictures = [noise(*size) for size in SIZES]
+    batch = pixels.warp_batch(pictures, [amounts] * len(pictures), 100)
+    alone = [pixels.warp(pixels.resize_nearest(picture, 100, 100), *amounts) / 255 for picture in pictures]
+    assert batch.dtype == np.float32 and np.abs(batch - alone).max() < 5e-5
