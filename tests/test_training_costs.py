@@ -7,7 +7,7 @@ import pytest
 from pyspark import StorageLevel
 
 from modelyard.functions import pixels
-from modelyard.models import training
+from modelyard.models import layers, network, training
 from modelyard.operators import images
 from modelyard.plans import classifier, photos
 from modelyard.session import small_table
@@ -77,3 +77,19 @@ def test_a_batch_is_augmented_like_each_picture_alone(amounts):
     batch = pixels.warp_batch(pictures, [amounts] * len(pictures), 100)
     alone = [pixels.warp(pixels.resize_nearest(picture, 100, 100), *amounts) / 255 for picture in pictures]
     assert batch.dtype == np.float32 and np.abs(batch - alone).max() < 5e-5
+
+
+def test_pictures_are_scored_several_at_a_time_with_the_results_of_each_alone(monkeypatch):
+    untrained = network.Network.untrained(network.build_layers("compact", 3), seed=1)
+    model = network.Network(untrained.layers, untrained.vector.astype(float))
+    pictures = [noise(*size, seed=no) for size in SIZES for no in range(4)]
+    alone = np.concatenate([model.outputs([picture]) for picture in pictures])
+    counts, apply = [], layers.Block.apply
+
+    def counted(block, x, *rest):
+        counts.append(len(x))
+        return apply(block, x, *rest)
+
+    monkeypatch.setattr(layers.Block, "apply", counted)
+    assert model.outputs(pictures) == pytest.approx(alone, abs=1e-12)
+    assert counts == [16, 16, 4, 4]
