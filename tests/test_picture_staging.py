@@ -169,3 +169,20 @@ def test_a_sheet_is_bounded_and_holds_pictures_of_similar_size():
     sizes = [(100, 100)] * 200 + [(10, 120), (12, 100), (3000, 4000), (3000, 4000)]
     lots = list(sheets.deal_to_sheets(sheets.SmallPicture("c", "any", *size) for size in sizes))
     assert list(map(len, lots)) == [64, 64, 64, 8, 2, 1, 1]
+
+
+def test_many_small_files_of_a_plain_folder_are_not_listed_one_by_one(spark, tmp_path, copies, monkeypatch):
+    listed, load_files = [], pictures.load_files
+
+    def watched(spark, source, paths, **options):
+        listed.extend(paths)
+        return load_files(spark, source, paths, **options)
+
+    monkeypatch.setattr(pictures, "load_files", watched)
+    originals = {f"{no:04}": noise(3, 2, seed=no) for no in range(1_000)} | {"large": noise(200, 200)}
+    root = unpacked(tmp_path, [("c", name, png_file(picture)) for name, picture in originals.items()])
+    files = pictures.read_folder_tree(spark, root).coalesce(1).sortWithinPartitions("file_name")
+    found = rows(pictures.decode_files(files).select("file_name", "pixels"))
+    assert found == [(name, picture.tobytes()) for name, picture in originals.items()]
+    assert len(listed) < 300 and f"{root}/c/large" in listed
+    assert (len(copies["singles"]), len(copies["sheets"])) == (0, 1)
