@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from modelyard.models.network import (
     Network,
     convolution_blocks,
+    deal_for_scoring,
     load_network,
     network_features,
     predict_images,
@@ -142,7 +143,8 @@ def network_image_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     network = load_network(read_table(spark, data_dir, "network_weights"))
     names = read_book(spark, data_dir, "produce")
-    predicted = predict_images(_unnamed_pictures(spark, data_dir), network, names)
+    valid = images.valid_images(read_table(spark, data_dir, "image_arrays")).drop("class_name")
+    predicted = predict_images(deal_for_scoring(valid, "image_id"), network, names)
     return predicted.select(*PREDICTION_COLUMNS)
 
 
