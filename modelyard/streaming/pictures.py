@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.models.network import Network, load_network, predict_images
+from modelyard.models.network import Network, deal_for_scoring, load_network, predict_images
 from modelyard.operators.conversion import conversion_ledger, convert_new_files
 from modelyard.operators.images import valid_images
 from modelyard.plans.pictures import PREDICTION_COLUMNS
@@ -38,7 +38,7 @@ def classify_arrivals(
     """Add a folder to ``predictions`` per batch; a repeated batch replaces its own folder."""
 
     def classify(batch: DataFrame, batch_no: int) -> None:
-        predicted = predict_images(spread(valid_images(batch), ["image_id"]), network, names)
+        predicted = predict_images(deal_for_scoring(valid_images(batch), "image_id"), network, names)
         out.save(f"predictions/batch_no={batch_no}", predicted.select(*PREDICTION_COLUMNS))
 
     for_each_batch(images, classify, out)

@@ -1,9 +1,11 @@
 """Streaming jobs under late rows, repeats in later batches, and a stop in the middle of a batch."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
 
+from modelyard.models.network import Network, compact_layers
 from modelyard.plans import deliveries_sql, mortality_sql, scores_sql, training_runs_sql
 from modelyard.plans.survival import SurvivalModel
 from modelyard.sources.tables import read_table
@@ -102,3 +104,16 @@ def test_a_second_backfill_into_the_same_folder_adds_nothing(spark, awkward_dir,
     passengers.stream_death_rate_by_sex(spark, awkward_dir, out_dir)
     report = passengers.stream_death_rate_by_sex(spark, awkward_dir, out_dir)
     assert_matches_sql(report, mortality_sql.RATES_BY_SEX, awkward_dir)
+
+
+def test_arriving_pictures_are_scored_in_equal_shares_whatever_their_files(spark, out, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    dots = [(no, None, 1, 1, bytes(3)) for no in range(100 * cores)]
+    for no, part in enumerate([dots[2 * cores :], *zip(dots[: 2 * cores])]):
+        write_rows(f"{tmp_path}/landing/{no}.parquet", "image_arrays", part)
+    stream = arrivals.read_arrivals(spark, f"{tmp_path}/landing", "image_arrays")
+    names = spark.range(2).selectExpr("int(id) AS code", "string(id) AS entry_name")
+    predicted = pictures.classify_arrivals(stream, Network.untrained(compact_layers(2), 1), names, out)
+    # Every scoring task writes a file of its own.
+    shares = Counter(rows(predicted.selectExpr("input_file_name()")))
+    assert shares.total() == len(dots) and max(shares.values()) <= 100
