@@ -3,8 +3,10 @@
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 from modelyard.functions.pixels import encode_png
+from modelyard.models import training
 from modelyard.session import small_table, with_settings
 from modelyard.sources.pictures import decode_files
 from tests.support.picture_files import noise
@@ -32,6 +34,20 @@ def unpacked_bytes(table):
     return [sum(map(len, pixels)) for pixels in groups]
 
 
+@pytest.mark.parametrize("distinct", [400, 3])
+def test_many_decoded_pictures_are_stored_in_small_groups(spark, distinct):
+    decoded = decoded_by_one_task(spark, [noise(100, 100, seed=no % distinct) for no in range(400)])
+    assert max(unpacked_bytes(decoded)) <= MOST_BYTES
+
+
+def test_the_legs_of_a_long_epoch_are_stored_in_small_groups(spark):
+    records = [(no, 0, 100, 100, noise(100, 100, seed=no).tobytes()) for no in range(600)]
+    pictures = small_table(spark, records, "no int, class_code int, height int, width int, pixels binary")
+    with training._feed(pictures, "no", training.COMPACT_RECIPE, shards=1, leg_count=2) as legs_of:
+        sizes = unpacked_bytes(next(legs_of(1)))
+    assert sum(sizes) == 600 * 30_000 and max(sizes) <= MOST_BYTES
+
+
 def test_large_photographs_are_stored_a_few_to_a_group(spark):
     decoded = decoded_by_one_task(spark, [noise(600, 800, seed=no) for no in range(8)])
     assert max(unpacked_bytes(decoded)) <= MOST_BYTES
